@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from comptoir.functions.numbers import cast_if_matches
 from comptoir.functions.text import as_column, matches
 
+# JSON writer options that keep microseconds, which the default formats cut off.
+EXACT_JSON_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 _ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ISO_TIME = _ISO_DATE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 

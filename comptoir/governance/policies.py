@@ -74,7 +74,8 @@ def read_as(role: str, table: str, rows: DataFrame, columns: Sequence[str] | Non
     allowed = [name for name in rows.columns if grant.columns is None or name in grant.columns]
     if refused := [name for name in columns or () if name not in allowed]:
         raise AccessDenied(f"role {role} may not read {', '.join(refused)} of {table}")
-    return rows.where(grant.rows).select(*(columns or allowed))
+    # Without the alias Spark would let a later filter or sort reach the columns that were left out.
+    return rows.where(grant.rows).select(*(columns or allowed)).alias(table)
 
 
 def views_by_role(table: str, rows: DataFrame) -> list[tuple[list[str], DataFrame]]:

@@ -14,6 +14,11 @@ from comptoir.reports.cross_domain import digest
 from comptoir.storage.warehouse import Warehouse
 
 
+def stored_marts(warehouse: Warehouse) -> Callable[[str], DataFrame]:
+    """Models by name from a built warehouse, where the client dimension carries the cleaned clients' flag."""
+    return lambda name: warehouse.read("dim_client" if name == "stage_clients" else name)
+
+
 def log_digest(mart: Callable[[str], DataFrame], warehouse: Warehouse, now: datetime) -> DataFrame:
     """Append the cross-domain digest to its log and return it."""
     figures = digest(mart("fact_orders"), mart("reconcile_invoices"), mart("campaign_performance"))

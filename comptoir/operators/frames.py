@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from comptoir.functions.times import EXACT_JSON_TIMES
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few declared rows as a DataFrame of known size that needs no Python worker."""
@@ -25,6 +27,14 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def measured(rows: DataFrame, aggregate: Column) -> Column | None:
+    """Compute one aggregate now and return it as a literal, which scans can push down; None if it is null."""
+    result = rows.select(aggregate.alias("value"))
+    text = result.select(F.to_json(F.struct("value"), EXACT_JSON_TIMES)).first()[0]
+    value = json.loads(text, parse_float=str).get("value")
+    return None if value is None else F.lit(value).cast(result.schema["value"].dataType)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ class DatabaseTable:
     ``options`` go to the connector as they are. The password is taken from the environment variable
     named by ``password_variable``. A JDBC table with a numeric or date ``split_column`` is read over
     ``connections`` ranges at once; the database works out their bounds, and no row falls outside them.
+    ``columns`` gives the raw zone's name for each column that the source calls otherwise.
     """
 
     options: Mapping[str, str]
@@ -25,6 +26,7 @@ class DatabaseTable:
     password_variable: str | None = None
     split_column: str | None = None
     connections: int = 8
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, with column names and types as the source returns them."""

@@ -13,16 +13,26 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def read_drop_folder(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
-    """The files under a real folder as deliveries, each dated by its modification time in UTC."""
-    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    arrival = "timestamp_ntz '1970-01-01' + interval 1 microsecond * unix_micros(modificationTime)"
-    return reader.load(folder, recursiveFileLookup=True).select(
+    """The files under a real folder as deliveries.
+
+    They are dated by the time of the load: a file copied in with an old modification time must not
+    slip under the cursor of an incremental fact. That time is kept as ``arrived_at``, for ordering.
+    """
+    # By default a stream ignores any file modified more than a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d") if stream else spark.read
+    return reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True).select(
         F.substring_index("path", "/", -1).alias("source_file"),
-        F.expr(arrival).alias("ingested_at"),
+        F.expr("timestamp_ntz '1970-01-01' + interval 1 microsecond * unix_micros(now())").alias("ingested_at"),
         F.col("content").alias("contenu"),
+        F.col("modificationTime").alias("arrived_at"),
     )
 
 
+def arrival(deliveries: DataFrame) -> str:
+    """The column that orders deliveries, and by which their scan can skip old ones."""
+    return "arrived_at" if "arrived_at" in deliveries.columns else "ingested_at"
+
+
 def named(prefix: str, suffix: str) -> Column:
     """Whether a delivery is named ``prefix*suffix``, in a form that Parquet scans push down."""
     return F.col("source_file").startswith(prefix) & F.col("source_file").endswith(suffix)
@@ -52,7 +62,7 @@ class FileFormat(ABC):
         return F.lit(True)
 
     def first_deliveries(self, deliveries: DataFrame) -> DataFrame:
-        return keep_first(deliveries.where(self.claims()), ["source_file"], ["ingested_at"])
+        return keep_first(deliveries.where(self.claims()), ["source_file"], [arrival(deliveries)])
 
     def read(self, deliveries: DataFrame, *, receipts: bool = False) -> DataFrame:
         """The rows of all accepted files, with their provenance.

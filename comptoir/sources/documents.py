@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.functions.times import EXACT_JSON_TIMES
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_LOSSLESS = {
-    "ignoreNullFields": "true",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
 
 
 def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
@@ -20,13 +17,14 @@ def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataF
     array. Inside an envelope neither passes. The generator keeps the optimizer from copying the
     parse into every later filter.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"value {data_type}, closed boolean", _STRICT)
-    opened = F.when(F.col(name)["closed"], F.col(name)["value"])
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    parsed = F.from_json(envelope, f"values array<{data_type}>, closed boolean", _STRICT)
+    opened = F.when(F.col(f"{name}.closed") & (F.size(f"{name}.values") == 1), F.get(f"{name}.values", 0))
     return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(name, opened)
 
 
 def documents_as_json(documents: DataFrame, key: str) -> DataFrame:
     """Typed documents as a text key and one ``document_json`` each, nested as they were, without null fields."""
     body = F.struct(*(name for name in documents.columns if name != key))
-    return documents.select(F.col(key).cast("string"), F.to_json(body, _LOSSLESS).alias("document_json"))
+    text = F.to_json(body, {"ignoreNullFields": "true", **EXACT_JSON_TIMES})
+    return documents.select(F.col(key).cast("string"), text.alias("document_json"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.text import decode_latin_1, empty_to_null, latin_1_to_windows_1252, strip_white_space
 from comptoir.operators.duplicates import keep_first
-from comptoir.sources.deliveries import FileFormat, named
+from comptoir.sources.deliveries import FileFormat, arrival, named
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,15 @@ class FixedWidthFiles(FileFormat):
         return records.withColumn("record", latin_1_to_windows_1252("record")).withColumns(columns)
 
 
+class ExportVolumes(FixedWidthFiles):
+    """The volumes of one export. They are read in order, because the first row of a repeated code counts."""
+
+    def first_deliveries(self, deliveries: DataFrame) -> DataFrame:
+        return super().first_deliveries(deliveries).orderBy(F.length("source_file"), "source_file")
+
+
 # Record layouts: the columns in order, with their widths in characters.
-CLIENT_FILES = FixedWidthFiles("CLIENTS_AS400_", {"clicod": 8, "clinom": 30, "clivil": 20, "clicp": 5})
+CLIENT_FILES = ExportVolumes("CLIENTS_AS400_", {"clicod": 8, "clinom": 30, "clivil": 20, "clicp": 5})
 ORDER_FILES = FixedWidthFiles(
     "CMDES_AS400_",
     {"clicod": 8, "cmdnum": 10, "cmddat": 8, "artcod": 6, "qtecmd": 5, "prixun": 10, "mttht": 12, "stcmd": 6},
@@ -58,7 +65,7 @@ def latest_client_volumes(deliveries: DataFrame) -> DataFrame:
 def inspect_files(deliveries: DataFrame, layouts: Sequence[FixedWidthFiles]) -> DataFrame:
     """One row per file of any of the layouts, pointing to the first line that breaks it."""
     expected_width = F.coalesce(*(F.when(layout.claims(), layout.line_width) for layout in layouts))
-    files = keep_first(deliveries.where(expected_width.isNotNull()), ["source_file"], ["ingested_at"])
+    files = keep_first(deliveries.where(expected_width.isNotNull()), ["source_file"], [arrival(deliveries)])
     return _measure(files.withColumn("expected_width", expected_width)).select(
         "source_file",
         "expected_width",

@@ -16,6 +16,7 @@ from comptoir.sources.campaign_stats import STAT_PAGES, current_statistics
 from comptoir.sources.databases import DatabaseTable
 from comptoir.sources.delimited import BANK_STATEMENTS, DISCOUNT_SHEETS
 from comptoir.sources.deliveries import read_drop_folder
+from comptoir.sources.documents import documents_as_json
 from comptoir.sources.invoices import ALL_INVOICES
 from comptoir.sources.schemas import DATABASE_ORIGINS, DROP_FOLDER, EXTRACT_SCHEMAS, SUPPLIER_LOG
 from comptoir.storage.schema import cast_columns, parse_schema
@@ -66,9 +67,7 @@ class SourceSystems:
         if name == DROP_FOLDER and self.drop_folder:
             return read_drop_folder(self.spark, self.drop_folder)
         if name in self.databases:
-            now = moment(utc_now())
-            stamped = self.databases[name].read(self.spark).withColumn("ingested_at", now)
-            return cast_columns(stamped, parse_schema(EXTRACT_SCHEMAS[name]))
+            return self._live_extract(name)
         return self.spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(self._path(name))
 
     def extract_as_is(self, name: str) -> DataFrame:
@@ -109,5 +108,11 @@ class SourceSystems:
         moments = [*(at for at in periodic if at < until), until]
         return supplier_log.suppliers_seen_at(self.extract(SUPPLIER_LOG), moments)
 
+    def _live_extract(self, name: str) -> DataFrame:
+        rows = self.extract_as_is(name).withColumnsRenamed(dict(self.databases[name].columns))
+        if name == "support_tickets" and "document_json" not in rows.columns:
+            rows = documents_as_json(rows, "ticket_id")
+        return cast_columns(rows.withColumn("ingested_at", moment(utc_now())), parse_schema(EXTRACT_SCHEMAS[name]))
+
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"

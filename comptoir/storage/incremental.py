@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.times import month_label
+from comptoir.operators.frames import measured
 from comptoir.operators.lookup import keep_known, keep_unknown
 from comptoir.storage.table import StoredTable
 
@@ -25,8 +26,8 @@ def stored_cursor(table: StoredTable, column: str, start: Column) -> Column:
     if not table.has_rows:
         return start
     latest_load = table.read(after_version=max(part.version for part in table.parts) - 1)
-    greatest = latest_load.agg(F.max(column).cast("string")).first()[0]
-    return start if greatest is None else F.lit(greatest).cast(table.schema[column].dataType)
+    greatest = measured(latest_load, F.max(column))
+    return start if greatest is None else greatest
 
 
 def delete_and_insert(table: StoredTable, rows: DataFrame, key: str, partition: Column) -> None:

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from comptoir.functions.times import moment
-from comptoir.operators.frames import union_all
+from comptoir.operators.frames import measured, union_all
 from comptoir.operators.lookup import keep_unknown
-from comptoir.sources.deliveries import FileFormat, never_refused
+from comptoir.sources.deliveries import FileFormat, arrival, never_refused
 from comptoir.sources.schemas import PROVENANCE
 from comptoir.storage.schema import cast_columns, parse_schema
 from comptoir.storage.table import Draft, StoredTable
@@ -60,10 +59,10 @@ class LandingTable:
         if skip is not None:
             new = keep_unknown(new, skip, ["source_file"])
         if self.table.has_rows:
-            oldest = new.agg(F.min("ingested_at")).first()[0]
+            oldest = measured(new, F.min(arrival(new)))
             if oldest is None:
                 return 0
-            new = new.where(F.col("ingested_at") >= moment(oldest))
+            new = new.where(F.col(arrival(new)) >= oldest)
         landing = self._write(file_format.read(new, receipts=True))
         self.table.publish(landing.draft, keep=self.table.parts, bookmark=landing.bookmark)
         return landing.rows

@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comptoir.operators.frames import measured
 from comptoir.sources.schemas import EXTRACT_SCHEMAS
 from comptoir.storage.scratch import scratch_folder
 
@@ -35,9 +36,9 @@ def replay(rows: DataFrame, name: str, job: Callable[[DataFrame], object], *, or
     spark = rows.sparkSession
     inbox = scratch_folder(spark, "feed")
     fractions = [number / batches for number in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(order, fractions, 100).cast("array<string>")).first()[0] or []
-    bounds = [None, *(F.lit(cut).cast(rows.schema[order].dataType) for cut in cuts), None]
-    for low, high in pairwise(bounds):
+    cuts = measured(rows, F.percentile_approx(order, fractions, 100))
+    bounds = [] if cuts is None else [cuts[number] for number in range(batches - 1)]
+    for low, high in pairwise([None, *bounds, None]):
         batch = rows if low is None else rows.where(F.col(order) > low)
         batch = batch if high is None else batch.where(F.col(order) <= high)
         batch.write.parquet(inbox, mode="append")
