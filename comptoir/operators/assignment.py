@@ -8,17 +8,14 @@ in which Spark pairs whole days at once, so no group ever has to fit in one task
 
 from __future__ import annotations
 
-import bisect
-import heapq
-from collections import defaultdict, deque
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.times import days_apart
 from comptoir.operators.frames import rows_of, union_all
+from comptoir.operators.in_task import settle_groups
 from comptoir.operators.lookup import keep_known, keep_unknown, lookup
 from comptoir.operators.nearest import neighbours
 from comptoir.operators.running import running_total
@@ -103,39 +100,8 @@ def _settle_in_tasks(free: DataFrame, keys: Sequence[str]) -> DataFrame:
     lists = (F.sort_array(F.collect_list(side)).alias(f"{side}s") for side in ("claim", "offer"))
     groups = free.groupBy(*keys).agg(*lists).where(F.size("claims") > 0)
     day_numbers = (F.transform(side, lambda row: F.unix_date(row["day"])) for side in ("claims", "offers"))
-    groups = groups.withColumn("places", _offer_places()(*day_numbers))
+    groups = groups.withColumn("places", F.arrow_udf(settle_groups, "array<int>")(*day_numbers))
     pairs = F.zip_with(
         "claims", "places", lambda claim, place: F.struct(claim.alias("claim"), F.get("offers", place).alias("offer"))
     )
     return groups.select(*keys, F.inline(pairs))
-
-
-def _offer_places() -> Callable[[Column, Column], Column]:
-    """The in-task step. It is nested so that it travels by value and executors need not import this package."""
-
-    def settle(claim_days: list[int], offer_days: list[int]) -> list[int | None]:
-        claims, offers = defaultdict(deque), defaultdict(deque)
-        for queues, days in ((claims, claim_days), (offers, offer_days)):
-            for place, day in enumerate(days):
-                queues[day].append(place)
-        open_days = sorted(claims)
-        places: list[int | None] = [None] * len(claim_days)
-
-        # One heap entry per offer day. Gaps only grow, so an outdated gap is corrected when it surfaces.
-        heap = sorted((0, queue[0], day) for day, queue in offers.items())
-        while heap and open_days:
-            assumed_gap, _, day = heapq.heappop(heap)
-            at = bisect.bisect_left(open_days, day)
-            gap, target = min((abs(other - day), other) for other in open_days[max(at - 1, 0) : at + 1])
-            if gap == assumed_gap:
-                places[claims[target].popleft()] = offers[day].popleft()
-                if not claims[target]:
-                    open_days.remove(target)
-            if offers[day]:
-                heapq.heappush(heap, (gap, offers[day][0], day))
-        return places
-
-    def settle_batch(claim_days: pa.Array, offer_days: pa.Array) -> pa.Array:
-        return pa.array(list(map(settle, claim_days.to_pylist(), offer_days.to_pylist())), pa.list_(pa.int32()))
-
-    return F.arrow_udf(settle_batch, "array<int>")

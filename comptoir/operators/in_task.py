@@ -1,0 +1,103 @@
+"""The two steps that run in Python, each on a piece of bounded size that Spark has cut out and shuffled.
+
+The module travels to the executors by value, so they need numpy and pyarrow but not this package.
+"""
+
+from __future__ import annotations
+
+import bisect
+import heapq
+import sys
+from collections import defaultdict, deque
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Scores are worked out this many at a time, which keeps them in the processor's cache.
+_CELLS_PER_STEP = 100_000
+
+
+def score_blocks(askers: pa.Array, offers: pa.Array, threshold: float, best_only: bool) -> pa.Array:
+    """For each block, the ``(asker, offer, score)`` that reach the threshold, by position in the block.
+
+    Both sides are lists of ``(size, tail)``: a key's number of trigrams, and some of them strung
+    together. With ``best_only`` an asker keeps only the first of its best offers.
+    """
+    found, ends = [], [0]
+    for left, right in zip(_unpack(askers), _unpack(offers), strict=True):
+        ends.append(ends[-1])
+        for rows, scores in _scores(*left, *right):
+            if best_only:
+                kept = np.flatnonzero(scores.max(axis=1) >= threshold)
+                columns = scores.argmax(axis=1)[kept]
+            else:
+                kept, columns = np.nonzero(scores >= threshold)
+            found.append((rows[kept], columns, scores[kept, columns]))
+            ends[-1] += len(kept)
+    fields = [np.concatenate(pieces) for pieces in zip(*found, strict=True)]
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, ["asker", "offer", "score"]))
+
+
+def _unpack(blocks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block: the keys' sizes, the lengths of their tails, and all those trigrams as numbers."""
+    sizes, tails = blocks.flatten().flatten()
+    tails = tails.cast(pa.large_binary())
+    byte_ends = np.frombuffer(tails.buffers()[1], np.int64)[tails.offset :][: len(tails) + 1]
+    letters = np.frombuffer(tails.buffers()[2], np.uint8)[: byte_ends[-1]].reshape(-1, 3)
+    trigrams, ends, sizes = letters @ np.array([1 << 16, 1 << 8, 1], np.int32), byte_ends // 3, sizes.to_numpy()
+    lengths, first = np.diff(ends), 0
+    for last in np.cumsum(blocks.value_lengths().to_numpy()):
+        yield sizes[first:last], lengths[first:last], trigrams[ends[first] : ends[last]]
+        first = last
+
+
+def _scores(sizes, lengths, trigrams, other_sizes, other_lengths, other_trigrams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slices of one block's score matrix, each with the positions of its rows."""
+    vocabulary = np.unique(other_trigrams)
+    holders = np.zeros((len(vocabulary) + 1, len(other_sizes)), np.min_scalar_type(lengths.max()))
+    holders[vocabulary.searchsorted(other_trigrams), np.arange(len(other_sizes)).repeat(other_lengths)] = 1
+    words = vocabulary.searchsorted(trigrams)
+    words[vocabulary.take(words, mode="clip") != trigrams] = len(vocabulary)
+
+    starts, longest_first = np.cumsum(lengths) - lengths, np.argsort(-lengths)
+    step = max(_CELLS_PER_STEP // len(other_sizes), 1)
+    for at in range(0, len(sizes), step):
+        rows = longest_first[at : at + step]
+        places = np.arange(lengths[rows[0]])[:, None]
+        padded = np.where(places < lengths[rows], words.take(starts[rows] + places, mode="clip"), len(vocabulary))
+        shared = holders[padded[0]]
+        for word_per_row in padded[1:]:
+            shared += holders[word_per_row]
+        yield rows, shared / (sizes[rows, None] + other_sizes - shared)
+
+
+def settle_groups(claim_days: pa.Array, offer_days: pa.Array) -> pa.Array:
+    """For each group, the position of the offer that each claim gets, or null. Both lists are in order of priority."""
+    return pa.array(list(map(_settle, claim_days.to_pylist(), offer_days.to_pylist())), pa.list_(pa.int32()))
+
+
+def _settle(claim_days: list[int], offer_days: list[int]) -> list[int | None]:
+    claims, offers = defaultdict(deque), defaultdict(deque)
+    for queues, days in ((claims, claim_days), (offers, offer_days)):
+        for place, day in enumerate(days):
+            queues[day].append(place)
+    open_days = sorted(claims)
+    places: list[int | None] = [None] * len(claim_days)
+
+    # One heap entry per offer day. Gaps only grow, so an outdated gap is corrected when it surfaces.
+    heap = sorted((0, queue[0], day) for day, queue in offers.items())
+    while heap and open_days:
+        assumed_gap, _, day = heapq.heappop(heap)
+        at = bisect.bisect_left(open_days, day)
+        gap, target = min((abs(other - day), other) for other in open_days[max(at - 1, 0) : at + 1])
+        if gap == assumed_gap:
+            places[claims[target].popleft()] = offers[day].popleft()
+            if not claims[target]:
+                open_days.remove(target)
+        if offers[day]:
+            heapq.heappush(heap, (gap, offers[day][0], day))
+    return places

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
+
 
 def lookup(
     rows: DataFrame,
@@ -25,12 +27,11 @@ def lookup(
 
     Spark splits a skewed partition only if both sides of the join come straight from a shuffle.
     A table that was just aggregated on its key needs no shuffle, which would silently send all
-    rows of a hot key to one task. ``greatest(key, key)`` is the key under another identity, so the
-    table is shuffled for the join and the split stays possible.
+    rows of a hot key to one task. A ``coalesce`` that merges nothing hides the table's partitioning,
+    so it is shuffled for the join and the split stays possible.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    values = [name for name in table.columns if name not in aliases]
-    keyed = table.select(*(F.greatest(key, key).alias(alias) for key, alias in aliases.items()), *values)
+    keyed = table.withColumnsRenamed(aliases).coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
     operator = "<=>" if null_safe else "="
     same_key = F.expr(" and ".join(f"`{key}` {operator} `{alias}`" for key, alias in aliases.items()))
     return rows.join(keyed, same_key if where is None else same_key & where, how).drop(*aliases.values())

@@ -1,62 +1,56 @@
-"""Exact trigram similarity joins on name keys, without comparing all pairs.
+"""Exact trigram similarity joins on name keys.
 
 A key is made of ASCII letters and digits (see ``name_key``). Its trigrams are its distinct runs of
 three characters after adding two blanks before and one after, and the similarity of two keys is the
 number of shared trigrams over the number in either. Null and empty keys match nothing.
 
-The search loses no pair, and is cheap for four reasons:
+Each key's trigrams are ordered from rare to common, and the key is filed under each of them with its
+*tail*: that trigram and the commoner ones. Two keys meet under every trigram they share. Under the
+rarest, their tails hold all that they share and give the exact score; elsewhere they give less. So a
+pair's score is the highest it gets, and no pair is lost by any of these savings:
 
 * Equal keys are compared once, however many rows hold them.
-* Trigrams are ordered from rare to common. Two keys that reach a given similarity must share one of
-  their first few, so only those are joined on (prefix filter: Bayardo et al., WWW 2007).
-* The place of the shared trigram and a 256-bit sketch of each key bound the similarity from above
-  in a few machine instructions (Xiao et al., WWW 2008; Sandes et al., Information Systems 2020).
-  Only pairs that pass both are intersected, inside the join, so rejected pairs are never shuffled.
-* The keys under a common trigram are split into shards of bounded size, so a joined row costs about
-  the same everywhere and Spark's splitting of large partitions also evens out the work.
+* A tail too short to reach the threshold is not filed (prefix filter: Bayardo et al., WWW 2007),
+  which keeps most keys away from the common trigrams.
+* When only the best candidate is wanted, the shortest key with a given tail stands for all of them.
+  Under a common trigram, such as that of a legal form, only a few different tails exist.
+* The keys under a trigram are cut into blocks of bounded size. A block is scored as a matrix inside
+  one task, and only its matches become rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.operators.frames import union_all
+from comptoir.operators.in_task import score_blocks
 from comptoir.operators.lookup import lookup
 from comptoir.storage.scratch import materialize
 
-KEYS_PER_SHARD = 2000
+KEYS_PER_BLOCK_SIDE = 4000
 
-# A token is a trigram's frequency followed by its three bytes, so tokens sort from rare to common.
-_TRIGRAM_BITS = 24
-_SKETCH = [f"sketch_{word}" for word in range(4)]
-
-# Keeps the filters on the safe side of floating-point error; scores themselves are compared exactly.
-_SLACK = 1e-9
-
-# The first guess of `most_similar` looks at the keys under a few rare trigrams: some of them
-# whatever their sketch says, the others only if it is promising.
-_GUESS_TRIGRAMS = 4
-_GUESS_KEYS_PER_TRIGRAM = 8
-_GUESS_PROMISING = 0.4
+_ROLES = ("asker", "offer")
 
 
 def similar_pairs(keys: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """All ``(key, other_key, score)`` of two frames' ``key`` columns that reach a positive threshold."""
-    profiles = _profile(_both_sides(keys, candidates.select("key", F.lit(True).alias("value"))))
-    return _reaching(profiles, threshold).select("key", "other_key", "score")
+    tails = _tails(_both_sides(keys, candidates.select("key", F.col("key").alias("offer"))), threshold)
+    blocks = _blocks(_side(tails, "asker"), _side(tails, "offer"))
+    return _highest_scores(_score(blocks, threshold)).toDF("key", "other_key", "score")
 
 
 def similar_within(names: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
     """Each pair ``(value, other_value, score)`` of rows with equal ``scope`` that reaches a positive threshold.
 
-    ``names`` has one row per scope and ``key``, and a ``value`` that stands for it. Null scopes are equal.
+    ``names`` has one row per scope and ``key``, and a unique ``value`` that stands for it. Null scopes are equal.
     """
-    profiles = _profile(names.select(*scope, "key", "value", F.lit(True).alias("asked")), scope)
-    pairs = _reaching(profiles, threshold, scope, only=F.col("value") < F.col("other_value"))
-    return pairs.select("value", "other_value", "score")
+    tails = _tails(names.select(*scope, "key", *(F.col("value").alias(role) for role in _ROLES)), threshold)
+    blocks = _blocks(_side(tails, "asker"), _side(tails, "offer"), scope, least_keys=2)
+    return _highest_scores(_score(blocks, threshold).where("asker < offer")).toDF("value", "other_value", "score")
 
 
 def most_similar(keys: DataFrame, candidates: DataFrame, threshold: float = 0.0) -> DataFrame:
@@ -64,123 +58,87 @@ def most_similar(keys: DataFrame, candidates: DataFrame, threshold: float = 0.0)
 
     Ties go to the least value, which must not be null. A key is left out if it shares no trigram
     with any candidate or if its best score is below the threshold.
-
-    Without a threshold nothing limits the search at first. So each key is compared with a few
-    likely candidates, and the best of those scores is its own threshold in the exact search.
     """
-    profiles = _profile(_both_sides(keys, candidates))
-    pairs = _reaching(profiles, threshold) if threshold > 0 else _reaching_first_guess(profiles)
-    best = pairs.groupBy("key").agg(F.min(F.struct((-F.col("score")).alias("loss"), "other_value")).alias("best"))
-    return best.select("key", (-F.col("best.loss")).alias("score"), F.col("best.other_value").alias("value"))
+    tails = _tails(_both_sides(keys, candidates.select("key", F.col("value").alias("offer"))), threshold)
+    shortest = _side(tails, "offer").groupBy("tail").agg(F.min(F.struct("size", "offer")).alias("shortest"))
+    blocks = _blocks(_side(tails, "asker"), shortest.select("tail", "shortest.*"))
+    matches = _score(blocks.withColumn("offers", F.sort_array("offers")), threshold, best_only=True)
+    best = matches.groupBy("asker").agg(F.min(F.struct((-F.col("score")).alias("loss"), "offer")).alias("best"))
+    return best.selectExpr("asker as key", "-best.loss as score", "best.offer as value")
 
 
-def _both_sides(keys: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per key: ``asked`` if it looks for candidates, with a ``value`` if it is one."""
-    sides = union_all([keys.select("key", F.lit(True).alias("asked")), candidates.select("key", "value")])
-    return sides.groupBy("key").agg(F.max("asked").alias("asked"), F.min("value").alias("value"))
+def _both_sides(keys: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per key, with an ``asker`` if it looks for candidates and an ``offer`` if it is one."""
+    sides = union_all([keys.select("key", F.lit(True).alias("asks")), offers])
+    return sides.groupBy("key").agg(F.when(F.max("asks"), F.col("key")).alias("asker"), F.min("offer").alias("offer"))
 
 
-def _profile(names: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add each key's sorted ``tokens``, their number ``size`` and their sketch."""
+def _tails(names: DataFrame, threshold: float) -> DataFrame:
+    """One row per key and ``tail`` that could reach the threshold, with the key's ``size`` in trigrams."""
     padded = F.concat(F.lit("  "), "key", F.lit(" "))
-    starts = names.where(F.col("key") != "").withColumn("start", F.explode(F.sequence(F.lit(1), F.length("key") + 1)))
-    trigrams = starts.withColumn("trigram", F.substring(padded, F.col("start"), 3))
-
-    token = F.shiftleft(F.count("value"), _TRIGRAM_BITS) + F.conv(F.hex("trigram"), 16, 10).cast("bigint")
-    vocabulary = trigrams.groupBy(*scope, "trigram").agg(token.alias("token"))
-    if not scope:
-        # Letters, digits and the blank allow at most 37 ** 3 trigrams.
-        vocabulary = F.broadcast(vocabulary)
-    tokens = lookup(trigrams, vocabulary, [*scope, "trigram"], null_safe=bool(scope))
-
-    place = F.pmod(F.hash("token"), F.lit(64 * len(_SKETCH)))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
-    sketch = [
-        F.bit_or(F.when(F.shiftright(place, 6) == word, bit).otherwise(0)).alias(name)
-        for word, name in enumerate(_SKETCH)
-    ]
-    profiles = tokens.groupBy(*names.columns).agg(F.sort_array(F.collect_set("token")).alias("tokens"), *sketch)
-    return materialize(profiles.withColumn("size", F.size("tokens")), "trigram-profiles")
-
-
-def _reaching(profiles: DataFrame, threshold: float, scope: Sequence[str] = (), only: Column | None = None) -> DataFrame:
-    floor = F.lit(threshold)
-    pairs = _meet(_spread(profiles.where("asked")), _prefix(floor), profiles, _prefix(floor), scope)
-    return _verified(pairs if only is None else pairs.where(only), floor)
-
-
-def _reaching_first_guess(profiles: DataFrame) -> DataFrame:
-    asked = _spread(profiles.where("asked"))
-    rarest = F.slice(F.filter("tokens", lambda token: _frequency(token) > 0), 1, _GUESS_TRIGRAMS)
-    drawn = F.pmod(F.col("other_hash"), _frequency(F.col("token"))) < _GUESS_KEYS_PER_TRIGRAM
-    likely = _meet(asked, rarest, profiles, F.col("tokens")).where(drawn | _sketch_allows(F.lit(_GUESS_PROMISING)))
-    guesses = likely.groupBy("key").agg(F.max(_score()).alias("floor"))
-
-    floor = F.col("floor")
-    asked = asked.join(guesses, "key", "left").fillna({"floor": 0.0})
-    return _verified(_meet(asked, _prefix(floor), profiles, F.col("tokens")), floor)
-
-
-def _spread(asked: DataFrame) -> DataFrame:
-    """Use every core: a key is few bytes and much work, so partitions sized by bytes would be too few."""
-    spark = asked.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return asked.repartition(tasks, "key")
+    starts = F.explode(F.when(F.col("key") != "", F.sequence(F.lit(1), F.length("key") + 1)))
+    trigrams = _spread(names, names.columns).withColumn("start", starts).withColumn("trigram", F.substring(padded, F.col("start"), 3))
 
+    meetings = trigrams.groupBy("trigram").agg((F.count("asker").cast("double") * F.count("offer")).alias("meetings"))
+    rare_first = F.array_join(F.sort_array(F.collect_set(F.struct("meetings", "trigram")))["trigram"], "")
+    profiles = trigrams.join(_per_trigram(meetings), "trigram").groupBy(*names.columns).agg(rare_first.alias("tail"))
 
-def _meet(
-    asked: DataFrame, asked_tokens: Column, profiles: DataFrame, candidate_tokens: Column, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Join keys to the candidates, whose columns start with ``other_``, on the given tokens of each."""
-    shards = F.ceil(_frequency(F.col("token")) / KEYS_PER_SHARD)
-    probes = asked.select("*", F.posexplode(asked_tokens).alias("position", "token")).where(shards > 0)
-    probes = probes.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("bigint"), shards - 1)))
+    sized = materialize(profiles.drop("key"), "trigrams").withColumn("size", F.expr("int(octet_length(tail) / 3)"))
+    cuts = sized.withColumn("kept", F.explode(F.sequence(F.lit(1), "size"))).where(F.expr("kept / size") >= threshold)
+    return cuts.withColumn("tail", F.expr("right(tail, 3 * kept)")).drop("kept")
 
-    candidates = profiles.dropna(subset="value").withColumn("hash", F.xxhash64("key"))
-    postings = candidates.select("*", F.posexplode(candidate_tokens).alias("position", "token"))
-    postings = postings.withColumn("shard", F.pmod(F.col("hash"), shards))
-    postings = postings.toDF(*(f"other_{name}" for name in postings.columns))
 
-    same_scope = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in scope]
-    return probes.join(postings, [F.expr("token = other_token and shard = other_shard"), *same_scope])
+def _side(tails: DataFrame, role: str) -> DataFrame:
+    return tails.where(F.isnotnull(role)).drop(*(other for other in _ROLES if other != role))
 
 
-def _verified(pairs: DataFrame, floor: Column) -> DataFrame:
-    """Keep the pairs that reach ``floor``, each once: where they meet on their rarest shared token."""
-    first_meeting = F.array_min(_shared()) == F.col("token")
-    kept = pairs.where(_position_allows(floor) & _sketch_allows(floor) & first_meeting & (_score() >= floor))
-    return kept.withColumn("score", _score())
+def _blocks(asked: DataFrame, offered: DataFrame, scope: Sequence[str] = (), least_keys: int = 1) -> DataFrame:
+    """Bounded lists ``askers`` and ``offers``, for each trigram that has ``least_keys`` on both sides.
 
+    The blocks of a trigram form a grid: an asker goes to all blocks of one row, an offer to all of one column.
+    """
+    heading = [*scope, "trigram"]
+    filed = union_all([asked, offered]).withColumn("trigram", F.substring("tail", 1, 3))
+    counts = filed.groupBy(*heading).agg(*(F.count(role).alias(f"{role}_count") for role in _ROLES))
+    counts = counts.where(F.least("asker_count", "offer_count") >= least_keys)
+    filed = lookup(filed, counts if scope else _per_trigram(counts), heading, how="inner", null_safe=True)
 
-def _frequency(token: Column) -> Column:
-    return F.shiftright(token, _TRIGRAM_BITS)
+    block = [*heading, "row", "column"]
+    placed = filed.withColumn("row", _stripes("asker")).withColumn("column", _stripes("offer"))
+    sides = (F.collect_list(F.when(F.isnotnull(role), F.struct(role, "size", "tail"))).alias(f"{role}s") for role in _ROLES)
+    return _spread(placed, block).groupBy(*block).agg(*sides)
 
 
-def _prefix(floor: Column) -> Column:
-    """The rarest tokens, of which any key at least ``floor`` similar must hold one."""
-    needed = F.ceil(floor * F.col("size") - _SLACK).cast("int")
-    return F.slice("tokens", 1, F.col("size") - needed + 1)
+def _stripes(role: str) -> Column:
+    """Generator: one stripe of the grid for a key in this role, and every stripe for a key in the other."""
+    stripes = F.ceil(F.col(f"{role}_count") / KEYS_PER_BLOCK_SIDE)
+    own = F.array(F.pmod(F.xxhash64(role), stripes))
+    return F.explode(F.when(F.isnotnull(role), own).otherwise(F.sequence(F.lit(0), stripes - 1)))
 
 
-def _position_allows(floor: Column) -> Column:
-    """If no rarer token is shared, at most the tokens from this one on are."""
-    return _overlap_suffices(F.expr("least(size - position, other_size - other_position)"), floor)
+def _score(blocks: DataFrame, threshold: float, *, best_only: bool = False) -> DataFrame:
+    """The ``(asker, offer, score)`` of each block. Python sees sizes and tails only, and answers with positions."""
 
+    @F.arrow_udf("array<struct<asker int, offer int, score double>>")
+    def find_matches(askers: pa.Array, offers: pa.Array) -> pa.Array:
+        return score_blocks(askers, offers, threshold, best_only)
 
-def _sketch_allows(floor: Column) -> Column:
-    """Every bit that differs between the sketches stands for a token that is not shared."""
-    differing = F.expr(" + ".join(f"bit_count({word} ^ other_{word})" for word in _SKETCH))
-    return _overlap_suffices((F.expr("size + other_size") - differing) * 0.5, floor)
+    matches = find_matches(*(F.arrays_zip(f"{role}s.size", f"{role}s.tail") for role in _ROLES))
+    positions = blocks.select("askers", "offers", F.inline(matches))
+    return positions.selectExpr("askers[asker].asker as asker", "offers[offer].offer as offer", "score")
 
 
-def _overlap_suffices(overlap: Column, floor: Column) -> Column:
-    return overlap * (floor + 1) + _SLACK >= floor * F.expr("size + other_size")
+def _highest_scores(matches: DataFrame) -> DataFrame:
+    return matches.groupBy(*_ROLES).agg(F.max("score"))
 
 
-def _shared() -> Column:
-    return F.array_intersect("tokens", "other_tokens")
+def _per_trigram(rows: DataFrame) -> DataFrame:
+    """Broadcast a table of one row per trigram: letters, digits and the blank allow at most 37 ** 3."""
+    return F.broadcast(rows)
 
 
-def _score() -> Column:
-    shared = F.size(_shared())
-    return shared / (F.expr("size + other_size") - shared)
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Use every core. These rows are few bytes and much work, so partitions merged by size would be too few."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)

@@ -37,12 +37,12 @@ def random_keys(chance, count):
 
 
 @pytest.fixture
-def small_shards(monkeypatch):
-    monkeypatch.setattr(similarity, "KEYS_PER_SHARD", 10)
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(similarity, "KEYS_PER_BLOCK_SIDE", 10)
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 1.0])
-def test_similar_pairs_misses_nothing(spark, small_shards, threshold):
+def test_similar_pairs_misses_nothing(spark, small_blocks, threshold):
     chance = random.Random(threshold)
     left, right = random_keys(chance, 200), random_keys(chance, 150)
     frames = (frame(spark, [(key,) for key in keys], "key string") for keys in (left, right))
@@ -51,7 +51,7 @@ def test_similar_pairs_misses_nothing(spark, small_shards, threshold):
 
 
 @pytest.mark.parametrize(("threshold", "candidate_count"), [(0.0, 300), (0.0, 6), (0.5, 100)])
-def test_most_similar_finds_the_best_score_and_the_least_value(spark, small_shards, threshold, candidate_count):
+def test_most_similar_finds_the_best_score_and_the_least_value(spark, small_blocks, threshold, candidate_count):
     chance = random.Random(candidate_count)
     keys = [*random_keys(chance, 300), "ZZZ", "BZZZZZZZZZYXWVUT", "ZYXWVUTSARL"]
     candidates = [(key, chance.randrange(10**6)) for key in random_keys(chance, candidate_count)]
@@ -65,7 +65,7 @@ def test_most_similar_finds_the_best_score_and_the_least_value(spark, small_shar
     assert found == {key: (-loss, value) for key, (loss, value) in best.items() if loss < 0 and -loss >= threshold}
 
 
-def test_similar_within_stays_inside_each_scope(spark, small_shards):
+def test_similar_within_stays_inside_each_scope(spark, small_blocks):
     chance = random.Random(3)
     names = {(chance.choice(["big", "big", "Big", "", None]), key) for key in random_keys(chance, 400)}
     rows = [(*name, number) for number, name in enumerate(sorted(names, key=repr))]
