@@ -108,8 +108,8 @@ def _finance(models: Models, warehouse: Warehouse) -> None:
 
 
 def _contacts(models: Models, warehouse: Warehouse) -> None:
-    models.contacts = _publish(models, warehouse, "dim_contact")
-    models.fact_web_events = facts.load_web_events(warehouse, models.fact_web_events)
+    contacts = _publish(models, warehouse, "dim_contact")
+    models.fact_web_events = facts.load_web_events(warehouse, models.raw.read("marketing_evenements_web"), contacts)
 
 
 def _campaigns(models: Models, warehouse: Warehouse) -> None:

@@ -33,12 +33,15 @@ def load_ledger(warehouse: Warehouse, raw_entries: DataFrame, suppliers: DataFra
     return table.read()
 
 
-def load_web_events(warehouse: Warehouse, event_fact: DataFrame) -> DataFrame:
+def load_web_events(warehouse: Warehouse, raw_events: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add the events later than every stored one; only the first load takes late and undated events."""
     table = warehouse.table("fact_web_events")
     if table.exists:
-        event_fact = event_fact.where(F.col("horodatage") > stored_cursor(table, "horodatage", moment(BEGINNING_OF_TIME)))
-    table.append(event_fact)
+        cursor = stored_cursor(table, "horodatage", moment(BEGINNING_OF_TIME))
+        events = marketing.clean_web_events_after(raw_events, cursor)
+    else:
+        events = marketing.clean_web_events(raw_events)
+    table.append(marketing.web_event_fact(events, contacts))
     return table.read()
 
 

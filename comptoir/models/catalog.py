@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.models import cross_domain, finance, marketing, sales, stock, support
 from comptoir.quality.flags import flag_synthesis
+from comptoir.session import run_together
 from comptoir.sources.systems import RawData, SourceSystems
 
 
@@ -28,6 +29,11 @@ class Models:
     def __call__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def prepared(self, *names: str) -> Models:
+        """Declare some models side by side, since declaring a matching model already runs its first pass."""
+        run_together(self.raw.spark, {name: partial(self, name) for name in names})
+        return self
+
     # Sales
 
     @cached_property

@@ -22,7 +22,7 @@ LABEL_THRESHOLD = 0.5
 _PAYMENT_METHOD = r"\A(?:VIR|PRLV)\s+"
 
 # Amounts have two decimals, so "less than a cent apart" means equal and can be a join key.
-_SAME_DEBT = ["fournisseur_id", "montant_ttc_eur"]
+_SAME_DEBT = ["montant_ttc_eur", "fournisseur_id"]
 
 
 def supplier_dimension(raw_suppliers: DataFrame) -> DataFrame:
@@ -79,10 +79,10 @@ def clean_bank_lines(raw_lines: DataFrame) -> DataFrame:
         "source_file",
         "ingested_at",
     )
-    line = ["date_operation", "libelle", "montant_eur"]
-    first = keep_first(typed, line, ["ingested_at", "source_file", F.isnull("devise"), "devise"])
-    payee = name_key(F.regexp_replace("libelle", _PAYMENT_METHOD, ""))
-    return first.select(*line, payee.alias("libelle_normalise"), "devise", "source_file", "ingested_at")
+    same_line = ["montant_eur", "date_operation", "libelle"]
+    first = keep_first(typed, same_line, ["ingested_at", "source_file", F.isnull("devise"), "devise"])
+    payee = name_key(F.regexp_replace("libelle", _PAYMENT_METHOD, "")).alias("libelle_normalise")
+    return first.select("date_operation", "libelle", "montant_eur", payee, "devise", "source_file", "ingested_at")
 
 
 def clean_invoices(raw_invoices: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.text import canonical_status, lower_code
-from comptoir.functions.times import iso_time
+from comptoir.functions.times import day_of, iso_time
 from comptoir.operators.duplicates import flag_duplicates, latest_extract
 from comptoir.operators.lookup import flag_known, lookup
 
@@ -82,6 +82,15 @@ def clean_web_events(raw_events: DataFrame) -> DataFrame:
     )
 
 
+def clean_web_events_after(raw_events: DataFrame, cursor: Column) -> DataFrame:
+    """The rows of :func:`clean_web_events` later than the cursor.
+
+    Readable times sort as text, so the scan can already skip what was written on earlier days.
+    """
+    recent = raw_events.where(F.col("horodatage") >= day_of(cursor).cast("string"))
+    return clean_web_events(recent).where(F.col("horodatage") > cursor)
+
+
 def web_event_fact(events: DataFrame, contacts: DataFrame) -> DataFrame:
     """Flag events that name an unknown contact; anonymous traffic is not at fault."""
     flagged = flag_known(events, contacts, ["contact_id"], "contact_connu")

@@ -11,7 +11,8 @@ from comptoir.functions.times import compact_date, is_day_first
 from comptoir.operators.components import connected_components
 from comptoir.operators.duplicates import flag_duplicates, keep_first, keep_last, latest_extract
 from comptoir.operators.lookup import flag_known, lookup
-from comptoir.operators.similarity import most_similar, similar_pairs, similar_within
+from comptoir.operators.similarity import most_similar, similar_pairs, similarity_links
+from comptoir.storage.scratch import materialize
 
 # Two names denote the same company from this trigram similarity on.
 NAME_THRESHOLD = 0.5
@@ -161,8 +162,8 @@ def cluster_clients(clients: DataFrame) -> DataFrame:
     place = ["clivil", "key"]
     clients = clients.withColumn("key", empty_to_null("clinom_normalise"))
     spellings = clients.dropna(subset="key").groupBy(*place).agg(F.min("row_id").alias("value"), F.count("*").alias("rows"))
-    links = similar_within(spellings, ["clivil"], NAME_THRESHOLD)
-    components = connected_components(links.select(F.col("value").alias("a"), F.col("other_value").alias("b")))
+    spellings = materialize(spellings, "client-spellings")
+    components = connected_components(similarity_links(spellings, ["clivil"], NAME_THRESHOLD))
 
     members = lookup(spellings.withColumnRenamed("value", "node"), components, ["node"])
     members = members.withColumn("component", F.coalesce("component", "node"))

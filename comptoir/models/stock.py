@@ -53,17 +53,20 @@ def running_balance(movements: DataFrame) -> DataFrame:
     return balances.withColumn("passe_en_negatif", F.expr("solde < 0 and solde - variation >= 0"))
 
 
-def stock_levels(movements: DataFrame, earlier_levels: DataFrame | None = None) -> DataFrame:
-    """Each article's net movement, continuing from earlier levels that do not count these movements yet."""
-    steps = movements.dropna(subset="article_id").select(
+def level_changes(movements: DataFrame) -> DataFrame:
+    """Each movement as the level that it alone would give its article."""
+    return movements.select(
         "article_id",
         F.lit(1).alias("nb_mouvements"),
         variation().alias("solde"),
+        (variation() < 0).alias("solde_negatif"),
         F.col("date_mouvement").alias("dernier_mouvement"),
     )
-    if earlier_levels is not None:
-        steps = steps.unionByName(earlier_levels.drop("solde_negatif"))
-    return steps.groupBy("article_id").agg(
+
+
+def add_levels(levels: DataFrame) -> DataFrame:
+    """One level per article, from partial levels that count different movements."""
+    return levels.groupBy("article_id").agg(
         F.sum("nb_mouvements").alias("nb_mouvements"),
         F.sum("solde").alias("solde"),
         (F.sum("solde") < 0).alias("solde_negatif"),

@@ -9,7 +9,9 @@ import bisect
 import heapq
 import sys
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,58 +23,101 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CELLS_PER_STEP = 100_000
 
 
-def score_blocks(askers: pa.Array, offers: pa.Array, threshold: float, best_only: bool) -> pa.Array:
-    """For each block, the ``(asker, offer, score)`` that reach the threshold, by position in the block.
+class _Keys(NamedTuple):
+    """One side of a block: each key's number of trigrams, the length of its tail, and all tails end to end."""
 
-    Both sides are lists of ``(size, tail)``: a key's number of trigrams, and some of them strung
-    together. With ``best_only`` an asker keeps only the first of its best offers.
+    sizes: np.ndarray
+    lengths: np.ndarray
+    trigrams: np.ndarray
+
+
+Slices = Iterable[tuple[np.ndarray, np.ndarray]]
+Matches = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+Selection = Callable[[Slices, float], Matches]
+
+
+def score_blocks(askers: pa.Array, offers: pa.Array, select: Selection, threshold: float) -> pa.Array:
+    """For each block, the selected ``(asker, offer, score)`` that reach the threshold, by position in the block.
+
+    Both sides are lists of ``(size, tail)``: a key's number of trigrams, and some of them strung together.
     """
     found, ends = [], [0]
     for left, right in zip(_unpack(askers), _unpack(offers), strict=True):
-        ends.append(ends[-1])
-        for rows, scores in _scores(*left, *right):
-            if best_only:
-                kept = np.flatnonzero(scores.max(axis=1) >= threshold)
-                columns = scores.argmax(axis=1)[kept]
-            else:
-                kept, columns = np.nonzero(scores >= threshold)
-            found.append((rows[kept], columns, scores[kept, columns]))
-            ends[-1] += len(kept)
+        matches = list(select(_score_slices(left, right), threshold))
+        found += matches
+        ends.append(ends[-1] + sum(len(rows) for rows, _, _ in matches))
     fields = [np.concatenate(pieces) for pieces in zip(*found, strict=True)]
     return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, ["asker", "offer", "score"]))
 
 
-def _unpack(blocks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block: the keys' sizes, the lengths of their tails, and all those trigrams as numbers."""
+def all_matches(slices: Slices, threshold: float) -> Matches:
+    """Selection: every pair."""
+    for askers, scores in slices:
+        rows, columns = np.divmod(np.flatnonzero(scores >= threshold), scores.shape[1])
+        yield askers[rows], columns, scores[rows, columns]
+
+
+def best_matches(slices: Slices, threshold: float) -> Matches:
+    """Selection: each asker's best offer, the first among equals."""
+    for askers, scores in slices:
+        columns = scores.argmax(axis=1)
+        best = scores[np.arange(len(askers)), columns]
+        kept = best >= threshold
+        yield askers[kept], columns[kept], best[kept]
+
+
+def linking_matches(slices: Slices, threshold: float) -> Matches:
+    """Selection: about one pair per key, which between them connect all that the full set of pairs would.
+
+    Each asker keeps its first match, and one more for each group of offers not yet connected to that one.
+    """
+    group = None
+    for askers, scores in slices:
+        hits = scores >= threshold
+        group = np.arange(hits.shape[1], dtype=np.int32) if group is None else group
+        first = hits.argmax(axis=1)
+        rows = np.flatnonzero(hits.any(axis=1))
+        yield askers[rows], first[rows], scores[rows, first[rows]]
+        for row in np.flatnonzero((hits & (group != group[first, None])).any(axis=1)):
+            while len(columns := np.flatnonzero(hits[row] & (group != group[first[row]]))[:1]):
+                group[group == group[columns[0]]] = group[first[row]]
+                yield askers[[row]], columns, scores[row, columns]
+
+
+def _unpack(blocks: pa.Array) -> Iterator[_Keys]:
     sizes, tails = blocks.flatten().flatten()
-    tails = tails.cast(pa.large_binary())
-    byte_ends = np.frombuffer(tails.buffers()[1], np.int64)[tails.offset :][: len(tails) + 1]
-    letters = np.frombuffer(tails.buffers()[2], np.uint8)[: byte_ends[-1]].reshape(-1, 3)
-    trigrams, ends, sizes = letters @ np.array([1 << 16, 1 << 8, 1], np.int32), byte_ends // 3, sizes.to_numpy()
-    lengths, first = np.diff(ends), 0
-    for last in np.cumsum(blocks.value_lengths().to_numpy()):
-        yield sizes[first:last], lengths[first:last], trigrams[ends[first] : ends[last]]
-        first = last
-
-
-def _scores(sizes, lengths, trigrams, other_sizes, other_lengths, other_trigrams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slices of one block's score matrix, each with the positions of its rows."""
-    vocabulary = np.unique(other_trigrams)
-    holders = np.zeros((len(vocabulary) + 1, len(other_sizes)), np.min_scalar_type(lengths.max()))
-    holders[vocabulary.searchsorted(other_trigrams), np.arange(len(other_sizes)).repeat(other_lengths)] = 1
-    words = vocabulary.searchsorted(trigrams)
-    words[vocabulary.take(words, mode="clip") != trigrams] = len(vocabulary)
-
-    starts, longest_first = np.cumsum(lengths) - lengths, np.argsort(-lengths)
-    step = max(_CELLS_PER_STEP // len(other_sizes), 1)
-    for at in range(0, len(sizes), step):
-        rows = longest_first[at : at + step]
-        places = np.arange(lengths[rows[0]])[:, None]
-        padded = np.where(places < lengths[rows], words.take(starts[rows] + places, mode="clip"), len(vocabulary))
+    sizes, tails = sizes.to_numpy(), tails.cast(pa.large_binary())
+    ends = np.frombuffer(tails.buffers()[1], np.int64)[tails.offset :][: len(tails) + 1] // 3
+    letters = np.frombuffer(tails.buffers()[2], np.uint8)[: 3 * ends[-1]].reshape(-1, 3)
+    trigrams = letters @ np.array([1 << 16, 1 << 8, 1], np.int32)
+    lengths = np.diff(ends)
+    for first, last in pairwise([0, *np.cumsum(blocks.value_lengths().to_numpy())]):
+        yield _Keys(sizes[first:last], lengths[first:last], trigrams[ends[first] : ends[last]])
+
+
+def _score_slices(askers: _Keys, offers: _Keys) -> Slices:
+    """A block's score matrix, some rows at a time, each slice with the positions of its askers.
+
+    ``holders`` has a row per trigram that marks the offers holding it, and a last row of zeros for
+    any other. Adding up the rows of an asker's trigrams counts what it shares with every offer at once.
+    """
+    vocabulary = np.unique(offers.trigrams)
+    nowhere, width = len(vocabulary), len(offers.sizes)
+    holders = np.zeros((nowhere + 1, width), np.min_scalar_type(askers.lengths.max()))
+    holders[vocabulary.searchsorted(offers.trigrams), np.arange(width).repeat(offers.lengths)] = 1
+    words = vocabulary.searchsorted(askers.trigrams)
+    words[vocabulary.take(words, mode="clip") != askers.trigrams] = nowhere
+
+    starts, longest_first = np.cumsum(askers.lengths) - askers.lengths, np.argsort(-askers.lengths)
+    height = max(_CELLS_PER_STEP // width, 1)
+    for top in range(0, len(longest_first), height):
+        rows = longest_first[top : top + height]
+        places = np.arange(askers.lengths[rows[0]])[:, None]
+        padded = np.where(places < askers.lengths[rows], words.take(starts[rows] + places, mode="clip"), nowhere)
         shared = holders[padded[0]]
-        for word_per_row in padded[1:]:
-            shared += holders[word_per_row]
-        yield rows, shared / (sizes[rows, None] + other_sizes - shared)
+        for next_words in padded[1:]:
+            shared += holders[next_words]
+        yield rows, shared / (askers.sizes[rows, None] + offers.sizes - shared)
 
 
 def settle_groups(claim_days: pa.Array, offer_days: pa.Array) -> pa.Array:

@@ -27,11 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.operators.frames import union_all
-from comptoir.operators.in_task import score_blocks
+from comptoir.operators.in_task import Selection, all_matches, best_matches, linking_matches, score_blocks
 from comptoir.operators.lookup import lookup
 from comptoir.storage.scratch import materialize
 
-KEYS_PER_BLOCK_SIDE = 4000
+KEYS_PER_BLOCK_SIDE = 2000
 
 _ROLES = ("asker", "offer")
 
@@ -40,17 +40,20 @@ def similar_pairs(keys: DataFrame, candidates: DataFrame, threshold: float) -> D
     """All ``(key, other_key, score)`` of two frames' ``key`` columns that reach a positive threshold."""
     tails = _tails(_both_sides(keys, candidates.select("key", F.col("key").alias("offer"))), threshold)
     blocks = _blocks(_side(tails, "asker"), _side(tails, "offer"))
-    return _highest_scores(_score(blocks, threshold)).toDF("key", "other_key", "score")
+    pairs = _score(blocks, all_matches, threshold).groupBy(*_ROLES).agg(F.max("score"))
+    return pairs.toDF("key", "other_key", "score")
 
 
-def similar_within(names: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
-    """Each pair ``(value, other_value, score)`` of rows with equal ``scope`` that reaches a positive threshold.
+def similarity_links(names: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
+    """Edges ``(a, b)`` that connect exactly the rows joined by chains of similar keys within a ``scope``.
 
-    ``names`` has one row per scope and ``key``, and a unique ``value`` that stands for it. Null scopes are equal.
+    ``names`` has one row per scope and ``key``, and a unique ``value`` that stands for it; null scopes
+    are equal. Each block only gives a spanning forest, so a crowd of near copies does not give all its pairs.
     """
     tails = _tails(names.select(*scope, "key", *(F.col("value").alias(role) for role in _ROLES)), threshold)
     blocks = _blocks(_side(tails, "asker"), _side(tails, "offer"), scope, least_keys=2)
-    return _highest_scores(_score(blocks, threshold).where("asker < offer")).toDF("value", "other_value", "score")
+    links = _score(blocks, linking_matches, threshold).where("asker != offer")
+    return links.select(F.least(*_ROLES).alias("a"), F.greatest(*_ROLES).alias("b")).distinct()
 
 
 def most_similar(keys: DataFrame, candidates: DataFrame, threshold: float = 0.0) -> DataFrame:
@@ -62,7 +65,7 @@ def most_similar(keys: DataFrame, candidates: DataFrame, threshold: float = 0.0)
     tails = _tails(_both_sides(keys, candidates.select("key", F.col("value").alias("offer"))), threshold)
     shortest = _side(tails, "offer").groupBy("tail").agg(F.min(F.struct("size", "offer")).alias("shortest"))
     blocks = _blocks(_side(tails, "asker"), shortest.select("tail", "shortest.*"))
-    matches = _score(blocks.withColumn("offers", F.sort_array("offers")), threshold, best_only=True)
+    matches = _score(blocks.withColumn("offers", F.sort_array("offers")), best_matches, threshold)
     best = matches.groupBy("asker").agg(F.min(F.struct((-F.col("score")).alias("loss"), "offer")).alias("best"))
     return best.selectExpr("asker as key", "-best.loss as score", "best.offer as value")
 
@@ -106,7 +109,7 @@ def _blocks(asked: DataFrame, offered: DataFrame, scope: Sequence[str] = (), lea
     block = [*heading, "row", "column"]
     placed = filed.withColumn("row", _stripes("asker")).withColumn("column", _stripes("offer"))
     sides = (F.collect_list(F.when(F.isnotnull(role), F.struct(role, "size", "tail"))).alias(f"{role}s") for role in _ROLES)
-    return _spread(placed, block).groupBy(*block).agg(*sides)
+    return _spread(placed, block).groupBy(*block).agg(*sides).where("size(askers) > 0 and size(offers) > 0")
 
 
 def _stripes(role: str) -> Column:
@@ -116,22 +119,18 @@ def _stripes(role: str) -> Column:
     return F.explode(F.when(F.isnotnull(role), own).otherwise(F.sequence(F.lit(0), stripes - 1)))
 
 
-def _score(blocks: DataFrame, threshold: float, *, best_only: bool = False) -> DataFrame:
+def _score(blocks: DataFrame, select: Selection, threshold: float) -> DataFrame:
     """The ``(asker, offer, score)`` of each block. Python sees sizes and tails only, and answers with positions."""
 
     @F.arrow_udf("array<struct<asker int, offer int, score double>>")
     def find_matches(askers: pa.Array, offers: pa.Array) -> pa.Array:
-        return score_blocks(askers, offers, threshold, best_only)
+        return score_blocks(askers, offers, select, threshold)
 
     matches = find_matches(*(F.arrays_zip(f"{role}s.size", f"{role}s.tail") for role in _ROLES))
     positions = blocks.select("askers", "offers", F.inline(matches))
     return positions.selectExpr("askers[asker].asker as asker", "offers[offer].offer as offer", "score")
 
 
-def _highest_scores(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*_ROLES).agg(F.max("score"))
-
-
 def _per_trigram(rows: DataFrame) -> DataFrame:
     """Broadcast a table of one row per trigram: letters, digits and the blank allow at most 37 ** 3."""
     return F.broadcast(rows)

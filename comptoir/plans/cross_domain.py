@@ -55,4 +55,5 @@ def shared_party_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly summary of sales, finance and marketing, as appended to its log."""
-    return log_digest(Models.from_extracts(spark, data_dir), new_warehouse(spark), utc_now())
+    models = Models.from_extracts(spark, data_dir).prepared("fact_orders", "reconcile_invoices", "campaign_performance")
+    return log_digest(models, new_warehouse(spark), utc_now())

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.jobs import facts
 from comptoir.jobs.segment import export_segment
-from comptoir.models import marketing
 from comptoir.models.catalog import Models
 from comptoir.plans.sandbox import new_warehouse, publish_model, quarterly_views
 from comptoir.reports import marketing as reports
@@ -33,8 +32,7 @@ def fact_web_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     models, warehouse = Models.from_extracts(spark, data_dir), new_warehouse(spark)
     raw_events = models.raw.read("marketing_evenements_web")
     for visible in quarterly_views():
-        events = marketing.clean_web_events(raw_events.where(visible))
-        facts.load_web_events(warehouse, marketing.web_event_fact(events, models.contacts))
+        facts.load_web_events(warehouse, raw_events.where(visible), models.contacts)
     return warehouse.read("fact_web_events")
 
 

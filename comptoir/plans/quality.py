@@ -12,7 +12,7 @@ from comptoir.jobs.build import BUILD_TIME, run_check
 from comptoir.jobs.monitoring import log_drift
 from comptoir.models.catalog import Models
 from comptoir.plans.sandbox import new_warehouse, publish_model
-from comptoir.quality import freshness
+from comptoir.quality import checks, freshness
 from comptoir.quality.flags import conformity
 from comptoir.sources.systems import SourceSystems
 
@@ -22,17 +22,17 @@ GATE_DAYS = (date(2026, 8, 30), date(2026, 8, 31), date(2026, 9, 1), date(2026,
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in each required column."""
-    return _findings(spark, data_dir, "check_not_null")
+    return _findings(spark, data_dir, "check_not_null", *checks.REQUIRED_COLUMNS)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of repeated values in each business key."""
-    return _findings(spark, data_dir, "check_unique_keys")
+    return _findings(spark, data_dir, "check_unique_keys", *checks.BUSINESS_KEYS)
 
 
 def check_mart_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and surplus values in the keys by which reports join the marts."""
-    return _findings(spark, data_dir, "check_mart_keys")
+    return _findings(spark, data_dir, "check_mart_keys", *checks.MART_KEYS)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +80,5 @@ def all_domains_fresh_gate(spark: SparkSession, data_dir: str, days: Sequence[da
     return freshness.freshness_gate(SourceSystems(spark, data_dir), [datetime.combine(day, BUILD_TIME) for day in days])
 
 
-def _findings(spark: SparkSession, data_dir: str, check: str) -> DataFrame:
-    return run_check(Models.from_extracts(spark, data_dir), new_warehouse(spark), check)
+def _findings(spark: SparkSession, data_dir: str, check: str, *models: str) -> DataFrame:
+    return run_check(Models.from_extracts(spark, data_dir).prepared(*models), new_warehouse(spark), check)

@@ -49,4 +49,4 @@ def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     name, warehouse = "stock_mouvements", new_warehouse(spark)
     scans = SourceSystems(spark, data_dir).extract(name)
     replay(scans, name, partial(stock_levels.follow_stock, warehouse=warehouse), order="mvtid")
-    return warehouse.read(stock_levels.LEVELS)
+    return stock_levels.current_levels(warehouse)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from comptoir.operators.frames import rows_of, union_all
 from comptoir.operators.lookup import keep_unknown
 
 ModelSource = Callable[[str], DataFrame]
+Vocabulary = Mapping[str, Sequence[str]]
 
 REQUIRED_COLUMNS = {
     "stage_clients": ["clicod"],
@@ -73,70 +76,62 @@ VOCABULARIES = {
 
 def missing_values(model: ModelSource, required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> DataFrame:
     """The number of nulls in each required column, from one pass per model."""
-    counts = union_all(
-        model(name).select(
-            F.lit(name).alias("model"),
-            rows_of(
-                *(
-                    {"column_name": column, "nb_rows": F.count("*"), "nb_failures": F.count_if(F.isnull(column))}
-                    for column in columns
-                )
-            ),
-        )
-        for name, columns in required.items()
-    )
-    return counts.withColumn("passed", F.col("nb_failures") == 0)
+
+    def count(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        nulls = ({"column_name": name, "nb_failures": F.count_if(F.isnull(name))} for name in columns)
+        return rows.select(rows_of(*nulls), F.count("*").alias("nb_rows"))
+
+    counts = _per_model(model, required, count)
+    return counts.select("model", "column_name", "nb_rows", "nb_failures", (F.col("nb_failures") == 0).alias("passed"))
 
 
 def repeated_keys(model: ModelSource, keys: Mapping[str, str] = BUSINESS_KEYS) -> DataFrame:
     """For each key, how many non-null values are repeated and how many rows hold them."""
-    counts = union_all(
-        model(name)
-        .where(F.isnotnull(key))
-        .groupBy(key)
-        .count()
-        .where("count > 1")
-        .select(
-            F.lit(name).alias("model"),
+
+    def count(rows: DataFrame, key: str) -> DataFrame:
+        repeated = rows.where(F.isnotnull(key)).groupBy(key).count().where("count > 1")
+        return repeated.select(
             F.lit(key).alias("column_name"),
             F.count("*").alias("nb_repeated_values"),
             or_zero(F.sum("count")).alias("nb_rows_involved"),
         )
-        for name, key in keys.items()
-    )
-    return counts.withColumn("passed", F.col("nb_repeated_values") == 0)
+
+    return _per_model(model, keys, count).withColumn("passed", F.col("nb_repeated_values") == 0)
 
 
 def broken_mart_keys(model: ModelSource, keys: Mapping[str, str] = MART_KEYS) -> DataFrame:
     """For each key, the rows that lack it and the rows beyond the first of each value."""
-    counts = union_all(
-        model(name).select(
-            F.lit(name).alias("model"),
+
+    def count(rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(
             F.lit(key).alias("column_name"),
             F.count("*").alias("nb_rows"),
             (F.count("*") - F.count(key)).alias("nb_missing"),
             (F.count(key) - F.count_distinct(key)).alias("nb_surplus"),
         )
-        for name, key in keys.items()
-    )
-    return counts.withColumn("passed", F.col("nb_missing") + F.col("nb_surplus") == 0)
-
-
-def unexpected_values(model: ModelSource, vocabularies: Mapping[str, Mapping[str, Sequence[str]]] = VOCABULARIES) -> DataFrame:
-    """Every non-null value outside its column's vocabulary, with its number of rows."""
-    offences = union_all(
-        model(name).select(
-            F.lit(name).alias("model"),
-            rows_of(
-                *(
-                    {"column_name": column, "bad_value": F.when(~F.col(column).isin(*accepted), F.col(column))}
-                    for column, accepted in columns.items()
-                )
-            ),
-        )
-        for name, columns in vocabularies.items()
-    )
-    return offences.dropna(subset="bad_value").groupBy(*offences.columns).agg(F.count("*").alias("nb_rows"))
+
+    return _per_model(model, keys, count).withColumn("passed", F.col("nb_missing") + F.col("nb_surplus") == 0)
+
+
+def unexpected_values(model: ModelSource, vocabularies: Mapping[str, Vocabulary] = VOCABULARIES) -> DataFrame:
+    """Every non-null value outside its column's vocabulary, with its number of rows.
+
+    Offending rows are picked first, so the filter sinks below a model's own shuffles.
+    """
+
+    def offences(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+        outside = {name: ~F.col(name).isin(*accepted) for name, accepted in vocabulary.items()}
+        values = ({"column_name": name, "bad_value": F.when(bad, F.col(name))} for name, bad in outside.items())
+        return rows.where(reduce(or_, outside.values())).select(rows_of(*values)).dropna(subset="bad_value")
+
+    found = _per_model(model, vocabularies, offences)
+    return found.groupBy(*found.columns).agg(F.count("*").alias("nb_rows"))
+
+
+def _per_model[T](
+    model: ModelSource, declared: Mapping[str, T], check: Callable[[DataFrame, T], DataFrame]
+) -> DataFrame:
+    return union_all(check(model(name), rule).select(F.lit(name).alias("model"), "*") for name, rule in declared.items())
 
 
 def movements_without_article(model: ModelSource) -> DataFrame:

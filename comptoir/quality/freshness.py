@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,5 +63,7 @@ def freshness_gate(raw: RawData, moments: Sequence[datetime]) -> DataFrame:
 
 
 def stale_tables(raw: RawData, now: datetime) -> list[str]:
-    """The witness tables that keep the gate closed."""
-    return sorted(row.table_name for row in freshness_gate(raw, [now]).drop("gate_open").where("not is_fresh").collect())
+    """The witness tables that keep the gate closed now. The scans skip every load of an earlier day."""
+    today = F.col("ingested_at").between(moment(datetime.combine(now, time.min)), moment(now))
+    loads = union_all(raw.load_times(name).where(today).select(F.lit(name).alias("name")) for name in WITNESS_TABLES)
+    return sorted(set(WITNESS_TABLES) - {row.name for row in loads.distinct().collect()})

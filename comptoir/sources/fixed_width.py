@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.text import decode_latin_1, empty_to_null, latin_1_to_windows_1252, strip_white_space
 from comptoir.operators.duplicates import keep_first
+from comptoir.operators.frames import measured
 from comptoir.sources.deliveries import FileFormat, arrival, named
 
 
@@ -28,7 +29,7 @@ class FixedWidthFiles(FileFormat):
         return named(self.prefix, ".txt")
 
     def split(self, files: DataFrame) -> DataFrame:
-        measured = _measure(files.withColumn("expected_width", F.lit(self.line_width)))
+        measured = _split_lines(files.withColumn("expected_width", F.lit(self.line_width)))
         reason = F.format_string("line %d is %d characters wide, not %d", "first_bad_line", "first_bad_width", "expected_width")
         return measured.withColumn("refusal", F.when(F.col("first_bad_line").isNotNull(), reason))
 
@@ -57,16 +58,16 @@ ORDER_FILES = FixedWidthFiles(
 
 def latest_client_volumes(deliveries: DataFrame) -> DataFrame:
     """The deliveries that make up the client export of the greatest month, whenever they arrived."""
-    month = empty_to_null(F.regexp_extract("source_file", rf"\A{CLIENT_FILES.prefix}([0-9]{{6}})_.+\.txt\z", 1))
-    volumes = deliveries.where(CLIENT_FILES.claims())
-    return volumes.where(month == volumes.select(F.max(month)).scalar())
+    export = empty_to_null(F.regexp_extract("source_file", rf"\A{CLIENT_FILES.prefix}[0-9]{{6}}_", 0))
+    latest = measured(deliveries.where(CLIENT_FILES.claims()), F.max(export))
+    return deliveries.where(F.lit(False) if latest is None else F.col("source_file").startswith(latest))
 
 
 def inspect_files(deliveries: DataFrame, layouts: Sequence[FixedWidthFiles]) -> DataFrame:
     """One row per file of any of the layouts, pointing to the first line that breaks it."""
     expected_width = F.coalesce(*(F.when(layout.claims(), layout.line_width) for layout in layouts))
     files = keep_first(deliveries.where(expected_width.isNotNull()), ["source_file"], [arrival(deliveries)])
-    return _measure(files.withColumn("expected_width", expected_width)).select(
+    return _split_lines(files.withColumn("expected_width", expected_width)).select(
         "source_file",
         "expected_width",
         F.size("fits").cast("bigint").alias("nb_lines"),
@@ -77,7 +78,7 @@ def inspect_files(deliveries: DataFrame, layouts: Sequence[FixedWidthFiles]) ->
     )
 
 
-def _measure(files: DataFrame) -> DataFrame:
+def _split_lines(files: DataFrame) -> DataFrame:
     """Split into lines, of which a final line end starts none, and compare each with ``expected_width``."""
     line_count = F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int")
     return (

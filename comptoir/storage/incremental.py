@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,12 @@ from comptoir.operators.frames import measured
 from comptoir.operators.lookup import keep_known, keep_unknown
 from comptoir.storage.table import StoredTable
 
+Combine = Callable[[DataFrame], DataFrame]
+
+# Waiting changes are worth a rewrite from this share of the table, or this many batches, on.
+REWRITE_SHARE = 0.05
+MOST_WAITING_BATCHES = 30
+
 
 def monthly_partition(time: Column | str) -> Column:
     """A partition label per calendar month, which bounds the number of partitions."""
@@ -50,7 +56,30 @@ def append_unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str], part
     """
     if table.has_rows:
         rows = keep_unknown(rows, table.read(_labels(rows, partition)), keys, null_safe=True, unique=True)
-    return table.append(rows, partition=partition)
+    few_files = rows.withColumn("_partition", partition).hint("rebalance", "_partition").drop("_partition")
+    return table.append(few_files, partition=partition)
+
+
+def upsert(
+    table: StoredTable, changes: DataFrame, size: int, combine: Combine, bookmark: Mapping | None = None
+) -> None:
+    """Merge about ``size`` changed rows into a table that :func:`read_merged` shows with one row per key.
+
+    ``combine`` reduces any mix of stored and new rows to one per key. Rewriting a large table for each
+    small batch would cost far more than the batch, so small ones are stored beside it and combined
+    on reading, until together they are worth a rewrite.
+    """
+    waiting = table.bookmark.get("waiting_rows", 0) + size
+    if waiting < table.bookmark.get("merged_rows", 0) * REWRITE_SHARE and len(table.parts) < MOST_WAITING_BATCHES:
+        table.append(combine(changes), bookmark={**(bookmark or {}), "waiting_rows": waiting})
+        return
+    draft = table.write_draft(combine(changes.unionByName(table.read()) if table.exists else changes))
+    table.publish(draft, keep=[], bookmark={**(bookmark or {}), "waiting_rows": 0, "merged_rows": draft.row_count})
+
+
+def read_merged(table: StoredTable, combine: Combine) -> DataFrame:
+    """The current rows of a table kept by :func:`upsert`."""
+    return combine(table.read()) if len(table.parts) > 1 else table.read()
 
 
 def _labels(rows: DataFrame, partition: Column) -> set[str]:

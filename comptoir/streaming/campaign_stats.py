@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from comptoir.operators.lookup import keep_known, keep_unknown
+from comptoir.operators.lookup import keep_known, keep_unknown, lookup
 from comptoir.sources.campaign_stats import PAGE_COLUMNS, STAT_PAGES, current_statistics
 from comptoir.storage.landing import LandingTable
 from comptoir.storage.raw_zone import RawZone
 from comptoir.storage.schema import cast_columns, parse_schema
+from comptoir.storage.table import StoredTable
 from comptoir.streaming.feeds import drain
 
 TABLE = "marketing_stats_saas"
@@ -20,7 +22,7 @@ def watch_campaign_stats(deliveries: DataFrame, zone: RawZone, every: str | None
 
 
 def apply_pages(deliveries: DataFrame, zone: RawZone) -> None:
-    """Keep the new pages, then work out again the accounts they belong to.
+    """Keep the new pages, then replace the rows of the accounts whose pull they complete.
 
     The statistics remember the version of the page table that they reflect, so a stop between the
     two writes is caught up by the next batch.
@@ -32,7 +34,17 @@ def apply_pages(deliveries: DataFrame, zone: RawZone) -> None:
     reflected = statistics.bookmark.get("pages_version", 0)
     if reflected == pages.table.version:
         return
-    touched = keep_known(pages.read(), pages.read(after_version=reflected), ["account"])
-    refreshed = cast_columns(current_statistics(touched), statistics.schema)
-    others = keep_unknown(statistics.read(), refreshed, ["account"])
-    statistics.replace(others.unionByName(refreshed), bookmark={"pages_version": pages.table.version})
+    switched = statistics.write_draft(_newly_complete(pages.read(), pages.read(after_version=reflected), statistics))
+    kept = statistics.parts
+    if switched.row_count and statistics.has_rows:
+        other_accounts = keep_unknown(statistics.read(), statistics.read_draft(switched), ["account"])
+        kept = statistics.write_draft(other_accounts).parts
+    statistics.publish(switched, keep=kept, bookmark={"pages_version": pages.table.version})
+
+
+def _newly_complete(all_pages: DataFrame, new_pages: DataFrame, statistics: StoredTable) -> DataFrame:
+    """The results of the pulls that the new pages complete, where the account has nothing as recent."""
+    completed = current_statistics(keep_known(all_pages, new_pages, ["account", "pull"]))
+    stored = statistics.read().groupBy("account").agg(F.max("pull").alias("stored_pull"))
+    newer = lookup(completed, stored, ["account"]).where("stored_pull is null or pull > stored_pull")
+    return cast_columns(newer, statistics.schema)

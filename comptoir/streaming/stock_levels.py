@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from comptoir.models import stock
-from comptoir.storage.incremental import append_unseen, monthly_partition
+from comptoir.storage.incremental import append_unseen, monthly_partition, read_merged, upsert
 from comptoir.storage.warehouse import Warehouse
 from comptoir.streaming.feeds import drain
 
@@ -25,10 +25,14 @@ def apply_scans(scans: DataFrame, warehouse: Warehouse) -> None:
     """
     movements = warehouse.table(MOVEMENTS)
     distinct = stock.movement_fact(scans.where("artcod is not null")).drop("mouvement_id")
-    append_unseen(movements, distinct, distinct.columns, monthly_partition("date_mouvement"))
+    added = append_unseen(movements, distinct, distinct.columns, monthly_partition("date_mouvement"))
 
     levels = warehouse.table(LEVELS)
     counted = levels.bookmark.get("movements_version", 0)
     if counted < movements.version:
-        updated = stock.stock_levels(movements.read(after_version=counted), levels.read() if levels.exists else None)
-        levels.replace(updated, bookmark={"movements_version": movements.version})
+        changes = stock.level_changes(movements.read(after_version=counted))
+        upsert(levels, changes, added, stock.add_levels, bookmark={"movements_version": movements.version})
+
+
+def current_levels(warehouse: Warehouse) -> DataFrame:
+    return read_merged(warehouse.table(LEVELS), stock.add_levels)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from comptoir.sources import supplier_log
+from comptoir.storage.incremental import read_merged, upsert
 from comptoir.storage.warehouse import Warehouse
 from comptoir.streaming.feeds import drain
 
@@ -21,10 +22,8 @@ def merge_changes(log: DataFrame, warehouse: Warehouse) -> None:
     Taking the greatest is the same in any order and any number of times. A delete stays stored,
     hidden from readers, so that an older change arriving late cannot revive its supplier.
     """
-    table = warehouse.table(TABLE)
-    changes = supplier_log.changes_after(log)
-    table.replace(supplier_log.last_changes(changes.unionByName(table.read()) if table.exists else changes))
+    upsert(warehouse.table(TABLE), supplier_log.changes_after(log), log.count(), supplier_log.last_changes)
 
 
 def current_suppliers(warehouse: Warehouse) -> DataFrame:
-    return supplier_log.surviving(warehouse.read(TABLE))
+    return supplier_log.surviving(read_merged(warehouse.table(TABLE), supplier_log.last_changes))

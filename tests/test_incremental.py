@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from comptoir.functions.times import moment
 from comptoir.jobs import facts
 from comptoir.jobs.ingestion import apply_supplier_log
-from comptoir.models import marketing
 from comptoir.sources.schemas import SUPPLIER_LOG
 from comptoir.storage.warehouse import DECLARED_SCHEMAS, Warehouse
 from tests.helpers import bag, by_key, extract, frame, stopped_before_publishing
@@ -74,7 +73,7 @@ def test_stored_ledger_entries_are_never_revisited(spark, warehouse):
 def test_only_the_first_load_takes_late_and_undated_events(spark, warehouse):
     def load(*days):
         raw = extract(spark, "marketing_evenements_web", *({"horodatage": f"2026-01-{day}T00:00:00"} for day in days))
-        stored = facts.load_web_events(warehouse, marketing.clean_web_events(raw))
+        stored = facts.load_web_events(warehouse, raw, extract(spark, "marketing_contacts"))
         return sorted(row.horodatage.day if row.horodatage else 0 for row in stored.collect())
 
     assert load("??") == [0]

@@ -65,13 +65,26 @@ def test_most_similar_finds_the_best_score_and_the_least_value(spark, small_bloc
     assert found == {key: (-loss, value) for key, (loss, value) in best.items() if loss < 0 and -loss >= threshold}
 
 
-def test_similar_within_stays_inside_each_scope(spark, small_blocks):
+@pytest.mark.parametrize("threshold", [0.5, 0.7])
+def test_similarity_links_connect_what_all_pairs_would_inside_each_scope(spark, small_blocks, threshold):
     chance = random.Random(3)
-    names = {(chance.choice(["big", "big", "Big", "", None]), key) for key in random_keys(chance, 400)}
+    names = {(chance.choice(["big", "big", "Big", "", None]), key) for key in random_keys(chance, 900)}
     rows = [(*name, number) for number, name in enumerate(sorted(names, key=repr))]
-    scored = [(a[2], b[2], brute_force.similarity(a[1], b[1])) for a, b in combinations(rows, 2) if a[0] == b[0]]
-    found = similarity.similar_within(frame(spark, rows, "town string, key string, value int"), ["town"], 0.5)
-    assert bag(found) == Counter(pair for pair in scored if pair[2] >= 0.5)
+    same_scope = ((a, b) for a, b in combinations(rows, 2) if a[0] == b[0])
+    pairs = {(a[2], b[2]) for a, b in same_scope if brute_force.similarity(a[1], b[1]) >= threshold}
+
+    named = frame(spark, rows, "town string, key string, value int")
+    links = set(bag(similarity.similarity_links(named, ["town"], threshold)))
+
+    assert links <= pairs
+    assert brute_force.components(links) == brute_force.components(pairs)
+
+
+def test_a_crowd_of_near_copies_is_linked_without_listing_its_pairs(spark):
+    crowd = spark.range(1500).selectExpr("0 as town", "concat('BREZACOUTILLAGESARL', id) as key", "id as value")
+    links = set(bag(similarity.similarity_links(crowd, ["town"], 0.5)))
+    assert brute_force.components(links) == {frozenset(range(1500))}
+    assert len(links) < 20 * 1500
 
 
 def test_components_of_chains_stars_and_random_graphs(spark):

@@ -1,5 +1,6 @@
 """Stored tables under stops, retries and competing writers."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from comptoir.operators.frames import measured
 from comptoir.sources.fixed_width import CLIENT_FILES, ORDER_FILES, latest_client_volumes
-from comptoir.storage.incremental import append_unseen, delete_and_insert
+from comptoir.storage.incremental import append_unseen, delete_and_insert, read_merged, upsert
 from comptoir.storage.schema import SchemaMismatch
 from comptoir.storage.scratch import materialize, scratch_folder
 from comptoir.storage.table import StoredTable
@@ -117,6 +118,19 @@ def test_append_unseen_treats_nulls_as_equal(spark, reopen):
     assert load((None, "feb")) == 0
 
 
+def test_small_upserts_wait_beside_the_table_until_they_are_worth_a_rewrite(spark, reopen):
+    def combine(rows):
+        return rows.groupBy("id").agg(F.sum("total").alias("total"))
+
+    expected, folders = Counter(), []
+    for size in (100, 2, 2, 2, 1):
+        upsert(reopen(), spark.range(size).withColumn("total", F.lit(1)), size, combine)
+        expected.update(range(size))
+        assert by_key(read_merged(reopen(), combine), "id", "total") == expected
+        folders.append(len(reopen().parts))
+    assert folders == [1, 2, 3, 1, 2]
+
+
 def order_file(number, lines=1, width=65):
     return f"CMDES_AS400_{number}.txt", (str(number) * width + "\n") * lines
 

@@ -103,4 +103,4 @@ def test_a_double_scan_counts_once_across_batches_and_stops(spark, feed, warehou
     deliver()
     deliver(scans((8, "A", "SORTIE", 7, january)))
 
-    assert bag(warehouse.read(stock_levels.LEVELS)) == {("A", 2, -2, True, march): 1, ("B", 1, 0, False, None): 1}
+    assert bag(stock_levels.current_levels(warehouse)) == {("A", 2, -2, True, march): 1, ("B", 1, 0, False, None): 1}
