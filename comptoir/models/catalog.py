@@ -10,6 +10,7 @@ from comptoir.models import cross_domain, finance, marketing, sales, stock, supp
 from comptoir.quality.flags import flag_synthesis
 from comptoir.session import run_together
 from comptoir.sources.systems import RawData, SourceSystems
+from comptoir.storage.scratch import materialize
 
 
 class Models:
@@ -59,7 +60,7 @@ class Models:
 
     @cached_property
     def stage_discounts(self) -> DataFrame:
-        return sales.settle_discounts(self.raw.read("ventes_remises"))
+        return materialize(sales.settle_discounts(self.raw.read("ventes_remises")), "discounts")
 
     @cached_property
     def dim_client(self) -> DataFrame:

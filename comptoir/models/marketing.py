@@ -67,6 +67,12 @@ def send_fact(sends: DataFrame, contacts: DataFrame, campaigns: DataFrame) -> Da
     return named.select("envoi_id", "contact_id", "contact_connu", "campagne_id", "campagne_nom", "date_envoi", "statut")
 
 
+def first_copies(raw_events: DataFrame) -> DataFrame:
+    """Each raw event once, however often the browser retried, with the arrival of its first copy."""
+    identity = raw_events.drop("source_file", "ingested_at").columns
+    return raw_events.groupBy(*identity).agg(F.min("ingested_at").alias("first_ingested_at"))
+
+
 def clean_web_events(raw_events: DataFrame) -> DataFrame:
     """Typed events with normalised tags. One known typo is corrected and nothing else is guessed."""
     source = lower_code("contexte_utm_source")

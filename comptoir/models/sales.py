@@ -31,6 +31,11 @@ def is_active() -> Column:
     return F.col("statut") != "ANNULEE"
 
 
+def is_current_sheet() -> Column:
+    """Whether a discount row comes from version 4 of the sheets, which supersedes the others."""
+    return F.col("source_file").contains("v4")
+
+
 def clean_clients(raw_clients: DataFrame) -> DataFrame:
     """The current export, trimmed, with the key on which names are compared."""
     return latest_extract(raw_clients).select(
@@ -72,7 +77,7 @@ def flag_unknown_clients(orders: DataFrame, clients: DataFrame) -> DataFrame:
 
 def settle_discounts(sheet_rows: DataFrame) -> DataFrame:
     """One rate per typed name. Version 4 of the sheet wins, then the latest row, even if its rate is broken."""
-    precedence = [F.col("source_file").contains("v4"), "ingested_at", "source_file", "row_no"]
+    precedence = [is_current_sheet(), "ingested_at", "source_file", "row_no"]
     winners = keep_last(sheet_rows.withColumn("client", F.trim("client")), ["client"], precedence)
     return winners.select(
         F.col("client").alias("client_nom_saisi"),

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.operators.frames import measured
 from comptoir.operators.lookup import lookup
 
 
@@ -31,8 +32,8 @@ def flag_duplicates(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFram
 
 
 def latest_extract(rows: DataFrame, loaded_at: str = "ingested_at") -> DataFrame:
-    """The rows of the most recent among several full extracts."""
-    return rows.where(F.col(loaded_at) == rows.select(F.max(loaded_at)).scalar())
+    """The rows of the most recent among several full extracts; every later scan skips the older ones."""
+    return rows.where(F.col(loaded_at) == measured(rows, F.max(loaded_at)))
 
 
 def _keep_one(

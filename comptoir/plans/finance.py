@@ -87,6 +87,12 @@ def invoice_match_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.match_rates(Models.from_extracts(spark, data_dir).reconcile_invoices)
 
 
+def supplier_invoice_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's share of scanned invoices and what they leave unmatched."""
+    models = Models.from_extracts(spark, data_dir)
+    return reports.invoicing_by_supplier(models.reconcile_invoices, models.dim_supplier)
+
+
 def supplier_quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of malformed company numbers and of entries without a known supplier."""
     models = Models.from_extracts(spark, data_dir)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from comptoir.jobs import facts
 from comptoir.models import sales
 from comptoir.models.catalog import Models
+from comptoir.operators.frames import measured
 from comptoir.plans.sandbox import new_warehouse
+from comptoir.reports.finance import bank_account_changes
 from comptoir.sources.systems import SourceSystems
 from comptoir.storage.warehouse import Warehouse
 
@@ -43,7 +45,14 @@ def orders_with_client_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.orders_as_of(models.orders, history)
 
 
+def supplier_bank_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of bank account in the supplier history, with the entries posted under the new account."""
+    models = Models.from_extracts(spark, data_dir)
+    snapshots = models.raw.supplier_snapshots(LAST_SUPPLIER_SNAPSHOTS[-1])
+    return bank_account_changes(facts.record_supplier_history(new_warehouse(spark), snapshots), models.ledger_entries)
+
+
 def _record(extracts: DataFrame, record: Callable[[Warehouse, DataFrame], DataFrame]) -> DataFrame:
     warehouse = new_warehouse(extracts.sparkSession)
-    record(warehouse, extracts.where(F.col("ingested_at") < extracts.select(F.max("ingested_at")).scalar()))
+    record(warehouse, extracts.where(F.col("ingested_at") < measured(extracts, F.max("ingested_at"))))
     return record(warehouse, extracts)

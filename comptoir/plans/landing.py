@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from comptoir.jobs import ingestion
 from comptoir.jobs.extraction import extract_databases
 from comptoir.plans.sandbox import new_raw_zone
+from comptoir.sources.campaign_stats import STAT_PAGES
 from comptoir.sources.delimited import BANK_STATEMENTS, DISCOUNT_SHEETS
-from comptoir.sources.deliveries import FileFormat
+from comptoir.sources.deliveries import FileFormat, refused_files
 from comptoir.sources.fixed_width import CLIENT_FILES, ORDER_FILES, inspect_files
 from comptoir.sources.invoices import TEXT_INVOICES, XML_INVOICES
 from comptoir.sources.schemas import LANDED_TABLES
@@ -67,6 +68,12 @@ def land_campaign_stat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.read("marketing_stats_saas").drop("source_file", "ingested_at")
 
 
+def list_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file that a load would refuse, with the reason, so that its sender can be asked again."""
+    formats = CLIENT_FILES, ORDER_FILES, XML_INVOICES, WEB_EVENT_FILES, STAT_PAGES
+    return refused_files(SourceSystems(spark, data_dir).deliveries(), formats)
+
+
 def extract_live_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the seven database tables side by side; one row per column with its type and number of values."""
     return extract_databases(SourceSystems(spark, data_dir), scratch_folder(spark, "extracts"))

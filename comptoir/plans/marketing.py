@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.jobs import facts
 from comptoir.jobs.segment import export_segment
+from comptoir.models import marketing
 from comptoir.models.catalog import Models
 from comptoir.plans.sandbox import new_warehouse, publish_model, quarterly_views
 from comptoir.reports import marketing as reports
+from comptoir.sources.systems import SourceSystems
 from comptoir.storage.scratch import scratch_folder
 
 
@@ -58,6 +60,12 @@ def send_to_visit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.conversions(models.campaigns, models.sends, models.web_events)
 
 
+def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web session with its span, landing page and outcome, retries removed."""
+    raw_events = SourceSystems(spark, data_dir).read("marketing_evenements_web")
+    return reports.sessions(marketing.clean_web_events(marketing.first_copies(raw_events)))
+
+
 def approx_web_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated sessions and identified visitors per month and traffic source."""
     return reports.web_reach(Models.from_extracts(spark, data_dir).web_events)

@@ -12,8 +12,8 @@ from comptoir.jobs.build import BUILD_TIME, run_check
 from comptoir.jobs.monitoring import log_drift
 from comptoir.models.catalog import Models
 from comptoir.plans.sandbox import new_warehouse, publish_model
-from comptoir.quality import checks, freshness
-from comptoir.quality.flags import conformity
+from comptoir.quality import checks, flags, freshness
+from comptoir.quality.defects import defect_rates
 from comptoir.sources.systems import SourceSystems
 
 FRESHNESS_CHECKED_AT = datetime(2026, 9, 3, 3)
@@ -60,9 +60,19 @@ def quality_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_model(spark, data_dir, "quality_synthesis")
 
 
+def flagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that carries a quality flag, with the value at fault."""
+    return flags.flagged_records(Models.from_extracts(spark, data_dir))
+
+
+def raw_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each known defect occurs in the raw data, before any cleaning."""
+    return defect_rates(SourceSystems(spark, data_dir))
+
+
 def conformity_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of unflagged rows per domain and overall."""
-    return conformity(Models.from_extracts(spark, data_dir).quality_synthesis)
+    return flags.conformity(Models.from_extracts(spark, data_dir).quality_synthesis)
 
 
 def quality_drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from comptoir.models import sales
 from comptoir.models.catalog import Models
 from comptoir.plans.sandbox import new_warehouse, publish_model, quarterly_views
 from comptoir.reports import sales as reports
+from comptoir.sources.systems import SourceSystems
 
 
 def stage_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,11 @@ def stage_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.from_extracts(spark, data_dir).stage_discounts
 
 
+def discount_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client names on whose rate the versions of the discount sheets disagree."""
+    return reports.discount_conflicts(SourceSystems(spark, data_dir).read("ventes_remises"))
+
+
 def dim_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client dimension, with each client's best-matching discount and its score."""
     return publish_model(spark, data_dir, "dim_client")

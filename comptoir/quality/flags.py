@@ -14,7 +14,7 @@ from comptoir.operators.frames import union_all
 
 
 class QualityFlag(NamedTuple):
-    """A flag of a model: ``flagged`` is the SQL condition of the rows at fault."""
+    """A flag of a model: ``flagged`` is the SQL condition of the rows at fault, listed by ``key`` and ``shown``."""
 
     domaine: str
     flag: str
@@ -22,6 +22,8 @@ class QualityFlag(NamedTuple):
     severite: str
     model: str
     flagged: str
+    key: str
+    shown: str
 
 
 DUPLICATE_CLIENTS = QualityFlag(
@@ -31,6 +33,8 @@ DUPLICATE_CLIENTS = QualityFlag(
     severite="informatif",
     model="stage_clients",
     flagged="est_doublon_probable",
+    key="row_id",
+    shown="clinom",
 )
 BAD_COMPANY_NUMBERS = QualityFlag(
     domaine="Finance",
@@ -39,6 +43,8 @@ BAD_COMPANY_NUMBERS = QualityFlag(
     severite="structurel",
     model="dim_supplier",
     flagged="siren_valide is not true",
+    key="fournisseur_id",
+    shown="siren_normalise",
 )
 UNKNOWN_SUPPLIERS = QualityFlag(
     domaine="Finance",
@@ -47,6 +53,8 @@ UNKNOWN_SUPPLIERS = QualityFlag(
     severite="structurel",
     model="fact_ledger_entries",
     flagged="not fournisseur_connu",
+    key="ecriture_id",
+    shown="fournisseur_id",
 )
 DUPLICATE_CONTACTS = QualityFlag(
     domaine="Marketing",
@@ -55,6 +63,8 @@ DUPLICATE_CONTACTS = QualityFlag(
     severite="informatif",
     model="dim_contact",
     flagged="contact_doublon_probable",
+    key="contact_id",
+    shown="email_normalise",
 )
 QUALITY_FLAGS = (DUPLICATE_CLIENTS, BAD_COMPANY_NUMBERS, UNKNOWN_SUPPLIERS, DUPLICATE_CONTACTS)
 
@@ -74,6 +84,21 @@ def flag_synthesis(model: Callable[[str], DataFrame]) -> DataFrame:
     return counts.select(F.concat_ws(".", "domaine", "flag").alias("flag_id"), "*", share.alias("pct_flague"))
 
 
+def flagged_records(model: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows behind :func:`flag_synthesis`, each with the value at fault: the stewards' work list."""
+    return union_all(
+        model(flag.model)
+        .where(flag.flagged)
+        .select(
+            F.lit(f"{flag.domaine}.{flag.flag}").alias("flag_id"),
+            F.lit(flag.severite).alias("severite"),
+            F.col(flag.key).alias("record_id"),
+            F.col(flag.shown).cast("string").alias("valeur"),
+        )
+        for flag in QUALITY_FLAGS
+    )
+
+
 def conformity(synthesis: DataFrame) -> DataFrame:
     """The share of unflagged rows per domain and in 'Total', as a ratio of sums."""
     sums = synthesis.rollup("domaine").agg(*(F.sum(name).alias(name) for name in ("lignes_totales", "lignes_flaguees")))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.numbers import or_zero, ratio, share, total
+from comptoir.functions.times import day_of
 from comptoir.operators.frames import side_by_side
 
 
@@ -21,6 +22,48 @@ def match_rates(reconciliation: DataFrame) -> DataFrame:
     )
 
 
+def invoicing_by_supplier(reconciliation: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per supplier: how much arrives as scans and how much is left to match by hand, to pick whom to migrate first."""
+    scanned, unmatched = F.col("canal") == "non_structure", ~F.col("rapprochee")
+    counts = reconciliation.groupBy("fournisseur_id").agg(
+        F.count("*").alias("nb_factures"),
+        share(scanned).alias("part_non_structurees"),
+        F.count_if(unmatched).alias("nb_non_rapprochees"),
+        F.count_if(unmatched & scanned).alias("nb_non_rapprochees_non_structurees"),
+        or_zero(total(F.when(unmatched, F.col("montant_ttc_eur")))).alias("montant_non_rapproche_eur"),
+    )
+    return suppliers.select("fournisseur_id", "raison_sociale").join(counts, "fournisseur_id")
+
+
+def bank_account_changes(supplier_history: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each change of a supplier's bank account, with what was posted while the new one stood: the sum at stake if it was fraud."""
+    in_time = Window.partitionBy("fournisseur_id").orderBy("valid_from")
+    accounts = supplier_history.select("fournisseur_id", "valid_from", F.trim("iban").alias("iban"))
+    changes = (
+        accounts.withColumn("previous", F.lag(F.struct("iban")).over(in_time))
+        .where("previous is not null and previous.iban is distinct from iban")
+        .select(
+            "fournisseur_id",
+            "valid_from",
+            F.lead("valid_from").over(in_time).alias("valid_to"),
+            F.col("previous.iban").alias("ancien_iban"),
+            F.col("iban").alias("nouvel_iban"),
+        )
+    )
+    days = entries.groupBy("fournisseur_id", "date_ecriture").agg(
+        F.count("*").alias("entries"), total("montant_ttc_eur").alias("amount")
+    )
+    covered = (F.col("date_ecriture") >= day_of("valid_from")) & ~(F.col("date_ecriture") >= day_of("valid_to")).eqNullSafe(True)
+    return (
+        changes.join(days, "fournisseur_id", "left")
+        .groupBy(*changes.columns)
+        .agg(
+            or_zero(F.sum(F.when(covered, F.col("entries")))).alias("nb_ecritures"),
+            or_zero(total(F.when(covered, F.col("amount")))).alias("montant_ttc_eur"),
+        )
+    )
+
+
 def supplier_quality(suppliers: DataFrame, entries: DataFrame) -> DataFrame:
     """Malformed company numbers, and the entries that point to such a supplier or to none."""
     per_supplier = side_by_side(

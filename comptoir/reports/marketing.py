@@ -77,6 +77,27 @@ def conversions(campaigns: DataFrame, sends: DataFrame, events: DataFrame) -> Da
     return campaigns.select("campagne_id").join(counts, "campagne_id", "left").fillna(0, list(reached))
 
 
+def sessions(events: DataFrame) -> DataFrame:
+    """One row per session of events without retries: its span, where it began, and whether a form was submitted.
+
+    Only aggregates are used, so a crawler's endless session is reduced where its rows lie.
+    """
+    landing = F.min(F.when(F.isnotnull("horodatage"), F.struct("horodatage", "page", "utm_source_normalise")))
+    return (
+        events.where(F.isnotnull("session_id"))
+        .groupBy("session_id")
+        .agg(
+            F.min("contact_id").alias("contact_id"),
+            F.min("horodatage").alias("debut"),
+            F.max("horodatage").alias("fin"),
+            F.count("*").alias("nb_evenements"),
+            landing["page"].alias("page_entree"),
+            landing["utm_source_normalise"].alias("utm_source_normalise"),
+            (F.count_if(F.col("type_evenement") == "form_submit") > 0).alias("formulaire_envoye"),
+        )
+    )
+
+
 def web_reach(events: DataFrame) -> DataFrame:
     """Events, and estimated distinct sessions and contacts, per month and traffic source.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.numbers import TOTAL, or_zero, ratio, total
 from comptoir.functions.text import UNKNOWN_STATUS
 from comptoir.models.cross_domain import by_month
-from comptoir.models.sales import is_active
+from comptoir.models.sales import is_active, is_current_sheet, settle_discounts
 from comptoir.operators.frames import rows_of, side_by_side, top_ranked
 from comptoir.operators.lookup import lookup
 
@@ -79,6 +79,18 @@ def client_quality(client_dimension: DataFrame, discounts: DataFrame) -> DataFra
     )
 
 
+def discount_conflicts(sheet_rows: DataFrame) -> DataFrame:
+    """The names whose rate in the current sheets differs from that in the older ones, which it silently overrides."""
+
+    def rates(rows: DataFrame, suffix: str) -> DataFrame:
+        settled = settle_discounts(rows).select("client_nom_saisi", "remise_pct", "source_retenue")
+        return settled.toDF("client_nom_saisi", f"remise_{suffix}_pct", f"source_{suffix}")
+
+    kept, overridden = rates(sheet_rows.where(is_current_sheet()), "retenue"), rates(sheet_rows.where(~is_current_sheet()), "ecartee")
+    differing = kept.join(overridden, "client_nom_saisi").where("remise_retenue_pct is distinct from remise_ecartee_pct")
+    return differing.withColumn("ecart_points", F.col("remise_retenue_pct") - F.col("remise_ecartee_pct"))
+
+
 def variance_bridge(variance: DataFrame) -> DataFrame:
     """The four bars of each month's bridge chart, with the level that each one reaches."""
     budget, volume, price, actual = map(F.col, ("ca_budget", "ecart_volume", "ecart_prix", "ca_reel"))

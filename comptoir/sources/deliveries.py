@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,11 @@ def arrival(deliveries: DataFrame) -> str:
     return "arrived_at" if "arrived_at" in deliveries.columns else "ingested_at"
 
 
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each name's earliest delivery, once."""
+    return keep_first(deliveries, ["source_file"], [arrival(deliveries)])
+
+
 def named(prefix: str, suffix: str) -> Column:
     """Whether a delivery is named ``prefix*suffix``, in a form that Parquet scans push down."""
     return F.col("source_file").startswith(prefix) & F.col("source_file").endswith(suffix)
@@ -61,8 +69,9 @@ class FileFormat(ABC):
         """Whether a ``record`` is a row, and not a header or filler."""
         return F.lit(True)
 
-    def first_deliveries(self, deliveries: DataFrame) -> DataFrame:
-        return keep_first(deliveries.where(self.claims()), ["source_file"], [arrival(deliveries)])
+    def files(self, deliveries: DataFrame) -> DataFrame:
+        """The deliveries to read."""
+        return first_deliveries(deliveries.where(self.claims()))
 
     def read(self, deliveries: DataFrame, *, receipts: bool = False) -> DataFrame:
         """The rows of all accepted files, with their provenance.
@@ -70,7 +79,7 @@ class FileFormat(ABC):
         With ``receipts`` each file, accepted or not, gives one more row, told apart by
         ``is_receipt`` and holding its ``refusal``: a load gets its manifest from the same pass.
         """
-        files = self.split(self.first_deliveries(deliveries))
+        files = self.split(self.files(deliveries))
         accepted = F.coalesce(F.when(F.col("refusal").isNull(), F.col("records")), F.array())
         numbered = F.posexplode(F.array_prepend(accepted, F.lit(None))).alias("record_no", "record")
         records = files.select("*", numbered).withColumn("is_receipt", F.col("record_no") == 0)
@@ -80,5 +89,17 @@ class FileFormat(ABC):
         return rows.select(*business, "source_file", "ingested_at", *(["refusal", "is_receipt"] if receipts else []))
 
 
+def refused_files(deliveries: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
+    """The files that their format refuses, each with its ``refusal``, from one scan for all the formats."""
+    files = first_deliveries(deliveries.where(reduce(or_, (file_format.claims() for file_format in formats))))
+    files = files.select("source_file", "ingested_at", F.col("contenu").alias("bytes"), never_refused().alias("verdict"))
+    for file_format in formats:
+        judged = file_format.split(files.withColumn("contenu", F.when(file_format.claims(), F.col("bytes"))))
+        verdict = F.when(file_format.claims(), F.col("refusal")).otherwise(F.col("verdict"))
+        files = judged.withColumn("verdict", verdict).select(*files.columns)
+    # A generator, unlike a filter, is not pushed down to parse every file a second time.
+    return files.select("source_file", "ingested_at", F.explode(F.array_compact(F.array("verdict"))).alias("refusal"))
+
+
 def never_refused() -> Column:
     return F.lit(None).cast("string")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from comptoir.functions.times import EXACT_JSON_TIMES
 
@@ -23,6 +26,19 @@ def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataF
     return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(name, opened)
 
 
+def flatten(rows: DataFrame, column: str) -> DataFrame:
+    """Add every leaf of a nested column as a column of its own, named by its path joined with ``_``. Arrays stay whole."""
+
+    def leaves(value: Column, shape: StructType, prefix: str) -> Iterator[tuple[str, Column]]:
+        for field in shape:
+            if isinstance(field.dataType, StructType):
+                yield from leaves(value[field.name], field.dataType, f"{prefix}{field.name}_")
+            else:
+                yield prefix + field.name, value[field.name]
+
+    return rows.withColumns(dict(leaves(F.col(column), rows.schema[column].dataType, "")))
+
+
 def documents_as_json(documents: DataFrame, key: str) -> DataFrame:
     """Typed documents as a text key and one ``document_json`` each, nested as they were, without null fields."""
     body = F.struct(*(name for name in documents.columns if name != key))

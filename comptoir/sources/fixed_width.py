@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.text import decode_latin_1, empty_to_null, latin_1_to_windows_1252, strip_white_space
-from comptoir.operators.duplicates import keep_first
 from comptoir.operators.frames import measured
-from comptoir.sources.deliveries import FileFormat, arrival, named
+from comptoir.sources.deliveries import FileFormat, first_deliveries, named
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,8 @@ class FixedWidthFiles(FileFormat):
 class ExportVolumes(FixedWidthFiles):
     """The volumes of one export. They are read in order, because the first row of a repeated code counts."""
 
-    def first_deliveries(self, deliveries: DataFrame) -> DataFrame:
-        return super().first_deliveries(deliveries).orderBy(F.length("source_file"), "source_file")
+    def files(self, deliveries: DataFrame) -> DataFrame:
+        return super().files(deliveries).orderBy(F.length("source_file"), "source_file")
 
 
 # Record layouts: the columns in order, with their widths in characters.
@@ -66,7 +67,7 @@ def latest_client_volumes(deliveries: DataFrame) -> DataFrame:
 def inspect_files(deliveries: DataFrame, layouts: Sequence[FixedWidthFiles]) -> DataFrame:
     """One row per file of any of the layouts, pointing to the first line that breaks it."""
     expected_width = F.coalesce(*(F.when(layout.claims(), layout.line_width) for layout in layouts))
-    files = keep_first(deliveries.where(expected_width.isNotNull()), ["source_file"], [arrival(deliveries)])
+    files = first_deliveries(deliveries.where(reduce(or_, (layout.claims() for layout in layouts))))
     return _split_lines(files.withColumn("expected_width", expected_width)).select(
         "source_file",
         "expected_width",

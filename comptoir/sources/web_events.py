@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.text import decode_utf_8
 from comptoir.sources.deliveries import FileFormat, named
-from comptoir.sources.documents import with_json
+from comptoir.sources.documents import flatten, with_json
 
-_CONTEXT_KEYS = ("utm_source", "utm_medium", "utm_campaign", "page")
 _EVENTS = (
     "array<struct<session_id string, contact_id string, type string, horodatage string,"
-    f" contexte struct<{', '.join(f'{key} string' for key in _CONTEXT_KEYS)}>>>"
+    " contexte struct<utm_source string, utm_medium string, utm_campaign string, page string>>>"
 )
 
 
@@ -28,16 +27,8 @@ class WebEventFiles(FileFormat):
         return parsed.withColumn("refusal", F.when(malformed, "not a JSON array of objects"))
 
     def fields(self, records: DataFrame) -> DataFrame:
-        event = F.col("record")
-        return records.withColumns(
-            {
-                "session_id": event["session_id"].try_cast("bigint"),
-                "contact_id": event["contact_id"].try_cast("bigint"),
-                "type_evenement": event["type"],
-                "horodatage": event["horodatage"],
-                **{f"contexte_{key}": event["contexte"][key] for key in _CONTEXT_KEYS},
-            }
-        )
+        events = flatten(records, "record").withColumnRenamed("type", "type_evenement")
+        return events.withColumns({name: F.col(name).try_cast("bigint") for name in ("session_id", "contact_id")})
 
 
 WEB_EVENT_FILES = WebEventFiles()

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from comptoir.functions.times import iso_time
+from comptoir.models.marketing import first_copies
 from comptoir.storage.incremental import append_unseen, monthly_partition
 from comptoir.storage.warehouse import Warehouse
 from comptoir.streaming.feeds import drain
@@ -23,6 +23,6 @@ def append_first_copies(events: DataFrame, warehouse: Warehouse) -> int:
     A retry may come at any distance, so no watermark could ever release Spark's own deduplication
     state. The stored table is the memory instead, and only the months that the batch touches are read.
     """
-    identity = [name for name in events.columns if name not in ("source_file", "ingested_at")]
-    first_copies = events.groupBy(*identity).agg(F.min("ingested_at").alias("first_ingested_at"))
-    return append_unseen(warehouse.table(TABLE), first_copies, identity, monthly_partition(iso_time("horodatage")))
+    distinct = first_copies(events)
+    identity = distinct.drop("first_ingested_at").columns
+    return append_unseen(warehouse.table(TABLE), distinct, identity, monthly_partition(iso_time("horodatage")))
