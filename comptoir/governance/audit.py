@@ -21,7 +21,12 @@ class PolicyViolation(RuntimeError):
 def audit_access(model: Callable[[str], DataFrame]) -> DataFrame:
     """One row per role and mart: what the role got, what its policy entitles it to, and whether they agree."""
     counts = [frame for table in POLICIES for frame in _count_both_ways(table, model(table))]
-    leaks = [f"{role} {table}" for (table, column), roles in SECRETS.items() for role in roles if _reads(role, table, model(table), column)]
+    leaks = [
+        f"{role} {table}"
+        for (table, column), roles in SECRETS.items()
+        for role in roles
+        if _reads(role, table, model(table), column)
+    ]
     leaked = F.concat_ws(" ", "role_name", "table_name").isin(leaks)
     return side_by_side(counts, ["role_name", "table_name"]).select(
         "role_name",

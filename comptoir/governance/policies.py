@@ -37,7 +37,11 @@ def _everything(*roles: str) -> dict[str, Grant]:
 
 POLICIES: dict[str, dict[str, Grant]] = {
     "dim_client": {"rh": NO_ROWS, **_everything("finance", "direction", "commercial")},
-    "fact_orders": {"rh": NO_ROWS, "commercial": Grant(rows="statut <> 'ANNULEE'"), **_everything("finance", "direction")},
+    "fact_orders": {
+        "rh": NO_ROWS,
+        "commercial": Grant(rows="statut <> 'ANNULEE'"),
+        **_everything("finance", "direction"),
+    },
     "dim_supplier": {
         "rh": NO_ROWS,
         "direction": Grant(columns=("fournisseur_id", "raison_sociale", "siren_normalise", "siren_valide")),

@@ -75,7 +75,10 @@ def run_check(models: Models, warehouse: Warehouse, name: str) -> DataFrame:
 
 def published_row_counts(warehouse: Warehouse) -> DataFrame:
     """The number of rows read back from each history table and mart."""
-    counts = (warehouse.read(name).selectExpr(f"'{name}' as table_name", "count(*) as row_count") for name in (*HISTORY_TABLES, *MARTS))
+    counts = (
+        warehouse.read(name).selectExpr(f"'{name}' as table_name", "count(*) as row_count")
+        for name in (*HISTORY_TABLES, *MARTS)
+    )
     return union_all(counts)
 
 

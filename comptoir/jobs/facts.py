@@ -21,7 +21,8 @@ def load_orders(warehouse: Warehouse, order_fact: DataFrame) -> DataFrame:
     """Add the orders landed since the last load; a re-exported order number replaces its earlier rows."""
     table = warehouse.table("fact_orders")
     cursor = stored_cursor(table, "ingested_at", moment(BEGINNING_OF_TIME))
-    delete_and_insert(table, order_fact.where(F.col("ingested_at") > cursor), "cmdnum", monthly_partition("ingested_at"))
+    landed_since = order_fact.where(F.col("ingested_at") > cursor)
+    delete_and_insert(table, landed_since, "cmdnum", monthly_partition("ingested_at"))
     return table.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.models.marketing import engaged_contacts
-from comptoir.storage.scratch import materialize
+from comptoir.storage.scratch import materialize_counted
 from comptoir.storage.table import StoredTable
 
 SEGMENT_NAME = "contacts_engages_non_desabonnes"
@@ -26,8 +26,7 @@ def export_segment(sends: DataFrame, outbox: str, *, contacts_per_document: int
     has to fit in one task. The payload replaces the previous one only after it has been read back
     and counted.
     """
-    segment = materialize(engaged_contacts(sends), "segment")
-    size = segment.count()
+    segment, size = materialize_counted(engaged_contacts(sends), "segment")
     if size:
         document = F.pmod(F.xxhash64("contact_id"), F.lit(math.ceil(size / contacts_per_document)))
         groups = segment.groupBy(document)

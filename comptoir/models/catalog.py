@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,16 @@ from comptoir.sources.systems import RawData, SourceSystems
 from comptoir.storage.scratch import materialize
 
 
+class _model(cached_property):
+    """A cached property that concurrent steps wait for, instead of each working it out."""
+
+    def __get__(self, models: Models | None, owner: type | None = None):
+        if models is None:
+            return self
+        with models.locks[self.attrname]:
+            return super().__get__(models, owner)
+
+
 class Models:
     """The cleaned tables and marts over some raw data, each declared once on first use.
 
@@ -22,6 +34,7 @@ class Models:
 
     def __init__(self, raw: RawData) -> None:
         self.raw = raw
+        self.locks: dict[str, Lock] = defaultdict(Lock)
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, folder: str) -> Models:
@@ -37,143 +50,143 @@ class Models:
 
     # Sales
 
-    @cached_property
+    @_model
     def clients(self) -> DataFrame:
         return sales.clean_clients(self.raw.read("ventes_clients"))
 
-    @cached_property
+    @_model
     def orders(self) -> DataFrame:
         return sales.clean_orders(self.raw.read("ventes_commandes"))
 
-    @cached_property
+    @_model
     def booked_orders(self) -> DataFrame:
         """The orders that the monthly marts count: all of them, or in a build those left in the stored fact."""
         return self.orders
 
-    @cached_property
+    @_model
     def stage_clients(self) -> DataFrame:
         return sales.flag_duplicate_clients(self.clients)
 
-    @cached_property
+    @_model
     def stage_orders(self) -> DataFrame:
         return sales.flag_unknown_clients(self.orders, self.clients)
 
-    @cached_property
+    @_model
     def stage_discounts(self) -> DataFrame:
         return materialize(sales.settle_discounts(self.raw.read("ventes_remises")), "discounts")
 
-    @cached_property
+    @_model
     def dim_client(self) -> DataFrame:
         return sales.client_dimension(self.clients, self.stage_discounts)
 
-    @cached_property
+    @_model
     def client_rates(self) -> DataFrame:
         return sales.client_rates(self.clients, self.stage_discounts)
 
-    @cached_property
+    @_model
     def fact_orders(self) -> DataFrame:
         return sales.order_fact(self.orders, self.client_rates)
 
     # Finance
 
-    @cached_property
+    @_model
     def dim_supplier(self) -> DataFrame:
         return finance.supplier_dimension(self.raw.read("finance_fournisseurs"))
 
-    @cached_property
+    @_model
     def ledger_entries(self) -> DataFrame:
         return finance.clean_ledger(self.raw.read("finance_ecritures"))
 
-    @cached_property
+    @_model
     def fact_ledger_entries(self) -> DataFrame:
         return finance.ledger_fact(self.ledger_entries, self.dim_supplier)
 
-    @cached_property
+    @_model
     def stage_bank_lines(self) -> DataFrame:
         return finance.clean_bank_lines(self.raw.read("finance_releve_bancaire"))
 
-    @cached_property
+    @_model
     def stage_received_invoices(self) -> DataFrame:
         return finance.clean_invoices(self.raw.read("finance_factures_recues"))
 
-    @cached_property
+    @_model
     def attributed_invoices(self) -> DataFrame:
         return finance.attribute_invoices(self.stage_received_invoices, self.dim_supplier)
 
-    @cached_property
+    @_model
     def reconcile_invoices(self) -> DataFrame:
         return finance.reconcile(self.attributed_invoices, self.ledger_entries)
 
     # Marketing
 
-    @cached_property
+    @_model
     def contacts(self) -> DataFrame:
         return marketing.clean_contacts(self.raw.read("marketing_contacts"))
 
-    @cached_property
+    @_model
     def campaigns(self) -> DataFrame:
         return marketing.clean_campaigns(self.raw.read("marketing_campagnes"))
 
-    @cached_property
+    @_model
     def sends(self) -> DataFrame:
         return marketing.clean_sends(self.raw.read("marketing_envois"))
 
-    @cached_property
+    @_model
     def web_events(self) -> DataFrame:
         return marketing.clean_web_events(self.raw.read("marketing_evenements_web"))
 
-    @cached_property
+    @_model
     def campaign_statistics(self) -> DataFrame:
         return self.raw.read("marketing_stats_saas")
 
-    @cached_property
+    @_model
     def dim_contact(self) -> DataFrame:
         return marketing.contact_dimension(self.contacts)
 
-    @cached_property
+    @_model
     def fact_sends(self) -> DataFrame:
         return marketing.send_fact(self.sends, self.contacts, self.campaigns)
 
-    @cached_property
+    @_model
     def fact_web_events(self) -> DataFrame:
         return marketing.web_event_fact(self.web_events, self.contacts)
 
-    @cached_property
+    @_model
     def campaign_performance(self) -> DataFrame:
         return marketing.campaign_performance(self.campaign_statistics, self.sends)
 
     # Support and stock
 
-    @cached_property
+    @_model
     def fact_tickets(self) -> DataFrame:
         return support.ticket_fact(self.raw.read("support_tickets"))
 
-    @cached_property
+    @_model
     def dim_stock_articles(self) -> DataFrame:
         return stock.article_dimension(self.raw.read("stock_articles"))
 
-    @cached_property
+    @_model
     def fact_stock_movements(self) -> DataFrame:
         return stock.movement_fact(self.raw.read("stock_mouvements"))
 
     # Across domains
 
-    @cached_property
+    @_model
     def dim_date(self) -> DataFrame:
         return cross_domain.calendar(self.raw.spark)
 
-    @cached_property
+    @_model
     def sales_budget(self) -> DataFrame:
         return cross_domain.sales_budget(self.raw.spark)
 
-    @cached_property
+    @_model
     def budget_variance(self) -> DataFrame:
         return cross_domain.budget_variance(self.booked_orders, self.sales_budget)
 
-    @cached_property
+    @_model
     def monthly_synthesis(self) -> DataFrame:
         return cross_domain.monthly_synthesis(self.sends, self.booked_orders, self.ledger_entries)
 
-    @cached_property
+    @_model
     def quality_synthesis(self) -> DataFrame:
         return flag_synthesis(self)

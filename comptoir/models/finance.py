@@ -103,7 +103,9 @@ def attribute_invoices(invoices: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Each invoice once per supplier that validly holds its company number, or once without a supplier."""
     holders = suppliers.where("siren_valide").select("siren_normalise", "fournisseur_id")
     attributed = invoices.join(holders, "siren_normalise", "left")
-    return attributed.select("numero_facture", "fournisseur_nom", "fournisseur_id", "date_facture", "montant_ttc_eur", "canal")
+    return attributed.select(
+        "numero_facture", "fournisseur_nom", "fournisseur_id", "date_facture", "montant_ttc_eur", "canal"
+    )
 
 
 def reconcile(attributed_invoices: DataFrame, entries: DataFrame) -> DataFrame:
@@ -119,14 +121,15 @@ def reconcile(attributed_invoices: DataFrame, entries: DataFrame) -> DataFrame:
         candidate_date="date_ecriture",
         candidate_id="ecriture_rapprochee_id",
     )
-    return matched.withColumns(
-        {"ecart_jours": days_apart("date_facture", "date_ecriture"), "rapprochee": F.isnotnull("ecriture_rapprochee_id")}
-    )
+    gap = days_apart("date_facture", "date_ecriture")
+    return matched.withColumns({"ecart_jours": gap, "rapprochee": F.isnotnull("ecriture_rapprochee_id")})
 
 
 def reconcile_one_to_one(attributed_invoices: DataFrame, entries: DataFrame) -> DataFrame:
     """Match distinct invoices so that no entry serves twice: a recurring invoice never posted stays unmatched."""
-    claims = attributed_invoices.select(*_SAME_DEBT, F.col("date_facture").alias("day"), F.col("numero_facture").alias("name"))
+    claims = attributed_invoices.select(
+        *_SAME_DEBT, F.col("date_facture").alias("day"), F.col("numero_facture").alias("name")
+    )
     offers = entries.select(*_SAME_DEBT, F.col("date_ecriture").alias("day"), F.col("ecriture_id").alias("id"))
     return assign_nearest(claims.dropna().distinct(), offers.dropna(), _SAME_DEBT).select(
         "fournisseur_id",
@@ -145,5 +148,9 @@ def attribute_bank_labels(bank_lines: DataFrame, suppliers: DataFrame) -> DataFr
     labels = materialize(labels, "bank-labels")
     names = suppliers.select(name_key("raison_sociale").alias("key"), F.col("fournisseur_id").alias("value"))
     return lookup(labels, most_similar(labels, names, LABEL_THRESHOLD), ["key"]).select(
-        F.col("key").alias("libelle_normalise"), "nb_lignes", "montant_eur", F.col("value").alias("fournisseur_id"), "score"
+        F.col("key").alias("libelle_normalise"),
+        "nb_lignes",
+        "montant_eur",
+        F.col("value").alias("fournisseur_id"),
+        "score",
     )

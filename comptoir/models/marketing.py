@@ -47,7 +47,9 @@ def contact_dimension(contacts: DataFrame) -> DataFrame:
 
 def contact_observations(raw_contacts: DataFrame) -> DataFrame:
     """Each contact as every extract wrote it."""
-    return raw_contacts.select("contact_id", F.col("ingested_at").alias("observed_at"), *CONTACT_VALUES, "date_creation")
+    return raw_contacts.select(
+        "contact_id", F.col("ingested_at").alias("observed_at"), *CONTACT_VALUES, "date_creation"
+    )
 
 
 def clean_campaigns(raw_campaigns: DataFrame) -> DataFrame:
@@ -64,7 +66,9 @@ def send_fact(sends: DataFrame, contacts: DataFrame, campaigns: DataFrame) -> Da
     """Every cleaned send with its campaign's name and a flag for unknown contacts."""
     names = campaigns.select("campagne_id", F.col("nom").alias("campagne_nom"))
     named = lookup(flag_known(sends, contacts, ["contact_id"], "contact_connu"), names, ["campagne_id"])
-    return named.select("envoi_id", "contact_id", "contact_connu", "campagne_id", "campagne_nom", "date_envoi", "statut")
+    return named.select(
+        "envoi_id", "contact_id", "contact_connu", "campagne_id", "campagne_nom", "date_envoi", "statut"
+    )
 
 
 def first_copies(raw_events: DataFrame) -> DataFrame:

@@ -119,7 +119,9 @@ def client_rates(clients: DataFrame, discounts: DataFrame) -> DataFrame:
 
 def _discount_candidates(discounts: DataFrame) -> DataFrame:
     usable = discounts.where("remise_valide and client_nom_saisi is not null")
-    return usable.select(F.col("client_nom_normalise").alias("key"), F.struct("client_nom_saisi", "remise_pct").alias("value"))
+    return usable.select(
+        F.col("client_nom_normalise").alias("key"), F.struct("client_nom_saisi", "remise_pct").alias("value")
+    )
 
 
 def _best_discounts(clients: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
@@ -166,7 +168,9 @@ def cluster_clients(clients: DataFrame) -> DataFrame:
     """
     place = ["clivil", "key"]
     clients = clients.withColumn("key", empty_to_null("clinom_normalise"))
-    spellings = clients.dropna(subset="key").groupBy(*place).agg(F.min("row_id").alias("value"), F.count("*").alias("rows"))
+    spellings = clients.dropna(subset="key").groupBy(*place).agg(
+        F.min("row_id").alias("value"), F.count("*").alias("rows")
+    )
     spellings = materialize(spellings, "client-spellings")
     components = connected_components(similarity_links(spellings, ["clivil"], NAME_THRESHOLD))
 
@@ -184,7 +188,9 @@ def cluster_clients(clients: DataFrame) -> DataFrame:
 
 def client_observations(raw_clients: DataFrame) -> DataFrame:
     """Each client code as every export wrote it; a code repeated in an export counts by its first row."""
-    coded = raw_clients.dropna(subset="clicod").select("clicod", F.col("ingested_at").alias("observed_at"), "row_id", *CLIENT_VALUES)
+    coded = raw_clients.dropna(subset="clicod").select(
+        "clicod", F.col("ingested_at").alias("observed_at"), "row_id", *CLIENT_VALUES
+    )
     return keep_first(coded, ["clicod", "observed_at"], ["row_id"]).drop("row_id")
 
 

@@ -19,7 +19,7 @@ from comptoir.operators.in_task import settle_groups
 from comptoir.operators.lookup import keep_known, keep_unknown, lookup
 from comptoir.operators.nearest import neighbours
 from comptoir.operators.running import running_total
-from comptoir.storage.scratch import materialize
+from comptoir.storage.scratch import materialize, materialize_counted
 
 ROWS_PER_TASK_GROUP = 50_000
 
@@ -43,12 +43,13 @@ def assign_nearest(
     settled = []
     while True:
         sizes = free.groupBy(*keys).agg(F.count("claim").alias("claims"), F.count("offer").alias("offers"))
-        large = materialize(sizes.where(F.col("claims") + F.col("offers") > group_limit), "large-groups")
+        large, large_count = materialize_counted(sizes.where(F.expr("claims + offers") > group_limit), "large-groups")
+        if not large_count:
+            settled.append(_settle_in_tasks(free, keys))
+            break
         two_sided = F.expr("claims > 0 and offers > 0")
         settled.append(_settle_in_tasks(keep_unknown(free, large, keys, unique=True), keys))
         settled.append(keep_known(free, large.where(~two_sided), keys, unique=True))
-        if large.where(two_sided).isEmpty():
-            break
         crowded = keep_known(free, large.where(two_sided), keys, unique=True)
         outcome = materialize(_pair_whole_days(crowded, keys), "assignment")
         paired = F.expr("claim is not null and offer is not null")
@@ -64,7 +65,9 @@ def _pair_whole_days(free: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows = free.withColumns({"day": F.coalesce("claim.day", "offer.day"), "is_claim": F.col("claim").isNotNull()})
     rows = lookup(rows, _meeting_days(rows, keys), [*keys, "day", "is_claim"])
     meeting = [*keys, "meeting_day"]
-    queued = running_total(rows.dropna(subset="meeting_day"), [*meeting, "is_claim"], ["claim", "offer"], F.lit(1), "turn")
+    queued = running_total(
+        rows.dropna(subset="meeting_day"), [*meeting, "is_claim"], ["claim", "offer"], F.lit(1), "turn"
+    )
     served = queued.groupBy(*meeting, "turn").agg(F.max("claim").alias("claim"), F.max("offer").alias("offer"))
     return union_all([served, rows.where("meeting_day is null")]).select(*keys, "claim", "offer")
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.operators.lookup import lookup
-from comptoir.storage.scratch import materialize
+from comptoir.storage.scratch import materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,14 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     even a long chain takes a logarithmic number of passes, each cheaper than the one before. No
     step gathers a node's neighbours or a component's members.
     """
-    remaining = materialize(edges.select("a", "b"), "edges")
+    remaining, edge_count = materialize_counted(edges.select("a", "b"), "edges")
     passes: list[DataFrame] = []
-    while True:
-        leaders = _choose_leaders(remaining, seed=len(passes))
-        passes.append(leaders)
-        remaining = materialize(_contract(remaining, leaders), "edges")
-        if remaining.isEmpty():
-            break
+    while not passes or edge_count:
+        passes.append(_choose_leaders(remaining, seed=len(passes)))
+        remaining, edge_count = materialize_counted(_contract(remaining, passes[-1]), "edges")
 
     labels = passes.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(passes):
@@ -34,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     first_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))

@@ -27,11 +27,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def measured(rows: DataFrame, aggregate: Column) -> Column | None:
-    """Compute one aggregate now and return it as a literal, which scans can push down; None if it is null."""
+    """Compute one aggregate now and return it as a literal, which scans can push down; None if it is null.
+
+    The value travels as JSON, because a Python ``datetime`` would come back shifted by a time zone.
+    """
     result = rows.select(aggregate.alias("value"))
-    text = result.select(F.to_json(F.struct("value"), EXACT_JSON_TIMES)).first()[0]
-    value = json.loads(text, parse_float=str).get("value")
-    return None if value is None else F.lit(value).cast(result.schema["value"].dataType)
+    missing, text = result.select(F.isnull("value"), F.to_json(F.struct("value"), EXACT_JSON_TIMES)).first()
+    return None if missing else F.from_json(F.lit(text), result.schema, EXACT_JSON_TIMES)["value"]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

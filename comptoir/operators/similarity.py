@@ -20,6 +20,7 @@ pair's score is the highest it gets, and no pair is lost by any of these savings
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -29,17 +30,20 @@ from pyspark.sql import functions as F
 from comptoir.operators.frames import union_all
 from comptoir.operators.in_task import Selection, all_matches, best_matches, linking_matches, score_blocks
 from comptoir.operators.lookup import lookup
-from comptoir.storage.scratch import materialize
+from comptoir.storage.scratch import materialize, materialize_counted
 
 KEYS_PER_BLOCK_SIDE = 2000
 
+_LEAST_KEYS_PER_TASK = 1000
+_MOST_KEYS_PER_TASK = 100_000
+
 _ROLES = ("asker", "offer")
 
 
 def similar_pairs(keys: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """All ``(key, other_key, score)`` of two frames' ``key`` columns that reach a positive threshold."""
-    tails = _tails(_both_sides(keys, candidates.select("key", F.col("key").alias("offer"))), threshold)
-    blocks = _blocks(_side(tails, "asker"), _side(tails, "offer"))
+    tails, tasks = _tails(_both_sides(keys, candidates.select("key", F.col("key").alias("offer"))), threshold)
+    blocks = _blocks(_side(tails, "asker"), _side(tails, "offer"), tasks)
     pairs = _score(blocks, all_matches, threshold).groupBy(*_ROLES).agg(F.max("score"))
     return pairs.toDF("key", "other_key", "score")
 
@@ -50,8 +54,8 @@ def similarity_links(names: DataFrame, scope: Sequence[str], threshold: float) -
     ``names`` has one row per scope and ``key``, and a unique ``value`` that stands for it; null scopes
     are equal. Each block only gives a spanning forest, so a crowd of near copies does not give all its pairs.
     """
-    tails = _tails(names.select(*scope, "key", *(F.col("value").alias(role) for role in _ROLES)), threshold)
-    blocks = _blocks(_side(tails, "asker"), _side(tails, "offer"), scope, least_keys=2)
+    tails, tasks = _tails(names.select(*scope, "key", *(F.col("value").alias(role) for role in _ROLES)), threshold)
+    blocks = _blocks(_side(tails, "asker"), _side(tails, "offer"), tasks, scope, least_keys=2)
     links = _score(blocks, linking_matches, threshold).where("asker != offer")
     return links.select(F.least(*_ROLES).alias("a"), F.greatest(*_ROLES).alias("b")).distinct()
 
@@ -62,9 +66,9 @@ def most_similar(keys: DataFrame, candidates: DataFrame, threshold: float = 0.0)
     Ties go to the least value, which must not be null. A key is left out if it shares no trigram
     with any candidate or if its best score is below the threshold.
     """
-    tails = _tails(_both_sides(keys, candidates.select("key", F.col("value").alias("offer"))), threshold)
+    tails, tasks = _tails(_both_sides(keys, candidates.select("key", F.col("value").alias("offer"))), threshold)
     shortest = _side(tails, "offer").groupBy("tail").agg(F.min(F.struct("size", "offer")).alias("shortest"))
-    blocks = _blocks(_side(tails, "asker"), shortest.select("tail", "shortest.*"))
+    blocks = _blocks(_side(tails, "asker"), shortest.select("tail", "shortest.*"), tasks)
     matches = _score(blocks.withColumn("offers", F.sort_array("offers")), best_matches, threshold)
     best = matches.groupBy("asker").agg(F.min(F.struct((-F.col("score")).alias("loss"), "offer")).alias("best"))
     return best.selectExpr("asker as key", "-best.loss as score", "best.offer as value")
@@ -76,11 +80,14 @@ def _both_sides(keys: DataFrame, offers: DataFrame) -> DataFrame:
     return sides.groupBy("key").agg(F.when(F.max("asks"), F.col("key")).alias("asker"), F.min("offer").alias("offer"))
 
 
-def _tails(names: DataFrame, threshold: float) -> DataFrame:
-    """One row per key and ``tail`` that could reach the threshold, with the key's ``size`` in trigrams."""
+def _tails(names: DataFrame, threshold: float) -> tuple[DataFrame, int]:
+    """Each key's ``size`` in trigrams and every ``tail`` that could reach the threshold, and the tasks they need."""
+    names, count = materialize_counted(names, "names")
+    tasks = _task_count(names, count)
     padded = F.concat(F.lit("  "), "key", F.lit(" "))
     starts = F.explode(F.when(F.col("key") != "", F.sequence(F.lit(1), F.length("key") + 1)))
-    trigrams = _spread(names, names.columns).withColumn("start", starts).withColumn("trigram", F.substring(padded, F.col("start"), 3))
+    trigram = F.substring(padded, F.col("start"), 3)
+    trigrams = names.repartition(tasks, *names.columns).withColumn("start", starts).withColumn("trigram", trigram)
 
     meetings = trigrams.groupBy("trigram").agg((F.count("asker").cast("double") * F.count("offer")).alias("meetings"))
     rare_first = F.array_join(F.sort_array(F.collect_set(F.struct("meetings", "trigram")))["trigram"], "")
@@ -88,14 +95,16 @@ def _tails(names: DataFrame, threshold: float) -> DataFrame:
 
     sized = materialize(profiles.drop("key"), "trigrams").withColumn("size", F.expr("int(octet_length(tail) / 3)"))
     cuts = sized.withColumn("kept", F.explode(F.sequence(F.lit(1), "size"))).where(F.expr("kept / size") >= threshold)
-    return cuts.withColumn("tail", F.expr("right(tail, 3 * kept)")).drop("kept")
+    return cuts.withColumn("tail", F.expr("right(tail, 3 * kept)")).drop("kept"), tasks
 
 
 def _side(tails: DataFrame, role: str) -> DataFrame:
     return tails.where(F.isnotnull(role)).drop(*(other for other in _ROLES if other != role))
 
 
-def _blocks(asked: DataFrame, offered: DataFrame, scope: Sequence[str] = (), least_keys: int = 1) -> DataFrame:
+def _blocks(
+    asked: DataFrame, offered: DataFrame, tasks: int, scope: Sequence[str] = (), least_keys: int = 1
+) -> DataFrame:
     """Bounded lists ``askers`` and ``offers``, for each trigram that has ``least_keys`` on both sides.
 
     The blocks of a trigram form a grid: an asker goes to all blocks of one row, an offer to all of one column.
@@ -108,8 +117,11 @@ def _blocks(asked: DataFrame, offered: DataFrame, scope: Sequence[str] = (), lea
 
     block = [*heading, "row", "column"]
     placed = filed.withColumn("row", _stripes("asker")).withColumn("column", _stripes("offer"))
-    sides = (F.collect_list(F.when(F.isnotnull(role), F.struct(role, "size", "tail"))).alias(f"{role}s") for role in _ROLES)
-    return _spread(placed, block).groupBy(*block).agg(*sides).where("size(askers) > 0 and size(offers) > 0")
+    sides = (
+        F.collect_list(F.when(F.isnotnull(role), F.struct(role, "size", "tail"))).alias(f"{role}s") for role in _ROLES
+    )
+    blocks = placed.repartition(tasks, *block).groupBy(*block).agg(*sides)
+    return blocks.where("size(askers) > 0 and size(offers) > 0")
 
 
 def _stripes(role: str) -> Column:
@@ -136,8 +148,7 @@ def _per_trigram(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows)
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Use every core. These rows are few bytes and much work, so partitions merged by size would be too few."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+def _task_count(names: DataFrame, count: int) -> int:
+    """Tasks by number of keys. A key is few bytes and much work, so partitions sized by bytes would be too few."""
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, count // _LEAST_KEYS_PER_TASK), math.ceil(count / _MOST_KEYS_PER_TASK), 2)

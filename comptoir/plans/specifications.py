@@ -1,6 +1,6 @@
 """What each plan must return, stated naively in DuckDB SQL over the extracts, for the tests to compare with.
 
-Each file in ``sql/`` holds one query. Its first line may name, after ``-- uses:``, the others it reads.
+Each file in ``sql/`` holds one query. Its first lines may name, after ``-- uses:``, the others it reads.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ def specifications(*folders: Path) -> dict[str, str]:
     texts = {path.stem: path.read_text("utf-8") for folder in folders for path in sorted(folder.glob("*.sql"))}
 
     def needed(name: str) -> list[str]:
-        header = texts[name].partition("\n")[0]
-        direct = header.removeprefix(_USES).replace(",", " ").split() if header.startswith(_USES) else []
+        headers = (line.removeprefix(_USES) for line in texts[name].splitlines() if line.startswith(_USES))
+        direct = [used.strip() for header in headers for used in header.split(",")]
         return list(dict.fromkeys(each for used in direct for each in [*needed(used), used]))
 
     def self_contained(name: str) -> str:

@@ -3,7 +3,8 @@ WITH budget (mois, budget_qte) AS (
     VALUES ('2026-01', 3500), ('2026-02', 3780), ('2026-03', 4082), ('2026-04', 4409),
         ('2026-05', 4762), ('2026-06', 5143), ('2026-07', 5554), ('2026-08', 5999)
 ), actual AS (
-    SELECT strftime(date_commande, '%Y-%m') AS mois, sum(qte_commandee)::BIGINT AS quantity, sum(montant_ht_eur) AS revenue
+    SELECT strftime(date_commande, '%Y-%m') AS mois, sum(qte_commandee)::BIGINT AS quantity,
+    sum(montant_ht_eur) AS revenue
     FROM stage_orders WHERE statut <> 'ANNULEE' GROUP BY 1
 )
 SELECT

@@ -5,7 +5,8 @@ WITH days AS (
     SELECT * FROM stage_orders WHERE statut <> 'ANNULEE'
 )
 SELECT
-    date_jour, year(date_jour)::INT AS annee, month(date_jour)::INT AS mois, rpad(monthname(date_jour), 9, ' ') AS nom_mois,
+    date_jour, year(date_jour)::INT AS annee, month(date_jour)::INT AS mois,
+    rpad(monthname(date_jour), 9, ' ') AS nom_mois,
     quarter(date_jour)::INT AS trimestre, isodow(date_jour)::INT AS jour_semaine, isodow(date_jour) > 5 AS est_weekend,
     (SELECT count(*) FROM sales WHERE date_commande = date_jour) AS nb_commandes,
     (SELECT coalesce(sum(montant_ht_eur), 0) FROM sales WHERE date_commande = date_jour)::DECIMAL(28, 2) AS ca_ht,

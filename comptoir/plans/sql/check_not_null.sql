@@ -1,4 +1,5 @@
--- uses: fact_orders, stage_bank_lines, fact_web_events, campaign_performance, fact_tickets, dim_stock_articles, fact_stock_movements, monthly_synthesis
+-- uses: fact_orders, stage_bank_lines, fact_web_events, campaign_performance, fact_tickets, dim_stock_articles
+-- uses: fact_stock_movements, monthly_synthesis
 WITH counts (model, column_name, nb_rows, filled) AS (
     SELECT 'stage_clients', 'clicod', count(*), count(clicod) FROM stage_clients
     UNION ALL SELECT 'stage_orders', 'cmdnum', count(*), count(cmdnum) FROM stage_orders

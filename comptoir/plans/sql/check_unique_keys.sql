@@ -1,4 +1,5 @@
--- uses: stage_orders, stage_discounts, fact_ledger_entries, campaign_performance, fact_tickets, dim_stock_articles, fact_stock_movements
+-- uses: stage_orders, stage_discounts, fact_ledger_entries, campaign_performance, fact_tickets
+-- uses: dim_stock_articles, fact_stock_movements
 WITH occurrences (model, column_name, sizes) AS (
     SELECT 'stage_clients', 'clicod', map_values(histogram(clicod)) FROM stage_clients
     UNION ALL SELECT 'stage_orders', 'cmdnum', map_values(histogram(cmdnum)) FROM stage_orders
@@ -10,7 +11,8 @@ WITH occurrences (model, column_name, sizes) AS (
     UNION ALL SELECT 'campaign_performance', 'campagne_id', map_values(histogram(campagne_id)) FROM campaign_performance
     UNION ALL SELECT 'fact_tickets', 'ticket_id', map_values(histogram(ticket_id)) FROM fact_tickets
     UNION ALL SELECT 'dim_stock_articles', 'article_id', map_values(histogram(article_id)) FROM dim_stock_articles
-    UNION ALL SELECT 'fact_stock_movements', 'mouvement_id', map_values(histogram(mouvement_id)) FROM fact_stock_movements
+    UNION ALL SELECT 'fact_stock_movements', 'mouvement_id',
+    map_values(histogram(mouvement_id)) FROM fact_stock_movements
 ), repeats AS (
     SELECT model, column_name, [size FOR size IN coalesce(sizes, []) IF size > 1] AS sizes FROM occurrences
 )

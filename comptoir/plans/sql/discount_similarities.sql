@@ -6,7 +6,8 @@ WITH clients AS (
     FROM stage_clients WHERE clinom IS NOT NULL
 ), discounts AS (
     SELECT client_nom_saisi, remise_pct, if(client_nom_normalise = '', [], list_distinct(
-        [substr('  ' || client_nom_normalise || ' ', i, 3) FOR i IN range(1, length(client_nom_normalise) + 2)])) AS grams
+        [substr('  ' || client_nom_normalise || ' ', i, 3) FOR i IN range(1, length(client_nom_normalise) + 2)]))
+            AS grams
     FROM stage_discounts WHERE remise_valide AND client_nom_saisi IS NOT NULL
 ), pairs AS (
     SELECT

@@ -7,9 +7,11 @@ SELECT
     doc ->> 'categorie' AS categorie,
     doc ->> 'priorite' AS priorite,
     doc ->> 'statut' AS statut,
-    TRY_CAST(regexp_extract(doc ->> 'date_creation', '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?$') AS TIMESTAMP)
+    TRY_CAST(regexp_extract(doc ->> 'date_creation', '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?$')
+        AS TIMESTAMP)
         AS date_creation,
-    TRY_CAST(regexp_extract(doc ->> 'date_derniere_maj', '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?$') AS TIMESTAMP)
+    TRY_CAST(regexp_extract(doc ->> 'date_derniere_maj', '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?$')
+        AS TIMESTAMP)
         AS date_derniere_maj,
     coalesce(json_array_length(doc, '$.messages'), 0)::INT AS nb_messages,
     TRY_CAST(regexp_extract(doc ->> 'satisfaction', '^-?\d+$') AS INT) AS satisfaction,

@@ -5,7 +5,8 @@ WITH sizes AS (
     UNION ALL SELECT 'marketing_envois', count(*), 0 FROM marketing_envois
     UNION ALL SELECT 'marketing_stats_saas', count(*), 0 FROM land_campaign_stat_pages
     UNION ALL
-    SELECT 'marketing_evenements_web', count(*), (SELECT count(*) FROM marketing_evenements_web) FROM land_web_event_files
+    SELECT 'marketing_evenements_web', count(*),
+    (SELECT count(*) FROM marketing_evenements_web) FROM land_web_event_files
 )
 SELECT 1 AS run_no, raw_table, loaded AS rows_loaded, before + loaded AS rows_stored FROM sizes
 UNION ALL

@@ -11,6 +11,7 @@ SELECT
     coalesce(nullif(clients, 0), (SELECT count(*) FROM stage_clients)) AS rows_stored
 FROM sizes
 UNION ALL
-SELECT run_no, 'ventes_commandes', if(run_no = 1, new_orders, 0), new_orders + (SELECT count(*) FROM ventes_commandes) FROM sizes
+SELECT run_no, 'ventes_commandes', if(run_no = 1, new_orders, 0),
+    new_orders + (SELECT count(*) FROM ventes_commandes) FROM sizes
 UNION ALL
 SELECT run_no, 'ventes_remises', if(run_no = 1, discounts, 0), discounts FROM sizes

@@ -7,5 +7,6 @@ WITH split AS (
     FROM windows_1252_lines
     WHERE source_file GLOB 'releve_bancaire_*.csv' AND line_no > 1 AND line <> ''
 )
-SELECT cells[1] AS date_operation, cells[2] AS libelle, cells[3] AS montant, cells[4] AS devise, source_file, ingested_at
+SELECT cells[1] AS date_operation, cells[2] AS libelle, cells[3] AS montant, cells[4] AS devise, source_file,
+    ingested_at
 FROM split

@@ -18,7 +18,8 @@ WITH RECURSIVE answers AS MATERIALIZED (
 )
 SELECT
     account, pull, (item ->> 'campagne_id')::BIGINT AS campagne_id, item ->> 'nom' AS nom,
-    (item ->> 'envoyes')::BIGINT AS envoyes, (item ->> 'ouverts')::BIGINT AS ouverts, (item ->> 'clics')::BIGINT AS clics,
+    (item ->> 'envoyes')::BIGINT AS envoyes, (item ->> 'ouverts')::BIGINT AS ouverts,
+    (item ->> 'clics')::BIGINT AS clics,
     (item ->> 'desabonnements')::BIGINT AS desabonnements,
     (item ->> 'taux_ouverture')::DECIMAL(9, 4) AS taux_ouverture, (item ->> 'taux_clic')::DECIMAL(9, 4) AS taux_clic
 FROM results

@@ -2,7 +2,8 @@
 WITH files AS (
     SELECT source_file, ingested_at, TRY_CAST(decode(contenu) AS JSON) AS body
     FROM first_deliveries
-    WHERE source_file GLOB 'evenements_web_*.json' AND source_file NOT IN (SELECT source_file FROM marketing_evenements_web)
+    WHERE source_file GLOB 'evenements_web_*.json' AND source_file NOT IN (SELECT source_file
+        FROM marketing_evenements_web)
 ), items AS (
     SELECT source_file, ingested_at, unnest(json_extract(body, '$[*]')) AS item FROM files
 )

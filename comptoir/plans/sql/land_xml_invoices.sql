@@ -4,7 +4,8 @@ WITH documents AS MATERIALIZED (
     SELECT source_file, ingested_at, decode(contenu) AS body
     FROM first_deliveries WHERE source_file GLOB 'factures_facturx_*.xml'
 ), invoices AS (
-    SELECT source_file, ingested_at, unnest(regexp_extract_all(replace(body, '&amp;', '&'), '(?s)<Invoice>.*?</Invoice>')) AS invoice
+    SELECT source_file, ingested_at,
+    unnest(regexp_extract_all(replace(body, '&amp;', '&'), '(?s)<Invoice>.*?</Invoice>')) AS invoice
     FROM documents WHERE regexp_matches(body, '</Invoices>\s*$')
 ), sellers AS (
     SELECT *, regexp_extract(invoice, '(?s)<Seller>.*?</Seller>') AS seller FROM invoices

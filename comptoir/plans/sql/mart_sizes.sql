@@ -1,4 +1,5 @@
--- uses: fact_orders, reconcile_invoices, fact_web_events, campaign_performance, fact_tickets, dim_stock_articles, fact_stock_movements, budget_variance, monthly_synthesis, quality_synthesis
+-- uses: fact_orders, reconcile_invoices, fact_web_events, campaign_performance, fact_tickets, dim_stock_articles
+-- uses: fact_stock_movements, budget_variance, monthly_synthesis, quality_synthesis
 -- Each mart with its number of rows and the roles that may read it.
 SELECT 'dim_date' AS table_name, 304::BIGINT AS row_count, 'rh finance direction commercial marketing' AS readers
 UNION ALL SELECT 'dim_client', count(*), 'rh finance direction commercial' FROM dim_client

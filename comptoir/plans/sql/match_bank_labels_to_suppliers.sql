@@ -2,7 +2,8 @@
 WITH payees AS (
     SELECT
         libelle_normalise, count(*) AS nb_lignes, sum(montant_eur)::DECIMAL(28, 2) AS montant_eur,
-        list_distinct([substr('  ' || libelle_normalise || ' ', i, 3) FOR i IN range(1, length(libelle_normalise) + 2)]) AS grams
+        list_distinct([substr('  ' || libelle_normalise || ' ', i, 3) FOR i IN range(1, length(libelle_normalise) + 2)])
+            AS grams
     FROM stage_bank_lines WHERE libelle_normalise <> '' GROUP BY libelle_normalise
 ), suppliers AS (
     SELECT
@@ -18,4 +19,5 @@ WITH payees AS (
     SELECT * FROM scores WHERE score >= 0.5
     QUALIFY row_number() OVER (PARTITION BY libelle_normalise ORDER BY score DESC, fournisseur_id) = 1
 )
-SELECT libelle_normalise, nb_lignes, montant_eur, fournisseur_id, score FROM payees LEFT JOIN best USING (libelle_normalise)
+SELECT libelle_normalise, nb_lignes, montant_eur, fournisseur_id,
+    score FROM payees LEFT JOIN best USING (libelle_normalise)

@@ -1,6 +1,7 @@
 -- uses: stage_orders, fact_ledger_entries
 WITH postings AS (
-    SELECT date_commande AS posted, montant_ht_eur AS income, 0 AS cost, NULL AS account FROM stage_orders WHERE statut <> 'ANNULEE'
+    SELECT date_commande AS posted, montant_ht_eur AS income, 0 AS cost,
+    NULL AS account FROM stage_orders WHERE statut <> 'ANNULEE'
     UNION ALL
     SELECT date_ecriture, 0, montant_ht_eur, compte_comptable FROM fact_ledger_entries
 ), months AS (

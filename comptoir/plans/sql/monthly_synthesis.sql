@@ -3,7 +3,8 @@ WITH sent AS (
     SELECT strftime(date_envoi, '%Y-%m') AS mois, count(*) FILTER (statut = 'CLIQUE') AS clics, count(*) AS envois
     FROM fact_sends GROUP BY 1
 ), sold AS (
-    SELECT strftime(date_commande, '%Y-%m') AS mois, sum(montant_ht_eur)::DECIMAL(28, 2) AS ca_ht, count(*) AS nb_commandes
+    SELECT strftime(date_commande, '%Y-%m') AS mois, sum(montant_ht_eur)::DECIMAL(28, 2) AS ca_ht,
+    count(*) AS nb_commandes
     FROM stage_orders WHERE statut <> 'ANNULEE' GROUP BY 1
 ), spent AS (
     SELECT strftime(date_ecriture, '%Y-%m') AS mois, sum(montant_ttc_eur)::DECIMAL(28, 2) AS depenses_ttc

@@ -9,5 +9,6 @@ SELECT
     ecriture_id AS ecriture_rapprochee_id, date_ecriture, abs(date_ecriture - date_facture)::INT AS ecart_jours,
     ecriture_id IS NOT NULL AS rapprochee
 FROM invoices i
-LEFT JOIN fact_ledger_entries e ON e.fournisseur_id = i.fournisseur_id AND abs(e.montant_ttc_eur - i.montant_ttc_eur) < 0.01
+LEFT JOIN fact_ledger_entries e
+    ON e.fournisseur_id = i.fournisseur_id AND abs(e.montant_ttc_eur - i.montant_ttc_eur) < 0.01
 QUALIFY row_number() OVER (PARTITION BY invoice_no ORDER BY ecart_jours NULLS LAST, ecriture_id) = 1

@@ -11,10 +11,13 @@ WITH loads (source_name, last_ingested_at, warning_days, error_days) AS (
     UNION ALL SELECT 'support_tickets', max(ingested_at), 1, 2 FROM support_tickets
     UNION ALL SELECT 'stock_articles', max(ingested_at), 1, 2 FROM stock_articles
     UNION ALL SELECT 'stock_mouvements', max(ingested_at), 1, 2 FROM stock_mouvements
-    UNION ALL SELECT 'ventes_remises', max(ingested_at), 7, 14 FROM first_deliveries WHERE source_file ^@ 'remises_ventes_'
+    UNION ALL SELECT 'ventes_remises', max(ingested_at), 7,
+    14 FROM first_deliveries WHERE source_file ^@ 'remises_ventes_'
     UNION ALL
-    SELECT 'finance_releve_bancaire', max(ingested_at), 1, 3 FROM first_deliveries WHERE source_file ^@ 'releve_bancaire_'
-    UNION ALL SELECT 'finance_factures_recues', max(ingested_at), 1, 2 FROM first_deliveries WHERE source_file ^@ 'factures_'
+    SELECT 'finance_releve_bancaire', max(ingested_at), 1,
+    3 FROM first_deliveries WHERE source_file ^@ 'releve_bancaire_'
+    UNION ALL SELECT 'finance_factures_recues', max(ingested_at), 1,
+    2 FROM first_deliveries WHERE source_file ^@ 'factures_'
     UNION ALL SELECT 'marketing_stats_saas', max(ingested_at), 1, 2 FROM first_deliveries WHERE source_file ^@ 'stats_'
 )
 SELECT

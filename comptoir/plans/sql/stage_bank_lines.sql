@@ -6,7 +6,8 @@ WITH typed AS (
         trim(libelle, ' ') AS libelle,
         CASE WHEN regexp_full_match(translate(montant, ', ', '.'), '-?[0-9]{1,16}(\.[0-9]{1,2})?')
             THEN translate(montant, ', ', '.')::DECIMAL(18, 2) END AS montant_eur,
-        upper(regexp_replace(regexp_replace(trim(libelle, ' '), '^(VIR|PRLV)\s', ''), '[^A-Za-z0-9]', '', 'g')) AS libelle_normalise,
+        upper(regexp_replace(regexp_replace(trim(libelle, ' '), '^(VIR|PRLV)\s', ''), '[^A-Za-z0-9]', '', 'g'))
+            AS libelle_normalise,
         trim(devise, ' ') AS devise, source_file, ingested_at
     FROM land_bank_statements
 )

@@ -9,5 +9,6 @@ SELECT
     source_file AS source_retenue
 FROM land_discount_grids
 QUALIFY row_number() OVER (
-    PARTITION BY trim(client, ' ') ORDER BY contains(source_file, 'v4') DESC, ingested_at DESC, source_file DESC, row_no DESC
+    PARTITION BY trim(client, ' ') ORDER BY contains(source_file, 'v4') DESC, ingested_at DESC, source_file DESC,
+    row_no DESC
 ) = 1

@@ -5,7 +5,8 @@ WITH dated AS (
     FROM ventes_commandes
 ), parsed AS (
     SELECT *, CASE
-        WHEN day_first THEN try_strptime(cmddat[1:2] || '/' || cmddat[3:4] || '/' || nullif(cmddat[5:8], '0000'), '%d/%m/%Y')
+        WHEN day_first THEN try_strptime(cmddat[1:2] || '/' || cmddat[3:4] || '/' || nullif(cmddat[5:8], '0000'),
+            '%d/%m/%Y')
         WHEN NOT day_first THEN try_strptime(cmddat, '%Y%m%d')
     END AS parsed_date
     FROM dated
@@ -18,8 +19,10 @@ SELECT
     day_first AS date_format_derive,
     trim(artcod, ' ') AS artcod,
     CASE WHEN regexp_full_match(qtecmd, '-?[0-9]{1,5}') THEN qtecmd::INT END AS qte_commandee,
-    CASE WHEN regexp_full_match(prixun, '-?[0-9]{1,12}') THEN (prixun::BIGINT * 0.01)::DECIMAL(18, 2) END AS prix_unitaire_eur,
-    CASE WHEN regexp_full_match(mttht, '-?[0-9]{1,12}') THEN (mttht::BIGINT * 0.01)::DECIMAL(18, 2) END AS montant_ht_eur,
+    CASE WHEN regexp_full_match(prixun, '-?[0-9]{1,12}')
+        THEN (prixun::BIGINT * 0.01)::DECIMAL(18, 2) END AS prix_unitaire_eur,
+    CASE WHEN regexp_full_match(mttht, '-?[0-9]{1,12}')
+        THEN (mttht::BIGINT * 0.01)::DECIMAL(18, 2) END AS montant_ht_eur,
     CASE upper(trim(stcmd, ' '))[1:3]
         WHEN 'VAL' THEN 'VALIDEE' WHEN 'LIV' THEN 'LIVREE' WHEN 'ANN' THEN 'ANNULEE' ELSE 'INCONNU'
     END AS statut,

@@ -1,6 +1,7 @@
 -- uses: fact_tickets
 SELECT
-    CASE WHEN grouping(categorie) = 0 THEN 'categorie' WHEN grouping(statut) = 0 THEN 'statut_priorite' ELSE 'total' END AS niveau,
+    CASE WHEN grouping(categorie) = 0 THEN 'categorie' WHEN grouping(statut) = 0
+        THEN 'statut_priorite' ELSE 'total' END AS niveau,
     categorie, statut, priorite,
     count(*) AS nb_tickets,
     count(*) FILTER (statut IN ('ouvert', 'en_cours')) AS nb_ouverts,

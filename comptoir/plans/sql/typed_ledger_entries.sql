@@ -1,6 +1,7 @@
 -- The ledger with its amounts read, double entries still in.
 WITH plain AS (
-    SELECT *, translate(montant_ht, ', ', '.') AS ht, translate(taux_tva, ', ', '.') AS tva, translate(montant_ttc, ', ', '.') AS ttc
+    SELECT *, translate(montant_ht, ', ', '.') AS ht, translate(taux_tva, ', ', '.') AS tva,
+    translate(montant_ttc, ', ', '.') AS ttc
     FROM finance_ecritures
 )
 SELECT

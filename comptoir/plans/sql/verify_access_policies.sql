@@ -1,6 +1,7 @@
 -- uses: mart_sizes
 WITH asked AS (
-    SELECT *, unnest(['rh', 'finance', 'direction', 'commercial', 'marketing', 'support', 'stock', 'agent_ia']) AS role_name
+    SELECT *, unnest(['rh', 'finance', 'direction', 'commercial', 'marketing', 'support', 'stock', 'agent_ia'])
+        AS role_name
     FROM mart_sizes
 )
 SELECT

@@ -131,7 +131,9 @@ def unexpected_values(model: ModelSource, vocabularies: Mapping[str, Vocabulary]
 def _per_model[T](
     model: ModelSource, declared: Mapping[str, T], check: Callable[[DataFrame, T], DataFrame]
 ) -> DataFrame:
-    return union_all(check(model(name), rule).select(F.lit(name).alias("model"), "*") for name, rule in declared.items())
+    return union_all(
+        check(model(name), rule).select(F.lit(name).alias("model"), "*") for name, rule in declared.items()
+    )
 
 
 def movements_without_article(model: ModelSource) -> DataFrame:

@@ -117,7 +117,9 @@ def drift(model: Callable[[str], DataFrame]) -> DataFrame:
         for name, (flag, baseline) in DRIFT_BASELINES.items()
     )
     gap = F.abs(F.col("mesure_pct") - F.col("reference_pct")).cast(points)
-    return measured.withColumns({"ecart_points": gap, "statut": F.when(gap > DRIFT_TOLERANCE_POINTS, "DERIVE").otherwise("OK")})
+    return measured.withColumns(
+        {"ecart_points": gap, "statut": F.when(gap > DRIFT_TOLERANCE_POINTS, "DERIVE").otherwise("OK")}
+    )
 
 
 def _count(model: Callable[[str], DataFrame], flag: QualityFlag) -> DataFrame:

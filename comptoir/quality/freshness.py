@@ -48,15 +48,18 @@ def source_freshness(raw: RawData, now: datetime) -> DataFrame:
         for name, (warning_days, error_days) in AGE_LIMITS.items()
     )
     loaded = F.col("last_ingested_at")
-    status = F.when(loaded >= F.col("warn_before"), "pass").when(loaded >= F.col("error_before"), "warn").otherwise("error")
-    return ratings.select("source_name", loaded, hours_between(loaded, moment(now)).alias("age_hours"), status.alias("status"))
+    status = F.when(loaded >= F.col("warn_before"), "pass").when(loaded >= F.col("error_before"), "warn")
+    age = hours_between(loaded, moment(now))
+    return ratings.select("source_name", loaded, age.alias("age_hours"), status.otherwise("error").alias("status"))
 
 
 def freshness_gate(raw: RawData, moments: Sequence[datetime]) -> DataFrame:
     """Whether every witness table had been loaded that day, as seen at each moment (one per day)."""
     loaded = F.col("ingested_at")
     views = [{"run_day": at.date(), "last_ingested_at": F.max(F.when(loaded <= moment(at), loaded))} for at in moments]
-    seen = union_all(raw.load_times(name).select(F.lit(name).alias("table_name"), rows_of(*views)) for name in WITNESS_TABLES)
+    seen = union_all(
+        raw.load_times(name).select(F.lit(name).alias("table_name"), rows_of(*views)) for name in WITNESS_TABLES
+    )
     fresh = day_of("last_ingested_at").eqNullSafe(F.col("run_day"))
     gate = F.min(fresh).over(Window.partitionBy("run_day"))
     return seen.select("run_day", "table_name", "last_ingested_at", fresh.alias("is_fresh"), gate.alias("gate_open"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.numbers import TOTAL, or_zero, ratio, total
@@ -29,7 +29,9 @@ def daily_facts(days: DataFrame, orders: DataFrame, entries: DataFrame, sends: D
 def profit_and_loss(orders: DataFrame, entries: DataFrame) -> DataFrame:
     """Revenue, charges and result before tax per month, with the result of the year to date."""
     amount = F.col("montant_ht_eur")
-    by_account = (total(F.when(F.col("compte_comptable") == code, amount)).alias(f"charges_{code}") for code in CHARGE_ACCOUNTS)
+    by_account = (
+        total(F.when(F.col("compte_comptable") == code, amount)).alias(f"charges_{code}") for code in CHARGE_ACCOUNTS
+    )
     months = _dated_grid(
         by_month(orders.where(is_active()), "date_commande", total(amount).alias("produits")),
         by_month(entries, "date_ecriture", total(amount).alias("charges"), *by_account),
@@ -37,7 +39,11 @@ def profit_and_loss(orders: DataFrame, entries: DataFrame) -> DataFrame:
     result = (F.col("produits") - F.col("charges")).cast(TOTAL)
     year_to_date = Window.partitionBy(F.substring_index("mois", "-", 1)).orderBy("mois")
     return months.withColumns(
-        {"resultat": result, "marge": ratio(result, "produits"), "resultat_ytd": F.sum(result).over(year_to_date).cast(TOTAL)}
+        {
+            "resultat": result,
+            "marge": ratio(result, "produits"),
+            "resultat_ytd": F.sum(result).over(year_to_date).cast(TOTAL),
+        }
     )
 
 
@@ -64,19 +70,15 @@ def indexed_series(sends: DataFrame, orders: DataFrame, entries: DataFrame) -> D
 def series_correlations(synthesis: DataFrame) -> DataFrame:
     """How monthly clicks, revenue and spending move together, over the months that have both of a pair."""
     pairs = (
-        {"serie_a": first, "serie_b": second, "a": F.col(first).cast(TOTAL), "b": F.col(second).cast(TOTAL)}
-        for first, second in combinations(("clics", "ca_ht", "depenses_ttc"), 2)
-    )
-    measured = (
         {
-            "serie_a": pair["serie_a"],
-            "serie_b": pair["serie_b"],
-            "nb_mois": F.regr_count(pair["a"], pair["b"]),
-            "correlation": correlation(pair["a"], pair["b"]),
+            "serie_a": first,
+            "serie_b": second,
+            "nb_mois": F.regr_count(first, second),
+            "correlation": correlation(F.col(first), F.col(second)),
         }
-        for pair in pairs
+        for first, second in combinations(("clics", "ca_ht", "depenses_ttc"), 2)
     )
-    return synthesis.dropna(subset="mois").select(rows_of(*measured))
+    return synthesis.dropna(subset="mois").select(rows_of(*pairs))
 
 
 def revenue_model(orders: DataFrame, sends: DataFrame) -> DataFrame:
@@ -94,10 +96,10 @@ def revenue_model(orders: DataFrame, sends: DataFrame) -> DataFrame:
 def digest(order_fact: DataFrame, reconciliation: DataFrame, performance: DataFrame) -> DataFrame:
     """One figure per domain: validated net revenue, matched invoices per channel, and campaigns that agree."""
 
-    def labels(domain: str, indicator):
+    def labels(domain: str, indicator: Column | str) -> tuple[Column, ...]:
         return F.lit(domain).alias("domaine"), F.lit(indicator).alias("indicateur")
 
-    def success_rate(flag: str):
+    def success_rate(flag: str) -> tuple[Column, ...]:
         rows, successes = F.count("*"), F.count_if(flag)
         return rows.alias("nb_total"), successes.alias("nb_ok"), or_zero(ratio(100 * successes, rows)).alias("pct")
 

@@ -36,7 +36,7 @@ def invoicing_by_supplier(reconciliation: DataFrame, suppliers: DataFrame) -> Da
 
 
 def bank_account_changes(supplier_history: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each change of a supplier's bank account, with what was posted while the new one stood: the sum at stake if it was fraud."""
+    """Each change of a supplier's bank account, with what was posted under the new one: the sum at stake in a fraud."""
     in_time = Window.partitionBy("fournisseur_id").orderBy("valid_from")
     accounts = supplier_history.select("fournisseur_id", "valid_from", F.trim("iban").alias("iban"))
     changes = (
@@ -53,7 +53,8 @@ def bank_account_changes(supplier_history: DataFrame, entries: DataFrame) -> Dat
     days = entries.groupBy("fournisseur_id", "date_ecriture").agg(
         F.count("*").alias("entries"), total("montant_ttc_eur").alias("amount")
     )
-    covered = (F.col("date_ecriture") >= day_of("valid_from")) & ~(F.col("date_ecriture") >= day_of("valid_to")).eqNullSafe(True)
+    posted = F.col("date_ecriture")
+    covered = (posted >= day_of("valid_from")) & (F.isnull("valid_to") | (posted < day_of("valid_to")))
     return (
         changes.join(days, "fournisseur_id", "left")
         .groupBy(*changes.columns)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.functions.numbers import or_zero, ratio, share
+from comptoir.functions.numbers import ratio, share
 from comptoir.functions.text import UNKNOWN_STATUS
 from comptoir.functions.times import day_of
 from comptoir.models.cross_domain import by_month
@@ -42,10 +44,16 @@ def scorecard(performance: DataFrame, sends: DataFrame, contact_dimension: DataF
 
 def funnel(statistics: DataFrame) -> DataFrame:
     """Each campaign from sent to opened to clicked, with the rate from the step before and from the start."""
-    counts = [F.col(step) for step in FUNNEL_STEPS]
+    previous = {later: earlier for earlier, later in pairwise(FUNNEL_STEPS)}
     steps = (
-        {"etape_no": number, "etape": name, "nombre": count, "taux_etape": ratio(count, before), "taux_global": ratio(count, counts[0])}
-        for number, (name, count, before) in enumerate(zip(FUNNEL_STEPS, counts, [F.lit(None), *counts[:-1]], strict=True), start=1)
+        {
+            "etape_no": number,
+            "etape": name,
+            "nombre": F.col(name),
+            "taux_etape": ratio(name, previous.get(name, F.lit(None))),
+            "taux_global": ratio(name, FUNNEL_STEPS[0]),
+        }
+        for number, name in enumerate(FUNNEL_STEPS, start=1)
     )
     campaigns = statistics.dropna(subset="campagne_id").groupBy("campagne_id").agg(*_step_totals())
     return campaigns.select("campagne_id", rows_of(*steps))
@@ -71,7 +79,12 @@ def conversions(campaigns: DataFrame, sends: DataFrame, events: DataFrame) -> Da
     batches = sends.groupBy("campagne_id", is_click().alias("clicked"), *click_details).agg(F.count("*").alias("sends"))
     tagged = lookup(batches, campaigns.select("campagne_id", "utm_campaign"), ["campagne_id"], how="inner")
 
-    reached = {"nb_envois": F.lit(True), "nb_clics": F.col("clicked"), "nb_visites": F.isnotnull("submitted"), "nb_conversions": F.col("submitted")}
+    reached = {
+        "nb_envois": F.lit(True),
+        "nb_clics": F.col("clicked"),
+        "nb_visites": F.isnotnull("submitted"),
+        "nb_conversions": F.col("submitted"),
+    }
     sums = (F.sum(F.when(condition, F.col("sends"))).alias(name) for name, condition in reached.items())
     counts = lookup(tagged, visits, visit).groupBy("campagne_id").agg(*sums)
     return campaigns.select("campagne_id").join(counts, "campagne_id", "left").fillna(0, list(reached))

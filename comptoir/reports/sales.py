@@ -42,7 +42,13 @@ def scorecard(order_fact: DataFrame) -> DataFrame:
 
 def orders_by_status(orders: DataFrame) -> DataFrame:
     """Orders and revenue per month and status."""
-    return by_month(orders, "date_commande", F.count("*").alias("nb_commandes"), total("montant_ht_eur").alias("ca_ht"), also=["statut"])
+    return by_month(
+        orders,
+        "date_commande",
+        F.count("*").alias("nb_commandes"),
+        total("montant_ht_eur").alias("ca_ht"),
+        also=["statut"],
+    )
 
 
 def top_clients(orders: DataFrame, clients: DataFrame, count: int = 10) -> DataFrame:
@@ -86,15 +92,22 @@ def discount_conflicts(sheet_rows: DataFrame) -> DataFrame:
         settled = settle_discounts(rows).select("client_nom_saisi", "remise_pct", "source_retenue")
         return settled.toDF("client_nom_saisi", f"remise_{suffix}_pct", f"source_{suffix}")
 
-    kept, overridden = rates(sheet_rows.where(is_current_sheet()), "retenue"), rates(sheet_rows.where(~is_current_sheet()), "ecartee")
-    differing = kept.join(overridden, "client_nom_saisi").where("remise_retenue_pct is distinct from remise_ecartee_pct")
-    return differing.withColumn("ecart_points", F.col("remise_retenue_pct") - F.col("remise_ecartee_pct"))
+    current = rates(sheet_rows.where(is_current_sheet()), "retenue")
+    older = rates(sheet_rows.where(~is_current_sheet()), "ecartee")
+    kept, overridden = F.col("remise_retenue_pct"), F.col("remise_ecartee_pct")
+    differing = current.join(older, "client_nom_saisi").where(~kept.eqNullSafe(overridden))
+    return differing.withColumn("ecart_points", kept - overridden)
 
 
 def variance_bridge(variance: DataFrame) -> DataFrame:
     """The four bars of each month's bridge chart, with the level that each one reaches."""
     budget, volume, price, actual = map(F.col, ("ca_budget", "ecart_volume", "ecart_prix", "ca_reel"))
-    bars = [("budget", budget, budget), ("volume", volume, budget + volume), ("prix", price, budget + volume + price), ("reel", actual, actual)]
+    bars = [
+        ("budget", budget, budget),
+        ("volume", volume, budget + volume),
+        ("prix", price, budget + volume + price),
+        ("reel", actual, actual),
+    ]
     steps = (
         {"etape_no": number, "etape": name, "montant_eur": amount, "niveau_eur": level.cast(TOTAL)}
         for number, (name, amount, level) in enumerate(bars, start=1)

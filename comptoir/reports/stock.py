@@ -26,13 +26,17 @@ def scorecard(articles: DataFrame, movements: DataFrame) -> DataFrame:
 
 def lowest_stocks(articles: DataFrame, count: int = 10) -> DataFrame:
     """The articles with the lowest known stock."""
-    known = articles.where("quantite_stock is not null").select("article_id", "libelle", "emplacement", "quantite_stock", "seuil_reappro")
+    known = articles.where("quantite_stock is not null").select(
+        "article_id", "libelle", "emplacement", "quantite_stock", "seuil_reappro"
+    )
     return top_ranked(known, [F.asc("quantite_stock"), F.asc("article_id")], count, "rang")
 
 
 def monthly_movements(movements: DataFrame) -> DataFrame:
     """Quantities in, out and corrected, side by side for each article and month."""
-    months = by_month(movements, "date_mouvement", F.count("*").alias("nb_mouvements"), *_quantities(), also=["article_id"])
+    months = by_month(
+        movements, "date_mouvement", F.count("*").alias("nb_mouvements"), *_quantities(), also=["article_id"]
+    )
     return months.select("article_id", "mois", "nb_mouvements", *_QUANTITY_COLUMNS.values())
 
 

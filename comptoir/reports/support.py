@@ -62,5 +62,7 @@ def quoted_orders(tickets: DataFrame, orders: DataFrame) -> DataFrame:
     """Per month of the sales period: the tickets that quote an order number, and how many quote one that exists."""
     quoting = tickets.where(F.isnotnull("numero_commande") & day_of("date_creation").between(*SALES_PERIOD))
     checked = flag_known(quoting.withColumnRenamed("numero_commande", "cmdnum"), orders, ["cmdnum"], "found")
-    months = by_month(checked, "date_creation", F.count("*").alias("nb_cites"), F.count_if("found").alias("nb_retrouves"))
+    months = by_month(
+        checked, "date_creation", F.count("*").alias("nb_cites"), F.count_if("found").alias("nb_retrouves")
+    )
     return months.withColumn("taux_retrouves", ratio("nb_retrouves", "nb_cites"))

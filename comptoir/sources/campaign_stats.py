@@ -39,7 +39,9 @@ class StatPageFiles(FileFormat):
     def split(self, files: DataFrame) -> DataFrame:
         parsed = with_json(files, "answer", decode_utf_8("contenu", strict=True), "variant")
         has_next = F.to_json(F.try_variant_get("answer", "$.a_page_suivante", "variant")).eqNullSafe("true")
-        page = F.struct((~has_next).alias("is_last"), F.try_variant_get("answer", "$.resultats", _RESULTS).alias("resultats"))
+        page = F.struct(
+            (~has_next).alias("is_last"), F.try_variant_get("answer", "$.resultats", _RESULTS).alias("resultats")
+        )
         return parsed.withColumns({"records": F.array(page), "refusal": F.when(F.isnull("answer"), "not valid JSON")})
 
     def fields(self, records: DataFrame) -> DataFrame:
@@ -66,7 +68,9 @@ def current_statistics(pages: DataFrame) -> DataFrame:
         .agg(F.count_distinct("page").alias("pages"), F.max(F.array_size("resultats")).alias("fullest_page"))
     )
     usable = pulls.where("pages = last_page and fullest_page > 0")
-    newest = usable.groupBy("account").agg(F.max("pull").alias("pull"), F.max_by("last_page", "pull").alias("last_page"))
+    newest = usable.groupBy("account").agg(
+        F.max("pull").alias("pull"), F.max_by("last_page", "pull").alias("last_page")
+    )
 
     current = lookup(pages, newest, pull, how="inner", where=within_pull)
     results = keep_first(current, [*pull, "page"], ["ingested_at", "source_file"]).select("*", F.inline("resultats"))

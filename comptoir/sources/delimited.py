@@ -8,7 +8,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.functions.text import column_name, decode_latin_1, decode_utf_8, empty_to_null, latin_1_to_windows_1252, matches
+from comptoir.functions.text import (
+    column_name,
+    decode_latin_1,
+    decode_utf_8,
+    empty_to_null,
+    latin_1_to_windows_1252,
+    matches,
+)
 from comptoir.sources.deliveries import FileFormat, named, never_refused
 
 # A cell may be enclosed in double quotes, inner quotes doubled; it can then hold ';' and line ends.

@@ -92,7 +92,9 @@ class FileFormat(ABC):
 def refused_files(deliveries: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
     """The files that their format refuses, each with its ``refusal``, from one scan for all the formats."""
     files = first_deliveries(deliveries.where(reduce(or_, (file_format.claims() for file_format in formats))))
-    files = files.select("source_file", "ingested_at", F.col("contenu").alias("bytes"), never_refused().alias("verdict"))
+    files = files.select(
+        "source_file", "ingested_at", F.col("contenu").alias("bytes"), never_refused().alias("verdict")
+    )
     for file_format in formats:
         judged = file_format.split(files.withColumn("contenu", F.when(file_format.claims(), F.col("bytes"))))
         verdict = F.when(file_format.claims(), F.col("refusal")).otherwise(F.col("verdict"))

@@ -27,7 +27,7 @@ def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataF
 
 
 def flatten(rows: DataFrame, column: str) -> DataFrame:
-    """Add every leaf of a nested column as a column of its own, named by its path joined with ``_``. Arrays stay whole."""
+    """Add a column for every leaf of a nested one, named by its path joined with ``_``. Arrays stay whole."""
 
     def leaves(value: Column, shape: StructType, prefix: str) -> Iterator[tuple[str, Column]]:
         for field in shape:

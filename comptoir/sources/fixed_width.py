@@ -31,7 +31,9 @@ class FixedWidthFiles(FileFormat):
 
     def split(self, files: DataFrame) -> DataFrame:
         measured = _split_lines(files.withColumn("expected_width", F.lit(self.line_width)))
-        reason = F.format_string("line %d is %d characters wide, not %d", "first_bad_line", "first_bad_width", "expected_width")
+        reason = F.format_string(
+            "line %d is %d characters wide, not %d", "first_bad_line", "first_bad_width", "expected_width"
+        )
         return measured.withColumn("refusal", F.when(F.col("first_bad_line").isNotNull(), reason))
 
     def fields(self, records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import getitem, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,11 @@ _XML_SCHEMA = (
     "Invoice array<struct<InvoiceNumber string, IssueDate string, Seller struct<Name string, SIREN string>,"
     " TaxableAmount string, TaxAmount string, GrandTotalAmount string>>, _malformed string"
 )
-_XML_OPTIONS = {"excludeAttribute": "true", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_malformed"}
+_XML_OPTIONS = {
+    "excludeAttribute": "true",
+    "ignoreSurroundingSpaces": "false",
+    "columnNameOfCorruptRecord": "_malformed",
+}
 
 # Spark stops reading at the root's end tag, so this checks that only comments and blanks follow it.
 _XML_MISC = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+"
@@ -79,7 +83,7 @@ class InvoiceFiles(FileFormat):
 
 def _xml_invoices(content: Column) -> Column:
     def flatten(invoice: Column) -> Column:
-        return F.struct(*(reduce(lambda node, tag: node[tag], path.split("/"), invoice).alias(name) for name, path in _XML_PATHS.items()))
+        return F.struct(*(reduce(getitem, path.split("/"), invoice).alias(name) for name, path in _XML_PATHS.items()))
 
     def invoices_of(document: Column) -> Column:
         found = F.coalesce(F.transform(document["Invoice"], flatten), F.array())

@@ -104,7 +104,9 @@ class SourceSystems:
 
     def supplier_snapshots(self, until: datetime) -> DataFrame:
         first = FIRST_SUPPLIER_SNAPSHOT
-        periodic = (first.replace(year, month) for year in range(first.year, until.year + 1) for month in range(1, 13, 2))
+        periodic = (
+            first.replace(year, month) for year in range(first.year, until.year + 1) for month in range(1, 13, 2)
+        )
         moments = [*(at for at in periodic if at < until), until]
         return supplier_log.suppliers_seen_at(self.extract(SUPPLIER_LOG), moments)
 

@@ -23,9 +23,9 @@ def drain(feed: DataFrame, handle: Callable[[DataFrame], object], checkpoint: st
 
     After a stop Spark offers the unfinished batch again, so a handler must be harmless to repeat.
     """
-    writer = feed.writeStream.foreachBatch(lambda batch, _number: handle(batch)).option("checkpointLocation", checkpoint)
+    writer = feed.writeStream.foreachBatch(lambda batch, _number: handle(batch))
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    triggered.start().awaitTermination()
+    triggered.start(checkpointLocation=checkpoint).awaitTermination()
 
 
 def replay(rows: DataFrame, name: str, job: Callable[[DataFrame], object], *, order: str, batches: int = 3) -> None:

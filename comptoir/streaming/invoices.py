@@ -17,4 +17,5 @@ def watch_invoices(deliveries: DataFrame, zone: RawZone, every: str | None = Non
     The table's manifest is the memory of the names seen. It is shared with the nightly load, and
     it lists the malformed files, which do not stop the job.
     """
-    drain(deliveries, lambda batch: zone.landing(TABLE).append_files(batch, ALL_INVOICES), zone.path(f"{TABLE}/checkpoint"), every)
+    checkpoint = zone.path(f"{TABLE}/checkpoint")
+    drain(deliveries, lambda batch: zone.landing(TABLE).append_files(batch, ALL_INVOICES), checkpoint, every)

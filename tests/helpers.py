@@ -28,7 +28,9 @@ def frame(spark, rows, ddl):
 
 def extract(spark, name, *rows):
     """Rows of a source table, given as dicts; the load time defaults to the new year."""
-    return frame(spark, [{"ingested_at": NEW_YEAR, "source_file": "test", **row} for row in rows], EXTRACT_SCHEMAS[name])
+    return frame(
+        spark, [{"ingested_at": NEW_YEAR, "source_file": "test", **row} for row in rows], EXTRACT_SCHEMAS[name]
+    )
 
 
 def deliveries(spark, *files, start=NEW_YEAR):

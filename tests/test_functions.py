@@ -20,7 +20,14 @@ TEXT_RULES = {
     "company number": (text.company_number, {"200 524\t117\n": "200524117", "12A45": "12A45", " ": None, None: None}),
     "order status": (
         lambda value: text.canonical_status(value, ORDER_STATUSES),
-        {"Val": "VALIDEE", " livré": "LIVREE", "ANN ": "ANNULEE", "INVALIDE": "INCONNU", "": "INCONNU", None: "INCONNU"},
+        {
+            "Val": "VALIDEE",
+            " livré": "LIVREE",
+            "ANN ": "ANNULEE",
+            "INVALIDE": "INCONNU",
+            "": "INCONNU",
+            None: "INCONNU",
+        },
     ),
     "send status": (
         lambda value: text.canonical_status(value, SEND_STATUSES),
@@ -28,15 +35,36 @@ TEXT_RULES = {
     ),
     "cents": (
         numbers.cents_to_euros,
-        {"000000156088": Decimal("1560.88"), "-0001": Decimal("-0.01"), "1" * 13: None, "12}": None, " 12": None, "+1": None},
+        {
+            "000000156088": Decimal("1560.88"),
+            "-0001": Decimal("-0.01"),
+            "1" * 13: None,
+            "12}": None,
+            " 12": None,
+            "+1": None,
+        },
     ),
     "plain amount": (
         numbers.plain_amount,
-        {"-12.5": Decimal("-12.50"), "9" * 16: Decimal("9" * 16), "12,5": None, "1.234": None, "12.": None, "1\n": None},
+        {
+            "-12.5": Decimal("-12.50"),
+            "9" * 16: Decimal("9" * 16),
+            "12,5": None,
+            "1.234": None,
+            "12.": None,
+            "1\n": None,
+        },
     ),
     "French amount": (
         numbers.french_amount,
-        {"-1 234,56": Decimal("-1234.56"), " 7 ": Decimal(7), "1.204,50": None, "1\xa0234,56": None, "1e3": None, "": None},
+        {
+            "-1 234,56": Decimal("-1234.56"),
+            " 7 ": Decimal(7),
+            "1.204,50": None,
+            "1\xa0234,56": None,
+            "1e3": None,
+            "": None,
+        },
     ),
     "compact date": (
         times.compact_date,
@@ -51,8 +79,14 @@ TEXT_RULES = {
             "20260315\n": None,
         },
     ),
-    "day first": (times.is_day_first, {"20260230": False, "25032026": True, "00000000": True, "2026031": None, None: None}),
-    "ISO date": (times.iso_date, {"2024-02-29": date(2024, 2, 29), "2026-02-29": None, "2026-2-1": None, "0000-01-01": None}),
+    "day first": (
+        times.is_day_first,
+        {"20260230": False, "25032026": True, "00000000": True, "2026031": None, None: None},
+    ),
+    "ISO date": (
+        times.iso_date,
+        {"2024-02-29": date(2024, 2, 29), "2026-02-29": None, "2026-2-1": None, "0000-01-01": None},
+    ),
     "French date": (times.french_date, {"31/12/2026": date(2026, 12, 31), "12/31/2026": None, "1/2/2026": None}),
     "time": (
         times.iso_time,
@@ -86,7 +120,13 @@ def test_windows_1252_is_decoded_like_python_does(spark):
 
 
 def test_net_amount_rounds_halves_away_from_zero(spark):
-    cases = [("100.00", "12.5", "87.50"), ("0.05", "10", "0.05"), ("-0.05", "10", "-0.05"), ("9.99", None, "9.99"), (None, "5", None)]
+    cases = [
+        ("100.00", "12.5", "87.50"),
+        ("0.05", "10", "0.05"),
+        ("-0.05", "10", "-0.05"),
+        ("9.99", None, "9.99"),
+        (None, "5", None),
+    ]
     rows = [tuple(value and Decimal(value) for value in case) for case in cases]
     amounts = frame(spark, rows, "amount decimal(18,2), pct decimal(9,4), expected decimal(18,2)")
     for net, expected in amounts.select(numbers.net_of_discount("amount", "pct"), "expected").collect():

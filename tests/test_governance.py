@@ -22,18 +22,28 @@ from tests.helpers import NEW_YEAR, bag, by_key, extract, frame, stopped_before_
 
 @pytest.fixture
 def mart(spark):
-    return frame(spark, [(1, "ZZ01", "ANNULEE", "x"), (2, "ZZ02", "INCONNU", "y")], "fournisseur_id int, iban string, statut string, added string")
+    return frame(
+        spark,
+        [(1, "ZZ01", "ANNULEE", "x"), (2, "ZZ02", "INCONNU", "y")],
+        "fournisseur_id int, iban string, statut string, added string",
+    )
 
 
 def test_no_grant_is_an_error_while_an_empty_grant_is_not(mart):
     assert read_as("rh", "fact_orders", mart).isEmpty()
-    for role, table in [("marketing", "fact_orders"), ("agent_ia", "dim_contact"), ("nobody", "dim_date"), ("finance", "snapshot_suppliers")]:
+    for role, table in [
+        ("marketing", "fact_orders"),
+        ("agent_ia", "dim_contact"),
+        ("nobody", "dim_date"),
+        ("finance", "snapshot_suppliers"),
+    ]:
         with pytest.raises(AccessDenied):
             read_as(role, table, mart)
 
 
 def test_a_readers_own_filter_cannot_widen_the_policy(mart):
-    assert bag(read_as("commercial", "fact_orders", mart).where("statut = 'ANNULEE' or true"), "statut") == {("INCONNU",): 1}
+    widened = read_as("commercial", "fact_orders", mart).where("statut = 'ANNULEE' or true")
+    assert bag(widened, "statut") == {("INCONNU",): 1}
 
 
 @pytest.mark.parametrize("role", ["direction", "agent_ia"])
@@ -52,7 +62,9 @@ def test_verification_fails_and_logs_when_a_row_filter_is_lost(mart, warehouse):
     def unfiltered(role, table, rows, columns=None):
         return rows.select(read_as(role, table, rows, columns).columns)
 
-    with mock.patch.object(policies, "read_as", unfiltered), pytest.raises(PolicyViolation, match="commercial on fact_orders"):
+    with mock.patch.object(policies, "read_as", unfiltered), pytest.raises(
+        PolicyViolation, match="commercial on fact_orders"
+    ):
         verify_access(lambda _: mart, warehouse, NEW_YEAR)
     assert warehouse.read("logs/access").where("not conforms").count() == 10
 
@@ -66,7 +78,8 @@ def test_verification_fails_when_bank_accounts_are_granted_to_management(mart, w
 def test_sql_sees_only_the_roles_views(mart, warehouse):
     warehouse.publish("dim_supplier", mart)
     hidden_file = warehouse.publish("dim_contact", mart).inputFiles()[0]
-    with queries.query_as(warehouse, "direction", "with s as (select * from dim_supplier) select count(*) from s") as answer:
+    allowed = "with s as (select * from dim_supplier) select count(*) from s"
+    with queries.query_as(warehouse, "direction", allowed) as answer:
         assert bag(answer) == {(2,): 1}
     forbidden = [
         "select iban from dim_supplier",
@@ -89,7 +102,11 @@ def test_the_agents_queries_are_cancelled_when_overdue(warehouse, monkeypatch):
 
 def test_erasure_reaches_raw_rows_history_and_later_loads(spark, zone, warehouse, tmp_path):
     emails = ["Ana@x.example", "ana@X.example", " ana@x.example", None]
-    contacts = extract(spark, "marketing_contacts", *({"contact_id": n, "email": email, "nom": "Roy"} for n, email in enumerate(emails)))
+    contacts = extract(
+        spark,
+        "marketing_contacts",
+        *({"contact_id": n, "email": email, "nom": "Roy"} for n, email in enumerate(emails)),
+    )
     zone.replace("marketing_contacts", contacts.withColumn("source_file", F.lit("db")))
     facts.record_contact_history(warehouse, contacts)
 
@@ -127,7 +144,9 @@ def test_the_segment_is_delivered_in_bounded_documents_and_replaced_on_rerun(spa
 
     def payload():
         files = StoredTable(spark, str(tmp_path / SEGMENT_NAME), file_format="json").read().inputFiles()
-        return [json.loads(line) for path in files for line in Path(path.removeprefix("file:")).read_text().splitlines()]
+        return [
+            json.loads(line) for path in files for line in Path(path.removeprefix("file:")).read_text().splitlines()
+        ]
 
     export(1000)
     assert sorted(contact for document in payload() for contact in document["contacts"]) == list(range(1000))
@@ -137,6 +156,7 @@ def test_the_segment_is_delivered_in_bounded_documents_and_replaced_on_rerun(spa
     assert payload() == [{"nom": SEGMENT_NAME, "contacts": []}]
 
     read_draft = StoredTable.read_draft
-    with mock.patch.object(StoredTable, "read_draft", lambda *args: read_draft(*args).limit(1)), pytest.raises(IncompleteDelivery):
+    lossy_storage = mock.patch.object(StoredTable, "read_draft", lambda *args: read_draft(*args).limit(1))
+    with lossy_storage, pytest.raises(IncompleteDelivery):
         export(500)
     assert payload() == [{"nom": SEGMENT_NAME, "contacts": []}]

@@ -15,12 +15,20 @@ from tests.helpers import bag, by_key, extract, frame, stopped_before_publishing
 
 def supplier_log(spark, *changes):
     names = "cdc_lsn", "cdc_seq", "cdc_operation", "fournisseur_id", "raison_sociale"
-    return extract(spark, SUPPLIER_LOG, *(dict(zip(names, (f"{lsn:020x}", *rest), strict=True)) for lsn, *rest in changes))
+    return extract(
+        spark, SUPPLIER_LOG, *(dict(zip(names, (f"{lsn:020x}", *rest), strict=True)) for lsn, *rest in changes)
+    )
 
 
 def test_supplier_changes_are_merged_once_and_a_quiet_run_writes_nothing(spark, zone):
     snapshot = [(0, 0, 2, 1, "kept"), (0, 0, 2, 2, "deleted"), (0, 0, 2, 3, "returns"), (0, 0, 2, 4, "emptied")]
-    changes = [(9, 1, 1, 2, None), (9, 2, 1, 3, None), (10, 1, 2, 3, "back"), (10, 2, 4, 4, None), (10, 3, 3, 4, "before")]
+    changes = [
+        (9, 1, 1, 2, None),
+        (9, 2, 1, 3, None),
+        (10, 1, 2, 3, "back"),
+        (10, 2, 4, 4, None),
+        (10, 3, 3, 4, "before"),
+    ]
     changes += [(10, 4, 4, 5, "absent"), (10, 5, 1, 6, None), (9, 2, 1, 3, None)]
     log = supplier_log(spark, *changes, *snapshot)
 
@@ -30,7 +38,12 @@ def test_supplier_changes_are_merged_once_and_a_quiet_run_writes_nothing(spark,
     assert apply_supplier_log(log, zone) == 3
     assert apply_supplier_log(log, zone) == 0
 
-    assert by_key(zone.read("finance_fournisseurs"), "fournisseur_id", "raison_sociale") == {1: "kept", 3: "back", 4: None, 5: "absent"}
+    assert by_key(zone.read("finance_fournisseurs"), "fournisseur_id", "raison_sociale") == {
+        1: "kept",
+        3: "back",
+        4: None,
+        5: "absent",
+    }
     table = zone.table("finance_fournisseurs")
     assert (table.version, table.bookmark) == (2, {"log_position": f"{10:020x}"})
 
@@ -43,7 +56,9 @@ def test_deleting_the_last_supplier_empties_the_table(spark, zone):
 
 def test_re_exported_orders_replace_earlier_rows_and_a_rerun_changes_nothing(spark, warehouse):
     def fact(*rows):
-        records = [{"row_id": n, "cmdnum": number, "ingested_at": datetime(2026, month, 1)} for n, number, month in rows]
+        records = [
+            {"row_id": n, "cmdnum": number, "ingested_at": datetime(2026, month, 1)} for n, number, month in rows
+        ]
         return frame(spark, records, DECLARED_SCHEMAS["fact_orders"])
 
     first = [(1, "A", 1), (2, "B", 2), (3, "B", 2)]
@@ -65,7 +80,12 @@ def test_stored_ledger_entries_are_never_revisited(spark, warehouse):
 
     first = [(10, 1, "A", date(2026, 1, 1)), (20, 2, "B", None)]
     assert load(first, known=1) == {10: True, 20: False}
-    late, doubles, new = (15, 2, "C", None), [(30, 1, " A", date(2026, 1, 1)), (31, 2, "B", None)], (40, 2, "A", date(2026, 1, 1))
+    late, doubles, new = (15, 2, "C", None), [(30, 1, " A", date(2026, 1, 1)), (31, 2, "B", None)], (
+        40,
+        2,
+        "A",
+        date(2026, 1, 1),
+    )
     for _ in range(2):
         assert load([*first, late, *doubles, new], known=2) == {10: True, 20: False, 40: True}
 
@@ -86,7 +106,12 @@ def test_history_is_the_same_extract_by_extract_and_caught_up_at_once(spark, war
     chance = random.Random(1)
     loads = [datetime(2026, month, 1) for month in range(1, 6)]
     rows = [
-        {"contact_id": contact, "ingested_at": at, "nom": chance.choice([None, None, "a", "A"]), "date_creation": at.date()}
+        {
+            "contact_id": contact,
+            "ingested_at": at,
+            "nom": chance.choice([None, None, "a", "A"]),
+            "date_creation": at.date(),
+        }
         for at in loads
         for contact in range(40)
         if chance.random() < 0.7

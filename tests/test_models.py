@@ -1,7 +1,7 @@
 """Business rules at edges that the sample extracts do not reach. People and companies are made up."""
 
 import json
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -22,7 +22,9 @@ def clients(spark, *rows):
 
 
 def orders(spark, *rows):
-    return sales.clean_orders(extract(spark, "ventes_commandes", *({"row_id": number, **row} for number, row in enumerate(rows))))
+    return sales.clean_orders(
+        extract(spark, "ventes_commandes", *({"row_id": number, **row} for number, row in enumerate(rows)))
+    )
 
 
 def discounts(spark, **sheets):
@@ -31,7 +33,9 @@ def discounts(spark, **sheets):
 
 
 def sends(spark, *rows):
-    return marketing.clean_sends(extract(spark, "marketing_envois", *({"envoi_id": number, **row} for number, row in enumerate(rows))))
+    return marketing.clean_sends(
+        extract(spark, "marketing_envois", *({"envoi_id": number, **row} for number, row in enumerate(rows)))
+    )
 
 
 def test_version_four_of_a_sheet_wins_even_when_older_or_broken(spark):
@@ -48,7 +52,9 @@ def test_version_four_of_a_sheet_wins_even_when_older_or_broken(spark):
 
 
 def test_a_client_gets_a_score_however_low_and_a_rate_only_if_it_is_high(spark):
-    listed = clients(spark, (1, "a", "Dubois & Fils"), (2, "b", "Dupont"), (3, "c", "Xyz"), (4, "d", "é"), (5, "e", None))
+    listed = clients(
+        spark, (1, "a", "Dubois & Fils"), (2, "b", "Dupont"), (3, "c", "Xyz"), (4, "d", "é"), (5, "e", None)
+    )
     settled = discounts(spark, v4="dubois-fils;5\nDUBOIS FILS;7\nDupont;n/a\nè;9")
 
     dimension = sales.client_dimension(listed, settled)
@@ -61,7 +67,8 @@ def test_a_client_gets_a_score_however_low_and_a_rate_only_if_it_is_high(spark):
         5: (None, None, None),
     }
     assert bag(sales.client_rates(listed, settled)) == bag(dimension, "row_id", "clicod", "remise_pct")
-    assert bag(sales.client_dimension(listed, discounts(spark, v4="Dupont;n/a")), "remise_score_confiance") == {(None,): 5}
+    without_candidates = sales.client_dimension(listed, discounts(spark, v4="Dupont;n/a"))
+    assert bag(without_candidates, "remise_score_confiance") == {(None,): 5}
 
 
 def test_a_repeated_client_code_counts_by_its_first_row_and_multiplies_nothing(spark):
@@ -78,7 +85,9 @@ def test_a_repeated_client_code_counts_by_its_first_row_and_multiplies_nothing(s
 
 def test_top_clients_rank_the_nameless_last_among_equals(spark):
     lines = orders(spark, *({"clicod": code, "mttht": "100"} for code in ("A", "B", "Z")), {"clicod": "C"})
-    ranking = sales_reports.top_clients(lines, clients(spark, (1, "A", "alpha"), (2, "B", "Zulu"), (3, "C", "No amount")))
+    ranking = sales_reports.top_clients(
+        lines, clients(spark, (1, "A", "alpha"), (2, "B", "Zulu"), (3, "C", "No amount"))
+    )
     assert by_key(ranking, "rang", "clinom") == {1: "Zulu", 2: "alpha", 3: None}
 
 
@@ -115,7 +124,10 @@ def test_an_unsubscription_without_contact_empties_the_segment(spark):
 
 def test_a_visit_counts_on_the_day_of_the_send_and_the_two_after(spark):
     campaigns = extract(spark, "marketing_campagnes", {"campagne_id": 1, "utm_campaign": " tag "}, {"campagne_id": 2})
-    clicks = [{"campagne_id": 1, "contact_id": contact, "date_envoi": date(2026, 1, 10), "statut": "click"} for contact in (1, 1, 2, 3, None)]
+    clicks = [
+        {"campagne_id": 1, "contact_id": contact, "date_envoi": date(2026, 1, 10), "statut": "click"}
+        for contact in (1, 1, 2, 3, None)
+    ]
     visits = [
         (1, "tag", "2026-01-12T23:59:59", "form_submit"),
         (1, "tag", "2026-01-12T23:59:59", "form_submit"),
@@ -127,8 +139,9 @@ def test_a_visit_counts_on_the_day_of_the_send_and_the_two_after(spark):
     ]
     names = "contact_id", "contexte_utm_campaign", "horodatage", "type_evenement"
     events = extract(spark, "marketing_evenements_web", *(dict(zip(names, visit, strict=True)) for visit in visits))
+    all_sends = sends(spark, *clicks, {**clicks[0], "statut": "open"})
     funnel = marketing_reports.conversions(
-        marketing.clean_campaigns(campaigns), sends(spark, *clicks, {**clicks[0], "statut": "open"}), marketing.clean_web_events(events)
+        marketing.clean_campaigns(campaigns), all_sends, marketing.clean_web_events(events)
     )
     assert bag(funnel) == {(1, 6, 5, 3, 2): 1, (2, 0, 0, 0, 0): 1}
 
@@ -140,7 +153,10 @@ TICKETS = [
     ({"customer_ref": None, "satisfaction": 10**12}, (None, True, 0, None, None)),
     ({"messages": "[1]", "client_id": 42, "satisfaction": 5}, ("42", False, 0, 5, None)),
     ({"messages": {"client_id": "C3"}, "origine": {"customer_ref": "C3"}}, (None, False, 0, None, None)),
-    ({"date_creation": "2026-01-03T00:00:00", "date_derniere_maj": "2026-01-01T00:00:00.5"}, (None, False, 0, None, -1)),
+    (
+        {"date_creation": "2026-01-03T00:00:00", "date_derniere_maj": "2026-01-01T00:00:00.5"},
+        (None, False, 0, None, -1),
+    ),
     ([{"client_id": "C4"}], (None, False, 0, None, None)),
     ('{"customer_ref": "C5", "messages": [', (None, False, 0, None, None)),
 ]
@@ -148,8 +164,18 @@ TICKETS = [
 
 def test_tickets_of_every_shape(spark):
     documents = (document if isinstance(document, str) else json.dumps(document) for document, _ in TICKETS)
-    raw = extract(spark, "support_tickets", *({"ticket_id": str(n), "document_json": text} for n, text in enumerate(documents)))
-    found = by_key(support.ticket_fact(raw), "ticket_id", "client_id", "schema_ancien", "nb_messages", "satisfaction", "delai_resolution_jours")
+    raw = extract(
+        spark, "support_tickets", *({"ticket_id": str(n), "document_json": text} for n, text in enumerate(documents))
+    )
+    found = by_key(
+        support.ticket_fact(raw),
+        "ticket_id",
+        "client_id",
+        "schema_ancien",
+        "nb_messages",
+        "satisfaction",
+        "delai_resolution_jours",
+    )
     assert found == {str(number): expected for number, (_, expected) in enumerate(TICKETS)}
 
 
@@ -166,15 +192,30 @@ def parties(spark):
         (7, "", None, None),
         (8, "E", "Orange SA", "Paris"),
     )
-    supplier_rows = [(1, "Brezac SAS", "111 111 111"), (2, "Brezac Transport", "111111111"), (3, "Martin", "?"), (4, "Other", "?")]
+    supplier_rows = [
+        (1, "Brezac SAS", "111 111 111"),
+        (2, "Brezac Transport", "111111111"),
+        (3, "Martin", "?"),
+        (4, "Other", "?"),
+    ]
     suppliers = frame(
         spark,
         [dict(zip(("fournisseur_id", "raison_sociale", "siren"), row, strict=True)) for row in supplier_rows],
         RAW_COLUMNS["finance_fournisseurs"],
     )
-    emails = ["a@brezac.example", "b@martin.example", " B@Martin.example", "accueil@x.example", "accueil@x.example", "", ""]
+    emails = [
+        "a@brezac.example",
+        "b@martin.example",
+        " B@Martin.example",
+        "accueil@x.example",
+        "accueil@x.example",
+        "",
+        "",
+    ]
     emails.append("c@orange.example")
-    contacts = extract(spark, "marketing_contacts", *({"contact_id": n, "email": email} for n, email in enumerate(emails, start=1)))
+    contacts = extract(
+        spark, "marketing_contacts", *({"contact_id": n, "email": email} for n, email in enumerate(emails, start=1))
+    )
     dimension = party_dimension(listed, finance.supplier_dimension(suppliers), marketing.clean_contacts(contacts))
     return by_key(dimension, "record_id", "party_id", "party_size", "multi_domaine")
 
@@ -186,5 +227,6 @@ def test_exact_evidence_joins_a_party_across_systems(parties):
 
 
 def test_ambiguous_names_blanks_and_shared_mailboxes_join_nothing(parties):
-    alone = [f"{kind}:{number}" for kind in ("client", "contact") for number in range(4, 9)] + ["fournisseur:3", "fournisseur:4"]
+    alone = [f"{kind}:{number}" for kind in ("client", "contact") for number in range(4, 9)]
+    alone += ["fournisseur:3", "fournisseur:4"]
     assert {record: parties[record] for record in alone} == {record: (record, 1, False) for record in alone}

@@ -91,8 +91,9 @@ def test_components_of_chains_stars_and_random_graphs(spark):
     chance = random.Random(4)
     edges = [*pairwise(range(300)), *((1000, leaf) for leaf in range(1001, 1300)), (-5, -5), (-1, -2), (-2, -1)]
     edges += [(chance.randrange(2000, 2400), chance.randrange(2000, 2400)) for _ in range(250)]
+    labels = connected_components(frame(spark, edges, "a bigint, b bigint"))
     members = defaultdict(set)
-    for node, label in by_key(connected_components(frame(spark, edges, "a bigint, b bigint")), "node", "component").items():
+    for node, label in by_key(labels, "node", "component").items():
         members[label].add(node)
     assert set(map(frozenset, members.values())) == brute_force.components(edges)
     assert all(label in nodes for label, nodes in members.items())
@@ -152,14 +153,19 @@ def test_assignment_is_the_same_in_tasks_and_in_passes(spark, group_limit):
 
 def test_running_total_carries_a_hot_group_across_slices(spark):
     chance = random.Random(7)
-    rows = [(chance.choice(["hot"] * 6 + [None, None, "a", "z"]), chance.randrange(9), n, chance.randint(-9, 9)) for n in range(3000)]
+    rows = [
+        (chance.choice(["hot"] * 6 + [None, None, "a", "z"]), chance.randrange(9), n, chance.randint(-9, 9))
+        for n in range(3000)
+    ]
     expected = {}
     for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1:])), key=lambda row: row[0]):
         _, _, ids, values = zip(*group, strict=True)
         expected.update(zip(ids, accumulate(values), strict=True))
 
     with settings(spark, SPREAD_OUT):
-        totals = running_total(frame(spark, rows, "k string, at int, id int, v int"), ["k"], ["at", "id"], F.col("v"), "total")
+        totals = running_total(
+            frame(spark, rows, "k string, at int, id int, v int"), ["k"], ["at", "id"], F.col("v"), "total"
+        )
         assert by_key(totals, "id", "total") == expected
         assert len(bag(totals.withColumn("task", F.spark_partition_id()).where("k = 'hot'"), "task")) > 1
 
@@ -174,7 +180,9 @@ def test_a_hot_key_is_split_when_the_looked_up_table_cannot_be_broadcast(spark):
     }
     facts = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) as k", "uuid() as payload")
     with settings(spark, skew):
-        assert "skew=true" in final_plan(flag_known(facts, spark.range(1000).selectExpr("id % 500 as k"), ["k"], "known"))
+        assert "skew=true" in final_plan(
+            flag_known(facts, spark.range(1000).selectExpr("id % 500 as k"), ["k"], "known")
+        )
 
 
 def test_nulls_are_equal_as_duplicates_but_never_known(spark):
@@ -201,7 +209,15 @@ def test_least_squares_with_dependent_features_still_fits_best(spark):
 
 
 def test_correlation_is_null_for_a_constant_or_a_single_pair(spark):
-    rows = [("line", 1, 2), ("line", 2, 4), ("line", 9, None), ("flat", 1, 5), ("flat", 2, 5), ("flat", None, 6), ("one", 1, 1)]
+    rows = [
+        ("line", 1, 2),
+        ("line", 2, 4),
+        ("line", 9, None),
+        ("flat", 1, 5),
+        ("flat", 2, 5),
+        ("flat", None, 6),
+        ("one", 1, 1),
+    ]
     groups = frame(spark, rows, "k string, x int, y int").groupBy("k")
     found = by_key(groups.agg(correlation(F.col("x"), F.col("y")).alias("r")), "k", "r")
     assert found == {"line": pytest.approx(1.0), "flat": None, "one": None}

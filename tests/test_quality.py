@@ -11,7 +11,9 @@ NOW = datetime(2026, 9, 3, 5)
 
 
 def loaded(spark, **times):
-    return SimpleNamespace(load_times=lambda name: frame(spark, [(at,) for at in times.get(name, [])], "ingested_at timestamp_ntz"))
+    return SimpleNamespace(
+        load_times=lambda name: frame(spark, [(at,) for at in times.get(name, [])], "ingested_at timestamp_ntz")
+    )
 
 
 def test_drift_starts_strictly_above_ten_points(spark):
@@ -29,7 +31,12 @@ def test_drift_starts_strictly_above_ten_points(spark):
 
 def test_a_source_exactly_at_a_limit_is_still_within_it(spark):
     day, instant = timedelta(1), timedelta(microseconds=1)
-    ages = {"ventes_clients": day, "ventes_commandes": day + instant, "finance_ecritures": 2 * day, "stock_articles": 2 * day + instant}
+    ages = {
+        "ventes_clients": day,
+        "ventes_commandes": day + instant,
+        "finance_ecritures": 2 * day,
+        "stock_articles": 2 * day + instant,
+    }
     raw = loaded(spark, **{name: [NOW - age] for name, age in ages.items()})
     status = by_key(freshness.source_freshness(raw, NOW), "source_name", "status")
     assert [status[name] for name in [*ages, "support_tickets"]] == ["pass", "warn", "warn", "error", "error"]
@@ -43,13 +50,23 @@ def test_the_gate_ignores_loads_made_after_it_is_asked(spark):
 
 
 def test_an_order_amount_may_be_off_by_exactly_one_cent(spark):
-    rows = [(number, "", 3, Decimal(2), amount and Decimal(amount)) for number, amount in enumerate(["6.01", "5.99", "5.98", None])]
-    orders = frame(spark, rows, "row_id int, cmdnum string, qte_commandee int, prix_unitaire_eur decimal(18,2), montant_ht_eur decimal(18,2)")
+    rows = [
+        (number, "", 3, Decimal(2), amount and Decimal(amount))
+        for number, amount in enumerate(["6.01", "5.99", "5.98", None])
+    ]
+    orders = frame(
+        spark,
+        rows,
+        "row_id int, cmdnum string, qte_commandee int, prix_unitaire_eur decimal(18,2), montant_ht_eur decimal(18,2)",
+    )
     assert by_key(checks.inconsistent_order_amounts(lambda _: orders), "row_id", "ecart_eur") == {2: Decimal("-0.02")}
 
 
 def test_the_summary_counts_failed_declarations_and_listed_offenders(spark):
-    models = {"some": frame(spark, [(None,), (None,), ("",), ("",), ("a",)], "k string"), "none": frame(spark, [], "k string")}
+    models = {
+        "some": frame(spark, [(None,), (None,), ("",), ("",), ("a",)], "k string"),
+        "none": frame(spark, [], "k string"),
+    }
     findings = {
         "nulls": checks.missing_values(models.get, {"some": ["k"], "none": ["k"]}),
         "repeats": checks.repeated_keys(models.get, {"some": "k", "none": "k"}),

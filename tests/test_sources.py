@@ -47,7 +47,14 @@ def test_fixed_width_files_are_refused_whole_and_their_first_bad_line_is_named(s
     }
     files = deliveries(spark, *((f"CMDES_AS400_{name}.txt", content) for name, content in contents.items()))
 
-    report = by_key(inspect_files(files, [CLIENT_FILES, ORDER_FILES]), "source_file", "nb_lines", "nb_bad", "first_bad_line", "first_bad_width")
+    report = by_key(
+        inspect_files(files, [CLIENT_FILES, ORDER_FILES]),
+        "source_file",
+        "nb_lines",
+        "nb_bad",
+        "first_bad_line",
+        "first_bad_width",
+    )
 
     assert [report[f"CMDES_AS400_{name}.txt"] for name in contents] == [
         (2, 0, None, None),
@@ -99,7 +106,8 @@ def test_sheet_columns_are_found_by_their_header(spark):
 
 
 def test_bank_statements_keep_every_non_empty_line_as_written(spark):
-    statement = 'Date operation;Libelle;Montant;Devise\r\n01/02/2026;"VIR A;""Œ""";-1 000,5; €\r\n\r\n;;;\r\n02/02/2026\r\n'
+    statement = "Date operation;Libelle;Montant;Devise\r\n"
+    statement += '01/02/2026;"VIR A;""Œ""";-1 000,5; €\r\n\r\n;;;\r\n02/02/2026\r\n'
     rows = BANK_STATEMENTS.read(deliveries(spark, ("releve_bancaire_1.csv", statement.encode("cp1252"))))
     assert bag(rows, *BANK_STATEMENTS.columns) == Counter(
         [("01/02/2026", 'VIR A;"Œ"', "-1 000,5", " €"), (None, None, None, None), ("02/02/2026", None, None, None)]
@@ -114,9 +122,11 @@ INVOICE = (
 
 
 def test_xml_invoices_keep_their_text_and_ignore_the_rest(spark):
-    document = f'<?xml version="1.0"?>\n<!-- a --><Lot n="1">{INVOICE}{INVOICE}<Invoice/><Old>{INVOICE}</Old></Lot>\n<!-- b -->'
+    root = f'<Lot n="1">{INVOICE}{INVOICE}<Invoice/><Old>{INVOICE}</Old></Lot>'
+    document = f'<?xml version="1.0"?>\n<!-- a -->{root}\n<!-- b -->'
     rows = XML_INVOICES.read(deliveries(spark, ("factures_facturx_1.xml", "\ufeff" + document)))
-    assert bag(rows, "numero_facture", "fournisseur_nom", "fournisseur_siren", "montant_ht", "montant_ttc", "canal") == {
+    columns = "numero_facture", "fournisseur_nom", "fournisseur_siren", "montant_ht", "montant_ttc", "canal"
+    assert bag(rows, *columns) == {
         (" 007", "A & Bé<c>", None, None, "010.50", "facturx"): 2,
         (None, None, None, None, None, "facturx"): 1,
     }
@@ -132,7 +142,9 @@ def test_malformed_xml_gives_no_invoice_at_all(spark):
         ("factures_facturx_long.xml", f"<Invoices>{INVOICE * 8000}</Invoices>"),
     )
     assert bag(ALL_INVOICES.read(files), "source_file") == {("factures_facturx_long.xml",): 8000}
-    assert refusals(ALL_INVOICES, files).keys() == {f"factures_facturx_{number}.xml" for number in range(len(malformed))}
+    assert refusals(ALL_INVOICES, files).keys() == {
+        f"factures_facturx_{number}.xml" for number in range(len(malformed))
+    }
 
 
 def test_scanned_invoices_give_what_is_readable(spark):
@@ -162,7 +174,17 @@ def test_web_events_are_flattened(spark):
 
 
 def test_anything_but_one_array_of_objects_is_refused(spark):
-    contents = ['[{"type":"a"},{"ty', '{"type":"a"}', "[{}] [{}]", "[{},1]", "[{},null]", "[{},[]]", "[{'a':1}]", "", "null"]
+    contents = [
+        '[{"type":"a"},{"ty',
+        '{"type":"a"}',
+        "[{}] [{}]",
+        "[{},1]",
+        "[{},null]",
+        "[{},[]]",
+        "[{'a':1}]",
+        "",
+        "null",
+    ]
     contents += [b'[{"type":"\xe9"}]', '[{}],"value":[]']
     files = deliveries(
         spark,
@@ -170,7 +192,9 @@ def test_anything_but_one_array_of_objects_is_refused(spark):
         ("evenements_web_none.json", "[]"),
     )
     assert WEB_EVENT_FILES.read(files).isEmpty()
-    assert refusals(WEB_EVENT_FILES, files).keys() == {f"evenements_web_{number}.json" for number in range(len(contents))}
+    assert refusals(WEB_EVENT_FILES, files).keys() == {
+        f"evenements_web_{number}.json" for number in range(len(contents))
+    }
 
 
 def page(has_next, *campaigns):
@@ -210,7 +234,10 @@ def test_a_scan_from_the_returned_position_finds_nothing(spark):
     rows = ({"cdc_lsn": lsn, "cdc_seq": 1, "cdc_operation": code, "fournisseur_id": 1} for lsn, code in changes)
     log = extract(spark, SUPPLIER_LOG, *rows)
     scanned = supplier_log.scan_changes(log, "01")
-    assert bag(scanned, "cdc_lsn", "cdc_operation", "next_lsn") == {("02", "update_after", "03"): 1, ("03", "delete", "03"): 1}
+    assert bag(scanned, "cdc_lsn", "cdc_operation", "next_lsn") == {
+        ("02", "update_after", "03"): 1,
+        ("03", "delete", "03"): 1,
+    }
     assert supplier_log.scan_changes(log, "03").isEmpty()
 
 
@@ -253,7 +280,9 @@ def test_a_configured_connector_replaces_an_extract(spark, tmp_path):
     sources = SourceSystems(spark, str(tmp_path), databases=load_databases(str(tmp_path / "databases.json")))
 
     assert sources.extract_as_is("stock_articles").columns[3] == "SEUIL"
-    assert bag(sources.read("stock_articles").drop("ingested_at")) == {("A1", "Vis", "B2", 5, -3, "firebird:articles"): 1}
+    assert bag(sources.read("stock_articles").drop("ingested_at")) == {
+        ("A1", "Vis", "B2", 5, -3, "firebird:articles"): 1
+    }
 
 
 def test_a_document_collection_is_landed_as_json_text(spark, tmp_path):

@@ -54,7 +54,8 @@ def test_a_task_that_is_run_again_counts_once(spark, reopen):
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("executor lost")
 
-    assert reopen().replace(spark.range(0, 40_000, numPartitions=2).mapInArrow(fail_late_on_first_attempt, "id long")) == 40_000
+    unreliable = spark.range(0, 40_000, numPartitions=2).mapInArrow(fail_late_on_first_attempt, "id long")
+    assert reopen().replace(unreliable) == 40_000
     assert ids(reopen()) == list(range(40_000))
 
 
@@ -76,7 +77,12 @@ def test_the_latest_of_many_versions_is_found(spark, reopen):
 
 @pytest.mark.parametrize(
     ("columns", "culprit"),
-    [(["id", "label", "1 as note"], "note"), (["id"], "label"), (["int(id) as id", "label"], "id"), (["id", "label", "id"], "id")],
+    [
+        (["id", "label", "1 as note"], "note"),
+        (["id"], "label"),
+        (["int(id) as id", "label"], "id"),
+        (["id", "label", "id"], "id"),
+    ],
 )
 def test_a_changed_schema_is_refused_before_any_write(spark, reopen, tmp_path, columns, culprit):
     rows = spark.range(1).withColumn("label", F.lit("a"))
@@ -139,25 +145,32 @@ def test_each_file_is_loaded_once_across_stops_and_redeliveries(spark, zone):
     def load(files):
         return zone.landing("ventes_commandes").append_files(files, ORDER_FILES)
 
-    first = deliveries(spark, order_file(1, lines=2), order_file(2, width=9), order_file(3, lines=0), start=datetime(2026, 2, 1))
+    first = deliveries(
+        spark, order_file(1, lines=2), order_file(2, width=9), order_file(3, lines=0), start=datetime(2026, 2, 1)
+    )
     with stopped_before_publishing("ventes_commandes"):
         load(first)
     assert load(first) == 2
     assert load(first) == 0
 
     backdated = deliveries(spark, order_file(4, lines=3))
-    redelivered = deliveries(spark, order_file(1), order_file(2), order_file(3), order_file(4), start=datetime(2026, 3, 1))
+    redelivered = deliveries(
+        spark, order_file(1), order_file(2), order_file(3), order_file(4), start=datetime(2026, 3, 1)
+    )
     assert load(first.union(backdated).union(redelivered)) == 3
 
     numbered = by_key(zone.read("ventes_commandes"), "row_id", "stcmd")
     assert [numbered[row_id] for row_id in sorted(numbered)] == ["111111"] * 2 + ["444444"] * 3
-    assert by_key(zone.refused_files(), "source_file", "refusal") == {"CMDES_AS400_2.txt": "line 1 is 9 characters wide, not 65"}
+    assert by_key(zone.refused_files(), "source_file", "refusal") == {
+        "CMDES_AS400_2.txt": "line 1 is 9 characters wide, not 65"
+    }
 
 
 def test_adopted_rows_keep_their_files_from_loading_again(spark, zone):
     landed = extract(spark, "ventes_commandes", {"row_id": 70, "source_file": "CMDES_AS400_1.txt"})
     assert [zone.landing("ventes_commandes").adopt(landed) for _ in range(2)] == [1, 0]
-    assert zone.landing("ventes_commandes").append_files(deliveries(spark, order_file(1), order_file(2)), ORDER_FILES) == 1
+    files = deliveries(spark, order_file(1), order_file(2))
+    assert zone.landing("ventes_commandes").append_files(files, ORDER_FILES) == 1
     row_ids = by_key(zone.read("ventes_commandes"), "source_file", "row_id")
     assert row_ids["CMDES_AS400_2.txt"] > row_ids["CMDES_AS400_1.txt"] == 70
 
@@ -165,23 +178,33 @@ def test_adopted_rows_keep_their_files_from_loading_again(spark, zone):
 @pytest.mark.parametrize("latest", [["c" * 63, "damaged"], [""]], ids=["refused", "empty"])
 def test_a_refused_or_empty_client_export_leaves_the_stored_clients(spark, zone, latest):
     def load(*files):
-        return zone.landing("ventes_clients").replace_by_files(latest_client_volumes(deliveries(spark, *files)), CLIENT_FILES)
-
-    good = [("CLIENTS_AS400_202602_1.txt", "a" * 63), ("CLIENTS_AS400_202602_2.txt", "b" * 63), ("CLIENTS_AS400_202601_9.txt", "?")]
+        return zone.landing("ventes_clients").replace_by_files(
+            latest_client_volumes(deliveries(spark, *files)), CLIENT_FILES
+        )
+
+    good = [
+        ("CLIENTS_AS400_202602_1.txt", "a" * 63),
+        ("CLIENTS_AS400_202602_2.txt", "b" * 63),
+        ("CLIENTS_AS400_202601_9.txt", "?"),
+    ]
     assert load(*good) == 2
     assert load(*good, *((f"CLIENTS_AS400_202603_{number}.txt", content) for number, content in enumerate(latest))) == 0
     assert bag(zone.read("ventes_clients"), "clicp") == {("aaaaa",): 1, ("bbbbb",): 1}
 
 
 def test_clients_are_numbered_in_the_order_of_volumes_and_lines(spark, zone):
-    volumes = [(f"CLIENTS_AS400_202602_{volume}.txt", f"{volume * 10:063}\n{volume * 10 + 1:063}") for volume in (10, 2, 1)]
+    volumes = [
+        (f"CLIENTS_AS400_202602_{volume}.txt", f"{volume * 10:063}\n{volume * 10 + 1:063}") for volume in (10, 2, 1)
+    ]
     zone.landing("ventes_clients").replace_by_files(deliveries(spark, *volumes), CLIENT_FILES)
-    assert [int(row.clicp) for row in zone.read("ventes_clients").orderBy("row_id").collect()] == [10, 11, 20, 21, 100, 101]
+    in_order = zone.read("ventes_clients").orderBy("row_id").collect()
+    assert [int(row.clicp) for row in in_order] == [10, 11, 20, 21, 100, 101]
 
 
 def test_raw_tables_hold_text_and_give_the_types_back(spark, zone):
     skipped_hour = datetime(2026, 3, 29, 2, 30, 0, 5)
-    movements = extract(spark, "stock_mouvements", {"mvtid": 2**62, "date_mvt": skipped_hour}).withColumn("source_file", F.lit("db"))
+    movements = extract(spark, "stock_mouvements", {"mvtid": 2**62, "date_mvt": skipped_hour})
+    movements = movements.withColumn("source_file", F.lit("db"))
     assert zone.replace("stock_mouvements", movements) == 1
     assert zone.replace("stock_mouvements", movements.limit(0)) == 0
     columns = "mvtid", "date_mvt", "quantite"
@@ -189,7 +212,9 @@ def test_raw_tables_hold_text_and_give_the_types_back(spark, zone):
     assert bag(zone.read("stock_mouvements"), *columns) == {(2**62, skipped_hour, None): 1}
 
 
-@pytest.mark.parametrize("value", ["4611686018427387905L", "timestamp_ntz '2026-03-29 02:30:00.000001'", "timestamp '2026-10-25 01:30:00Z'"])
+@pytest.mark.parametrize(
+    "value", ["4611686018427387905L", "timestamp_ntz '2026-03-29 02:30:00.000001'", "timestamp '2026-10-25 01:30:00Z'"]
+)
 def test_a_measured_value_comes_back_exactly(spark, value):
     rows = spark.sql(f"select {value} as value")
     assert rows.where(F.col("value") == measured(rows, F.max("value"))).count() == 1

@@ -75,7 +75,9 @@ def test_a_retry_is_dropped_however_late_and_a_first_copy_never(spark, feed, war
     deliver = partial(feed, partial(web_events.deduplicate_events, warehouse=warehouse), "marketing_evenements_web")
 
     def events(*rows):
-        records = ({"horodatage": time, "ingested_at": datetime(year, 1, 1), "source_file": str(year)} for time, year in rows)
+        records = (
+            {"horodatage": time, "ingested_at": datetime(year, 1, 1), "source_file": str(year)} for time, year in rows
+        )
         return extract(spark, "marketing_evenements_web", *records)
 
     noon, ancient = "2020-01-01T12:00:00", "1999-01-01T00:00:00"
@@ -85,7 +87,13 @@ def test_a_retry_is_dropped_however_late_and_a_first_copy_never(spark, feed, war
     deliver(later)
 
     first_seen = by_key(warehouse.read(web_events.TABLE), "horodatage", "first_ingested_at")
-    assert {time: seen.year for time, seen in first_seen.items()} == {noon: 2021, None: 2021, "unreadable": 2022, ancient: 2030, "": 2030}
+    assert {time: seen.year for time, seen in first_seen.items()} == {
+        noon: 2021,
+        None: 2021,
+        "unreadable": 2022,
+        ancient: 2030,
+        "": 2030,
+    }
 
 
 @pytest.mark.parametrize("stop_at", [stock_levels.MOVEMENTS, stock_levels.LEVELS])
@@ -97,7 +105,14 @@ def test_a_double_scan_counts_once_across_batches_and_stops(spark, feed, warehou
         return extract(spark, "stock_mouvements", *(dict(zip(names, row, strict=True)) for row in rows))
 
     march, january = datetime(2026, 3, 29, 2, 30), datetime(2026, 1, 1)
-    deliver(scans((1, "A", "ENTREE", 5, march), (2, "A", "ENTREE", 5, march), (3, "B", "sortie", 1, None), (4, None, "ENTREE", 1, march)))
+    deliver(
+        scans(
+            (1, "A", "ENTREE", 5, march),
+            (2, "A", "ENTREE", 5, march),
+            (3, "B", "sortie", 1, None),
+            (4, None, "ENTREE", 1, march),
+        )
+    )
     with stopped_before_publishing(stop_at):
         deliver(scans((5, "A", "ENTREE", 5, march), (6, "A", "SORTIE", 7, january), (7, "B", "sortie", 1, None)))
     deliver()
