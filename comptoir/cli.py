@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0 if args.run(build_session(f"comptoir {args.command}"), args) else 1
     except (PolicyViolation, IncompleteDelivery, SchemaMismatch, FileNotFoundError) as failure:
         logger.error("%s", failure)
-        return 1
+    except AnalysisException as failure:
+        logger.error("%s", str(failure).strip().partition("\n")[0])
+    return 1
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> bool:

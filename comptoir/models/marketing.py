@@ -64,7 +64,7 @@ def clean_sends(raw_sends: DataFrame) -> DataFrame:
 
 def send_fact(sends: DataFrame, contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Every cleaned send with its campaign's name and a flag for unknown contacts."""
-    names = campaigns.select("campagne_id", F.col("nom").alias("campagne_nom"))
+    names = campaigns.groupBy("campagne_id").agg(F.min("nom").alias("campagne_nom"))
     named = lookup(flag_known(sends, contacts, ["contact_id"], "contact_connu"), names, ["campagne_id"])
     return named.select(
         "envoi_id", "contact_id", "contact_connu", "campagne_id", "campagne_nom", "date_envoi", "statut"

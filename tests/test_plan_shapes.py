@@ -48,7 +48,7 @@ def test_a_row_policy_reaches_the_scan(models, warehouse):
 
 def test_an_unused_lookup_of_distinct_keys_is_not_run(models):
     assert "Join" not in final_plan(models.stage_orders.select("cmdnum", "statut"))
-    assert "marketing_contacts" not in final_plan(models.fact_sends.select("envoi_id", "statut"))
+    assert "Join" not in final_plan(models.fact_sends.select("envoi_id", "statut"))
 
 
 def test_files_and_documents_are_read_and_parsed_once(spark, models, small_extracts):
