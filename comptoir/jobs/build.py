@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from datetime import date, datetime, time
 from enum import Enum
 from functools import partial
@@ -55,9 +54,9 @@ def build_warehouse(raw: RawData, warehouse: Warehouse, run_day: date, at: time
         return Outcome.WAITING
 
     models = Models(raw)
-    _run_steps(models, warehouse, _load_budget, _client_history, _contact_history, partial(_supplier_history, now=now))
-    _run_steps(models, warehouse, _sales, _finance, _contacts, _campaigns, _support, _stock)
-    _publish_together(models, warehouse, "dim_date", "budget_variance", "monthly_synthesis", "quality_synthesis")
+    _lay_groundwork(models, warehouse, now)
+    run_together(raw.spark, {step.__name__: partial(step, models, warehouse) for step in _DOMAIN_STEPS})
+    run_together(raw.spark, {name: partial(_publish, models, warehouse, name) for name in _CROSS_DOMAIN_MARTS})
 
     report = summarise(run_checks(models, warehouse)).withColumn("run_day", F.lit(run_day))
     builds.append(report, bookmark={"last_day": run_day.isoformat()})
@@ -82,20 +81,17 @@ def published_row_counts(warehouse: Warehouse) -> DataFrame:
     return union_all(counts)
 
 
-def _load_budget(models: Models, warehouse: Warehouse) -> None:
-    _publish(models, warehouse, "sales_budget")
-
-
-def _client_history(models: Models, warehouse: Warehouse) -> None:
-    facts.record_client_history(warehouse, models.raw.read("ventes_clients"))
-
-
-def _contact_history(models: Models, warehouse: Warehouse) -> None:
-    facts.record_contact_history(warehouse, models.raw.read("marketing_contacts"))
-
-
-def _supplier_history(models: Models, warehouse: Warehouse, now: datetime) -> None:
-    facts.record_supplier_history(warehouse, models.raw.supplier_snapshots(now))
+def _lay_groundwork(models: Models, warehouse: Warehouse, now: datetime) -> None:
+    """What comes before any mart: the budget and the histories, and meanwhile the first passes of the matching."""
+    raw = models.raw
+    steps = {
+        "budget": lambda: _publish(models, warehouse, "sales_budget"),
+        "clients": lambda: facts.record_client_history(warehouse, raw.read("ventes_clients")),
+        "suppliers": lambda: facts.record_supplier_history(warehouse, raw.supplier_snapshots(now)),
+        "contacts": lambda: facts.record_contact_history(warehouse, raw.read("marketing_contacts")),
+        "matching": lambda: models.prepared("dim_client", "campaign_statistics"),
+    }
+    run_together(raw.spark, steps)
 
 
 def _sales(models: Models, warehouse: Warehouse) -> None:
@@ -136,9 +132,6 @@ def _publish(models: Models, warehouse: Warehouse, name: str) -> DataFrame:
     return stored
 
 
-def _publish_together(models: Models, warehouse: Warehouse, *names: str) -> None:
-    run_together(warehouse.spark, {name: partial(_publish, models, warehouse, name) for name in names})
-
-
-def _run_steps(models: Models, warehouse: Warehouse, *steps: Callable[[Models, Warehouse], None]) -> None:
-    run_together(warehouse.spark, {str(number): partial(step, models, warehouse) for number, step in enumerate(steps)})
+# These are independent of each other; the marts that span domains read what they store.
+_DOMAIN_STEPS = (_sales, _finance, _contacts, _campaigns, _support, _stock)
+_CROSS_DOMAIN_MARTS = ("dim_date", "budget_variance", "monthly_synthesis", "quality_synthesis")

@@ -52,7 +52,7 @@ def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str] = ()) -> DataF
     return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
 
 
-def rows_of(*rows: dict[str, Column | str | int]) -> Column:
+def rows_of(*rows: dict[str, object]) -> Column:
     """Generator that turns each input row into the given rows; plain values are literals."""
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
     return F.inline(F.array(*structs))

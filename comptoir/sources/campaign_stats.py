@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.numbers import RATE
 from comptoir.functions.text import decode_utf_8
-from comptoir.operators.duplicates import keep_first
+from comptoir.operators.duplicates import keep_first, keep_last
+from comptoir.operators.frames import rows_of
 from comptoir.operators.lookup import lookup
 from comptoir.sources.deliveries import FileFormat, named
 from comptoir.sources.documents import with_json
 
 _NAME = r"\Astats_(.+)_([^_]+)_0*([1-9][0-9]{0,17})\.json\z"
+_PULL = ["account", "pull"]
 
 # The keys of one campaign's result, with their types.
 _COUNTERS = {
@@ -57,22 +59,31 @@ def current_statistics(pages: DataFrame) -> DataFrame:
     """The results of each account's greatest pull that is complete and not empty.
 
     A pull is complete when it has every page from 1 to the first that announces no next page;
-    pages beyond that one are ignored. ``pages`` is read three times, so pass stored ones.
+    pages beyond that one are ignored. ``pages`` is read twice, so pass stored ones.
     """
-    pull = ["account", "pull"]
-    within_pull = F.col("page") <= F.col("last_page")
-    ends = pages.where("is_last").groupBy(*pull).agg(F.min("page").alias("last_page"))
-    pulls = (
-        lookup(pages, ends, pull, how="inner", where=within_pull)
-        .groupBy(*pull, "last_page")
-        .agg(F.count_distinct("page").alias("pages"), F.max(F.array_size("resultats")).alias("fullest_page"))
-    )
-    usable = pulls.where("pages = last_page and fullest_page > 0")
-    newest = usable.groupBy("account").agg(
-        F.max("pull").alias("pull"), F.max_by("last_page", "pull").alias("last_page")
+    newest = keep_last(_usable_pulls(pages), ["account"], ["pull"])
+    current = lookup(pages, newest, _PULL, how="inner", where=F.col("page") <= F.col("last_page"))
+    results = keep_first(current, [*_PULL, "page"], ["ingested_at", "source_file"]).select("*", F.inline("resultats"))
+    counters = (F.col(key).try_cast(data_type).alias(key) for key, data_type in _COUNTERS.items())
+    return results.select(*_PULL, *counters, "source_file", "ingested_at")
+
+
+def _usable_pulls(pages: DataFrame) -> DataFrame:
+    """The pulls that have no gap up to their ``last_page``, and some result by then."""
+    # Each page also asks for the one before it, which turns every gap into a row.
+    mentions = rows_of(
+        {"page": F.col("page"), "is_last": F.col("is_last"), "results": F.array_size("resultats")},
+        {"page": F.greatest(F.col("page") - 1, F.lit(1)), "is_last": None, "results": None},
     )
+    found = F.max("is_last").alias("is_last"), F.max("results").alias("results")
+    mentioned = pages.select(*_PULL, mentions).groupBy(*_PULL, "page").agg(*found)
 
-    current = lookup(pages, newest, pull, how="inner", where=within_pull)
-    results = keep_first(current, [*pull, "page"], ["ingested_at", "source_file"]).select("*", F.inline("resultats"))
-    counters = (F.col(key).try_cast(data_type).alias(key) for key, data_type in _COUNTERS.items())
-    return results.select(*pull, *counters, "source_file", "ingested_at")
+    def first_page(condition: str) -> Column:
+        return F.min(F.when(F.expr(condition), F.col("page")))
+
+    pulls = mentioned.groupBy(*_PULL).agg(
+        first_page("is_last").alias("last_page"),
+        first_page("is_last is null").alias("gap"),
+        first_page("results > 0").alias("first_result"),
+    )
+    return pulls.where("(gap is null or gap > last_page) and first_result <= last_page").select(*_PULL, "last_page")

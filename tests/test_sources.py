@@ -229,6 +229,27 @@ def test_each_account_gets_its_newest_complete_pull(spark):
     assert set(bag(statistics, "taux_clic", "envoyes")) == {(Decimal("0.0941"), None)}
 
 
+def test_completeness_agrees_with_following_the_pages_one_by_one(spark):
+    chance = random.Random(2)
+    files, expected = [], Counter()
+    for account in range(150):
+        newest = []
+        for pull in ("1", "2"):
+            numbers = [number for number in range(1, 6) if chance.random() < 0.7]
+            pages = {number: (chance.random() < 0.7, [number] * chance.randrange(2)) for number in numbers}
+            files += [(f"stats_{account}_{pull}_{n}.json", page(more, *ids)) for n, (more, ids) in pages.items()]
+            number, results = 1, []
+            while number in pages:
+                results += [(str(account), pull, campaign) for campaign in pages[number][1]]
+                if not pages[number][0]:
+                    newest = results or newest
+                    break
+                number += 1
+        expected.update(newest)
+    statistics = current_statistics(STAT_PAGES.read(deliveries(spark, *files)))
+    assert expected and bag(statistics, "account", "pull", "campagne_id") == expected
+
+
 def test_a_scan_from_the_returned_position_finds_nothing(spark):
     changes = [("01", 2), ("02", 3), ("02", 4), ("02", 4), ("03", 1), ("04", 3), ("05", 9)]
     rows = ({"cdc_lsn": lsn, "cdc_seq": 1, "cdc_operation": code, "fournisseur_id": 1} for lsn, code in changes)
