@@ -3,7 +3,8 @@
 The result is that of listing every claim and offer with equal keys by (days apart, offer id, claim
 date, claim name) and accepting each pair whose two ends are still free. Those pairs are never
 listed. A group of bounded size is settled inside a task; a larger one is first worn down by passes
-in which Spark pairs whole days at once, so no group ever has to fit in one task.
+in which Spark pairs whole days at once, so no group ever has to fit in one task. A few passes do
+when claims and offers fall on the same days; at worst there is one per day, however many rows there are.
 """
 
 from __future__ import annotations

@@ -99,21 +99,22 @@ def _score_slices(askers: _Keys, offers: _Keys) -> Slices:
     """A block's score matrix, some rows at a time, each slice with the positions of its askers.
 
     ``holders`` has a row per trigram that marks the offers holding it, and a last row of zeros for
-    any other. Adding up the rows of an asker's trigrams counts what it shares with every offer at once.
+    padding. Adding up the rows of an asker's trigrams counts what it shares with every offer at once.
     """
     vocabulary = np.unique(offers.trigrams)
     nowhere, width = len(vocabulary), len(offers.sizes)
     holders = np.zeros((nowhere + 1, width), np.min_scalar_type(askers.lengths.max()))
     holders[vocabulary.searchsorted(offers.trigrams), np.arange(width).repeat(offers.lengths)] = 1
     words = vocabulary.searchsorted(askers.trigrams)
-    words[vocabulary.take(words, mode="clip") != askers.trigrams] = nowhere
+    offered = vocabulary.take(words, mode="clip") == askers.trigrams
+    words, lengths = words[offered], np.add.reduceat(offered, np.cumsum(askers.lengths) - askers.lengths)
 
-    starts, longest_first = np.cumsum(askers.lengths) - askers.lengths, np.argsort(-askers.lengths)
+    starts, longest_first = np.cumsum(lengths) - lengths, np.argsort(-lengths)
     height = max(_CELLS_PER_STEP // width, 1)
     for top in range(0, len(longest_first), height):
         rows = longest_first[top : top + height]
-        places = np.arange(askers.lengths[rows[0]])[:, None]
-        padded = np.where(places < askers.lengths[rows], words.take(starts[rows] + places, mode="clip"), nowhere)
+        places = np.arange(lengths[rows[0]])[:, None]
+        padded = np.where(places < lengths[rows], words.take(starts[rows] + places, mode="clip"), nowhere)
         shared = holders[padded[0]]
         for next_words in padded[1:]:
             shared += holders[next_words]

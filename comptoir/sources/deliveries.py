@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.operators.duplicates import keep_first
+from comptoir.operators.lookup import keep_unknown
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -73,13 +74,14 @@ class FileFormat(ABC):
         """The deliveries to read."""
         return first_deliveries(deliveries.where(self.claims()))
 
-    def read(self, deliveries: DataFrame, *, receipts: bool = False) -> DataFrame:
-        """The rows of all accepted files, with their provenance.
+    def read(self, deliveries: DataFrame, *, skip: DataFrame | None = None, receipts: bool = False) -> DataFrame:
+        """The rows of all accepted files but the distinct names in ``skip``, with their provenance.
 
         With ``receipts`` each file, accepted or not, gives one more row, told apart by
         ``is_receipt`` and holding its ``refusal``: a load gets its manifest from the same pass.
         """
-        files = self.split(self.files(deliveries))
+        files = self.files(deliveries)
+        files = self.split(files if skip is None else keep_unknown(files, skip, ["source_file"], unique=True))
         accepted = F.coalesce(F.when(F.col("refusal").isNull(), F.col("records")), F.array())
         numbered = F.posexplode(F.array_prepend(accepted, F.lit(None))).alias("record_no", "record")
         records = files.select("*", numbered).withColumn("is_receipt", F.col("record_no") == 0)

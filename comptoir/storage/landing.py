@@ -54,16 +54,16 @@ class LandingTable:
         Names are compared first, without touching any content, and then only deliveries at least
         as recent as the oldest new one are read.
         """
-        new = deliveries.where(file_format.claims())
-        new = keep_unknown(new, self.manifest(), ["source_file"], unique=True)
+        seen = self.manifest().select("source_file")
         if skip is not None:
-            new = keep_unknown(new, skip, ["source_file"])
+            seen = seen.union(skip.select("source_file")).distinct()
         if self.table.has_rows:
+            new = keep_unknown(deliveries.where(file_format.claims()), seen, ["source_file"], unique=True)
             oldest = measured(new, F.min(arrival(new)))
             if oldest is None:
                 return 0
-            new = new.where(F.col(arrival(new)) >= oldest)
-        landing = self._write(file_format.read(new, receipts=True))
+            deliveries = deliveries.where(F.col(arrival(deliveries)) >= oldest)
+        landing = self._write(file_format.read(deliveries, skip=seen, receipts=True))
         self.table.publish(landing.draft, keep=self.table.parts, bookmark=landing.bookmark)
         return landing.rows
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
@@ -25,11 +26,12 @@ _PARTITION = "part"
 
 
 class Part(NamedTuple):
-    """One folder of a table, with the partition it belongs to and the version that added it."""
+    """One folder of a table: its partition, the last version that added rows to it, and how many loads it holds."""
 
     folder: str
     partition: str | None
     version: int
+    loads: int = 1
 
 
 class Draft(NamedTuple):
@@ -131,6 +133,21 @@ class StoredTable:
         self._versions.publish_text(f"{record['version']:010d}.json", json.dumps(record))
         self._adopt(record)
 
+    def compact(self, fan_in: int = 32) -> None:
+        """Merge a partition's folders once ``fan_in`` of them hold equally many loads.
+
+        A stream then leaves few folders, and rewrites each row only a few times in all. Call it only
+        when every reader that uses ``after_version`` has caught up.
+        """
+        tiers = defaultdict(list)
+        for part in self.parts:
+            tiers[part.partition, part.loads].append(part)
+        for (partition, loads), parts in tiers.items():
+            if len(parts) >= fan_in:
+                draft = self.write_draft(self._scan(parts, self.schema))
+                merged = Part(draft.parts[0].folder, partition, max(part.version for part in parts), loads * len(parts))
+                self.publish(draft._replace(parts=[merged]), keep=[part for part in self.parts if part not in parts])
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer uses, for the storage owner to purge."""
         used = {part.folder for part in self.parts}

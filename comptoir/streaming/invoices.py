@@ -12,10 +12,16 @@ TABLE = "finance_factures_recues"
 
 
 def watch_invoices(deliveries: DataFrame, zone: RawZone, every: str | None = None) -> None:
-    """Append the invoices of both channels to their raw table, each file name once.
+    """Append the invoices of both channels to their raw table, each file name once."""
+    drain(deliveries, lambda batch: load_invoices(batch, zone), zone.path(f"{TABLE}/checkpoint"), every)
+
+
+def load_invoices(deliveries: DataFrame, zone: RawZone) -> None:
+    """Load one batch.
 
     The table's manifest is the memory of the names seen. It is shared with the nightly load, and
     it lists the malformed files, which do not stop the job.
     """
-    checkpoint = zone.path(f"{TABLE}/checkpoint")
-    drain(deliveries, lambda batch: zone.landing(TABLE).append_files(batch, ALL_INVOICES), checkpoint, every)
+    invoices = zone.landing(TABLE)
+    invoices.append_files(deliveries, ALL_INVOICES)
+    invoices.table.compact()

@@ -14,6 +14,7 @@ LEVELS = "live/stock_levels"
 
 
 def follow_stock(scans: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
+    """Keep the table that :func:`current_levels` reads."""
     drain(scans, lambda batch: apply_scans(batch, warehouse), warehouse.path(f"{LEVELS}/checkpoint"), every)
 
 
@@ -32,6 +33,7 @@ def apply_scans(scans: DataFrame, warehouse: Warehouse) -> None:
     if counted < movements.version:
         changes = stock.level_changes(movements.read(after_version=counted))
         upsert(levels, changes, added, stock.add_levels, bookmark={"movements_version": movements.version})
+    movements.compact()
 
 
 def current_levels(warehouse: Warehouse) -> DataFrame:

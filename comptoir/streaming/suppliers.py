@@ -13,6 +13,7 @@ TABLE = "live/supplier_changes"
 
 
 def follow_suppliers(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
+    """Keep the table that :func:`current_suppliers` reads."""
     drain(log, lambda batch: merge_changes(batch, warehouse), warehouse.path(f"{TABLE}/checkpoint"), every)
 
 

@@ -14,10 +14,11 @@ TABLE = "live/web_events"
 
 
 def deduplicate_events(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
+    """Append each event to the live table once."""
     drain(events, lambda batch: append_first_copies(batch, warehouse), warehouse.path(f"{TABLE}/checkpoint"), every)
 
 
-def append_first_copies(events: DataFrame, warehouse: Warehouse) -> int:
+def append_first_copies(events: DataFrame, warehouse: Warehouse) -> None:
     """Append the events that are not stored yet, each with the arrival of its first copy.
 
     A retry may come at any distance, so no watermark could ever release Spark's own deduplication
@@ -25,4 +26,6 @@ def append_first_copies(events: DataFrame, warehouse: Warehouse) -> int:
     """
     distinct = first_copies(events)
     identity = distinct.drop("first_ingested_at").columns
-    return append_unseen(warehouse.table(TABLE), distinct, identity, monthly_partition(iso_time("horodatage")))
+    table = warehouse.table(TABLE)
+    append_unseen(table, distinct, identity, monthly_partition(iso_time("horodatage")))
+    table.compact()

@@ -137,6 +137,19 @@ def test_small_upserts_wait_beside_the_table_until_they_are_worth_a_rewrite(spar
     assert folders == [1, 2, 3, 1, 2]
 
 
+def test_compaction_keeps_rows_partitions_and_what_counts_as_new(spark, reopen):
+    for number in range(5):
+        caught_up = reopen().version
+        reopen().append(spark.range(2 * number, 2 * number + 2), partition=F.expr("string(id % 2)"))
+        assert reopen().read(after_version=caught_up).count() == 2
+        caught_up = reopen().version
+        reopen().compact(fan_in=2)
+        assert reopen().read(after_version=caught_up).isEmpty()
+    assert sorted(part.loads for part in reopen().parts) == [1, 1, 4, 4]
+    assert bag(reopen().read({"1"})) == Counter((number,) for number in range(1, 10, 2))
+    assert not set(reopen().superseded_folders()) & {f"{reopen().path}/{part.folder}" for part in reopen().parts}
+
+
 def order_file(number, lines=1, width=65):
     return f"CMDES_AS400_{number}.txt", (str(number) * width + "\n") * lines
 
