@@ -1,10 +1,10 @@
 """One-to-one assignment of dated claims to dated offers, nearest dates first.
 
 The result is that of listing every claim and offer with equal keys by (days apart, offer id, claim
-date, claim name) and accepting each pair whose two ends are still free. Those pairs are never
-listed. A group of bounded size is settled inside a task; a larger one is first worn down by passes
-in which Spark pairs whole days at once, so no group ever has to fit in one task. A few passes do
-when claims and offers fall on the same days; at worst there is one per day, however many rows there are.
+date, claim name) and accepting each pair whose two ends are still free. Those pairs are never listed.
+
+A group of checked size is settled inside a task. Of a larger one a task only sees a summary by day,
+from which it says how many offers go from each day to each day; Spark ranks the rows and pairs them up.
 """
 
 from __future__ import annotations
@@ -14,15 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.functions.times import days_apart
-from comptoir.operators.frames import rows_of, union_all
-from comptoir.operators.in_task import settle_groups
+from comptoir.operators.day_flows import plan_groups, settle_groups
+from comptoir.operators.frames import union_all
 from comptoir.operators.lookup import keep_known, keep_unknown, lookup
-from comptoir.operators.nearest import neighbours
 from comptoir.operators.running import running_total
 from comptoir.storage.scratch import materialize, materialize_counted
 
-ROWS_PER_TASK_GROUP = 50_000
+ROWS_PER_TASK_GROUP = 20_000
 
 
 def assign_nearest(
@@ -34,78 +32,65 @@ def assign_nearest(
     ``offer_id`` and ``offer_day``, both null if it stays free. ``group_limit`` only decides where
     the work is done, never the result.
     """
-    free = union_all(
-        [
-            claims.select(*keys, F.struct("day", "name").alias("claim")),
-            offers.select(*keys, F.struct("id", "day").alias("offer")),
-        ]
-    )
-    free = materialize(free, "assignment")
-    settled = []
-    while True:
-        sizes = free.groupBy(*keys).agg(F.count("claim").alias("claims"), F.count("offer").alias("offers"))
-        large, large_count = materialize_counted(sizes.where(F.expr("claims + offers") > group_limit), "large-groups")
-        if not large_count:
-            settled.append(_settle_in_tasks(free, keys))
-            break
-        two_sided = F.expr("claims > 0 and offers > 0")
-        settled.append(_settle_in_tasks(keep_unknown(free, large, keys, unique=True), keys))
-        settled.append(keep_known(free, large.where(~two_sided), keys, unique=True))
-        crowded = keep_known(free, large.where(two_sided), keys, unique=True)
-        outcome = materialize(_pair_whole_days(crowded, keys), "assignment")
-        paired = F.expr("claim is not null and offer is not null")
-        settled.append(outcome.where(paired))
-        free = outcome.where(~paired)
-
-    offer = F.col("offer.id").alias("offer_id"), F.col("offer.day").alias("offer_day")
-    return union_all(settled).where("claim is not null").select(*keys, "claim.day", "claim.name", *offer)
-
-
-def _pair_whole_days(free: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One pass: on each meeting day, the n-th claim by name takes the n-th offer by id."""
-    rows = free.withColumns({"day": F.coalesce("claim.day", "offer.day"), "is_claim": F.col("claim").isNotNull()})
-    rows = lookup(rows, _meeting_days(rows, keys), [*keys, "day", "is_claim"])
-    meeting = [*keys, "meeting_day"]
-    queued = running_total(
-        rows.dropna(subset="meeting_day"), [*meeting, "is_claim"], ["claim", "offer"], F.lit(1), "turn"
-    )
-    served = queued.groupBy(*meeting, "turn").agg(F.max("claim").alias("claim"), F.max("offer").alias("offer"))
-    return union_all([served, rows.where("meeting_day is null")]).select(*keys, "claim", "offer")
-
-
-def _meeting_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The claim days that can be served now, and the offer days that serve them.
-
-    A claim day is ready when each of its nearest offer days, one on either side at most, has it as
-    first choice. No pair that comes earlier in the order can then take any of those rows away. The
-    earliest claim day with the group's smallest gap is always ready, so every pass empties a day.
-    """
-    days = rows.groupBy(*keys, "day").agg(F.max("is_claim").alias("claims"), (~F.min("is_claim")).alias("offers"))
-    earlier, later = neighbours(F.when(F.col("claims"), F.col("day")), keys)
-    later_is_nearer = days_apart("day", later) < days_apart("day", earlier)
-    days = days.withColumn("choice", F.when(later_is_nearer, later).otherwise(F.coalesce(earlier, later)))
-
-    before, after = neighbours(F.when(F.col("offers"), F.struct("day", "choice")), keys)
-    gap = F.least(days_apart("day", "before.day"), days_apart("day", "after.day"))
-    nearest = {side: F.when(days_apart("day", f"{side}.day") == gap, F.col(side)) for side in ("before", "after")}
-    claim_days = days.withColumns({"before": before, "after": after}).where("claims").withColumns(nearest)
-    ready = claim_days.where("coalesce(before.choice, day) = day and coalesce(after.choice, day) = day")
-
-    guests = rows_of(
-        {"day": F.col("meeting_day"), "is_claim": True},
-        {"day": F.col("before.day"), "is_claim": False},
-        {"day": F.nullif(F.col("after.day"), F.col("before.day")), "is_claim": False},
-    )
-    return ready.withColumnRenamed("day", "meeting_day").select(*keys, "meeting_day", guests).dropna(subset="day")
-
-
-def _settle_in_tasks(free: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sides = [
+        claims.select(*keys, F.struct("day", "name").alias("claim")),
+        offers.select(*keys, F.struct("id", "day").alias("offer")),
+    ]
+    rows = materialize(union_all(sides), "assignment")
+    large, large_count = materialize_counted(rows.groupBy(*keys).count().where(F.col("count") > group_limit), "groups")
+    if large_count:
+        pairs = _settle_in_tasks(keep_unknown(rows, large, keys, unique=True), keys)
+        pairs = pairs.unionByName(_settle_by_rank(keep_known(rows, large, keys, unique=True), keys))
+    else:
+        pairs = _settle_in_tasks(rows, keys)
+    return pairs.selectExpr(*keys, "claim.day", "claim.name", "offer.id as offer_id", "offer.day as offer_day")
+
+
+def _settle_in_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Settle groups whose size was checked; Python only sees their day numbers."""
     lists = (F.sort_array(F.collect_list(side)).alias(f"{side}s") for side in ("claim", "offer"))
-    groups = free.groupBy(*keys).agg(*lists).where(F.size("claims") > 0)
+    groups = rows.groupBy(*keys).agg(*lists).where(F.size("claims") > 0)
     day_numbers = (F.transform(side, lambda row: F.unix_date(row["day"])) for side in ("claims", "offers"))
-    groups = groups.withColumn("places", F.arrow_udf(settle_groups, "array<int>")(*day_numbers))
-    pairs = F.zip_with(
-        "claims", "places", lambda claim, place: F.struct(claim.alias("claim"), F.get("offers", place).alias("offer"))
-    )
-    return groups.select(*keys, F.inline(pairs))
+    places = F.arrow_udf(settle_groups, "array<int>")(*day_numbers)
+    placed = groups.select("*", F.posexplode(places).alias("claim_place", "offer_place"))
+    return placed.selectExpr(*keys, "claims[claim_place] as claim", "get(offers, offer_place) as offer")
+
+
+def _settle_by_rank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Settle groups of any size: the flows send each offer to a claim day, whose n-th claim takes its n-th offer."""
+    claims = rows.where("claim is not null").withColumn("claim_day", F.unix_date("claim.day"))
+    offers = rows.where("offer is not null").select(*keys, "offer", F.unix_date("offer.day").alias("day"), "offer.id")
+    offers = running_total(offers, [*keys, "day"], ["id"], F.lit(1), "rank").withColumn("rank", F.col("rank") - 1)
+    offers = materialize(offers, "ranked-offers")
+
+    in_flow = F.expr("rank between first_rank and last_rank")
+    sent = lookup(offers, _plan_flows(claims, offers, keys), [*keys, "day"], how="inner", where=in_flow)
+    sent = sent.select(*keys, "claim_day", "offer", F.abs(F.col("claim_day") - F.col("day")).alias("gap"))
+
+    queues = union_all([claims, sent]).withColumn("is_claim", F.isnotnull("claim"))
+    queues = running_total(queues, [*keys, "claim_day", "is_claim"], ["gap", "offer", "claim"], F.lit(1), "turn")
+    served = queues.groupBy(*keys, "claim_day", "turn").agg(*(F.max(side).alias(side) for side in ("claim", "offer")))
+    return served.select(*keys, "claim", "offer")
+
+
+def _plan_flows(claims: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ranks of each offer ``day`` that go to each ``claim_day``.
+
+    Counts per day settle everything but the contests between two equally near offer days, which go by
+    id. So the planner starts from each day's first and last id and is given the further ones it asks
+    for, a few hundred per day. Three or four passes are usual, whatever the size of the group.
+    """
+    counts = claims.groupBy(*keys, "claim_day").agg(F.array("claim_day", F.count("*")).alias("claim_count"))
+    known_id = F.array("day", "rank", "id")
+    ends = offers.groupBy(*keys, "day").agg(F.explode(F.array(F.min(known_id), F.max(known_id))).alias("known_id"))
+    summary = union_all([counts.drop("claim_day"), ends.drop("day")])
+    planner = F.arrow_udf(plan_groups, "array<struct<day int, first_rank bigint, last_rank bigint, claim_day int>>")
+    while True:
+        summary = materialize(summary, "day-summary")
+        lists = summary.groupBy(*keys).agg(*(F.collect_list(name).alias(name) for name in ("claim_count", "known_id")))
+        plan = materialize(lists.select(*keys, F.inline(planner("claim_count", "known_id"))), "flows")
+        requests = plan.where("claim_day is null").withColumnRenamed("first_rank", "rank")
+        if requests.isEmpty():
+            return plan
+        answers = keep_known(offers, requests, [*keys, "day", "rank"], unique=True)
+        summary = union_all([summary, answers.select(*keys, known_id.alias("known_id"))])

@@ -1,14 +1,11 @@
-"""The two steps that run in Python, each on a piece of bounded size that Spark has cut out and shuffled.
+"""The in-task step of the similarity joins: scoring the blocks of bounded size that Spark has formed.
 
 The module travels to the executors by value, so they need numpy and pyarrow but not this package.
 """
 
 from __future__ import annotations
 
-import bisect
-import heapq
 import sys
-from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -119,31 +116,3 @@ def _score_slices(askers: _Keys, offers: _Keys) -> Slices:
         for next_words in padded[1:]:
             shared += holders[next_words]
         yield rows, shared / (askers.sizes[rows, None] + offers.sizes - shared)
-
-
-def settle_groups(claim_days: pa.Array, offer_days: pa.Array) -> pa.Array:
-    """For each group, the position of the offer that each claim gets, or null. Both lists are in order of priority."""
-    return pa.array(list(map(_settle, claim_days.to_pylist(), offer_days.to_pylist())), pa.list_(pa.int32()))
-
-
-def _settle(claim_days: list[int], offer_days: list[int]) -> list[int | None]:
-    claims, offers = defaultdict(deque), defaultdict(deque)
-    for queues, days in ((claims, claim_days), (offers, offer_days)):
-        for place, day in enumerate(days):
-            queues[day].append(place)
-    open_days = sorted(claims)
-    places: list[int | None] = [None] * len(claim_days)
-
-    # One heap entry per offer day. Gaps only grow, so an outdated gap is corrected when it surfaces.
-    heap = sorted((0, queue[0], day) for day, queue in offers.items())
-    while heap and open_days:
-        assumed_gap, _, day = heapq.heappop(heap)
-        at = bisect.bisect_left(open_days, day)
-        gap, target = min((abs(other - day), other) for other in open_days[max(at - 1, 0) : at + 1])
-        if gap == assumed_gap:
-            places[claims[target].popleft()] = offers[day].popleft()
-            if not claims[target]:
-                open_days.remove(target)
-        if offers[day]:
-            heapq.heappush(heap, (gap, offers[day][0], day))
-    return places

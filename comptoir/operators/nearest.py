@@ -31,7 +31,7 @@ def nearest_by_date(
     dated, has_candidate = F.col("day").isNotNull(), F.col("id").isNotNull()
     candidate = F.struct("day", "id")
     group = Window.partitionBy(*keys)
-    before, after = neighbours(F.when(has_candidate & dated, candidate), keys)
+    before, after = _neighbours(F.when(has_candidate & dated, candidate), keys)
     around = timeline.withColumns(
         {
             "before": before,
@@ -55,7 +55,7 @@ def nearest_by_date(
     return lookup(rows, answers, [*keys, date], null_safe=True)
 
 
-def neighbours(value: Column, keys: Sequence[str]) -> tuple[Column, Column]:
+def _neighbours(value: Column, keys: Sequence[str]) -> tuple[Column, Column]:
     """On a timeline with one row per keys and ``day``: the nearest non-null value up to and from each day.
 
     The value must sort by day, as a date or a struct that starts with one does.

@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.operators.block_scores import Selection, all_matches, best_matches, linking_matches, score_blocks
 from comptoir.operators.frames import union_all
-from comptoir.operators.in_task import Selection, all_matches, best_matches, linking_matches, score_blocks
 from comptoir.operators.lookup import lookup
 from comptoir.storage.scratch import materialize, materialize_counted
 

@@ -131,7 +131,7 @@ def test_nearest_by_date_breaks_ties_by_id_and_ranks_unknown_gaps_last(spark):
 
 
 @pytest.mark.parametrize("group_limit", [10_000, 12, 0])
-def test_assignment_is_the_same_in_tasks_and_in_passes(spark, group_limit):
+def test_assignment_is_the_same_in_tasks_and_by_rank(spark, group_limit):
     chance = random.Random(6)
     ids = iter(chance.sample(range(10**6), 5000))
     claims, offers = [], []
@@ -151,6 +151,33 @@ def test_assignment_is_the_same_in_tasks_and_in_passes(spark, group_limit):
     assert bag(found, "k", "day", "name", "offer_id") == Counter((*claim, offer) for claim, offer in expected.items())
 
 
+@pytest.mark.parametrize("group_limit", [10_000, 0])
+def test_assignment_of_crowded_groups_whatever_their_calendar(spark, group_limit):
+    chance = random.Random(9)
+    calendars = {
+        "same days": (range(30), range(30)),
+        "posted at month end": (range(90), [29, 59, 89]),
+        "alternating days": (range(0, 20, 2), range(1, 20, 2)),
+        "one day between two": ([5], [4, 6]),
+        "far apart": (range(40), range(300, 340)),
+    }
+    ids = iter(2**62 + number for number in chance.sample(range(10**5), 5000))
+    claims, offers = [], []
+    for name, (claim_days, offer_days) in calendars.items():
+        claims += [(name, day(chance.choice(claim_days)), f"é{number}") for number in range(400)]
+        offers += [(name, day(chance.choice(offer_days)), next(ids)) for _ in range(chance.choice([400, 700]))]
+
+    found = assign_nearest(
+        frame(spark, claims, "k string, day date, name string"),
+        frame(spark, offers, "k string, day date, id bigint"),
+        ["k"],
+        group_limit=group_limit,
+    )
+
+    expected = brute_force.assign(claims, offers)
+    assert bag(found, "k", "day", "name", "offer_id") == Counter((*claim, offer) for claim, offer in expected.items())
+
+
 def test_running_total_carries_a_hot_group_across_slices(spark):
     chance = random.Random(7)
     rows = [
