@@ -19,6 +19,7 @@ from comptoir.jobs import build, ingestion, monitoring
 from comptoir.jobs.erasure import erase_contact
 from comptoir.jobs.extraction import extract_databases
 from comptoir.jobs.segment import IncompleteDelivery, export_segment
+from comptoir.operators.frames import union_all
 from comptoir.quality.freshness import source_freshness
 from comptoir.session import build_session
 from comptoir.sources.databases import load_databases
@@ -77,14 +78,11 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load domains into the raw zone."""
     sources, zone = SourceSystems(spark, args.sources, args.drop_folder, args.databases), RawZone(spark, args.raw)
-    reports = {domain: ingestion.DOMAINS[domain](sources, zone) for domain in args.domains}
-    for domain, report in reports.items():
-        _show(report.counts())
-        if report.failure:
-            logger.error("%s: %s", domain, report.failure)
-    tables = [table for report in reports.values() for table in report.loaded]
+    reports = [ingestion.DOMAINS[domain](sources, zone) for domain in args.domains]
+    _show(union_all(report.counts() for report in reports))
+    tables = [table for report in reports for table in report.loaded]
     _show(zone.refused_files().where(F.col("raw_table").isin(tables)).orderBy(F.desc("ingested_at")))
-    return not any(report.failure for report in reports.values())
+    return not any(report.failure for report in reports)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -96,7 +94,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build the day's history, marts and check findings, once every domain is loaded."""
     warehouse = Warehouse(spark, args.warehouse)
-    outcome = build.build_warehouse(RawZone(spark, args.raw), warehouse, args.day, args.at)
+    zone = RawZone(spark, args.raw)
+    outcome = build.build_warehouse(zone, warehouse, args.day, args.at, full_refresh=args.full_refresh)
     print(f"{args.day}: {outcome.value}")
     if outcome is build.Outcome.BUILT:
         _show(build.published_row_counts(warehouse))
@@ -215,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("build", _build, "raw", "warehouse")
     options.add_argument("--day", type=date.fromisoformat, default=now.date(), help="default: today, in UTC")
     options.add_argument("--at", type=time.fromisoformat, default=now.time(), help="default: now, in UTC")
+    options.add_argument("--full-refresh", action="store_true", help="rebuild the incremental facts from all raw rows")
 
     command("freshness", _freshness, "raw").add_argument("--now", type=datetime.fromisoformat, default=now)
     command("verify-access", _verify_access, "warehouse")

@@ -20,7 +20,7 @@ _CANCEL_INTERVAL = 0.2
 
 @contextmanager
 def query_as(warehouse: Warehouse, role: str, query: str) -> Iterator[DataFrame]:
-    """Give the result of a query that sees the role's views of the marts and no other table.
+    """Give the result of a query in which each mart's name stands for the role's view of it.
 
     Only a query is accepted, never a command. What is run inside the ``with`` block falls under the
     role's time limit. This guards against mistakes; keeping people away from the files themselves

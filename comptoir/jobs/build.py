@@ -31,6 +31,9 @@ MARTS = tuple(POLICIES)
 
 BUILD_LOG = "logs/builds"
 
+# These come last and read what the domains have stored.
+_CROSS_DOMAIN_MARTS = ("dim_date", "budget_variance", "monthly_synthesis", "quality_synthesis")
+
 
 class Outcome(Enum):
     BUILT = "built"
@@ -38,15 +41,19 @@ class Outcome(Enum):
     WAITING = "waiting for a domain"
 
 
-def build_warehouse(raw: RawData, warehouse: Warehouse, run_day: date, at: time = BUILD_TIME) -> Outcome:
+def build_warehouse(
+    raw: RawData, warehouse: Warehouse, run_day: date, at: time = BUILD_TIME, *, full_refresh: bool = False
+) -> Outcome:
     """Build the day's warehouse, unless it is built already or a domain has not been loaded that day.
 
     It can be triggered after each domain's load: only the last trigger does the work. Every step
     is safe to repeat and the day is marked complete last, so a stopped build is simply run again.
-    Failed checks are stored and logged; they withdraw nothing.
+    Failed checks are stored and logged; they withdraw nothing. A ``full_refresh`` rebuilds the
+    incremental facts too, even on a day that is already built.
     """
     builds = warehouse.table(BUILD_LOG)
-    if builds.bookmark.get("last_day", "") >= run_day.isoformat():
+    last_day = builds.bookmark.get("last_day", "")
+    if last_day >= run_day.isoformat() and not full_refresh:
         return Outcome.ALREADY_BUILT
     now = datetime.combine(run_day, at)
     if stale := stale_tables(raw, now):
@@ -55,11 +62,20 @@ def build_warehouse(raw: RawData, warehouse: Warehouse, run_day: date, at: time
 
     models = Models(raw)
     _lay_groundwork(models, warehouse, now)
-    run_together(raw.spark, {step.__name__: partial(step, models, warehouse) for step in _DOMAIN_STEPS})
+    domains = {
+        "sales": lambda: _sales(models, warehouse, full_refresh),
+        "finance": lambda: _finance(models, warehouse, full_refresh),
+        "contacts": lambda: _contacts(models, warehouse, full_refresh),
+        "campaigns": lambda: _campaigns(models, warehouse),
+        "support": lambda: _publish(models, warehouse, "fact_tickets"),
+        "articles": lambda: _publish(models, warehouse, "dim_stock_articles"),
+        "movements": lambda: _publish(models, warehouse, "fact_stock_movements"),
+    }
+    run_together(raw.spark, domains)
     run_together(raw.spark, {name: partial(_publish, models, warehouse, name) for name in _CROSS_DOMAIN_MARTS})
 
     report = summarise(run_checks(models, warehouse)).withColumn("run_day", F.lit(run_day))
-    builds.append(report, bookmark={"last_day": run_day.isoformat()})
+    builds.append(report, bookmark={"last_day": max(last_day, run_day.isoformat())})
     return Outcome.BUILT
 
 
@@ -86,29 +102,31 @@ def _lay_groundwork(models: Models, warehouse: Warehouse, now: datetime) -> None
     raw = models.raw
     steps = {
         "budget": lambda: _publish(models, warehouse, "sales_budget"),
-        "clients": lambda: facts.record_client_history(warehouse, raw.read("ventes_clients")),
+        "clients": lambda: facts.record_client_history(warehouse, raw.full_extracts("ventes_clients")),
         "suppliers": lambda: facts.record_supplier_history(warehouse, raw.supplier_snapshots(now)),
-        "contacts": lambda: facts.record_contact_history(warehouse, raw.read("marketing_contacts")),
+        "contacts": lambda: facts.record_contact_history(warehouse, raw.full_extracts("marketing_contacts")),
         "matching": lambda: models.prepared("dim_client", "campaign_statistics"),
     }
     run_together(raw.spark, steps)
 
 
-def _sales(models: Models, warehouse: Warehouse) -> None:
+def _sales(models: Models, warehouse: Warehouse, full_refresh: bool) -> None:
     models.client_rates = _publish(models, warehouse, "dim_client")
-    models.fact_orders = models.booked_orders = facts.load_orders(warehouse, models.fact_orders)
+    orders = facts.load_orders(warehouse, models.fact_orders, full_refresh=full_refresh)
+    models.fact_orders = models.booked_orders = orders
 
 
-def _finance(models: Models, warehouse: Warehouse) -> None:
+def _finance(models: Models, warehouse: Warehouse, full_refresh: bool) -> None:
     suppliers = _publish(models, warehouse, "dim_supplier")
-    ledger = facts.load_ledger(warehouse, models.raw.read("finance_ecritures"), suppliers)
+    ledger = facts.load_ledger(warehouse, models.raw.read("finance_ecritures"), suppliers, full_refresh=full_refresh)
     models.fact_ledger_entries = models.ledger_entries = ledger
     _publish(models, warehouse, "reconcile_invoices")
 
 
-def _contacts(models: Models, warehouse: Warehouse) -> None:
+def _contacts(models: Models, warehouse: Warehouse, full_refresh: bool) -> None:
     contacts = _publish(models, warehouse, "dim_contact")
-    models.fact_web_events = facts.load_web_events(warehouse, models.raw.read("marketing_evenements_web"), contacts)
+    raw_events = models.raw.read("marketing_evenements_web")
+    models.fact_web_events = facts.load_web_events(warehouse, raw_events, contacts, full_refresh=full_refresh)
 
 
 def _campaigns(models: Models, warehouse: Warehouse) -> None:
@@ -116,22 +134,8 @@ def _campaigns(models: Models, warehouse: Warehouse) -> None:
     _publish(models, warehouse, "campaign_performance")
 
 
-def _support(models: Models, warehouse: Warehouse) -> None:
-    _publish(models, warehouse, "fact_tickets")
-
-
-def _stock(models: Models, warehouse: Warehouse) -> None:
-    _publish(models, warehouse, "dim_stock_articles")
-    _publish(models, warehouse, "fact_stock_movements")
-
-
 def _publish(models: Models, warehouse: Warehouse, name: str) -> DataFrame:
     """Store a model and have the later ones read the stored table."""
     stored = warehouse.publish(name, models(name))
     setattr(models, name, stored)
     return stored
-
-
-# These are independent of each other; the marts that span domains read what they store.
-_DOMAIN_STEPS = (_sales, _finance, _contacts, _campaigns, _support, _stock)
-_CROSS_DOMAIN_MARTS = ("dim_date", "budget_variance", "monthly_synthesis", "quality_synthesis")

@@ -1,4 +1,8 @@
-"""Incremental loads of the three large facts, and the updates of the three history tables."""
+"""Incremental loads of the three large facts, and the updates of the three history tables.
+
+A cursor never looks back. ``full_refresh`` rebuilds a fact from all raw rows instead, which takes in
+the rows that came late and is the way to change its schema.
+"""
 
 from __future__ import annotations
 
@@ -17,32 +21,40 @@ from comptoir.storage.warehouse import Warehouse
 BEGINNING_OF_TIME = datetime(1900, 1, 1)
 
 
-def load_orders(warehouse: Warehouse, order_fact: DataFrame) -> DataFrame:
+def load_orders(warehouse: Warehouse, order_fact: DataFrame, *, full_refresh: bool = False) -> DataFrame:
     """Add the orders landed since the last load; a re-exported order number replaces its earlier rows."""
-    table = warehouse.table("fact_orders")
-    cursor = stored_cursor(table, "ingested_at", moment(BEGINNING_OF_TIME))
-    landed_since = order_fact.where(F.col("ingested_at") > cursor)
-    delete_and_insert(table, landed_since, "cmdnum", monthly_partition("ingested_at"))
+    table, by_load_month = warehouse.table("fact_orders"), monthly_partition("ingested_at")
+    if full_refresh:
+        table.replace(order_fact, partition=by_load_month)
+    else:
+        cursor = stored_cursor(table, "ingested_at", moment(BEGINNING_OF_TIME))
+        delete_and_insert(table, order_fact.where(F.col("ingested_at") > cursor), "cmdnum", by_load_month)
     return table.read()
 
 
-def load_ledger(warehouse: Warehouse, raw_entries: DataFrame, suppliers: DataFrame) -> DataFrame:
+def load_ledger(
+    warehouse: Warehouse, raw_entries: DataFrame, suppliers: DataFrame, *, full_refresh: bool = False
+) -> DataFrame:
     """Add the entries above the highest stored id. Stored entries, and their supplier flag, never change."""
     table = warehouse.table("fact_ledger_entries")
-    entries = finance.clean_ledger_after(raw_entries, stored_cursor(table, "ecriture_id", F.lit(0)))
-    table.append(finance.ledger_fact(entries, suppliers))
+    if full_refresh:
+        table.replace(finance.ledger_fact(finance.clean_ledger(raw_entries), suppliers))
+    else:
+        entries = finance.clean_ledger_after(raw_entries, stored_cursor(table, "ecriture_id", F.lit(0)))
+        table.append(finance.ledger_fact(entries, suppliers))
     return table.read()
 
 
-def load_web_events(warehouse: Warehouse, raw_events: DataFrame, contacts: DataFrame) -> DataFrame:
+def load_web_events(
+    warehouse: Warehouse, raw_events: DataFrame, contacts: DataFrame, *, full_refresh: bool = False
+) -> DataFrame:
     """Add the events later than every stored one; only the first load takes late and undated events."""
     table = warehouse.table("fact_web_events")
-    if table.exists:
-        cursor = stored_cursor(table, "horodatage", moment(BEGINNING_OF_TIME))
-        events = marketing.clean_web_events_after(raw_events, cursor)
+    if full_refresh or not table.exists:
+        table.replace(marketing.web_event_fact(marketing.clean_web_events(raw_events), contacts))
     else:
-        events = marketing.clean_web_events(raw_events)
-    table.append(marketing.web_event_fact(events, contacts))
+        cursor = stored_cursor(table, "horodatage", moment(BEGINNING_OF_TIME))
+        table.append(marketing.web_event_fact(marketing.clean_web_events_after(raw_events, cursor), contacts))
     return table.read()
 
 

@@ -52,7 +52,7 @@ class Models:
 
     @_model
     def clients(self) -> DataFrame:
-        return sales.clean_clients(self.raw.read("ventes_clients"))
+        return sales.clean_clients(self.raw.full_extracts("ventes_clients"))
 
     @_model
     def orders(self) -> DataFrame:
@@ -121,7 +121,7 @@ class Models:
 
     @_model
     def contacts(self) -> DataFrame:
-        return marketing.clean_contacts(self.raw.read("marketing_contacts"))
+        return marketing.clean_contacts(self.raw.full_extracts("marketing_contacts"))
 
     @_model
     def campaigns(self) -> DataFrame:

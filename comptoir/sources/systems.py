@@ -42,6 +42,9 @@ class RawData(Protocol):
     def read(self, name: str) -> DataFrame:
         """A raw table with its declared types, ``source_file`` and ``ingested_at``."""
 
+    def full_extracts(self, name: str) -> DataFrame:
+        """Like :meth:`read`, for a table of whole extracts: all rows of one extract share their ``ingested_at``."""
+
     def load_times(self, name: str) -> DataFrame:
         """The ``ingested_at`` values of a source."""
 
@@ -96,6 +99,9 @@ class SourceSystems:
             case _:
                 return self.extract(name)
 
+    def full_extracts(self, name: str) -> DataFrame:
+        return self.read(name)
+
     def load_times(self, name: str) -> DataFrame:
         if name not in FILE_PREFIXES:
             return self.extract(name).select("ingested_at")

@@ -44,6 +44,8 @@ def delete_and_insert(table: StoredTable, rows: DataFrame, key: str, partition:
     rows = table.conform(rows)
     touched = _labels(keep_known(table.read(), rows, [key]), partition) if table.has_rows else set()
     if touched:
+        # Rows stored without a partition may belong to any.
+        touched.add(None)
         rows = keep_unknown(table.read(touched), rows, [key]).unionByName(rows)
     table.append(rows, partition=partition, superseding=touched)
 
@@ -82,5 +84,5 @@ def read_merged(table: StoredTable, combine: Combine) -> DataFrame:
     return combine(table.read()) if len(table.parts) > 1 else table.read()
 
 
-def _labels(rows: DataFrame, partition: Column) -> set[str]:
+def _labels(rows: DataFrame, partition: Column) -> set[str | None]:
     return {label for (label,) in rows.select(partition).distinct().collect()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from comptoir.functions.times import moment
-from comptoir.operators.frames import union_all
+from comptoir.operators.frames import measured, union_all
 from comptoir.sources.schemas import PROVENANCE, RAW_COLUMNS, SUPPLIER_LOG
 from comptoir.sources.supplier_log import SUPPLIER_VALUES
 from comptoir.storage.landing import LandingTable
@@ -67,6 +67,12 @@ class RawZone:
         stored = self.landing(name) if name in FILE_TABLES else self.table(name)
         return cast_columns(stored.read(), parse_schema(f"{RAW_COLUMNS[name]}, {PROVENANCE}"))
 
+    def full_extracts(self, name: str) -> DataFrame:
+        """The zone holds one extract, complete when the last of its files arrived."""
+        rows = self.read(name)
+        completed = measured(rows, F.max("ingested_at"))
+        return rows if completed is None else rows.withColumn("ingested_at", completed)
+
     def load_times(self, name: str) -> DataFrame:
         return self.read("finance_fournisseurs" if name == SUPPLIER_LOG else name).select("ingested_at")
 

@@ -68,7 +68,7 @@ class StoredTable:
     def has_rows(self) -> bool:
         return bool(self.parts)
 
-    def read(self, partitions: Collection[str] | None = None, *, after_version: int = 0) -> DataFrame:
+    def read(self, partitions: Collection[str | None] | None = None, *, after_version: int = 0) -> DataFrame:
         """The stored rows, optionally only some partitions or only what later versions added."""
         if self.schema is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
@@ -86,7 +86,7 @@ class StoredTable:
         rows: DataFrame,
         *,
         partition: Column | None = None,
-        superseding: Collection[str] = (),
+        superseding: Collection[str | None] = (),
         bookmark: Mapping | None = None,
     ) -> int:
         """Add ``rows`` by column name, in place of the ``superseding`` partitions, and return their number."""

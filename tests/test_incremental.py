@@ -3,12 +3,15 @@
 import random
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from comptoir.functions.times import moment
 from comptoir.jobs import facts
 from comptoir.jobs.ingestion import apply_supplier_log
 from comptoir.sources.schemas import SUPPLIER_LOG
+from comptoir.storage.schema import SchemaMismatch
+from comptoir.storage.table import StoredTable
 from comptoir.storage.warehouse import DECLARED_SCHEMAS, Warehouse
 from tests.helpers import bag, by_key, extract, frame, stopped_before_publishing
 
@@ -90,6 +93,16 @@ def test_stored_ledger_entries_are_never_revisited(spark, warehouse):
         assert load([*first, late, *doubles, new], known=2) == {10: True, 20: False, 40: True}
 
 
+def test_a_changed_schema_stops_a_load_until_a_full_refresh(spark, warehouse):
+    StoredTable(spark, warehouse.path("fact_ledger_entries")).replace(spark.range(5).toDF("ecriture_id"))
+    entries = extract(spark, "finance_ecritures", {"ecriture_id": 2}, {"ecriture_id": 9})
+    with pytest.raises(SchemaMismatch):
+        facts.load_ledger(warehouse, entries, entries)
+    assert warehouse.table("fact_ledger_entries").version == 1
+    refreshed = facts.load_ledger(warehouse, entries, entries, full_refresh=True)
+    assert bag(refreshed, "ecriture_id") == {(2,): 1, (9,): 1}
+
+
 def test_only_the_first_load_takes_late_and_undated_events(spark, warehouse):
     def load(*days):
         raw = extract(spark, "marketing_evenements_web", *({"horodatage": f"2026-01-{day}T00:00:00"} for day in days))

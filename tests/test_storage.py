@@ -9,6 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from comptoir.models.catalog import Models
 from comptoir.operators.frames import measured
 from comptoir.sources.fixed_width import CLIENT_FILES, ORDER_FILES, latest_client_volumes
 from comptoir.storage.incremental import append_unseen, delete_and_insert, read_merged, upsert
@@ -115,6 +116,13 @@ def test_delete_and_insert_rewrites_only_the_partitions_that_lose_rows(spark, re
     assert [Path(folder).name for folder in reopen().superseded_folders()] == ["part=feb"]
 
 
+def test_delete_and_insert_follows_on_from_a_table_stored_without_partitions(spark, reopen):
+    ddl = "id int, k string, month string"
+    reopen().replace(frame(spark, [(1, "a", "jan"), (2, "b", "feb")], ddl))
+    delete_and_insert(reopen(), frame(spark, [(3, "a", "mar")], ddl), "k", F.col("month"))
+    assert ids(reopen()) == [2, 3]
+
+
 def test_append_unseen_treats_nulls_as_equal(spark, reopen):
     def load(*rows):
         return append_unseen(reopen(), frame(spark, rows, "k int, month string"), ["k", "month"], F.col("month"))
@@ -214,6 +222,12 @@ def test_clients_are_numbered_in_the_order_of_volumes_and_lines(spark, zone):
     assert [int(row.clicp) for row in in_order] == [10, 11, 20, 21, 100, 101]
 
 
+def test_volumes_that_arrived_at_different_times_are_one_export(spark, zone):
+    volumes = [(f"CLIENTS_AS400_202602_{volume}.txt", str(volume) * 63) for volume in (1, 2)]
+    zone.landing("ventes_clients").replace_by_files(deliveries(spark, *volumes), CLIENT_FILES)
+    assert Models(zone).clients.count() == 2
+
+
 def test_raw_tables_hold_text_and_give_the_types_back(spark, zone):
     skipped_hour = datetime(2026, 3, 29, 2, 30, 0, 5)
     movements = extract(spark, "stock_mouvements", {"mvtid": 2**62, "date_mvt": skipped_hour})
