@@ -19,6 +19,7 @@ from comptoir.jobs import build, ingestion, monitoring
 from comptoir.jobs.erasure import erase_contact
 from comptoir.jobs.extraction import extract_databases
 from comptoir.jobs.segment import IncompleteDelivery, export_segment
+from comptoir.operators.duplicates import latest_extract
 from comptoir.operators.frames import union_all
 from comptoir.quality.freshness import source_freshness
 from comptoir.session import build_session
@@ -99,8 +100,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     print(f"{args.day}: {outcome.value}")
     if outcome is build.Outcome.BUILT:
         _show(build.published_row_counts(warehouse))
-        _show(warehouse.read(build.BUILD_LOG).where(F.col("run_day") == args.day))
-    return True
+        _show(latest_extract(warehouse.read(build.BUILD_LOG), "logged_at"))
+    return outcome is build.Outcome.BUILT or not args.full_refresh
 
 
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.functions.times import moment, utc_now
 from comptoir.governance.policies import POLICIES
 from comptoir.jobs import facts
 from comptoir.models.catalog import Models
@@ -74,7 +75,8 @@ def build_warehouse(
     run_together(raw.spark, domains)
     run_together(raw.spark, {name: partial(_publish, models, warehouse, name) for name in _CROSS_DOMAIN_MARTS})
 
-    report = summarise(run_checks(models, warehouse)).withColumn("run_day", F.lit(run_day))
+    report = summarise(run_checks(models, warehouse))
+    report = report.withColumns({"run_day": F.lit(run_day), "logged_at": moment(utc_now())})
     builds.append(report, bookmark={"last_day": max(last_day, run_day.isoformat())})
     return Outcome.BUILT
 

@@ -1,7 +1,8 @@
 """Incremental loads of the three large facts, and the updates of the three history tables.
 
 A cursor never looks back. ``full_refresh`` rebuilds a fact from all raw rows instead, which takes in
-the rows that came late and is the way to change its schema.
+the rows that came late and is the way to change its schema. Like a first load, it keeps every row of
+a repeated order number.
 """
 
 from __future__ import annotations

@@ -68,9 +68,9 @@ class RawZone:
         return cast_columns(stored.read(), parse_schema(f"{RAW_COLUMNS[name]}, {PROVENANCE}"))
 
     def full_extracts(self, name: str) -> DataFrame:
-        """The zone holds one extract, complete when the last of its files arrived."""
+        """An extract that came as several files dates from the arrival of the last."""
         rows = self.read(name)
-        completed = measured(rows, F.max("ingested_at"))
+        completed = measured(rows, F.max("ingested_at")) if name in FILE_TABLES else None
         return rows if completed is None else rows.withColumn("ingested_at", completed)
 
     def load_times(self, name: str) -> DataFrame:

@@ -130,7 +130,10 @@ class StoredTable:
             "parts": [part._asdict() for part in keep + draft.parts],
             "bookmark": {**self.bookmark, **(bookmark or {})},
         }
-        self._versions.publish_text(f"{record['version']:010d}.json", json.dumps(record))
+        name = f"{record['version']:010d}.json"
+        if (self._versions.last_name("*.json") or "") >= name:
+            raise FileExistsError(f"{self.path} was changed by another job")
+        self._versions.publish_text(name, json.dumps(record))
         self._adopt(record)
 
     def compact(self, fan_in: int = 32) -> None:

@@ -95,7 +95,7 @@ def test_stored_ledger_entries_are_never_revisited(spark, warehouse):
 
 def test_a_changed_schema_stops_a_load_until_a_full_refresh(spark, warehouse):
     StoredTable(spark, warehouse.path("fact_ledger_entries")).replace(spark.range(5).toDF("ecriture_id"))
-    entries = extract(spark, "finance_ecritures", {"ecriture_id": 2}, {"ecriture_id": 9})
+    entries = extract(spark, "finance_ecritures", *({"ecriture_id": n, "numero_facture": f"F{n}"} for n in (2, 9)))
     with pytest.raises(SchemaMismatch):
         facts.load_ledger(warehouse, entries, entries)
     assert warehouse.table("fact_ledger_entries").version == 1

@@ -68,6 +68,14 @@ def test_a_writer_that_was_overtaken_changes_nothing(spark, reopen):
     assert ids(reopen()) == [0]
 
 
+def test_an_overtaken_writer_is_noticed_even_without_the_versions_in_between(spark, reopen):
+    slow, fast = reopen(), reopen()
+    fast.version = 7
+    fast.replace(spark.range(1))
+    with pytest.raises(FileExistsError):
+        slow.append(spark.range(5))
+
+
 def test_the_latest_of_many_versions_is_found(spark, reopen):
     table = reopen()
     draft = table.write_draft(spark.range(1))
