@@ -59,7 +59,7 @@ def fold_accents(text: Column | str) -> Column:
 
 def column_name(header: Column | str) -> Column:
     """A hand-typed header as a column name: ``Remise (%)`` becomes ``remise``."""
-    return F.btrim(F.regexp_replace(F.lower(header), "[^a-z0-9]+", "_"), F.lit("_"))
+    return F.btrim(F.regexp_replace(F.lower(fold_accents(header)), "[^a-z0-9]+", "_"), F.lit("_"))
 
 
 def company_number(siren: Column | str) -> Column:

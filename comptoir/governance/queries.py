@@ -17,6 +17,9 @@ TIME_LIMITS = {"agent_ia": 15.0}
 
 _CANCEL_INTERVAL = 0.2
 
+# Built-in functions that could call into the JVM and read its secrets; each is replaced by one that gives null.
+_JVM_CALLS = ("reflect", "try_reflect", "java_method")
+
 
 @contextmanager
 def query_as(warehouse: Warehouse, role: str, query: str) -> Iterator[DataFrame]:
@@ -28,6 +31,8 @@ def query_as(warehouse: Warehouse, role: str, query: str) -> Iterator[DataFrame]
     """
     session = warehouse.spark.newSession()
     session.conf.set("spark.sql.runSQLOnFiles", "false")
+    for name in _JVM_CALLS:
+        session.udf.register(name, lambda *_arguments: None)
     own = Warehouse(session, warehouse.folder)
     for table in POLICIES:
         if grant_of(role, table) is not None and own.table(table).exists:

@@ -70,7 +70,7 @@ def land_campaign_stat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file that a load would refuse, with the reason, so that its sender can be asked again."""
-    formats = CLIENT_FILES, ORDER_FILES, XML_INVOICES, WEB_EVENT_FILES, STAT_PAGES
+    formats = CLIENT_FILES, ORDER_FILES, DISCOUNT_SHEETS, BANK_STATEMENTS, XML_INVOICES, WEB_EVENT_FILES, STAT_PAGES
     return refused_files(SourceSystems(spark, data_dir).deliveries(), formats)
 
 

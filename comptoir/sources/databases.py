@@ -10,6 +10,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Times without a zone must be read as such, or the machine's own zone would shift them.
+_JDBC_DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -30,11 +33,9 @@ class DatabaseTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, with column names and types as the source returns them."""
-        options = dict(self.options)
+        options = {**(_JDBC_DEFAULTS if self.connector == "jdbc" else {}), **self.options}
         if self.password_variable:
             options["password"] = os.environ[self.password_variable]
-        if self.connector == "jdbc":
-            options.setdefault("fetchsize", "10000")
         if self.split_column:
             options |= self._ranges(spark, options)
         return spark.read.load(format=self.connector, **options)

@@ -16,7 +16,7 @@ from comptoir.functions.text import (
     latin_1_to_windows_1252,
     matches,
 )
-from comptoir.sources.deliveries import FileFormat, named, never_refused
+from comptoir.sources.deliveries import FileFormat, named
 
 # A cell may be enclosed in double quotes, inner quotes doubled; it can then hold ';' and line ends.
 _CELL = r'(?:"(?:[^"]++|"")*+"(?=[;\r\n]|\z)|[^;\r\n]*+)'
@@ -28,6 +28,7 @@ _ONLY_EMPTY_CELLS = '(?:"")?(?:;(?:"")?)*+'
 class DelimitedFiles(FileFormat):
     """The rows below the header. Values stay as written; an empty or missing cell is null.
 
+    A file with rows but no recognisable header is refused, since all its values would be null.
     In a ``sheet``, a grid saved as text, rows of empty cells are filler and each row keeps its ``row_no``.
     """
 
@@ -43,10 +44,12 @@ class DelimitedFiles(FileFormat):
     def split(self, files: DataFrame) -> DataFrame:
         text = decode_utf_8("contenu", strict=False) if self.encoding == "utf-8" else decode_latin_1("contenu")
         places = (F.array_position("header", name).cast("int") - 1 for name in self.columns)
+        unrecognised = (F.array_max("places") < 0) & (F.size(F.array_remove("records", "")) > self.header_row)
         return (
             files.withColumn("records", F.regexp_extract_all(text, F.lit(_ROW)))
             .withColumn("header", F.transform(_cells(F.get("records", self.header_row - 1)), column_name))
-            .withColumns({"places": F.array(*places), "refusal": never_refused()})
+            .withColumn("places", F.array(*places))
+            .withColumn("refusal", F.when(unrecognised, f"row {self.header_row} names none of the expected columns"))
         )
 
     def holds_data(self) -> Column:

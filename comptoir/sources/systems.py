@@ -19,7 +19,7 @@ from comptoir.sources.deliveries import read_drop_folder
 from comptoir.sources.documents import documents_as_json
 from comptoir.sources.invoices import ALL_INVOICES
 from comptoir.sources.schemas import DATABASE_ORIGINS, DROP_FOLDER, EXTRACT_SCHEMAS, SUPPLIER_LOG
-from comptoir.storage.schema import cast_columns, parse_schema
+from comptoir.storage.schema import SchemaMismatch, cast_columns, parse_schema
 from comptoir.storage.scratch import materialize
 
 # The raw tables that exist only as files, with the prefix of those files' names.
@@ -79,6 +79,13 @@ class SourceSystems:
             return self.databases[name].read(self.spark)
         return self.spark.read.parquet(self._path(name))
 
+    def require_columns(self, name: str) -> None:
+        """Raise if an extract lacks a declared column, which Spark would otherwise fill with nulls."""
+        if name in EXTRACT_SCHEMAS and name not in self.databases:
+            found = {column.lower() for column in self.extract_as_is(name).columns}
+            if missing := [column for column in parse_schema(EXTRACT_SCHEMAS[name]).names if column not in found]:
+                raise SchemaMismatch(missing[0], f"is missing from the extract {name}")
+
     def deliveries(self) -> DataFrame:
         return self.extract(DROP_FOLDER)
 

@@ -93,6 +93,12 @@ def test_sql_sees_only_the_roles_views(mart, warehouse):
             pass
 
 
+def test_sql_cannot_read_the_environment_through_the_jvm(warehouse):
+    calls = [f"{name}('java.lang.System', 'getenv', 'PATH')" for name in ("reflect", "try_reflect", "java_method")]
+    with queries.query_as(warehouse, "finance", f"select {', '.join(calls)}") as answer:
+        assert tuple(answer.first()) == (None, None, None)
+
+
 def test_the_agents_queries_are_cancelled_when_overdue(warehouse, monkeypatch):
     monkeypatch.setitem(queries.TIME_LIMITS, "agent_ia", 0.3)
     endless = "select max(hash(id)) as h from range(10000000000000)"
@@ -129,12 +135,19 @@ def test_erasure_reaches_raw_rows_history_and_later_loads(spark, zone, warehouse
     assert zone.table("marketing_contacts").version == version
 
 
-def test_erasure_covers_the_versions_of_a_contact_under_an_earlier_address(spark, zone, warehouse):
+@pytest.mark.parametrize("requested", ["old@x.example", "new@x.example"])
+def test_erasure_follows_a_contact_across_a_change_of_address(spark, zone, warehouse, requested):
     versions = [("old@x.example", datetime(2026, 1, 1)), ("new@x.example", datetime(2026, 2, 1))]
-    rows = ({"contact_id": 1, "email": email, "nom": "Roy", "ingested_at": at} for email, at in versions)
+    rows = [{"contact_id": 1, "email": email, "nom": "Roy", "ingested_at": at} for email, at in versions]
+    current = extract(spark, "marketing_contacts", rows[-1])
+    zone.replace("marketing_contacts", current.withColumn("source_file", F.lit("db")))
     facts.record_contact_history(warehouse, extract(spark, "marketing_contacts", *rows))
-    assert erase_contact("new@x.example", zone, warehouse).history_rows == 2
-    assert bag(warehouse.read("snapshot_contacts"), "email", "nom") == {("anonymise-1@rgpd.local", "ANONYMISE"): 2}
+
+    assert erase_contact(requested, zone, warehouse)[:2] == (1, 2)
+
+    erased = ("anonymise-1@rgpd.local", "ANONYMISE")
+    assert bag(warehouse.read("snapshot_contacts"), "email", "nom") == {erased: 2}
+    assert bag(ErasureRegister(zone).apply(current), "email", "nom") == {erased: 1}
 
 
 def test_the_segment_is_delivered_in_bounded_documents_and_replaced_on_rerun(spark, tmp_path):

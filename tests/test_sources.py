@@ -114,6 +114,14 @@ def test_bank_statements_keep_every_non_empty_line_as_written(spark):
     )
 
 
+def test_a_statement_needs_a_recognisable_header(spark):
+    header, line = "Date opération;Libellé;Montant;Devise\n", "01/02/2026;VIR A;-1;EUR\n"
+    contents = {"accents": header + line, "shifted": "\n" + header + line, "empty": ""}
+    files = deliveries(spark, *((f"releve_bancaire_{n}.csv", text.encode("cp1252")) for n, text in contents.items()))
+    assert bag(BANK_STATEMENTS.read(files), *BANK_STATEMENTS.columns) == {("01/02/2026", "VIR A", "-1", "EUR"): 1}
+    assert refusals(BANK_STATEMENTS, files).keys() == {"releve_bancaire_shifted.csv"}
+
+
 INVOICE = (
     "<Invoice><InvoiceNumber> 007</InvoiceNumber><Buyer><Name>Us</Name><SIREN>1</SIREN></Buyer>"
     "<Seller><Name>A &amp; B&#233;<![CDATA[<c>]]></Name><SIREN/></Seller>"
@@ -286,7 +294,7 @@ def test_a_database_table_is_read_over_ranges_of_its_split_column(monkeypatch, b
     probe, scan = (call.kwargs for call in session.read.load.call_args_list)
     assert probe["dbtable"] == "(select min(id) as low_end, max(id) as high_end from dbo.entries) bounds"
     ranges = {"partitionColumn": "id", "lowerBound": "5", "upperBound": "900", "numPartitions": "4"}
-    expected = {"format": "jdbc", **options, "password": "made-up", "fetchsize": "10000"}
+    expected = {"format": "jdbc", **options, "password": "made-up", "fetchsize": "10000", "preferTimestampNTZ": "true"}
     assert scan == (expected | ranges if bounds == (5, 900) else expected)
 
 
