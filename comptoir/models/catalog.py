@@ -35,6 +35,7 @@ class Models:
     def __init__(self, raw: RawData) -> None:
         self.raw = raw
         self.locks: dict[str, Lock] = defaultdict(Lock)
+        self._prepared: set[str] = set()
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, folder: str) -> Models:
@@ -45,6 +46,7 @@ class Models:
 
     def prepared(self, *names: str) -> Models:
         """Declare some models side by side, since declaring a matching model already runs its first pass."""
+        self._prepared.update(names)
         run_together(self.raw.spark, {name: partial(self, name) for name in names})
         return self
 
@@ -81,7 +83,10 @@ class Models:
 
     @_model
     def client_rates(self) -> DataFrame:
-        return sales.client_rates(self.clients, self.stage_discounts)
+        """Taken from ``dim_client`` if that is needed anyway, else stored so that the join knows its size."""
+        if "dim_client" in self._prepared:
+            return self.dim_client
+        return materialize(sales.client_rates(self.clients, self.stage_discounts), "client-rates")
 
     @_model
     def fact_orders(self) -> DataFrame:

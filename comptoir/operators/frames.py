@@ -58,6 +58,11 @@ def rows_of(*rows: dict[str, object]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def once(value: Column) -> Column:
+    """Generator that gives each row a costly value. The optimizer copies a plain expression into every later filter."""
+    return F.explode(F.array(value))
+
+
 def top_ranked(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows in an order, numbered from 1. Each task only keeps its own best."""
     best = rows.orderBy(*order).limit(count)

@@ -45,7 +45,6 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, loaded quarter by quarter; a re-exported order replaces its earlier rows."""
     models, warehouse = Models.from_extracts(spark, data_dir), new_warehouse(spark)
-    models.client_rates = warehouse.publish("client_rates", models.client_rates)
     for visible in quarterly_views():
         facts.load_orders(warehouse, models.fact_orders.where(visible))
     return warehouse.read("fact_orders")

@@ -16,6 +16,7 @@ from comptoir.functions.text import (
     latin_1_to_windows_1252,
     matches,
 )
+from comptoir.operators.frames import once
 from comptoir.sources.deliveries import FileFormat, named
 
 # A cell may be enclosed in double quotes, inner quotes doubled; it can then hold ';' and line ends.
@@ -62,7 +63,7 @@ class DelimitedFiles(FileFormat):
         if self.sheet:
             records = records.withColumn("row_no", F.col("record_no"))
         values = {name: _value(F.get("record", F.col("places")[index])) for index, name in enumerate(self.columns)}
-        return records.withColumn("record", _cells(F.col("record"))).withColumns(values)
+        return records.withColumn("record", once(_cells(F.col("record")))).withColumns(values)
 
 
 DISCOUNT_SHEETS = DelimitedFiles(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comptoir.functions.times import EXACT_JSON_TIMES
+from comptoir.operators.frames import once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -17,13 +18,12 @@ def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataF
     """Add ``text`` parsed as ``data_type``; null unless it is exactly one JSON value of that shape.
 
     On its own ``from_json`` ignores what follows the first value and reads a lone object as an
-    array. Inside an envelope neither passes. The generator keeps the optimizer from copying the
-    parse into every later filter.
+    array. Inside an envelope neither passes.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     parsed = F.from_json(envelope, f"values array<{data_type}>, closed boolean", _STRICT)
     opened = F.when(F.col(f"{name}.closed") & (F.size(f"{name}.values") == 1), F.get(f"{name}.values", 0))
-    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(name, opened)
+    return rows.withColumn(name, once(parsed)).withColumn(name, opened)
 
 
 def flatten(rows: DataFrame, column: str) -> DataFrame:
