@@ -3,52 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.governance.policies import POLICIES, ROLES, AccessDenied, grant_of, read_as, views_by_role
-from comptoir.operators.frames import side_by_side
+from comptoir.operators.frames import literal_frame, side_by_side
+from comptoir.session import run_together
 
 # Columns that must stay out of these roles' reach, whatever becomes of the grants.
-SECRETS = {("dim_supplier", "iban"): ("direction", "agent_ia")}
+SECRETS = {("dim_supplier", "direction"): ["iban"], ("dim_supplier", "agent_ia"): ["iban"]}
+
+_OUTCOME = (
+    "role_name string, table_name string, granted boolean, visible_rows bigint, entitled_rows bigint, conforms boolean"
+)
 
 
 class PolicyViolation(RuntimeError):
     """Some role reads more, or less, than its policy says."""
 
 
-def audit_access(model: Callable[[str], DataFrame]) -> DataFrame:
+def audit_access(spark: SparkSession, model: Callable[[str], DataFrame]) -> DataFrame:
     """One row per role and mart: what the role got, what its policy entitles it to, and whether they agree."""
-    counts = [frame for table in POLICIES for frame in _count_both_ways(table, model(table))]
-    leaks = [
-        f"{role} {table}"
-        for (table, column), roles in SECRETS.items()
-        for role in roles
-        if _reads(role, table, model(table), column)
-    ]
-    leaked = F.concat_ws(" ", "role_name", "table_name").isin(leaks)
-    return side_by_side(counts, ["role_name", "table_name"]).select(
-        "role_name",
-        "table_name",
-        F.isnotnull("visible_rows").alias("granted"),
-        "visible_rows",
-        "entitled_rows",
-        (F.col("visible_rows").eqNullSafe(F.col("entitled_rows")) & ~leaked).alias("conforms"),
-    )
+    audits = run_together(spark, {table: partial(_audit_table, table, model) for table in POLICIES})
+    return literal_frame(spark, chain.from_iterable(audits.values()), _OUTCOME)
+
 
+def _audit_table(table: str, model: Callable[[str], DataFrame]) -> list[tuple]:
+    rows = model(table)
+    counts = _count_both_ways(table, rows)
+    outcome = []
+    for role in ROLES:
+        visible, entitled = counts.get(f"visible_{role}"), counts.get(f"entitled_{role}")
+        leaked = any(_reads(role, table, rows, column) for column in SECRETS.get((table, role), ()))
+        outcome.append((role, table, visible is not None, visible, entitled, visible == entitled and not leaked))
+    return outcome
 
-def _count_both_ways(table: str, rows: DataFrame) -> list[DataFrame]:
+
+def _count_both_ways(table: str, rows: DataFrame) -> dict[str, int]:
     """Count through each role's view, and again on the unprotected rows with the declared conditions."""
-    name = F.lit(table).alias("table_name")
-    grants = {role: grant_of(role, table) for role in ROLES}
-    due = (f"'{role}', {f'count_if({grant.rows})' if grant else 'null'}" for role, grant in grants.items())
-    entitled = rows.select(name, F.explode(F.expr(f"map({', '.join(due)})")).alias("role_name", "entitled_rows"))
-    visible = [
-        view.select(name, F.explode(F.lit(roles)).alias("role_name"), F.count("*").alias("visible_rows"))
+    grants = {role: grant for role in ROLES if (grant := grant_of(role, table))}
+    entitled = rows.agg(*(F.count_if(F.expr(grant.rows)).alias(f"entitled_{role}") for role, grant in grants.items()))
+    visible = (
+        view.agg(*(F.count("*").alias(f"visible_{role}") for role in roles))
         for roles, view in views_by_role(table, rows)
-    ]
-    return [entitled, *visible]
+    )
+    return side_by_side([entitled, *visible]).first().asDict()
 
 
 def _reads(role: str, table: str, rows: DataFrame, column: str) -> bool:

@@ -33,7 +33,7 @@ def log_drift(mart: Callable[[str], DataFrame], warehouse: Warehouse, now: datet
 
 def verify_access(mart: Callable[[str], DataFrame], warehouse: Warehouse, now: datetime) -> DataFrame:
     """Read every mart as every role, log the outcome, and raise on any departure from the policies."""
-    outcome = warehouse.log("access", audit_access(mart), now)
+    outcome = warehouse.log("access", audit_access(warehouse.spark, mart), now)
     departures = [f"{row.role_name} on {row.table_name}" for row in outcome.where("not conforms").collect()]
     if departures:
         raise PolicyViolation(f"access differs from the policy for {', '.join(sorted(departures))}")
