@@ -64,6 +64,7 @@ POLICIES: dict[str, dict[str, Grant]] = {
 
 
 def grant_of(role: str, table: str) -> Grant | None:
+    """What a role may read of a table, itself or by inheritance; None if nothing."""
     return POLICIES.get(table, {}).get(INHERITS.get(role, role))
 
 

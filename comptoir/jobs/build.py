@@ -37,6 +37,8 @@ _CROSS_DOMAIN_MARTS = ("dim_date", "budget_variance", "monthly_synthesis", "qual
 
 
 class Outcome(Enum):
+    """How a trigger of the build ended. None of these is a failure."""
+
     BUILT = "built"
     ALREADY_BUILT = "already built"
     WAITING = "waiting for a domain"
@@ -87,6 +89,7 @@ def run_checks(models: Models, warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def run_check(models: Models, warehouse: Warehouse, name: str) -> DataFrame:
+    """Run one check, replace its stored findings and return them."""
     return warehouse.publish(f"findings/{name}", CHECKS[name](models))
 
 

@@ -55,6 +55,7 @@ def calendar(spark: SparkSession, span: tuple[date, date] = CALENDAR_SPAN) -> Da
 
 
 def sales_budget(spark: SparkSession) -> DataFrame:
+    """The budgeted quantity and mean price of each month."""
     rows = ((month, quantity, BUDGET_MEAN_PRICE) for month, quantity in BUDGET_QUANTITIES.items())
     return literal_frame(spark, rows, BUDGET_SCHEMA)
 

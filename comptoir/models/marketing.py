@@ -53,11 +53,13 @@ def contact_observations(raw_contacts: DataFrame) -> DataFrame:
 
 
 def clean_campaigns(raw_campaigns: DataFrame) -> DataFrame:
+    """The campaigns with their name, channel and tracking tag trimmed."""
     trimmed = {name: F.trim(name) for name in ("nom", "type_campagne", "utm_campaign")}
     return raw_campaigns.withColumns(trimmed).drop("source_file", "ingested_at")
 
 
 def clean_sends(raw_sends: DataFrame) -> DataFrame:
+    """The sends with one status for all its French and English spellings."""
     status = canonical_status("statut", SEND_STATUSES)
     return raw_sends.select("envoi_id", "contact_id", "campagne_id", "date_envoi", status.alias("statut"))
 

@@ -72,6 +72,7 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
 
 
 def flag_unknown_clients(orders: DataFrame, clients: DataFrame) -> DataFrame:
+    """Add whether each cleaned order names a current client; those that do not are kept."""
     return flag_known(orders.drop("source_file", "ingested_at"), clients, ["clicod"], "client_connu")
 
 

@@ -20,7 +20,7 @@ def read_drop_folder(spark: SparkSession, folder: str, *, stream: bool = False)
     """The files under a real folder as deliveries.
 
     They are dated by the time of the load: a file copied in with an old modification time must not
-    slip under the cursor of an incremental fact. That time is kept as ``arrived_at``, for ordering.
+    slip under the cursor of an incremental fact. The modification time is kept as ``arrived_at``.
     """
     # By default a stream ignores any file modified more than a week before the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d") if stream else spark.read

@@ -32,6 +32,7 @@ def changes_after(log: DataFrame, position: str | None = None) -> DataFrame:
 
 
 def last_position(log: DataFrame) -> str | None:
+    """The greatest position in the log, None if it is empty."""
     return log.agg(F.max("cdc_lsn")).first()[0]
 
 

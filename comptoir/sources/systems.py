@@ -87,6 +87,7 @@ class SourceSystems:
                 raise SchemaMismatch(missing[0], f"is missing from the extract {name}")
 
     def deliveries(self) -> DataFrame:
+        """The drop folder, one row per delivery."""
         return self.extract(DROP_FOLDER)
 
     def read(self, name: str) -> DataFrame:

@@ -42,6 +42,7 @@ class LandingTable:
         self.table = StoredTable(spark, path, self._schema)
 
     def read(self, *, after_version: int = 0) -> DataFrame:
+        """The loaded rows, without the manifest."""
         return self.table.read({_ROWS}, after_version=after_version).drop("refusal", "is_receipt")
 
     def manifest(self) -> DataFrame:

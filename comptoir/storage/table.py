@@ -120,6 +120,7 @@ class StoredTable:
         return Draft(parts if row_count else [], rows.schema, row_count)
 
     def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft, to check them before they are published."""
         return self._scan(draft.parts, draft.schema)
 
     def publish(self, draft: Draft, *, keep: list[Part], bookmark: Mapping | None = None) -> None:

@@ -35,10 +35,13 @@ DECLARED_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Warehouse:
+    """The stored tables under one folder, by name."""
+
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> StoredTable:
+        """Open a table, with its declared schema if it has one."""
         declared = parse_schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else None
         return StoredTable(self.spark, self.path(name), declared)
 

@@ -37,4 +37,5 @@ def apply_scans(scans: DataFrame, warehouse: Warehouse) -> None:
 
 
 def current_levels(warehouse: Warehouse) -> DataFrame:
+    """One row per article, as of the last batch."""
     return read_merged(warehouse.table(LEVELS), stock.add_levels)

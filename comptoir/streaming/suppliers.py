@@ -27,4 +27,5 @@ def merge_changes(log: DataFrame, warehouse: Warehouse) -> None:
 
 
 def current_suppliers(warehouse: Warehouse) -> DataFrame:
+    """The suppliers whose last change so far is not a delete."""
     return supplier_log.surviving(read_merged(warehouse.table(TABLE), supplier_log.last_changes))

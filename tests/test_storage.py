@@ -1,4 +1,4 @@
-"""Stored tables under stops, retries and competing writers."""
+"""Stored tables under stops, retries and competing writers. The damaged files are made up."""
 
 from collections import Counter
 from datetime import datetime

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed out of order and stopped at their weakest points."""
+"""The streaming jobs, fed out of order and stopped at their weakest points. The damaged files are made up."""
 
 import json
 from datetime import datetime
