@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.times import utc_now
 from comptoir.governance.audit import PolicyViolation
-from comptoir.governance.policies import ROLES
+from comptoir.governance.policies import ROLES, AccessDenied
 from comptoir.governance.queries import query_as
 from comptoir.jobs import build, ingestion, monitoring
 from comptoir.jobs.erasure import erase_contact
@@ -22,6 +22,7 @@ from comptoir.jobs.segment import IncompleteDelivery, export_segment
 from comptoir.operators.duplicates import latest_extract
 from comptoir.operators.frames import union_all
 from comptoir.quality.freshness import source_freshness
+from comptoir.reports.catalog import REPORTS, run_report
 from comptoir.session import build_session
 from comptoir.sources.databases import load_databases
 from comptoir.sources.deliveries import read_drop_folder
@@ -64,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("comptoir").setLevel(logging.INFO)
     try:
         return 0 if args.run(build_session(f"comptoir {args.command}"), args) else 1
-    except (PolicyViolation, IncompleteDelivery, SchemaMismatch, FileNotFoundError) as failure:
+    except (AccessDenied, PolicyViolation, IncompleteDelivery, SchemaMismatch, FileNotFoundError) as failure:
         logger.error("%s", failure)
     except AnalysisException as failure:
         logger.error("%s", str(failure).strip().partition("\n")[0])
@@ -153,10 +154,13 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run SQL on the marts as a role."""
     with query_as(Warehouse(spark, args.warehouse), args.role, args.sql) as answer:
-        if args.output:
-            answer.write.parquet(args.output)
-        else:
-            _show(answer)
+        _deliver(answer, args.output)
+    return True
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a standard report on the marts as a role."""
+    _deliver(run_report(Warehouse(spark, args.warehouse), args.name, args.role), args.output)
     return True
 
 
@@ -185,6 +189,13 @@ def _monitor(job: Callable[..., DataFrame], spark: SparkSession, args: argparse.
     return job(monitoring.stored_marts(warehouse), warehouse, utc_now())
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
@@ -228,10 +239,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("email")
     options.add_argument("--warehouse", help="also erase the contact history stored here")
 
-    options = command("query", _query, "warehouse")
-    options.add_argument("sql")
-    options.add_argument("--role", required=True, choices=ROLES)
-    options.add_argument("--output", help="write the whole answer to this new folder instead of showing its start")
+    query, report = command("query", _query, "warehouse"), command("report", _report, "warehouse")
+    query.add_argument("sql")
+    report.add_argument("name", choices=REPORTS)
+    for options in (query, report):
+        options.add_argument("--role", required=True, choices=ROLES)
+        options.add_argument("--output", help="write the whole answer to this new folder instead of showing its start")
 
     options = command("watch", _watch, "drop-folder", "raw")
     options.add_argument("files", choices=_WATCHERS)
