@@ -11,18 +11,21 @@ from pyspark.sql.types import StructType
 from comptoir.functions.times import EXACT_JSON_TIMES
 from comptoir.operators.frames import once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "suspect"}
 
 
 def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add ``text`` parsed as ``data_type``; null unless it is exactly one JSON value of that shape.
 
     On its own ``from_json`` ignores what follows the first value and reads a lone object as an
-    array. Inside an envelope neither passes.
+    array. Inside an envelope neither passes. It also reads on after a bad field, which is wanted
+    for a value of another type but not for broken syntax, so such texts get a second, strict look.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{data_type}>, closed boolean", _STRICT)
-    opened = F.when(F.col(f"{name}.closed") & (F.size(f"{name}.values") == 1), F.get(f"{name}.values", 0))
+    parsed = F.from_json(envelope, f"values array<{data_type}>, closed boolean, suspect string", _STRICT)
+    well_formed = F.isnull(f"{name}.suspect") | F.try_parse_json(f"{name}.suspect").isNotNull()
+    one_value = F.col(f"{name}.closed") & (F.size(f"{name}.values") == 1)
+    opened = F.when(one_value & well_formed, F.get(f"{name}.values", 0))
     return rows.withColumn(name, once(parsed)).withColumn(name, opened)
 
 

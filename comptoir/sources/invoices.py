@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from operator import getitem, or_
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.text import decode_utf_8, empty_to_null
 from comptoir.sources.deliveries import FileFormat, named
 
-# Where each field stands under an Invoice element.
+# Where each field stands under an Invoice element. Of a repeated element the first counts.
 _XML_PATHS = {
     "numero_facture": "InvoiceNumber",
     "date_facture": "IssueDate",
@@ -25,8 +25,9 @@ _XML_PATHS = {
     "montant_ttc": "GrandTotalAmount",
 }
 _XML_SCHEMA = (
-    "Invoice array<struct<InvoiceNumber string, IssueDate string, Seller struct<Name string, SIREN string>,"
-    " TaxableAmount string, TaxAmount string, GrandTotalAmount string>>, _malformed string"
+    "Invoice array<struct<InvoiceNumber array<string>, IssueDate array<string>,"
+    " Seller array<struct<Name array<string>, SIREN array<string>>>,"
+    " TaxableAmount array<string>, TaxAmount array<string>, GrandTotalAmount array<string>>>, _malformed string"
 )
 _XML_OPTIONS = {
     "excludeAttribute": "true",
@@ -82,8 +83,11 @@ class InvoiceFiles(FileFormat):
 
 
 def _xml_invoices(content: Column) -> Column:
+    def child(element: Column, tag: str) -> Column:
+        return F.get(element[tag], 0)
+
     def flatten(invoice: Column) -> Column:
-        return F.struct(*(reduce(getitem, path.split("/"), invoice).alias(name) for name, path in _XML_PATHS.items()))
+        return F.struct(*(reduce(child, path.split("/"), invoice).alias(name) for name, path in _XML_PATHS.items()))
 
     def invoices_of(document: Column) -> Column:
         found = F.coalesce(F.transform(document["Invoice"], flatten), F.array())

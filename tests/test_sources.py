@@ -140,6 +140,12 @@ def test_xml_invoices_keep_their_text_and_ignore_the_rest(spark):
     }
 
 
+def test_the_first_of_a_repeated_xml_element_counts(spark):
+    repeated = INVOICE.replace("</Invoice>", "<InvoiceNumber>2</InvoiceNumber><Seller/></Invoice>")
+    rows = XML_INVOICES.read(deliveries(spark, ("factures_facturx_1.xml", f"<Invoices>{repeated}</Invoices>")))
+    assert bag(rows, "numero_facture", "fournisseur_nom") == {(" 007", "A & Bé<c>"): 1}
+
+
 def test_malformed_xml_gives_no_invoice_at_all(spark):
     whole = f"<Invoices>{INVOICE}</Invoices>"
     malformed = [whole[:-3], whole[:-11], whole + "x", whole + whole, whole.replace("&amp;", "&"), "", b"<a>\xff</a>"]
@@ -193,7 +199,7 @@ def test_anything_but_one_array_of_objects_is_refused(spark):
         "",
         "null",
     ]
-    contents += [b'[{"type":"\xe9"}]', '[{}],"value":[]']
+    contents += [b'[{"type":"\xe9"}]', '[{}],"value":[]', '[{"contexte": {"page": "/\n}}]']
     files = deliveries(
         spark,
         *((f"evenements_web_{number}.json", content) for number, content in enumerate(contents)),
