@@ -15,9 +15,9 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     """Add the sum of a non-null ``value`` over the rows of the same keys up to and including this one.
 
     A plain window would sort a whole group in one task. Here the rows are cut into even slices
-    along (keys, order), which must be unique; each slice sums on its own, and a group that runs
-    over several slices gets the total of its earlier slices added. Slice bounds come from a sample,
-    so they are fixed in storage before being used twice.
+    along (keys, order); each slice sums on its own, and a group that runs over several slices gets
+    the total of its earlier slices added. Slice bounds come from a sample, so they are fixed in
+    storage before being used twice. Rows that tie share a slice and follow each other in any order.
     """
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(sliced, "slices")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +32,11 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's folder. Only a single-process session may lack one; it then uses Hadoop's working folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="comptoir-"))
-    return context.getCheckpointDir()
+    return f"{context._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}/comptoir"

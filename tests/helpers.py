@@ -70,8 +70,8 @@ def assert_same_rows(actual, expected):
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB query over a folder of extracts."""
     with duckdb.connect() as connection:
-        for name in EXTRACT_SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
