@@ -39,7 +39,8 @@ def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
     reused, its n-th result answers its n-th call. ``schemas`` gives the JSON Schema of each tool's arguments.
 
     Nothing is dropped for being faulty: ``problems`` lists ``invalid_json``, ``unknown_tool``, schema violations,
-    ``dependency_cycle``, ``unresolved_reference``, ``missing_result`` and ``orphan_result``. A null id links to nothing.
+    ``dependency_cycle``, ``unresolved_reference``, ``missing_result`` and ``orphan_result``.
+    A null id links to nothing.
     """
     return _linked(_numbered(messages), schemas)
 

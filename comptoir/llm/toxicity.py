@@ -42,12 +42,12 @@ class ToxicityModel:
 
         A null or empty text shows no evidence and gets the lowest score.
         """
-        shared = broadcast(documents.sparkSession, self)
+        shared = broadcast(documents.sparkSession, (pa.array(self.features, pa.string()), self.classifier))
 
         def judge(batches: Batches) -> Batches:
-            names = pa.array(shared.value.features, pa.string())
+            names, classifier = shared.value
             for batch in text_batches(batches):
-                scores = shared.value.classifier.scores(_chosen_features(batch["text"], names))
+                scores = classifier.scores(_chosen_features(batch["text"], names))
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
         scored = text_rows(documents).mapInArrow(judge, "doc_id long, score double")

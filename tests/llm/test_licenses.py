@@ -43,7 +43,7 @@ def test_sparse_cosines_equal_plain_arithmetic():
 def test_every_licence_is_recognised_as_a_rewrapped_comment_anywhere_in_a_file():
     # The copyright holder is made up.
     comments = [textwrap.indent(textwrap.fill(text, 60), "# ") for text in LONGEST.values()]
-    files = [f"{prose(1, 5000)}\n# Copyright 2020 Quux Frobnitz Ltd\n#\n{comment}\nimport sys\n" for comment in comments]
+    files = [f"{prose(1, 5000)}\n# Copyright 2020 Frobnitz Ltd\n#\n{comment}\nimport sys\n" for comment in comments]
     assert matched(files)[0] == list(LONGEST)
 
 
