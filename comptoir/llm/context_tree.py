@@ -22,51 +22,48 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.arrays import Ragged, locate, runs
-from comptoir.llm.corpus import Batches, broadcast, in_shards, stored, text_batches, training_rows, whole_groups
+from comptoir.llm.corpus import Batches, broadcast, single_rows, stored, whole_groups
+from comptoir.llm.shards import DOCUMENT, scored, unpacked
 from comptoir.llm.words import BETWEEN_SPACES
 from comptoir.operators.lookup import lookup
 
 _TRUNK_DEPTH = 2
 # UTF-8 never uses this byte. It ends a text, and fills the context of a text's first bytes.
 _END = 0xFF
-_GRAMS_PER_STEP = 1 << 21
+_GRAMS_PER_STEP = 1 << 20
 
 
-def context_tree_scores(
-    documents: DataFrame, is_training: Column, *, depth: int = 5, shard_bytes: int = 32 << 20
-) -> DataFrame:
-    """Per document ``(doc_id, text_hash, n_symbols, log10_probability, bits_per_byte)``.
+def context_tree_scores(shards: DataFrame, depth: int = 5) -> DataFrame:
+    """Per document of :func:`~comptoir.llm.shards.training_shards`, its code length under the trained trees.
 
-    The model learns from the documents for which ``is_training`` is true, with ``depth`` bytes of context,
-    and stays fixed while it scores. A text is read as its words, A-Z lower-cased, with one space between
-    them and an end symbol after them; a null or blank text is that symbol alone. Without any training
-    document every symbol costs eight bits.
+    The columns are ``shard``, ``slot``, ``doc_id``, ``n_symbols``, ``log10_probability`` and ``bits_per_byte``.
+    The model has ``depth`` bytes of context and stays fixed while it scores. A text is read as its words, A-Z
+    lower-cased, with one space between them and an end symbol after them; a null or blank text is that symbol
+    alone. Without any training document every symbol costs eight bits.
     """
     if not _TRUNK_DEPTH < depth <= 5:
         raise ValueError("the depth must be 3, 4 or 5, which bounds a branch at 256 ** (depth - 2) grams")
-    shards = in_shards(training_rows(documents, is_training), shard_bytes, one_per_core=True)
     listed = stored(_listed_grams(shards, depth), "shard-grams")
     grams = stored(listed.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
     costs = stored(_gram_costs(grams, depth, _weighed_trunk(grams, depth)), "gram-costs")
 
     def score(shard: pa.Table, known: pa.Table) -> pa.Table:
         index, bits = pd.Index(known["gram"].to_numpy()), known["bits"].to_numpy()
-        scored = []
-        for batch in text_batches(shard.to_batches()):
+        results = []
+        for batch in unpacked(shard):
             symbols, totals = _symbols(batch["text"]), np.zeros(len(batch))
             for part in _grams(symbols, depth):
                 totals += part.holding(bits[index.get_indexer(part.values)]).sums()
-            columns = {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_symbols": symbols.lengths}
-            scored.append(pa.table({**columns, "bits": totals}))
-        return pa.concat_tables(scored)
+            results.append(scored(batch, n_symbols=symbols.lengths, bits=totals))
+        return pa.concat_tables(results)
 
     answers = lookup(listed.select("shard", "gram"), costs, ["gram"], how="inner")
     by_shard = shards.groupBy("shard").cogroup(answers.groupBy("shard"))
-    scores = stored(by_shard.applyInArrow(score, "doc_id long, text_hash long, n_symbols long, bits double"), "bits")
+    scores = stored(by_shard.applyInArrow(score, f"{DOCUMENT}, n_symbols long, bits double"), "bits")
     measures = {"log10_probability": -math.log10(2) * F.col("bits"), "bits_per_byte": F.expr("bits / n_symbols")}
     return scores.withColumns(measures).drop("bits")
 
@@ -103,9 +100,9 @@ class _Level:
 
 
 def _listed_grams(shards: DataFrame, depth: int) -> DataFrame:
-    def list_grams(shard: pa.Table) -> pa.Table:
+    def list_grams(shard: pa.RecordBatch) -> pa.RecordBatch:
         seen, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in text_batches(shard.to_batches()):
+        for batch in unpacked(shard):
             training = batch["training"].to_numpy(zero_copy_only=False)
             for part in _grams(_symbols(batch["text"]), depth):
                 marked = np.sort(part.values << 1 | np.repeat(training, part.lengths))
@@ -115,9 +112,9 @@ def _listed_grams(shards: DataFrame, depth: int) -> DataFrame:
                 order = np.argsort(seen, kind="stable")
                 starts, _ = runs(seen[order])
                 seen, counts = seen[order[starts]], np.add.reduceat(counts[order], starts)
-        return pa.table({"shard": pa.repeat(shard["shard"][0], len(seen)), "gram": seen, "count": counts})
+        return pa.record_batch({"shard": pa.repeat(shard["shard"][0], len(seen)), "gram": seen, "count": counts})
 
-    return shards.groupBy("shard").applyInArrow(list_grams, "shard int, gram long, count long")
+    return shards.mapInArrow(lambda rows: map(list_grams, single_rows(rows)), "shard long, gram long, count long")
 
 
 def _weighed_trunk(grams: DataFrame, depth: int) -> list[_Level]:

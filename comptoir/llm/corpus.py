@@ -18,7 +18,12 @@ from comptoir.storage import scratch
 
 Batches = Iterator[pa.RecordBatch]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # Shuffle files are as large as the corpus, and would otherwise stay until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def readable(name: str) -> Column:
@@ -31,28 +36,20 @@ def text_rows(documents: DataFrame, *carried: Column | str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), readable("text"), *carried).where("doc_id is not null")
 
 
-def training_rows(documents: DataFrame, is_training: Column) -> DataFrame:
-    """:func:`text_rows` with ``training``, false for null, and a ``text_hash`` that tells rows of one id apart."""
-    texts = text_rows(documents, F.coalesce(is_training, F.lit(False)).alias("training"))
-    return texts.withColumn("text_hash", F.xxhash64("text"))
-
-
 def with_ids(documents: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents, with all their columns in order, whose id is in ``ids`` (or is not, for ``left_anti``)."""
     known = documents.where("doc_id is not null")
     return known.join(ids.select("doc_id"), "doc_id", how).select(*(f"`{name}`" for name in documents.columns))
 
 
-def in_shards(texts: DataFrame, shard_bytes: int, *, one_per_core: bool = False) -> DataFrame:
+def in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     """Add ``shard``, which deals documents by a hash of their id into groups of about ``shard_bytes``.
 
-    A repeated task, or a later pass, finds the same documents in a shard. With ``one_per_core``, a small
-    corpus is dealt into smaller shards rather than leaving cores idle.
+    A shard follows from the data alone, so a repeated task finds the same documents in it.
     """
     row_bytes = F.octet_length("text").cast("long") + 64
     total = texts.agg(F.sum(row_bytes)).first()[0] or 0
-    shards = max(total // shard_bytes + 1, texts.sparkSession.sparkContext.defaultParallelism if one_per_core else 1)
-    return texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    return texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(total // shard_bytes + 1)).cast("int"))
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
@@ -66,31 +63,47 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of the writes in the block as soon as each is complete.
-
-    They are as large as the corpus, and would otherwise stay until the next garbage collection.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_writes(spark: SparkSession) -> Iterator[None]:
+    """Run the writes of a block with little disk and memory, and give the session its own settings back."""
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
     try:
+        for name, value in _LEAN_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stored_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Write rows to the shared scratch folder; later steps need neither their lineage nor their shuffle files."""
-    with releasing_shuffles(rows.sparkSession):
+    with lean_writes(rows.sparkSession):
         return scratch.materialize_counted(rows, label)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """:func:`stored_counted` without the number of rows."""
-    with releasing_shuffles(rows.sparkSession):
+    with lean_writes(rows.sparkSession):
         return scratch.materialize(rows, label)
 
 
+def write_large_rows(rows: DataFrame, path: str) -> None:
+    """Write rows of megabytes each to a new Parquet folder, in row groups that a task can read whole."""
+    options = {
+        "parquet.page.size.row.check.min": 1,
+        "parquet.page.size.row.check.max": 1,
+        "parquet.block.size": 16 << 20,
+        "parquet.enable.dictionary": False,
+    }
+    with lean_writes(rows.sparkSession):
+        rows.write.options(**options).parquet(path)
+
+
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """Each row as a batch of its own."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Batches:
     """The same rows in batches of up to ``size`` bytes of ``text``; a longer text is a batch of its own."""
     waiting = None

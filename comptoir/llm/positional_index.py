@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm.arrays import Ragged, bounded_slices, distinct, spans
-from comptoir.llm.corpus import Batches, broadcast, stored, text_batches, text_rows
+from comptoir.llm.corpus import Batches, broadcast, lean_writes, stored, text_batches, text_rows
 from comptoir.llm.words import LETTERS_AND_DIGITS, Words
 from comptoir.operators.frames import literal_frame, union_all
 
@@ -43,7 +43,8 @@ class PositionalIndex:
                 yield from _segment_rows(TaskContext.get().partitionId() << 32 | number, batch)
 
         options = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": 32 << 20}
-        text_rows(documents).mapInArrow(invert, _SCHEMA).write.options(**options).parquet(path)
+        with lean_writes(documents.sparkSession):
+            text_rows(documents).mapInArrow(invert, _SCHEMA).write.options(**options).parquet(path)
         return cls(documents.sparkSession, path)
 
     def documents(self) -> DataFrame:

@@ -18,6 +18,7 @@ from comptoir.llm.encoding import tokenizer_file
 from comptoir.llm.exact_dedup import find_exact_duplicates
 from comptoir.llm.jaccard_join import jaccard_classes
 from comptoir.llm.packing import pack_documents
+from comptoir.llm.shards import training_shards
 from comptoir.llm.token_counts import count_tokens
 from comptoir.llm.toxicity import ToxicityModel, train_toxicity
 from comptoir.llm.unigram import unigram_scores
@@ -79,10 +80,10 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under context-tree weighting, beside that of word frequencies alone."""
-    documents = read_table(spark, data_dir, "documents")
-    base = unigram_scores(documents, ~in_fold(1)).withColumnRenamed("log10_probability", "base_score")
-    model = context_tree_scores(documents, ~in_fold(1)).withColumnRenamed("log10_probability", "score")
-    both = base.join(model.dropDuplicates(["doc_id", "text_hash"]), ["doc_id", "text_hash"])
+    shards = training_shards(read_table(spark, data_dir, "documents"), ~in_fold(1))
+    base = unigram_scores(shards).withColumnRenamed("log10_probability", "base_score")
+    model = context_tree_scores(shards).withColumnRenamed("log10_probability", "score")
+    both = base.join(model, ["shard", "slot", "doc_id"])
     counts = ["n_tokens", "n_known", "train_tokens"]
     return both.select("doc_id", in_fold(1).alias("held_out"), *counts, "base_score", "score", "bits_per_byte")
 

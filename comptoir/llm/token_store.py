@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from comptoir.llm import re_pair
 from comptoir.llm.arrays import Ragged
-from comptoir.llm.corpus import Batches, broadcast, releasing_shuffles, text_batches, text_rows
+from comptoir.llm.corpus import Batches, broadcast, single_rows, text_batches, text_rows, write_large_rows
 from comptoir.llm.encoding import Encoder
 from comptoir.operators.lookup import lookup
 from comptoir.operators.running import running_total
@@ -36,13 +36,6 @@ _CONTENT = (
     "doc_ids array<long>, doc_tokens array<long>, "
     "grammars array<struct<first_rule long, left binary, right binary, length binary, sequence binary>>"
 )
-# Shards are megabytes each, so Parquet must check the size of its pages and row groups after every row.
-_WRITE_OPTIONS = {
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "1",
-    "parquet.block.size": str(16 << 20),
-    "parquet.enable.dictionary": "false",
-}
 
 
 def write_token_store(
@@ -52,8 +45,7 @@ def write_token_store(
 
     A null or empty text is the end id alone. Rows that share an id lie next to each other, ordered by text.
     """
-    spark = documents.sparkSession
-    encoder = broadcast(spark, Encoder(tokenizer_path))
+    encoder = broadcast(documents.sparkSession, Encoder(tokenizer_path))
 
     def compress(batches: Batches) -> Batches:
         for batch in text_batches(batches, shard_bytes):
@@ -70,8 +62,7 @@ def write_token_store(
 
     in_order = text_rows(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = in_order.mapInArrow(compress, _CONTENT).select(F.monotonically_increasing_id().alias("shard"), "*")
-    with releasing_shuffles(spark):
-        shards.write.options(**_WRITE_OPTIONS).parquet(path)
+    write_large_rows(shards, path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -170,9 +161,7 @@ def _shards(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for row in range(len(batch)):
-            yield batch.slice(row, 1).to_pylist()[0]
+    return (row.to_pylist()[0] for row in single_rows(batches))
 
 
 def _serialized(grammar: re_pair.Grammar) -> dict:

@@ -8,67 +8,58 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.corpus import in_shards, stored, text_batches, training_rows
-from comptoir.llm.words import BETWEEN_SPACES, Words
+from comptoir.llm.corpus import single_rows, stored
+from comptoir.llm.shards import DOCUMENT, scored, unpacked
+from comptoir.llm.words import BETWEEN_SPACES, Words, extended, places_in
 from comptoir.operators.lookup import lookup
 
 # No word holds white space, so this cannot be mistaken for one.
 _END = "\n"
-_BATCH_BYTES = 4 << 20
 
 
-def unigram_scores(
-    documents: DataFrame, is_training: Column, *, smoothing: float = 0.5, shard_bytes: int = 32 << 20
-) -> DataFrame:
-    """Per document ``(doc_id, text_hash, n_tokens, n_known, log10_probability, train_tokens)``.
+def unigram_scores(shards: DataFrame, smoothing: float = 0.5) -> DataFrame:
+    """Per document of :func:`~comptoir.llm.shards.training_shards`, its probability by word frequencies.
 
-    Tokens are the words between white space, A-Z lower-cased, and one end token, which is all that a null or
-    blank text has. A token seen ``c`` times among ``N`` training tokens of ``V`` kinds has the probability
-    ``(c + smoothing) / (N + smoothing * (V + 1))``, and is known if ``c > 0``.
+    The columns are ``shard``, ``slot``, ``doc_id``, ``n_tokens``, ``n_known``, ``log10_probability`` and
+    ``train_tokens``. Tokens are the words between white space, A-Z lower-cased, and one end token, which is all
+    that a null or blank text has. A token seen ``c`` times among ``N`` training tokens of ``V`` kinds has the
+    probability ``(c + smoothing) / (N + smoothing * (V + 1))``, and is known if ``c > 0``.
     """
-    shards = in_shards(training_rows(documents, is_training), shard_bytes, one_per_core=True).groupBy("shard")
-    listed = stored(shards.applyInArrow(_list_words, "shard int, word string, count long"), "shard-words")
+    listed = shards.mapInArrow(lambda rows: map(_list_words, single_rows(rows)), "shard long, word string, count long")
+    listed = stored(listed, "shard-words")
     counts = stored(listed.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")), "words")
     total, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
     def score(shard: pa.Table, known: pa.Table) -> pa.Table:
-        scored = []
-        for batch in text_batches(shard.to_batches(), _BATCH_BYTES):
+        results, known_counts = [], known["count"].to_numpy()
+        for batch in unpacked(shard):
             tokens = _tokens(batch["text"])
-            places = pc.index_in(known["word"], value_set=tokens.vocabulary).fill_null(-1).to_numpy()
-            seen = np.zeros(len(tokens.vocabulary), np.int64)
-            seen[places[places >= 0]] = known["count"].to_numpy()[places >= 0]
-            logs, codes = np.log10((seen + smoothing) / (total + smoothing * (kinds + 1))), tokens.codes
-            columns = {
-                "doc_id": batch["doc_id"],
-                "text_hash": batch["text_hash"],
-                "n_tokens": codes.lengths,
-                "n_known": codes.holding((seen > 0)[codes.values]).sums(),
-                "log10_probability": codes.holding(logs[codes.values]).sums(),
-            }
-            scored.append(pa.table(columns))
-        return pa.concat_tables(scored)
+            places, codes = places_in(known["word"], tokens.vocabulary), tokens.codes
+            seen = np.zeros(len(places), np.int64)
+            seen[places >= 0] = known_counts[places[places >= 0]]
+            logs = np.log10((seen + smoothing) / (total + smoothing * (kinds + 1)))
+            n_known, log_sums = (codes.holding(values[codes.values]).sums() for values in (seen > 0, logs))
+            results.append(scored(batch, n_tokens=codes.lengths, n_known=n_known, log10_probability=log_sums))
+        return pa.concat_tables(results)
 
     answers = lookup(listed.select("shard", "word"), counts, ["word"], how="inner").groupBy("shard")
-    schema = "doc_id long, text_hash long, n_tokens long, n_known long, log10_probability double"
-    scores = stored(shards.cogroup(answers).applyInArrow(score, schema), "word-scores")
+    schema = f"{DOCUMENT}, n_tokens long, n_known long, log10_probability double"
+    scores = stored(shards.groupBy("shard").cogroup(answers).applyInArrow(score, schema), "word-scores")
     return scores.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
-def _list_words(shard: pa.Table) -> pa.Table:
-    words, counts = [], []
-    for batch in text_batches(shard.to_batches(), _BATCH_BYTES):
+def _list_words(shard: pa.RecordBatch) -> pa.RecordBatch:
+    words, counts = pa.array([], pa.string()), np.empty(0, np.int64)
+    for batch in unpacked(shard):
         tokens = _tokens(batch["text"])
+        words, places = extended(words, tokens.vocabulary)
         training = np.repeat(batch["training"].to_numpy(zero_copy_only=False), tokens.codes.lengths)
-        words.append(tokens.vocabulary)
-        counts.append(np.bincount(tokens.codes.values[training], minlength=len(tokens.vocabulary)))
-    merged = pa.concat_arrays(words).dictionary_encode()
-    totals = np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
-    return pa.table({"shard": pa.repeat(shard["shard"][0], len(totals)), "word": merged.dictionary, "count": totals})
+        counts = np.pad(counts, (0, len(words) - len(counts)))
+        counts[places] += np.bincount(tokens.codes.values[training], minlength=len(places))
+    return pa.record_batch({"shard": pa.repeat(shard["shard"][0], len(words)), "word": words, "count": counts})
 
 
 def _tokens(texts: pa.Array) -> Words:

@@ -55,3 +55,19 @@ class WordRule:
 
 BETWEEN_SPACES = WordRule(r"[\x09-\x0D\x20]")
 LETTERS_AND_DIGITS = WordRule(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
+
+
+def places_in(known: pa.Array | pa.ChunkedArray, wanted: pa.Array) -> np.ndarray:
+    """Where each of some distinct words is among many, or -1. Only the few are put in a hash table."""
+    matches = pc.index_in(known, value_set=wanted).fill_null(-1).to_numpy()
+    places = np.full(len(wanted), -1)
+    places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+    return places
+
+
+def extended(known: pa.Array, wanted: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """A vocabulary with the distinct ``wanted`` words that it lacked at its end, and the places of all of them."""
+    places = places_in(known, wanted)
+    new = np.flatnonzero(places < 0)
+    places[new] = len(known) + np.arange(len(new))
+    return pa.concat_arrays([known, wanted.take(new)]), places

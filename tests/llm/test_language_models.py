@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comptoir.llm import context_tree, queries
 from comptoir.llm.context_tree import context_tree_scores
+from comptoir.llm.shards import training_shards
 from comptoir.llm.unigram import unigram_scores
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, identified, prose, sample_rows
@@ -62,7 +63,8 @@ def test_weighting_by_aggregation_equals_the_sequential_algorithm(spark, monkeyp
     for doc_id, text in identified(rows):
         model.log10_probability(text, learn=doc_id % 4 != 0)
 
-    scores = context_tree_scores(documents(spark, rows), F.col("doc_id") % 4 != 0, depth=depth).collect()
+    shards = training_shards(documents(spark, rows), F.col("doc_id") % 4 != 0, shard_bytes=900)
+    scores = context_tree_scores(shards, depth).collect()
 
     expected = sorted((doc_id, model.log10_probability(text)) for doc_id, text in identified(rows))
     assert sorted((row.doc_id, row.log10_probability) for row in scores) == list(map(pytest.approx, expected))
@@ -71,20 +73,20 @@ def test_weighting_by_aggregation_equals_the_sequential_algorithm(spark, monkeyp
 
 
 def test_without_training_every_symbol_of_any_text_costs_eight_bits(spark):
-    scores = context_tree_scores(documents(spark, ODD_ROWS), F.col("training").cast("boolean"))
+    scores = context_tree_scores(training_shards(documents(spark, ODD_ROWS), F.col("training").cast("boolean")))
     expected = [(doc_id, len(b" ".join(text.encode().split())) + 1, 8.0) for doc_id, text in identified(ODD_ROWS)]
     assert_same_rows(scores.select("doc_id", "n_symbols", "bits_per_byte").collect(), expected)
 
 
 @pytest.mark.parametrize("below", [6, -99], ids=["some training", "no training"])
 def test_word_frequencies_of_odd_rows(spark, below):
-    scores = unigram_scores(documents(spark, ODD_ROWS), F.col("doc_id") < below)
-    assert_same_rows(scores.drop("text_hash").collect(), word_frequencies(ODD_ROWS, lambda doc_id: doc_id < below))
+    scores = unigram_scores(training_shards(documents(spark, ODD_ROWS), F.col("doc_id") < below, shard_bytes=100))
+    assert_same_rows(scores.drop("shard", "slot").collect(), word_frequencies(ODD_ROWS, lambda doc_id: doc_id < below))
 
 
 @pytest.mark.parametrize("scorer", [context_tree_scores, unigram_scores])
 def test_an_empty_table(spark, scorer):
-    assert scorer(documents(spark, []), F.lit(True)).collect() == []
+    assert scorer(training_shards(documents(spark, []), F.lit(True))).collect() == []
 
 
 def test_the_sample_is_scored_and_held_out_text_is_predictable(spark, extracts):
