@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import chain
 from pathlib import Path
 
@@ -18,18 +19,25 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from comptoir.llm.arrays import Ragged, bounded_slices
-from comptoir.llm.words import Words
+from comptoir.llm.words import Words, extended
 
-# The split pattern of BPE vocabularies with word ends, and the normalizers that act within a word.
+# The pre-tokenizers of BPE vocabularies with word ends, and the normalizers that act within a word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_LOCAL_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_LOWERCASE = {"type": "Lowercase"}
+_LOCAL_NORMALIZERS = {"type": "NFC"}, _LOWERCASE, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
 # First bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _CLAUSE_MARKS = b".,"
+# Latin letters that normalisation leaves alone and that have a one-letter lower case.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ž"
+# Byte-level vocabularies spell the bytes that do not print as the characters from 256 on.
+_UNPRINTED = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = np.array([256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)], "<u2")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,7 +52,15 @@ class Fragmenter:
     """
 
     def __init__(self, definition: dict) -> None:
-        self.at_words = _can_cut_at_words(definition)
+        normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
+        normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+        self._lowers_case, self._keeps_spaces = _LOWERCASE in normalizers, splitter.get("type") == "ByteLevel"
+        if self._keeps_spaces:
+            known = not normalizers and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+        else:
+            known = splitter.get("pretokenizers") == _WORD_SPLITTERS and all(map(_LOCAL_NORMALIZERS.count, normalizers))
+        self.at_words = known and not any(map(_may_span_a_cut, definition["added_tokens"]))
+
         # White space ahead of an added token stays in one piece, as it does at the end of a text.
         no_word = _WIDE_SPACE_LEADS + b"".join(added["content"].encode()[:1] for added in definition["added_tokens"])
         tests = (bytes.isspace, lambda byte: byte > b" " and byte not in no_word, bytes.isalpha, _CLAUSE_MARKS.count)
@@ -66,21 +82,22 @@ class Fragmenter:
         encoded = Ragged(raw.values, cuts).to_arrow(pa.string()).dictionary_encode()
         return Words(encoded.dictionary, Ragged(encoded.indices.to_numpy(), np.searchsorted(cuts, raw.offsets)))
 
+    def plain_words(self, fragments: pa.Array) -> tuple[np.ndarray, list[str]]:
+        """Which fragments are plainly a single pre-token, and those pre-tokens as the vocabulary spells them."""
+        lead = " " if self._keeps_spaces else r"\s"
+        pattern = rf"\A{lead}?[{_PLAIN_LETTERS}]+\z"
+        plain = pc.match_substring_regex(fragments, pattern).to_numpy(zero_copy_only=False) & self.at_words
+        words = ",".join(fragments.filter(plain).to_numpy(zero_copy_only=False))
+        words = words.lower() if self._lowers_case else words
+        words = words if self._keeps_spaces else "".join(words.split())
+        spelled = _BYTE_LETTERS[np.frombuffer(words.encode(), np.uint8)].tobytes().decode("utf-16-le")
+        return plain, spelled.split(",") if words else []
+
 
-def _can_cut_at_words(definition: dict) -> bool:
-    """Whether a tokenizer is of a kind known to end its pre-tokens wherever a :class:`Fragmenter` cuts."""
-    normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
-    for added in definition["added_tokens"]:
-        spans_a_cut = any(character.isspace() or character in _CLAUSE_MARKS.decode() for character in added["content"])
-        if spans_a_cut or any(added[option] for option in ("single_word", "lstrip", "rstrip", "normalized")):
-            return False
-    if splitter.get("type") == "ByteLevel":
-        return normalizer is None and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    word_split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    return splitter.get("pretokenizers", [splitter])[:1] == [word_split] and all(
-        step in _LOCAL_NORMALIZERS for step in normalizers
-    )
+def _may_span_a_cut(added: dict) -> bool:
+    """Whether an added token could reach across two fragments, or hide inside a plain word."""
+    content, options = added["content"], ("single_word", "lstrip", "rstrip", "normalized")
+    return content.isalpha() or any(map(added.get, options)) or bool(re.search(r"[\s.,]", content))
 
 
 class Encoder:
@@ -107,39 +124,28 @@ class Encoder:
         return Ragged.from_lengths(np.concatenate(ids), found.codes.holding(fragment_ids.lengths[codes]).sums())
 
     def _ids_of(self, wanted: pa.Array) -> Ragged:
-        places = pc.index_in(self._known, value_set=wanted).fill_null(-1).to_numpy()
-        rows = np.full(len(wanted), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._known) + np.arange(len(new))
-
-        unseen = wanted.take(new)
-        calls = bounded_slices(pc.binary_length(unseen).to_numpy(), 4096)
+        self._known, rows = extended(self._known, wanted)
+        unseen = self._known[len(self._known_ids) :]
+        calls = bounded_slices(pc.binary_length(unseen).to_numpy(), 1 << 15)
         self._known_ids = Ragged.concatenate([self._known_ids, *(self._ask(unseen[call]) for call in calls)])
-        self._known = pa.concat_arrays([self._known, unseen])
         ids = self._known_ids.take(rows)
         self._forget_newest()
         return ids
 
-    def _ask(self, texts: pa.Array) -> Ragged:
+    def _ask(self, fragments: pa.Array) -> Ragged:
+        """Plain words go straight to the library's model, which spares it two thirds of its work."""
         if self._tokenizer is None:
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        spelled = texts.to_numpy(zero_copy_only=False).tolist()
-        added = self._tokenizer.get_added_tokens_decoder()
-        if self._fragmenter.at_words and added:
-            # The library encodes what lies between added tokens piece by piece, and one call costs less than many.
-            separator_id, separator = max(added.items())
-            joined = "".join(text + separator.content for text in spelled)
-            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(ids == separator_id)
-            if len(ends) == len(spelled):
-                return Ragged.from_lengths(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
-        each = [found.ids for found in self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
-        return Ragged.from_lengths(np.fromiter(chain.from_iterable(each), "<u4"), list(map(len, each)))
+        plain, words = self._fragmenter.plain_words(fragments)
+        others = self._tokenizer.encode_batch_fast(fragments.filter(~plain).to_pylist(), add_special_tokens=False)
+        each = [[token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, words)]
+        each += [found.ids for found in others]
+        ids = Ragged.from_lengths(np.fromiter(chain.from_iterable(each), "<u4"), list(map(len, each)))
+        return ids.take(np.where(plain, np.cumsum(plain), len(words) + np.cumsum(~plain)) - 1)
 
     def _forget_newest(self) -> None:
         """Frequent fragments are met early, so the oldest are the ones worth keeping."""

@@ -56,6 +56,7 @@ def sample_rows(folder):
 def awkward_texts(count):
     """Texts glued from the pieces at which pre-tokenizers behave in special ways."""
     pieces = [*" \n\taB.,'1é\u00a0\u2003\u3000\x1c\x85Σİ😀中\x00", "  ", "'s", "e\u0301", "<|endoftext|>", "<|", "aaaa"]
+    pieces += ["The", "'S", "J\u030c", "<|ENDOFTEXT|>"]
     chance = random.Random(1)
     return ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(count)]
 

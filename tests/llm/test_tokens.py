@@ -27,6 +27,11 @@ def test_encoding_by_fragments_equals_the_library_whatever_is_remembered(vocabul
         assert as_lists(encoder.encode(pa.array(batch))) == library_ids(vocabulary, batch)
 
 
+def test_words_with_any_latin_letter_are_encoded_as_the_library_does(vocabulary):
+    texts = [f"{chr(point)}a b{chr(point)}" for point in range(0x250)]
+    assert as_lists(Encoder(vocabulary).encode(pa.array(texts))) == library_ids(vocabulary, texts)
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts(byte_vocabulary, tmp_path):
     definition = json.loads(Path(byte_vocabulary).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
