@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from comptoir.operators.lookup import lookup
 from comptoir.storage.scratch import materialize_counted
 
+_PASSES_IN_ORDER = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of the edges ``(a, b)`` as ``(node, component)``; the label is one of the members.
@@ -15,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node joins the neighbour, or itself, that a fresh hash puts first, and the
     edges move to those leaders. The graph shrinks by a constant factor whatever its shape, so
     even a long chain takes a logarithmic number of passes, each cheaper than the one before. No
-    step gathers a node's neighbours or a component's members.
+    step gathers a node's neighbours or a component's members. The first passes go by the nodes' own order,
+    which at once settles the usual input: stars around their least member.
     """
     remaining, edge_count = materialize_counted(edges.select("a", "b"), "edges")
     passes: list[DataFrame] = []
@@ -32,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.col(node) if seed < _PASSES_IN_ORDER else F.xxhash64(F.lit(seed), node)
 
     first_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("leader"))
