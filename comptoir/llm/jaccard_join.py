@@ -2,9 +2,11 @@
 
 1. Documents with the same shingles become one node, so copies cost nothing further.
 2. Chosen paths find clusters of candidate nodes (:mod:`comptoir.llm.chosen_path`).
-3. Overlapping clusters are cut into stripes of bounded size. A pair of nodes belongs to exactly one pair of
+3. In a crowd of near copies, those close enough to its consensus are all linked to each other, by the triangle
+   inequality. Such a *core* is counted without comparing any two of its members.
+4. The other candidates are cut into stripes of bounded size. A pair of nodes belongs to exactly one pair of
    stripes, a tile, where it is verified on the whole shingle sets and counted once however often it was found.
-4. A tile returns each node's number of links and one edge, which is enough to connect the classes.
+5. Cores and tiles return each node's number of links and one edge, which is enough to connect the classes.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.arrays import Ragged, runs, scramble, smallest_connected, spans
+from comptoir.llm.arrays import Ragged, locate, runs, scramble, smallest_connected, spans
 from comptoir.llm.chosen_path import candidate_clusters, parities, sketches
 from comptoir.llm.corpus import Batches, stored, text_batches, text_rows, with_ids
 from comptoir.llm.words import BETWEEN_SPACES
@@ -53,9 +55,8 @@ def jaccard_classes(
     nodes = sketched.groupBy("digest").agg(first_copy, F.count("*").alias("copies"))
     nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*"), "sets")
 
-    clusters = stored(candidate_clusters(nodes, threshold, recall, bucket_limit), "candidates")
-    candidates = _striped(clusters, nodes, stripe_size).join(texts, ["doc_id", "text_hash"]).dropDuplicates(["node"])
-    verified = stored(_verified(candidates, width, threshold), "links")
+    clusters = stored(candidate_clusters(nodes, threshold, recall, bucket_limit), "clusters")
+    verified = stored(_links(clusters, nodes, texts, width, threshold, stripe_size), "links")
 
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(verified.select(F.col("node").alias("a"), F.col("partner").alias("b")))
@@ -117,41 +118,83 @@ def _sketched(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, text_hash long, digest binary, size long, parity long, sketch binary")
 
 
-def _striped(clusters: DataFrame, nodes: DataFrame, stripe_size: int) -> DataFrame:
-    """The candidate nodes with their ``stripe``, and the stripes that they share a cluster with (``facing``).
-
-    A long chain of small clusters thus meets a few stripes per node, not all stripes of its component.
-    """
+def _links(
+    clusters: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, threshold: float, stripe_size: int
+) -> DataFrame:
+    """``(node, partner, links)`` for each core or tile in which a node has links; ``partner`` is of its class."""
     components = connected_components(clusters.select(F.col("anchor").alias("a"), F.col("node").alias("b")))
-    members = stored(components.join(nodes.drop("sketch", "parity"), "node"), "candidate-sets")
-    needed = F.ceil(F.greatest(F.count("*") / stripe_size, F.sum("size") / _STRIPE_SHINGLES)).alias("stripes")
-    members = lookup(members, members.groupBy("component").agg(needed), ["component"])
-    members = members.withColumn("stripe", F.xxhash64("component", F.pmod(F.xxhash64("digest"), "stripes")))
-
-    met = lookup(clusters, members.select("node", "stripe"), ["node"]).select("anchor", "stripe").distinct()
-    facing = lookup(clusters, met, ["anchor"]).groupBy("node").agg(F.collect_set("stripe").alias("facing"))
-    return members.select("node", "doc_id", "text_hash", "copies", "stripe").join(facing, "node")
+    members = stored(components.join(nodes.drop("sketch", "parity"), "node"), "candidates")
+    # The candidates grow with the corpus, so they are never broadcast; hashing them spares sorting the texts.
+    spelled = texts.join(members.hint("shuffle_hash"), ["doc_id", "text_hash"]).dropDuplicates(["node"])
+    sets = stored(_shingled(spelled, width), "shingles")
 
+    crowds = _in_stripes(members, ["component"], stripe_size).where("stripes > 1").select("node", "stripe")
+    members = lookup(members, stored(_cores(crowds.join(sets, "node"), threshold), "cores"), ["node"])
+    core = ["component", "core"]
+    members = stored(_in_stripes(members, core, stripe_size), "stripes")
+    cores = members.groupBy(*core).agg(F.min("node").alias("partner"), F.sum("copies").alias("documents"))
+    in_cores = lookup(members, cores, core, how="inner").selectExpr("node", "partner", "documents - copies as links")
+    return in_cores.union(_verified(_tiles(clusters, members).join(sets, "node"), threshold))
 
-def _verified(candidates: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``(node, partner, links)`` per tile in which a node has links; ``partner`` is a node of its class."""
 
+def _shingled(members: DataFrame, width: int) -> DataFrame:
     def shingle(batches: Batches) -> Batches:
         for batch in text_batches(batches):
             yield batch.drop_columns("text").append_column("shingles", shingle_sets(batch["text"], width).to_arrow())
 
+    return members.select("node", "copies", "text").mapInArrow(shingle, "node long, copies long, shingles binary")
+
+
+def _in_stripes(members: DataFrame, group: list[str], stripe_size: int) -> DataFrame:
+    """Deal each group into as many ``stripes`` as its nodes and their shingles need, and add each node's ``stripe``."""
+    needed = F.ceil(F.greatest(F.count("*") / stripe_size, F.sum("size") / _STRIPE_SHINGLES)).alias("stripes")
+    counted = lookup(members, members.groupBy(*group).agg(needed), group, null_safe=True)
+    return counted.withColumn("stripe", F.xxhash64(*group, F.pmod(F.xxhash64("digest"), "stripes")))
+
+
+def _cores(crowds: DataFrame, threshold: float) -> DataFrame:
+    """``(node, core)`` for the nodes near the consensus of their stripe; ``core`` is a digest of that consensus.
+
+    The consensus is the shingles that most members have, and the random stripes of one crowd agree on it. Two sets
+    that lack ``m`` of its ``c`` shingles and add ``e`` between them have a similarity of ``(c - m) / (c + e)`` or more.
+    """
+
+    def find_core(stripe: pa.Table) -> pa.Table:
+        sets = Ragged.from_binary(stripe["shingles"].combine_chunks(), np.uint64)
+        shingles, holders = np.unique(sets.values, return_counts=True)
+        consensus = shingles[2 * holders > len(sets)]
+        shared = sets.holding(locate(consensus, sets.values)[0]).sums()
+        missing, extra = len(consensus) - shared, sets.lengths - shared
+        near = stripe["node"].filter((len(consensus) - 2 * missing) / (len(consensus) + 2 * extra) >= threshold)
+        return pa.table({"node": near, "core": pa.repeat(xxhash.xxh3_128_digest(consensus.tobytes()), len(near))})
+
+    return crowds.groupBy("stripe").applyInArrow(find_core, "node long, core binary")
+
+
+def _tiles(clusters: DataFrame, members: DataFrame) -> DataFrame:
+    """``(node, stripe, facing)``: the stripes outside its own core with which a node shares a cluster.
+
+    A long chain of small clusters thus meets a few stripes per node, not all stripes of its component.
+    """
+    placed = lookup(clusters, members.select("node", "core", "stripe"), ["node"])
+    met = placed.selectExpr("anchor", "core as other_core", "stripe as facing").distinct()
+    outside = F.expr("core is null or core is distinct from other_core")
+    to_meet = lookup(placed.select("anchor", "core").distinct(), met, ["anchor"], how="inner", where=outside)
+    meetings = lookup(placed, to_meet, ["anchor", "core"], how="inner", null_safe=True)
+    return meetings.groupBy("node", "stripe").agg(F.collect_set("facing").alias("facing"))
+
+
+def _verified(sets: DataFrame, threshold: float) -> DataFrame:
     def verify(stripes: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        sets = Ragged.from_binary(tile["shingles"].combine_chunks(), np.uint64)
+        tile = tile.sort_by("node")
+        shingles = Ragged.from_binary(tile["shingles"].combine_chunks(), np.uint64)
         nodes, copies, stripe = (tile[name].to_numpy() for name in ("node", "copies", "stripe"))
-        shared = _overlaps(sets)
-        similar = shared / (sets.lengths[:, None] + sets.lengths - shared) >= threshold
+        shared = _overlaps(shingles)
+        similar = shared / (shingles.lengths[:, None] + shingles.lengths - shared) >= threshold
         similar &= nodes[:, None] != nodes if stripes[0] == stripes[1] else stripe[:, None] != stripe
         links, partners = similar @ copies, nodes[smallest_connected(len(nodes), *np.nonzero(np.triu(similar)))]
         return pa.table({"node": nodes[links > 0], "partner": partners[links > 0], "links": links[links > 0]})
 
-    sets = candidates.select("node", "copies", "stripe", "facing", "text").mapInArrow(
-        shingle, "node long, copies long, stripe long, facing array<long>, shingles binary"
-    )
     tiles = sets.withColumn("facing", F.explode("facing"))
     tiles = tiles.withColumns({"low": F.least("stripe", "facing"), "high": F.greatest("stripe", "facing")})
     return tiles.groupBy("low", "high").applyInArrow(verify, "node long, partner long, links long")

@@ -1,9 +1,10 @@
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
-from comptoir.llm import queries
+from comptoir.llm import jaccard_join, queries
 from comptoir.llm.chosen_path import runs_for_recall
 from comptoir.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tests.helpers import bag, by_key
@@ -43,6 +44,14 @@ def test_crowds_chains_and_odd_rows_equal_brute_force_when_buckets_and_stripes_o
     assert bag(jaccard_classes(documents(spark, rows), bucket_limit=8, stripe_size=16)) == brute_force(rows)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_members(spark):
+    rows = [(number, f"{counted('crowd', 0, 60)} own{number}") for number in range(3000)]
+    with mock.patch.object(jaccard_join, "_verified", wraps=jaccard_join._verified) as verified:
+        found = jaccard_classes(documents(spark, rows))
+    assert bag(found, "class_id", "n_links") == {(0, 2999): 3000}
+    assert verified.call_args.args[0].isEmpty()
+
+
 def test_pairs_at_the_threshold_reach_the_recall_and_pairs_below_it_are_never_linked(spark):
     lengths = [(44, 54)] * 500 + [(44, 55)] * 200
     rows = [(2 * pair + side, counted(pair, 0, both[side])) for pair, both in enumerate(lengths) for side in (0, 1)]
