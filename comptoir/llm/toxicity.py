@@ -81,15 +81,14 @@ def train_toxicity(
         _drawn(ids, most_unlabelled, "unlabelled"), "doc_id", "full"
     )
     sample = stored(texts.join(F.broadcast(drawn.fillna(False)), "doc_id").distinct(), "sample")
-    names = _telling_features(sample, prior, most_features)
-
-    def describe(batches: Batches) -> Batches:
-        for batch in text_batches(batches):
-            features = _chosen_features(batch["text"], names).to_arrow()
-            yield batch.drop_columns("text").append_column("features", features)
-
-    described = sample.mapInArrow(describe, "doc_id long, positive boolean, unlabelled boolean, features binary")
-    examples = described.toArrow().sort_by([("doc_id", "ascending"), ("features", "ascending")])
+    toxic_per_positive = prior * sample.selectExpr("count_if(unlabelled) / greatest(count_if(positive), 1)").first()[0]
+    names = _telling_features(sample, toxic_per_positive, most_features)
+    # The words of a rarer language only stand out among the texts that the first features leave unexplained.
+    unexplained = stored(_described(sample, names).where("length(features) = 0"), "unexplained")
+    names = pa.concat_arrays([names, _telling_features(unexplained, toxic_per_positive, most_features - len(names))])
+
+    examples = stored(_described(sample, names).drop("text"), "examples").toArrow()
+    examples = examples.sort_by([("doc_id", "ascending"), ("features", "ascending")])
     positives, unlabelled = (
         Ragged.from_binary(examples["features"].filter(examples[kind]).combine_chunks(), np.int32)
         for kind in ("positive", "unlabelled")
@@ -101,9 +100,17 @@ def _drawn(ids: DataFrame, count: int, flag: str) -> DataFrame:
     return ids.orderBy(F.xxhash64("doc_id")).limit(count).withColumn(flag, F.lit(True))
 
 
-def _telling_features(sample: DataFrame, prior: float, count: int) -> pa.Array:
+def _described(sample: DataFrame, names: pa.Array) -> DataFrame:
+    def describe(batches: Batches) -> Batches:
+        for batch in text_batches(batches):
+            yield batch.append_column("features", _chosen_features(batch["text"], names).to_arrow())
+
+    return sample.mapInArrow(describe, f"{sample.schema.toDDL()}, features binary")
+
+
+def _telling_features(sample: DataFrame, toxic_per_positive: float, count: int) -> pa.Array:
     """The features that a likelihood-ratio test ties most firmly to the confirmed documents."""
-    size, positives, unlabelled = sample.agg(F.count("*"), F.count_if("positive"), F.count_if("unlabelled")).first()
+    size, positives = sample.agg(F.count("*"), F.count_if("positive")).first()
     if not 0 < positives < size:
         return pa.array([], pa.string())
 
@@ -123,7 +130,7 @@ def _telling_features(sample: DataFrame, prior: float, count: int) -> pa.Array:
     totals = tallies.groupBy("feature").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
     confirmed = F.col("positive")
     evidence = 2 * (surprise(confirmed, positives / size) + surprise(F.col("texts") - confirmed, 1 - positives / size))
-    precise = prior * confirmed / positives >= _PRECISION * F.col("unlabelled") / unlabelled
+    precise = toxic_per_positive * confirmed >= _PRECISION * F.col("unlabelled")
     telling = totals.where(precise & (confirmed >= 2) & (evidence >= _SIGNIFICANCE**2))
     return telling.orderBy(evidence.desc(), "feature").limit(count).toArrow()["feature"].combine_chunks()
 
