@@ -11,6 +11,7 @@ from comptoir.sources.campaign_stats import STAT_PAGES
 from comptoir.sources.invoices import ALL_INVOICES
 from comptoir.sources.schemas import DROP_FOLDER, SUPPLIER_LOG
 from comptoir.sources.systems import SourceSystems
+from comptoir.storage.incremental import EVENT_DAY
 from comptoir.streaming import campaign_stats, invoices, stock_levels, suppliers, web_events
 from comptoir.streaming.feeds import replay
 
@@ -41,7 +42,7 @@ def stream_web_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     name, warehouse = "marketing_evenements_web", new_warehouse(spark)
     events = SourceSystems(spark, data_dir).extract(name)
     replay(events, name, partial(web_events.deduplicate_events, warehouse=warehouse), order="ingested_at")
-    return warehouse.read(web_events.TABLE)
+    return warehouse.read(web_events.TABLE).drop(EVENT_DAY)
 
 
 def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,5 +52,10 @@ class Folder:
         self._files.deleteOnExit(created)
         return f"{self.path}/{name}"
 
+    def delete(self) -> None:
+        """Remove the folder and its content. Only for a folder that this run has made."""
+        if not self._files.delete(self._root, True) and self._files.exists(self._root):
+            raise OSError(f"{self.path} could not be deleted")
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

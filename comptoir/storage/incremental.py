@@ -7,16 +7,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.functions.times import month_label
+from comptoir.functions.times import day_of, month_label
 from comptoir.operators.frames import measured
-from comptoir.operators.lookup import keep_known, keep_unknown
+from comptoir.operators.lookup import keep_known, keep_unknown, lookup
+from comptoir.storage.scratch import materialize_observed
 from comptoir.storage.table import StoredTable
 
-Combine = Callable[[DataFrame], DataFrame]
-
-# Waiting changes are worth a rewrite from this share of the table, or this many batches, on.
-REWRITE_SHARE = 0.05
-MOST_WAITING_BATCHES = 30
+# The column by which tables kept by ``append_unseen`` are laid out.
+EVENT_DAY = "event_day"
 
 
 def monthly_partition(time: Column | str) -> Column:
@@ -41,8 +39,9 @@ def delete_and_insert(table: StoredTable, rows: DataFrame, key: str, partition:
 
     The stored table is searched on its key alone; only partitions that lose a row are rewritten.
     """
-    rows = table.conform(rows)
-    touched = _labels(keep_known(table.read(), rows, [key]), partition) if table.has_rows else set()
+    rows, touched = table.conform(rows), set()
+    if table.has_rows:
+        touched = {label for (label,) in keep_known(table.read(), rows, [key]).select(partition).distinct().collect()}
     if touched:
         # Rows stored without a partition may belong to any.
         touched.add(None)
@@ -50,39 +49,50 @@ def delete_and_insert(table: StoredTable, rows: DataFrame, key: str, partition:
     table.append(rows, partition=partition, superseding=touched)
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str], partition: Column) -> int:
-    """Append the rows whose keys are not stored yet, null equalling null, and return their number.
+def append_unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str], time: Column | str) -> int:
+    """Append the distinct rows whose keys are not stored yet, null equalling null, and return their number.
 
-    ``partition`` must follow from the keys. Earlier copies can then only lie in the partitions
-    that the new rows fall into, and the rest of the history is not read.
+    ``time`` must follow from the keys, so that an earlier copy can only lie on the same day. Files are
+    sorted by that day, and only the days of the new rows are read.
     """
+    dated = rows.withColumn(EVENT_DAY, day_of(time))
     if table.has_rows:
-        rows = keep_unknown(rows, table.read(_labels(rows, partition)), keys, null_safe=True, unique=True)
-    few_files = rows.withColumn("_partition", partition).hint("rebalance", "_partition").drop("_partition")
-    return table.append(few_files, partition=partition)
+        day = F.array(monthly_partition(EVENT_DAY), F.col(EVENT_DAY).cast("string"))
+        dated, days = materialize_observed(dated, "batch", F.collect_set(day))
+        copies = lookup(rows_of_days(table, days), dated.select(*keys), keys, how="left_semi", null_safe=True)
+        dated = keep_unknown(dated, copies, keys, null_safe=True, unique=True)
+    by_month = dated.withColumn("_month", monthly_partition(EVENT_DAY)).hint("rebalance", "_month").drop("_month")
+    return table.append(by_month.sortWithinPartitions(EVENT_DAY), partition=monthly_partition(EVENT_DAY))
+
+
+def rows_of_days(table: StoredTable, days: Sequence[Sequence[str | None]]) -> DataFrame:
+    """The stored rows of some ``(month, day)``: the months choose the folders, and the days reach the scan."""
+    listed = ", ".join(f"date '{day}'" for _, day in days if day)
+    wanted = f"{EVENT_DAY} is null or {EVENT_DAY} in ({listed or 'null'})"
+    return table.read({month for month, _ in days}).where(wanted)
 
 
 def upsert(
-    table: StoredTable, changes: DataFrame, size: int, combine: Combine, bookmark: Mapping | None = None
+    table: StoredTable,
+    changes: DataFrame,
+    key: str,
+    combine: Callable[[DataFrame], DataFrame],
+    *,
+    buckets: int | None = None,
+    bookmark: Mapping | None = None,
 ) -> None:
-    """Merge about ``size`` changed rows into a table that :func:`read_merged` shows with one row per key.
+    """Merge changes into a table that holds one row per key; ``combine`` reduces any mix of both to that.
 
-    ``combine`` reduces any mix of stored and new rows to one per key. Rewriting a large table for each
-    small batch would cost far more than the batch, so small ones are stored beside it and combined
-    on reading, until together they are worth a rewrite.
+    Keys are hashed into buckets and only the buckets that a batch touches are rewritten. Their number
+    is fixed by the first load, by default at the session's number of shuffle partitions.
     """
-    waiting = table.bookmark.get("waiting_rows", 0) + size
-    if waiting < table.bookmark.get("merged_rows", 0) * REWRITE_SHARE and len(table.parts) < MOST_WAITING_BATCHES:
-        table.append(combine(changes), bookmark={**(bookmark or {}), "waiting_rows": waiting})
-        return
-    draft = table.write_draft(combine(changes.unionByName(table.read()) if table.exists else changes))
-    table.publish(draft, keep=[], bookmark={**(bookmark or {}), "waiting_rows": 0, "merged_rows": draft.row_count})
-
-
-def read_merged(table: StoredTable, combine: Combine) -> DataFrame:
-    """The current rows of a table kept by :func:`upsert`."""
-    return combine(table.read()) if len(table.parts) > 1 else table.read()
-
-
-def _labels(rows: DataFrame, partition: Column) -> set[str | None]:
-    return {label for (label,) in rows.select(partition).distinct().collect()}
+    buckets = table.bookmark.get("buckets") or buckets or int(table.spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.hash(key), F.lit(buckets)).cast("string")
+    touched = []
+    if table.has_rows:
+        changes, touched = materialize_observed(combine(changes), "changes", F.collect_set(bucket))
+        # Rows stored without a bucket may belong to any.
+        touched.append(None)
+        changes = changes.unionByName(table.read(touched))
+    bookmark = {**(bookmark or {}), "buckets": buckets}
+    table.append(combine(changes), partition=bucket, superseding=touched, bookmark=bookmark)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.storage.folders import Folder
@@ -25,6 +27,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, with the value of a small array aggregate that the write computes on its way."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.to_json(aggregate).alias("value")), label)
+    return stored, json.loads(written.get["value"])
+
+
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """:func:`materialize`, with the number of rows as counted by the write itself."""
     written = Observation()

@@ -3,14 +3,13 @@
 Overwriting a Parquet folder destroys the old content before the new exists, and appending to one
 shows half a load after a crash. So each load goes to a new folder under ``data/``, and then one
 small file under ``versions/`` lists the folders that make up the table, together with the loader's
-own bookmark. A stop at any point leaves the previous version readable, and nothing is ever deleted.
+own bookmark. A stop at any point leaves the previous version readable.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
@@ -24,14 +23,16 @@ from comptoir.storage.schema import enforce_schema
 
 _PARTITION = "part"
 
+# The load folders that this process has written, which are the only ones it may delete.
+_written_here: set[str] = set()
+
 
 class Part(NamedTuple):
-    """One folder of a table: its partition, the last version that added rows to it, and how many loads it holds."""
+    """One folder of a table: its partition, and the version that added it."""
 
     folder: str
     partition: str | None
     version: int
-    loads: int = 1
 
 
 class Draft(NamedTuple):
@@ -107,6 +108,7 @@ class StoredTable:
         version = self.version + 1
         folder = f"data/{version:010d}-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
+        _written_here.add(target)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         if partition is None:
@@ -137,21 +139,6 @@ class StoredTable:
         self._versions.publish_text(name, json.dumps(record))
         self._adopt(record)
 
-    def compact(self, fan_in: int = 32) -> None:
-        """Merge a partition's folders once ``fan_in`` of them hold equally many loads.
-
-        A stream then leaves few folders, and rewrites each row only a few times in all. Call it only
-        when every reader that uses ``after_version`` has caught up.
-        """
-        tiers = defaultdict(list)
-        for part in self.parts:
-            tiers[part.partition, part.loads].append(part)
-        for (partition, loads), parts in tiers.items():
-            if len(parts) >= fan_in:
-                draft = self.write_draft(self._scan(parts, self.schema))
-                merged = Part(draft.parts[0].folder, partition, max(part.version for part in parts), loads * len(parts))
-                self.publish(draft._replace(parts=[merged]), keep=[part for part in self.parts if part not in parts])
-
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer uses, for the storage owner to purge."""
         used = {part.folder for part in self.parts}
@@ -165,10 +152,20 @@ class StoredTable:
             unused += [f"{self.path}/{folder}" for folder in folders if folder not in used]
         return unused
 
+    def purge_superseded(self) -> list[str]:
+        """Delete the superseded folders that this process wrote, and return those that earlier runs left."""
+        older = []
+        for folder in self.superseded_folders():
+            if folder in _written_here or folder.rpartition("/")[0] in _written_here:
+                Folder(self.spark, folder).delete()
+            else:
+                older.append(folder)
+        return older
+
     def _adopt(self, record: Mapping) -> None:
         self.version: int = record.get("version", 0)
         self.schema = StructType.fromJson(record["schema"]) if record else self._declared
-        self.parts = [Part(**part) for part in record.get("parts", [])]
+        self.parts = [Part(*(part[name] for name in Part._fields)) for part in record.get("parts", [])]
         self.bookmark: dict = record.get("bookmark", {})
 
     def _scan(self, parts: list[Part], schema: StructType) -> DataFrame:

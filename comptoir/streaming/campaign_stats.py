@@ -40,7 +40,6 @@ def apply_pages(deliveries: DataFrame, zone: RawZone) -> None:
         other_accounts = keep_unknown(statistics.read(), statistics.read_draft(switched), ["account"])
         kept = statistics.write_draft(other_accounts).parts
     statistics.publish(switched, keep=kept, bookmark={"pages_version": pages.table.version})
-    pages.table.compact()
 
 
 def _newly_complete(all_pages: DataFrame, new_pages: DataFrame, statistics: StoredTable) -> DataFrame:

@@ -22,6 +22,4 @@ def load_invoices(deliveries: DataFrame, zone: RawZone) -> None:
     The table's manifest is the memory of the names seen. It is shared with the nightly load, and
     it lists the malformed files, which do not stop the job.
     """
-    invoices = zone.landing(TABLE)
-    invoices.append_files(deliveries, ALL_INVOICES)
-    invoices.table.compact()
+    zone.landing(TABLE).append_files(deliveries, ALL_INVOICES)

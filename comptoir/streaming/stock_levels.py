@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from comptoir.models import stock
-from comptoir.storage.incremental import append_unseen, monthly_partition, read_merged, upsert
+from comptoir.storage.incremental import append_unseen, upsert
 from comptoir.storage.warehouse import Warehouse
 from comptoir.streaming.feeds import drain
 
@@ -26,16 +26,15 @@ def apply_scans(scans: DataFrame, warehouse: Warehouse) -> None:
     """
     movements = warehouse.table(MOVEMENTS)
     distinct = stock.movement_fact(scans.where("artcod is not null")).drop("mouvement_id")
-    added = append_unseen(movements, distinct, distinct.columns, monthly_partition("date_mouvement"))
+    append_unseen(movements, distinct, distinct.columns, "date_mouvement")
 
     levels = warehouse.table(LEVELS)
     counted = levels.bookmark.get("movements_version", 0)
     if counted < movements.version:
         changes = stock.level_changes(movements.read(after_version=counted))
-        upsert(levels, changes, added, stock.add_levels, bookmark={"movements_version": movements.version})
-    movements.compact()
+        upsert(levels, changes, "article_id", stock.add_levels, bookmark={"movements_version": movements.version})
 
 
 def current_levels(warehouse: Warehouse) -> DataFrame:
     """One row per article, as of the last batch."""
-    return read_merged(warehouse.table(LEVELS), stock.add_levels)
+    return warehouse.read(LEVELS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from comptoir.sources import supplier_log
-from comptoir.storage.incremental import read_merged, upsert
+from comptoir.storage.incremental import upsert
 from comptoir.storage.warehouse import Warehouse
 from comptoir.streaming.feeds import drain
 
@@ -23,9 +23,9 @@ def merge_changes(log: DataFrame, warehouse: Warehouse) -> None:
     Taking the greatest is the same in any order and any number of times. A delete stays stored,
     hidden from readers, so that an older change arriving late cannot revive its supplier.
     """
-    upsert(warehouse.table(TABLE), supplier_log.changes_after(log), log.count(), supplier_log.last_changes)
+    upsert(warehouse.table(TABLE), supplier_log.changes_after(log), "fournisseur_id", supplier_log.last_changes)
 
 
 def current_suppliers(warehouse: Warehouse) -> DataFrame:
     """The suppliers whose last change so far is not a delete."""
-    return supplier_log.surviving(read_merged(warehouse.table(TABLE), supplier_log.last_changes))
+    return supplier_log.surviving(warehouse.read(TABLE))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from comptoir.functions.times import iso_time
 from comptoir.models.marketing import first_copies
-from comptoir.storage.incremental import append_unseen, monthly_partition
+from comptoir.storage.incremental import append_unseen
 from comptoir.storage.warehouse import Warehouse
 from comptoir.streaming.feeds import drain
 
@@ -22,10 +22,8 @@ def append_first_copies(events: DataFrame, warehouse: Warehouse) -> None:
     """Append the events that are not stored yet, each with the arrival of its first copy.
 
     A retry may come at any distance, so no watermark could ever release Spark's own deduplication
-    state. The stored table is the memory instead, and only the months that the batch touches are read.
+    state. The stored table is the memory instead, and only the days that the batch touches are read.
     """
     distinct = first_copies(events)
     identity = distinct.drop("first_ingested_at").columns
-    table = warehouse.table(TABLE)
-    append_unseen(table, distinct, identity, monthly_partition(iso_time("horodatage")))
-    table.compact()
+    append_unseen(warehouse.table(TABLE), distinct, identity, iso_time("horodatage"))

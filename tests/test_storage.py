@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from comptoir.models.catalog import Models
 from comptoir.operators.frames import measured
 from comptoir.sources.fixed_width import CLIENT_FILES, ORDER_FILES, latest_client_volumes
-from comptoir.storage.incremental import append_unseen, delete_and_insert, read_merged, upsert
+from comptoir.storage.incremental import append_unseen, delete_and_insert, upsert
 from comptoir.storage.schema import SchemaMismatch
 from comptoir.storage.scratch import materialize, scratch_folder
 from comptoir.storage.table import StoredTable
@@ -133,37 +133,38 @@ def test_delete_and_insert_follows_on_from_a_table_stored_without_partitions(spa
 
 def test_append_unseen_treats_nulls_as_equal(spark, reopen):
     def load(*rows):
-        return append_unseen(reopen(), frame(spark, rows, "k int, month string"), ["k", "month"], F.col("month"))
+        return append_unseen(reopen(), frame(spark, rows, "k int, at string"), ["k", "at"], "at")
 
-    assert load((1, "jan"), (None, "jan")) == 2
-    assert load((1, "jan"), (None, "jan"), (None, "feb")) == 1
-    assert load((None, "feb")) == 0
+    assert load((1, "2026-01-05"), (None, "2026-01-05"), (1, None)) == 3
+    assert load((1, "2026-01-05"), (None, "2026-01-05"), (None, "2026-02-05")) == 1
+    assert load((None, "2026-02-05")) == load((1, None)) == load() == 0
 
 
-def test_small_upserts_wait_beside_the_table_until_they_are_worth_a_rewrite(spark, reopen):
+def test_an_upsert_of_any_size_stores_one_row_per_key_and_rewrites_only_its_buckets(spark, reopen):
     def combine(rows):
         return rows.groupBy("id").agg(F.sum("total").alias("total"))
 
-    expected, folders = Counter(), []
-    for size in (100, 2, 2, 2, 1):
-        upsert(reopen(), spark.range(size).withColumn("total", F.lit(1)), size, combine)
+    expected, rewritten = Counter(), []
+    for size in (200, 1, 0, 300, 1):
+        before = set(reopen().parts)
+        upsert(reopen(), spark.range(size).withColumn("total", F.lit(1)), "id", combine, buckets=5)
         expected.update(range(size))
-        assert by_key(read_merged(reopen(), combine), "id", "total") == expected
-        folders.append(len(reopen().parts))
-    assert folders == [1, 2, 3, 1, 2]
-
-
-def test_compaction_keeps_rows_partitions_and_what_counts_as_new(spark, reopen):
-    for number in range(5):
-        caught_up = reopen().version
-        reopen().append(spark.range(2 * number, 2 * number + 2), partition=F.expr("string(id % 2)"))
-        assert reopen().read(after_version=caught_up).count() == 2
-        caught_up = reopen().version
-        reopen().compact(fan_in=2)
-        assert reopen().read(after_version=caught_up).isEmpty()
-    assert sorted(part.loads for part in reopen().parts) == [1, 1, 4, 4]
-    assert bag(reopen().read({"1"})) == Counter((number,) for number in range(1, 10, 2))
-    assert not set(reopen().superseded_folders()) & {f"{reopen().path}/{part.folder}" for part in reopen().parts}
+        assert by_key(reopen().read(), "id", "total") == expected
+        rewritten.append(len(set(reopen().parts) - before))
+    assert rewritten == [5, 1, 0, 5, 1]
+
+
+def test_only_superseded_folders_of_this_run_are_ever_deleted(spark, reopen, monkeypatch):
+    reopen().replace(spark.range(1))
+    # From here on the test stands for a later run.
+    monkeypatch.setattr("comptoir.storage.table._written_here", set())
+    reopen().replace(spark.range(2), partition=F.expr("string(id)"))
+    reopen().replace(spark.range(3))
+    older, *own = reopen().superseded_folders()
+
+    assert reopen().purge_superseded() == [older]
+    assert Path(older).exists() and own and not any(Path(folder).exists() for folder in own)
+    assert ids(reopen()) == [0, 1, 2]
 
 
 def order_file(number, lines=1, width=65):

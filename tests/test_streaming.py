@@ -121,16 +121,13 @@ def test_a_double_scan_counts_once_across_batches_and_stops(spark, feed, warehou
     assert bag(stock_levels.current_levels(warehouse)) == {("A", 2, -2, True, march): 1, ("B", 1, 0, False, None): 1}
 
 
-def test_a_long_run_of_small_batches_stays_exact_and_leaves_few_folders(spark, warehouse):
+def test_a_plain_read_gives_one_level_per_article_after_every_small_batch(spark, warehouse):
     def scans(articles, quantity):
         rows = ({"mvtid": n, "artcod": str(n), "type_mvt": "ENTREE", "quantite": quantity} for n in range(articles))
         return extract(spark, "stock_mouvements", *rows)
 
     stock_levels.apply_scans(scans(200, 0), warehouse)
-    for quantity in [*range(1, 34), 1]:
+    for quantity, level in [(1, (2, 1)), (2, (3, 3)), (3, (4, 6)), (1, (4, 6))]:
         stock_levels.apply_scans(scans(1, quantity), warehouse)
-
-    levels = by_key(stock_levels.current_levels(warehouse), "article_id", "nb_mouvements", "solde")
-    assert levels == {**{str(n): (1, 0) for n in range(200)}, "0": (34, sum(range(34)))}
-    assert len(warehouse.table(stock_levels.MOVEMENTS).parts) == 3
-    assert 1 < len(warehouse.table(stock_levels.LEVELS).parts) <= 10
+        levels = by_key(warehouse.read(stock_levels.LEVELS), "article_id", "nb_mouvements", "solde")
+        assert levels == {**{str(n): (1, 0) for n in range(200)}, "0": level}
