@@ -10,7 +10,7 @@ from comptoir.plans.sandbox import new_raw_zone
 from comptoir.sources.campaign_stats import STAT_PAGES
 from comptoir.sources.delimited import BANK_STATEMENTS, DISCOUNT_SHEETS
 from comptoir.sources.deliveries import FileFormat, refused_files
-from comptoir.sources.fixed_width import CLIENT_FILES, ORDER_FILES, inspect_files
+from comptoir.sources.fixed_width import CLIENT_FILES, ORDER_FILES, in_latest_client_export, inspect_files
 from comptoir.sources.invoices import TEXT_INVOICES, XML_INVOICES
 from comptoir.sources.schemas import LANDED_TABLES
 from comptoir.sources.systems import SourceSystems
@@ -69,9 +69,14 @@ def land_campaign_stat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered file that a load would refuse, with the reason, so that its sender can be asked again."""
+    """Every delivered file that a load would refuse, with the reason, so that its sender can be asked again.
+
+    A volume of an older client export is marked ``superseded``: no load reads it any more.
+    """
     formats = CLIENT_FILES, ORDER_FILES, DISCOUNT_SHEETS, BANK_STATEMENTS, XML_INVOICES, WEB_EVENT_FILES, STAT_PAGES
-    return refused_files(SourceSystems(spark, data_dir).deliveries(), formats)
+    deliveries = SourceSystems(spark, data_dir).deliveries()
+    superseded = CLIENT_FILES.claims() & ~in_latest_client_export(deliveries)
+    return refused_files(deliveries, formats).withColumn("superseded", superseded)
 
 
 def extract_live_databases(spark: SparkSession, data_dir: str) -> DataFrame:

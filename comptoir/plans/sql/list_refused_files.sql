@@ -10,6 +10,9 @@ SELECT
         WHEN source_file GLOB 'evenements_web_*.json'
             THEN if(json_valid(decode(contenu)), NULL, 'not a JSON array of objects')
         WHEN source_file GLOB 'stats_*_*_*.json' THEN if(json_valid(decode(contenu)), NULL, 'not valid JSON')
-    END AS refusal
+    END AS refusal,
+    source_file GLOB 'CLIENTS_AS400_*.txt' AND source_file[:20] < (
+        SELECT max(source_file[:20]) FROM first_deliveries WHERE source_file GLOB 'CLIENTS_AS400_*.txt'
+    ) AS superseded
 FROM first_deliveries LEFT JOIN check_fixed_width_files USING (source_file)
 WHERE refusal IS NOT NULL

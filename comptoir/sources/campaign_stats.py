@@ -28,6 +28,7 @@ _COUNTERS = {
     "taux_clic": RATE,
 }
 _RESULTS = f"array<struct<{', '.join(f'{key} string' for key in _COUNTERS)}>>"
+_PAGE = f"struct<a_page_suivante variant, resultats {_RESULTS.replace(' string', ' variant')}>"
 
 PAGE_COLUMNS = f"account string, pull string, page bigint, is_last boolean, resultats {_RESULTS}"
 
@@ -39,11 +40,9 @@ class StatPageFiles(FileFormat):
         return named("stats_", ".json") & F.col("source_file").rlike(_NAME)
 
     def split(self, files: DataFrame) -> DataFrame:
-        parsed = with_json(files, "answer", decode_utf_8("contenu", strict=True), "variant")
-        has_next = F.to_json(F.try_variant_get("answer", "$.a_page_suivante", "variant")).eqNullSafe("true")
-        page = F.struct(
-            (~has_next).alias("is_last"), F.try_variant_get("answer", "$.resultats", _RESULTS).alias("resultats")
-        )
+        parsed = with_json(files, "answer", decode_utf_8("contenu", strict=True), _PAGE)
+        has_next = F.to_json("answer.a_page_suivante").eqNullSafe("true")
+        page = F.struct((~has_next).alias("is_last"), F.col("answer.resultats").cast(_RESULTS).alias("resultats"))
         return parsed.withColumns({"records": F.array(page), "refusal": F.when(F.isnull("answer"), "not valid JSON")})
 
     def fields(self, records: DataFrame) -> DataFrame:

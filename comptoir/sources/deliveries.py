@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from comptoir.operators.duplicates import keep_first
 from comptoir.operators.lookup import keep_unknown
+from comptoir.storage.scratch import materialize
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -29,6 +30,7 @@ def read_drop_folder(spark: SparkSession, folder: str, *, stream: bool = False)
         F.expr("timestamp_ntz '1970-01-01' + interval 1 microsecond * unix_micros(now())").alias("ingested_at"),
         F.col("content").alias("contenu"),
         F.col("modificationTime").alias("arrived_at"),
+        F.col("path").alias("delivery_id"),
     )
 
 
@@ -37,9 +39,24 @@ def arrival(deliveries: DataFrame) -> str:
     return "arrived_at" if "arrived_at" in deliveries.columns else "ingested_at"
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each name's earliest delivery, once."""
-    return keep_first(deliveries, ["source_file"], [arrival(deliveries)])
+def first_deliveries(deliveries: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+    """Each name's earliest delivery, once, unless it is among the distinct names in ``skip``.
+
+    The deliveries to pass over are found from names, arrivals and ids alone, so no content is sorted or
+    aggregated. They are few, and stored so that Spark knows as much when it plans the join. Deliveries
+    without a ``delivery_id``, as in the batches of a stream, are told apart by aggregation.
+    """
+    order = arrival(deliveries)
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        unseen = rows if skip is None else keep_unknown(rows, skip, ["source_file"], unique=True)
+        return keep_first(unseen, ["source_file"], [order])
+
+    if "delivery_id" not in deliveries.columns:
+        return earliest(deliveries)
+    listed = deliveries.select("source_file", order, "delivery_id")
+    passed_over = keep_unknown(listed, earliest(listed), ["delivery_id"], unique=True).select("delivery_id")
+    return keep_unknown(deliveries, materialize(passed_over, "redeliveries"), ["delivery_id"], unique=True)
 
 
 def named(prefix: str, suffix: str) -> Column:
@@ -70,9 +87,9 @@ class FileFormat(ABC):
         """Whether a ``record`` is a row, and not a header or filler."""
         return F.lit(True)
 
-    def files(self, deliveries: DataFrame) -> DataFrame:
+    def files(self, deliveries: DataFrame, skip: DataFrame | None) -> DataFrame:
         """The deliveries to read."""
-        return first_deliveries(deliveries.where(self.claims()))
+        return first_deliveries(deliveries.where(self.claims()), skip)
 
     def read(self, deliveries: DataFrame, *, skip: DataFrame | None = None, receipts: bool = False) -> DataFrame:
         """The rows of all accepted files but the distinct names in ``skip``, with their provenance.
@@ -80,8 +97,7 @@ class FileFormat(ABC):
         With ``receipts`` each file, accepted or not, gives one more row, told apart by
         ``is_receipt`` and holding its ``refusal``: a load gets its manifest from the same pass.
         """
-        files = self.files(deliveries)
-        files = self.split(files if skip is None else keep_unknown(files, skip, ["source_file"], unique=True))
+        files = self.split(self.files(deliveries, skip))
         accepted = F.coalesce(F.when(F.col("refusal").isNull(), F.col("records")), F.array())
         numbered = F.posexplode(F.array_prepend(accepted, F.lit(None))).alias("record_no", "record")
         records = files.select("*", numbered).withColumn("is_receipt", F.col("record_no") == 0)

@@ -18,14 +18,17 @@ def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataF
     """Add ``text`` parsed as ``data_type``; null unless it is exactly one JSON value of that shape.
 
     On its own ``from_json`` ignores what follows the first value and reads a lone object as an
-    array. Inside an envelope neither passes. It also reads on after a bad field, which is wanted
-    for a value of another type but not for broken syntax, so such texts get a second, strict look.
+    array. Inside an envelope neither passes, and no text can close the envelope and forge its end,
+    because its keys are a digest of the text. The parser also reads on after a bad field, which is
+    wanted for a value of another type but not for broken syntax, so such texts get a second, strict look.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{data_type}>, closed boolean, suspect string", _STRICT)
+    seal = F.hex(F.xxhash64(text))
+    envelope = F.concat(F.lit('{"parts":{"'), seal, F.lit('":['), text, F.lit('],"/'), seal, F.lit('":[]}}'))
+    parsed = F.from_json(envelope, f"parts map<string, array<{data_type}>>, suspect string", _STRICT)
     well_formed = F.isnull(f"{name}.suspect") | F.try_parse_json(f"{name}.suspect").isNotNull()
-    one_value = F.col(f"{name}.closed") & (F.size(f"{name}.values") == 1)
-    opened = F.when(one_value & well_formed, F.get(f"{name}.values", 0))
+    sealed = F.map_keys(f"{name}.parts") == F.array(seal, F.concat(F.lit("/"), seal))
+    values = F.get(F.map_values(f"{name}.parts"), 0)
+    opened = F.when(sealed & (F.size(values) == 1) & well_formed, F.get(values, 0))
     return rows.withColumn(name, once(parsed)).withColumn(name, opened)
 
 

@@ -47,8 +47,8 @@ class FixedWidthFiles(FileFormat):
 class ExportVolumes(FixedWidthFiles):
     """The volumes of one export. They are read in order, because the first row of a repeated code counts."""
 
-    def files(self, deliveries: DataFrame) -> DataFrame:
-        return super().files(deliveries).orderBy(F.length("source_file"), "source_file")
+    def files(self, deliveries: DataFrame, skip: DataFrame | None) -> DataFrame:
+        return super().files(deliveries, skip).orderBy(F.length("source_file"), "source_file")
 
 
 # Record layouts: the columns in order, with their widths in characters.
@@ -61,9 +61,14 @@ ORDER_FILES = FixedWidthFiles(
 
 def latest_client_volumes(deliveries: DataFrame) -> DataFrame:
     """The deliveries that make up the client export of the greatest month, whenever they arrived."""
+    return deliveries.where(in_latest_client_export(deliveries))
+
+
+def in_latest_client_export(deliveries: DataFrame) -> Column:
+    """Whether a ``source_file`` belongs to the client export of the greatest month."""
     export = empty_to_null(F.regexp_extract("source_file", rf"\A{CLIENT_FILES.prefix}[0-9]{{6}}_", 0))
     latest = measured(deliveries.where(CLIENT_FILES.claims()), F.max(export))
-    return deliveries.where(F.lit(False) if latest is None else F.col("source_file").startswith(latest))
+    return F.lit(False) if latest is None else F.col("source_file").startswith(latest)
 
 
 def inspect_files(deliveries: DataFrame, layouts: Sequence[FixedWidthFiles]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.text import decode_utf_8, empty_to_null
 from comptoir.sources.deliveries import FileFormat, named
+from comptoir.sources.xml_text import parse_xml
 
 # Where each field stands under an Invoice element. Of a repeated element the first counts.
 _XML_PATHS = {
@@ -24,20 +25,12 @@ _XML_PATHS = {
     "montant_tva": "TaxAmount",
     "montant_ttc": "GrandTotalAmount",
 }
-_XML_SCHEMA = (
+_XML_FIELDS = (
     "Invoice array<struct<InvoiceNumber array<string>, IssueDate array<string>,"
     " Seller array<struct<Name array<string>, SIREN array<string>>>,"
-    " TaxableAmount array<string>, TaxAmount array<string>, GrandTotalAmount array<string>>>, _malformed string"
+    " TaxableAmount array<string>, TaxAmount array<string>, GrandTotalAmount array<string>>>"
 )
-_XML_OPTIONS = {
-    "excludeAttribute": "true",
-    "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": "_malformed",
-}
-
-# Spark stops reading at the root's end tag, so this checks that only comments and blanks follow it.
-_XML_MISC = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+"
-_XML_ONE_ROOT = rf"(?s)\A\x{{FEFF}}?{_XML_MISC}<([^\s/>]++)(?:[^>]*/>|(?:[^<]++|<(?!/\1\s*>))*+</\1\s*>){_XML_MISC}\z"
+_XML_OPTIONS = {"excludeAttribute": "true", "ignoreSurroundingSpaces": "false"}
 
 # The labelled lines of a scanned invoice; amounts before tax and of tax are never printed.
 _TEXT_PATTERNS = {
@@ -89,14 +82,10 @@ def _xml_invoices(content: Column) -> Column:
     def flatten(invoice: Column) -> Column:
         return F.struct(*(reduce(child, path.split("/"), invoice).alias(name) for name, path in _XML_PATHS.items()))
 
-    def invoices_of(document: Column) -> Column:
-        found = F.coalesce(F.transform(document["Invoice"], flatten), F.array())
-        return F.when(document["_malformed"].isNull(), found)
+    def invoices_of(root: Column) -> Column:
+        return F.coalesce(F.transform(root["Invoice"], flatten), F.array())
 
-    text = decode_utf_8(content, strict=True)
-    # The one-element array names the parsed document, so that it is parsed once and used twice.
-    parsed = F.transform(F.array(F.from_xml(text, _XML_SCHEMA, _XML_OPTIONS)), invoices_of)[0]
-    return F.when(text.rlike(_XML_ONE_ROOT), parsed)
+    return parse_xml(content, _XML_FIELDS, _XML_OPTIONS, invoices_of)
 
 
 def _text_invoices(content: Column) -> Column:

@@ -2,7 +2,7 @@
 
 PROVENANCE = "source_file string, ingested_at timestamp_ntz"
 
-# The business columns of the fifteen raw tables.
+# The business columns of the raw tables.
 RAW_COLUMNS = {
     "ventes_clients": "row_id bigint, clicod string, clinom string, clivil string, clicp string",
     "ventes_commandes": (
@@ -38,6 +38,10 @@ RAW_COLUMNS = {
     "stock_mouvements": (
         "mvtid bigint, artcod string, type_mvt string, quantite int, date_mvt timestamp_ntz, source_mvt string"
     ),
+    "ventes_fiches": "fiche_id bigint, clicod string, siren string, emails array<string>",
+    "marketing_declarations": (
+        "declaration_id bigint, contact_id bigint, societe struct<nom string, code_postal string, siren string>"
+    ),
 }
 
 # The raw tables that are full extracts of a database, with the origin recorded as their source_file.
@@ -51,6 +55,9 @@ DATABASE_ORIGINS = {
     "stock_mouvements": "firebird:mouvements",
 }
 
+# With the two that only serve to recognise a party across domains: billing cards and declared employers.
+ORIGINS = {**DATABASE_ORIGINS, "ventes_fiches": "facturation:fiches", "marketing_declarations": "mysql:declarations"}
+
 # The raw tables whose earlier files come already landed, as a table.
 LANDED_TABLES = ("ventes_clients", "ventes_commandes", "marketing_evenements_web")
 
@@ -59,7 +66,7 @@ DROP_FOLDER = "fichiers_recus"
 
 # What the source systems hand over, one Parquet table each.
 EXTRACT_SCHEMAS = {
-    **{name: f"{RAW_COLUMNS[name]}, ingested_at timestamp_ntz" for name in DATABASE_ORIGINS},
+    **{name: f"{RAW_COLUMNS[name]}, ingested_at timestamp_ntz" for name in ORIGINS},
     **{name: f"{RAW_COLUMNS[name]}, {PROVENANCE}" for name in LANDED_TABLES},
     SUPPLIER_LOG: (
         "cdc_lsn string, cdc_seq int, cdc_operation int, fournisseur_id bigint,"

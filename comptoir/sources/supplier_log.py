@@ -19,7 +19,7 @@ OPERATIONS = {1: "delete", 2: "insert", 4: "update_after"}
 SUPPLIER_VALUES = ["raison_sociale", "siren", "iban"]
 
 # The operations' names sort as their codes do.
-_LOG_ORDER = ["cdc_lsn", "cdc_seq", "cdc_operation"]
+LOG_ORDER = ["cdc_lsn", "cdc_seq", "cdc_operation"]
 
 
 def changes_after(log: DataFrame, position: str | None = None) -> DataFrame:
@@ -38,13 +38,13 @@ def last_position(log: DataFrame) -> str | None:
 
 def scan_changes(log: DataFrame, position: str | None) -> DataFrame:
     """Each distinct change beyond a position, with ``next_lsn``, the position to store once they are applied."""
-    changes = changes_after(log, position).select(*_LOG_ORDER, "fournisseur_id", *SUPPLIER_VALUES)
+    changes = changes_after(log, position).select(*LOG_ORDER, "fournisseur_id", *SUPPLIER_VALUES)
     return changes.distinct().withColumn("next_lsn", changes.select(F.max("cdc_lsn")).scalar())
 
 
 def last_changes(changes: DataFrame) -> DataFrame:
     """Each supplier's last change in log order, deletes included; arrival order and replays play no part."""
-    return keep_last(changes, ["fournisseur_id"], _LOG_ORDER)
+    return keep_last(changes, ["fournisseur_id"], LOG_ORDER)
 
 
 def surviving(last: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def suppliers_seen_at(log: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """
     first_to_see = F.coalesce(*(F.when(F.col("ingested_at") <= moment(at), moment(at)) for at in sorted(moments)))
     arrived = changes_after(log).withColumn("observed_at", first_to_see).dropna(subset="observed_at")
-    newest = F.max(F.struct(*_LOG_ORDER, *SUPPLIER_VALUES))
+    newest = F.max(F.struct(*LOG_ORDER, *SUPPLIER_VALUES))
     so_far = Window.partitionBy("fournisseur_id").orderBy("observed_at")
     states = arrived.groupBy("fournisseur_id", "observed_at").agg(F.max(newest).over(so_far).alias("state"))
     alive = states.where(F.col("state.cdc_operation") != "delete")

@@ -18,7 +18,7 @@ from comptoir.sources.delimited import BANK_STATEMENTS, DISCOUNT_SHEETS
 from comptoir.sources.deliveries import read_drop_folder
 from comptoir.sources.documents import documents_as_json
 from comptoir.sources.invoices import ALL_INVOICES
-from comptoir.sources.schemas import DATABASE_ORIGINS, DROP_FOLDER, EXTRACT_SCHEMAS, SUPPLIER_LOG
+from comptoir.sources.schemas import DROP_FOLDER, EXTRACT_SCHEMAS, ORIGINS, SUPPLIER_LOG
 from comptoir.storage.schema import SchemaMismatch, cast_columns, parse_schema
 from comptoir.storage.scratch import materialize
 
@@ -57,13 +57,14 @@ class SourceSystems:
     """The extracts in ``folder``, one ``<name>.parquet`` each.
 
     ``databases`` replaces some extracts by live reads, and ``drop_folder`` replaces the table of
-    deliveries by a folder of real files.
+    deliveries by a folder of real files. With ``as_of``, the stored extracts show only what was loaded by then.
     """
 
     spark: SparkSession
     folder: str
     drop_folder: str | None = None
     databases: Mapping[str, DatabaseTable] = field(default_factory=dict)
+    as_of: datetime | None = None
 
     def extract(self, name: str) -> DataFrame:
         """One of the tables in ``EXTRACT_SCHEMAS``, with its declared schema."""
@@ -71,7 +72,10 @@ class SourceSystems:
             return read_drop_folder(self.spark, self.drop_folder)
         if name in self.databases:
             return self._live_extract(name)
-        return self.spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(self._path(name))
+        rows = self.spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(self._path(name))
+        if name == DROP_FOLDER:
+            rows = rows.selectExpr("*", "concat(_metadata.row_index, '@', _metadata.file_path) as delivery_id")
+        return rows if self.as_of is None else rows.where(F.col("ingested_at") <= moment(self.as_of))
 
     def extract_as_is(self, name: str) -> DataFrame:
         """A database table with whatever columns and types its source returns."""
@@ -102,8 +106,8 @@ class SourceSystems:
                 return current_statistics(materialize(STAT_PAGES.read(self.deliveries()), "stat-pages"))
             case "finance_fournisseurs":
                 return supplier_log.current_suppliers(self.extract(SUPPLIER_LOG))
-            case _ if name in DATABASE_ORIGINS:
-                return self.extract(name).withColumn("source_file", F.lit(DATABASE_ORIGINS[name]))
+            case _ if name in ORIGINS:
+                return self.extract(name).withColumn("source_file", F.lit(ORIGINS[name]))
             case _:
                 return self.extract(name)
 

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from comptoir.functions.times import moment
 from comptoir.operators.frames import measured, union_all
@@ -27,10 +27,13 @@ FILE_TABLES = (
     "marketing_evenements_web",
 )
 
+# Incremental loads filter on these, which a scan can only use if they are stored as numbers.
+_CURSORS = ("ecriture_id",)
+
 
 @dataclass(frozen=True)
 class RawZone:
-    """The raw tables under one folder. Values are stored as text and get their declared types back when read."""
+    """The raw tables under one folder. Plain values are stored as text and get their types back when read."""
 
     spark: SparkSession
     folder: str
@@ -82,4 +85,8 @@ class RawZone:
 
 
 def _as_text(name: str) -> StructType:
-    return StructType([StructField(column, StringType()) for column in parse_schema(RAW_COLUMNS[name]).names])
+    def stored(field: StructField) -> StructField:
+        keeps_type = field.name in _CURSORS or isinstance(field.dataType, ArrayType | StructType)
+        return field if keeps_type else StructField(field.name, StringType())
+
+    return StructType(list(map(stored, parse_schema(RAW_COLUMNS[name]))))

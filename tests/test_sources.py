@@ -15,12 +15,14 @@ from comptoir.sources import supplier_log
 from comptoir.sources.campaign_stats import STAT_PAGES, current_statistics
 from comptoir.sources.databases import DatabaseTable, load_databases
 from comptoir.sources.delimited import BANK_STATEMENTS, DISCOUNT_SHEETS
-from comptoir.sources.documents import documents_as_json
+from comptoir.sources.documents import documents_as_json, with_json
 from comptoir.sources.fixed_width import CLIENT_FILES, ORDER_FILES, inspect_files
 from comptoir.sources.invoices import ALL_INVOICES, TEXT_INVOICES, XML_INVOICES
-from comptoir.sources.schemas import SUPPLIER_LOG
+from comptoir.sources.schemas import DROP_FOLDER, SUPPLIER_LOG
 from comptoir.sources.systems import SourceSystems
 from comptoir.sources.web_events import WEB_EVENT_FILES
+from comptoir.streaming import invoices
+from comptoir.streaming.feeds import read_feed
 from tests.helpers import NEW_YEAR, bag, by_key, deliveries, extract, frame
 
 
@@ -146,6 +148,44 @@ def test_the_first_of_a_repeated_xml_element_counts(spark):
     assert bag(rows, "numero_facture", "fournisseur_nom") == {(" 007", "A & Bé<c>"): 1}
 
 
+def test_every_well_formed_xml_file_is_loaded_and_its_damaged_twins_are_not(spark, zone, tmp_path):
+    def document(prolog="", extra="", name="Bé", root="Invoices"):
+        return f"{prolog}<{root}>{extra}<Invoice><Seller><Name>{name}</Name></Seller></Invoice></{root}>"
+
+    def declared(encoding):
+        return document(f"<?xml version='1.0' encoding='{encoding}'?>\n"), encoding
+
+    entities = '<!DOCTYPE Invoices [<!-- it\'s ] --><!ENTITY e "&#233;"><!ENTITY name "B&e;">]>'
+    plain = [
+        document("<!DOCTYPE Invoices>"),
+        document('<?xml version="1.0"?><!DOCTYPE Invoices SYSTEM "absent>.dtd">'),
+        document(entities, "<![CDATA[&name;]]>", name="&name;"),
+        document(extra="<Invoices>old</Invoices>"),
+        document(extra="<!-- </Invoices> -->"),
+        document(extra="<Note><![CDATA[</Invoices>]]></Note>"),
+        document(root="Invoice"),
+    ]
+    forms = [(text, "utf-8") for text in plain] + list(map(declared, ["ISO-8859-1", "cp1252", "UTF-16", "UTF-16BE"]))
+    files = {}
+    for number, (text, encoding) in enumerate(forms):
+        versions = [text, text[:-2], f"{text}junk", f"{text}<More/>", f"{text}</Invoices>", f"{text}<!-- open"]
+        files |= {f"factures_facturx_{number}_{n}.xml": version.encode(encoding) for n, version in enumerate(versions)}
+        files[f"factures_facturx_{number}_odd.xml"] = text.encode(encoding)[:-1]
+    bomb = "".join(f'<!ENTITY e{level + 1} "{f"&e{level};" * 10}">' for level in range(12))
+    files["factures_facturx_bomb.xml"] = document(f'<!DOCTYPE Invoices [<!ENTITY e0 "a">{bomb}]>', name="&e12;")
+    (outside := tmp_path / "outside.txt").write_text("not for invoices")
+    external = f'<!DOCTYPE Invoices [<!ENTITY e SYSTEM "{outside.as_uri()}">]>'
+    files["factures_facturx_external.xml"] = document(external, name="&e;")
+    expected = {f"factures_facturx_{number}_0.xml": "Bé" for number in range(len(forms))}
+
+    given = deliveries(spark, *files.items())
+    given.write.parquet(inbox := str(tmp_path / "inbox"))
+    invoices.watch_invoices(read_feed(spark, DROP_FOLDER, inbox), zone)
+
+    for rows in (XML_INVOICES.read(given), zone.read(invoices.TABLE)):
+        assert by_key(rows, "source_file", "fournisseur_nom") == expected
+
+
 def test_malformed_xml_gives_no_invoice_at_all(spark):
     whole = f"<Invoices>{INVOICE}</Invoices>"
     malformed = [whole[:-3], whole[:-11], whole + "x", whole + whole, whole.replace("&amp;", "&"), "", b"<a>\xff</a>"]
@@ -243,6 +283,19 @@ def test_each_account_gets_its_newest_complete_pull(spark):
     assert set(bag(statistics, "taux_clic", "envoyes")) == {(Decimal("0.0941"), None)}
 
 
+def test_a_page_with_a_repeated_key_is_valid(spark):
+    text = '{"page": 1, "page": 1, "a_page_suivante": false, "resultats": [{"campagne_id": 1, "campagne_id": 2}]}'
+    statistics = current_statistics(STAT_PAGES.read(deliveries(spark, ("stats_a_1_1.json", text))))
+    assert bag(statistics, "campagne_id") == {(2,): 1}
+
+
+def test_no_text_can_close_the_envelope_in_which_json_is_parsed(spark):
+    endings = ["", '],"x":[1', '],"values":[{"a":2}', '],"closed":true}', ']},"parts":{"x":[1', "]}}", ",{}", " x"]
+    texts = frame(spark, [('{"a":1}' + ending,) for ending in endings], "text string")
+    parsed = with_json(texts, "value", texts.text, "struct<a int>").where("value is not null")
+    assert bag(parsed, "text", "value.a") == {('{"a":1}', 1): 1}
+
+
 def test_completeness_agrees_with_following_the_pages_one_by_one(spark):
     chance = random.Random(2)
     files, expected = [], Counter()
