@@ -23,6 +23,8 @@ ORDER_STATUSES = {"VALIDEE": ("VAL%",), "LIVREE": ("LIV%",), "ANNULEE": ("ANN%",
 # A discount rate as a plain number.
 _RATE_PATTERN = r"-?[0-9]+\.?[0-9]*"
 
+_CLIENTS_PER_STRIPE = 1000
+
 CLIENT_VALUES = ["clinom", "clivil", "clicp"]
 
 
@@ -158,8 +160,15 @@ def plausible_discounts(clients: DataFrame, discounts: DataFrame) -> DataFrame:
     clients = clients.select("row_id", "clicod", F.col("clinom_normalise").alias("key"))
     usable = discounts.where("remise_valide").withColumnRenamed("client_nom_normalise", "other_key")
     pairs = similar_pairs(clients, usable.select(F.col("other_key").alias("key")), NAME_THRESHOLD)
-    offers = pairs.join(usable, "other_key")
-    return clients.join(offers, "key").select("row_id", "client_nom_saisi", "clicod", "remise_pct", "score")
+
+    # A common name makes far more pairs than it has rows, so its clients are spread over several tasks.
+    stripes = clients.groupBy("key").agg(F.ceil(F.count("*") / _CLIENTS_PER_STRIPE).alias("stripes"))
+    spread = lookup(clients, stripes, ["key"], how="inner").selectExpr("*", "pmod(xxhash64(row_id), stripes) as stripe")
+    offers = lookup(pairs.join(usable, "other_key"), stripes, ["key"], how="inner")
+    offers = offers.selectExpr("*", "explode(sequence(0, stripes - 1)) as stripe")
+    tasks = int(clients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = spread.repartition(tasks, "key", "stripe").join(offers, ["key", "stripe"])
+    return found.select("row_id", "client_nom_saisi", "clicod", "remise_pct", "score")
 
 
 def cluster_clients(clients: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 The result is that of listing every claim and offer with equal keys by (days apart, offer id, claim
 date, claim name) and accepting each pair whose two ends are still free. Those pairs are never listed.
 
-A group of checked size is settled inside a task. Of a larger one a task only sees a summary by day,
-from which it says how many offers go from each day to each day; Spark ranks the rows and pairs them up.
+A lone claim simply takes its nearest offer, in the JVM. A contested group of checked size is settled
+inside a task. Of a larger one a task only sees a summary by day, from which it says how many offers go
+from each day to each day; Spark ranks the rows and pairs them up.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.functions.times import days_apart
 from comptoir.operators.day_flows import plan_groups, settle_groups
 from comptoir.operators.frames import union_all
 from comptoir.operators.lookup import keep_known, keep_unknown, lookup
 from comptoir.operators.running import running_total
-from comptoir.storage.scratch import materialize, materialize_counted
+from comptoir.storage.scratch import materialize, materialize_observed
 
 ROWS_PER_TASK_GROUP = 20_000
 
@@ -37,13 +39,21 @@ def assign_nearest(
         offers.select(*keys, F.struct("id", "day").alias("offer")),
     ]
     rows = materialize(union_all(sides), "assignment")
-    large, large_count = materialize_counted(rows.groupBy(*keys).count().where(F.col("count") > group_limit), "groups")
-    if large_count:
-        pairs = _settle_in_tasks(keep_unknown(rows, large, keys, unique=True), keys)
-        pairs = pairs.unionByName(_settle_by_rank(keep_known(rows, large, keys, unique=True), keys))
-    else:
-        pairs = _settle_in_tasks(rows, keys)
-    return pairs.selectExpr(*keys, "claim.day", "claim.name", "offer.id as offer_id", "offer.day as offer_day")
+    sizes = rows.groupBy(*keys).agg(F.count("claim").alias("claims"), F.count("offer").alias("offers"))
+    contested = sizes.where("claims > 1 and offers > 0").selectExpr(*keys, f"claims + offers > {group_limit} as large")
+    contested, kinds = materialize_observed(contested, "groups", F.collect_set("large"))
+    settled = [_settle_uncontested(keep_unknown(rows, contested, keys, unique=True), keys)]
+    for large in kinds:
+        members = keep_known(rows, contested.where(F.col("large") == large), keys, unique=True)
+        settled.append(_settle_by_rank(members, keys) if large else _settle_in_tasks(members, keys))
+    return union_all(settled).selectExpr(*keys, "claim.*", "offer.id as offer_id", "offer.day as offer_day")
+
+
+def _settle_uncontested(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Settle groups that have a single claim or no offer."""
+    claims, offers = (rows.select(*keys, side).where(F.isnotnull(side)) for side in ("claim", "offer"))
+    nearest = F.min_by("offer", F.struct(days_apart("claim.day", "offer.day"), "offer.id")).alias("offer")
+    return lookup(claims, lookup(offers, claims, keys, how="inner").groupBy(*keys).agg(nearest), keys)
 
 
 def _settle_in_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +88,12 @@ def _plan_flows(claims: DataFrame, offers: DataFrame, keys: Sequence[str]) -> Da
 
     Counts per day settle everything but the contests between two equally near offer days, which go by
     id. So the planner starts from each day's first and last id and is given the further ones it asks
-    for, a few hundred per day. Three or four passes are usual, whatever the size of the group.
+    for, a few hundred per day.
+
+    The ranks asked for lie a tenth further from the guess each, so a pass narrows the first open contest to
+    a tenth. It is decided within ``log10(offers) + 2`` passes, and a claim day has at most one contest. Passes
+    and summary are thus bounded by the calendar times the logarithm of the group's size. Contests that do not
+    hang on each other are narrowed together, and three or four passes are usual.
     """
     counts = claims.groupBy(*keys, "claim_day").agg(F.array("claim_day", F.count("*")).alias("claim_count"))
     known_id = F.array("day", "rank", "id")

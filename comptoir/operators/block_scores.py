@@ -47,13 +47,6 @@ def score_blocks(askers: pa.Array, offers: pa.Array, select: Selection, threshol
     return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, ["asker", "offer", "score"]))
 
 
-def all_matches(slices: Slices, threshold: float) -> Matches:
-    """Selection: every pair."""
-    for askers, scores in slices:
-        rows, columns = np.divmod(np.flatnonzero(scores >= threshold), scores.shape[1])
-        yield askers[rows], columns, scores[rows, columns]
-
-
 def best_matches(slices: Slices, threshold: float) -> Matches:
     """Selection: each asker's best offer, the first among equals."""
     for askers, scores in slices:

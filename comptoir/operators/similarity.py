@@ -4,18 +4,18 @@ A key is made of ASCII letters and digits (see ``name_key``). Its trigrams are i
 three characters after adding two blanks before and one after, and the similarity of two keys is the
 number of shared trigrams over the number in either. Null and empty keys match nothing.
 
-Each key's trigrams are ordered from rare to common, and the key is filed under each of them with its
-*tail*: that trigram and the commoner ones. Two keys meet under every trigram they share. Under the
-rarest, their tails hold all that they share and give the exact score; elsewhere they give less. So a
-pair's score is the highest it gets, and no pair is lost by any of these savings:
+Each key's trigrams are ordered from rare to common, and the key is filed under *headings* with its *tail*:
+the trigrams from there on. Under the rarest heading that two keys share, their tails hold all that they
+share and give the exact score; elsewhere they give less. So a pair's score is the highest it gets, and no
+pair is lost by any of these savings:
 
 * Equal keys are compared once, however many rows hold them.
-* A tail too short to reach the threshold is not filed (prefix filter: Bayardo et al., WWW 2007),
-  which keeps most keys away from the common trigrams.
-* When only the best candidate is wanted, the shortest key with a given tail stands for all of them.
-  Under a common trigram, such as that of a legal form, only a few different tails exist.
-* The keys under a trigram are cut into blocks of bounded size. A block is scored as a matrix inside
-  one task, and only its matches become rows.
+* A tail too short to reach the threshold is not filed (prefix filter: Bayardo et al., WWW 2007).
+* The keys under a heading are cut into a grid of blocks of bounded size.
+* A search with a threshold files keys under two trigrams, of which there are enough pairs for the blocks to
+  stay small. Bounds on the tails' lengths and on a bitmap then leave few pairs to be scored, all in the JVM.
+* A search for the best score however low, or for links, can rule out little. It files keys under one trigram
+  and scores each block as a matrix. For the best score, the shortest key with a tail stands for all of them.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.operators.block_scores import Selection, all_matches, best_matches, linking_matches, score_blocks
-from comptoir.operators.frames import union_all
+from comptoir.operators.block_scores import Selection, best_matches, linking_matches, score_blocks
+from comptoir.operators.frames import once, union_all
 from comptoir.operators.lookup import lookup
 from comptoir.storage.scratch import materialize, materialize_counted
 
@@ -37,15 +37,42 @@ KEYS_PER_BLOCK_SIDE = 2000
 _LEAST_KEYS_PER_TASK = 1000
 _MOST_KEYS_PER_TASK = 100_000
 
+# A key of more trigrams than this is filed under single ones.
+_LONG_KEY = 40
+_SAMPLED_ONE_IN = 16
+
 _ROLES = ("asker", "offer")
+_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 
 def similar_pairs(keys: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """All ``(key, other_key, score)`` of two frames' ``key`` columns that reach a positive threshold."""
-    tails, tasks = _tails(_both_sides(keys, candidates.select("key", F.col("key").alias("offer"))), threshold)
-    blocks = _blocks(_side(tails, "asker"), _side(tails, "offer"), tasks)
-    pairs = _score(blocks, all_matches, threshold).groupBy(*_ROLES).agg(F.max("score"))
-    return pairs.toDF("key", "other_key", "score")
+    pairs = scored_pairs(keys, candidates.select("key", F.col("key").alias("value")), threshold)
+    return pairs.where(F.col("score") >= threshold).groupBy(*_ROLES).max("score").toDF("key", "other_key", "score")
+
+
+def scored_pairs(keys: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """Every ``(asker, offer, score)`` that the bounds leave to be scored, for candidates ``(key, value)``."""
+    profiles, tasks = _profiles(_both_sides(keys, candidates))
+    # The grids only spread the work, so a sample of the keys is enough to size them.
+    sample = _filed_under_pairs(profiles.where(F.hash("tail") % _SAMPLED_ONE_IN == 0), threshold).groupBy("heading")
+    counts = sample.agg(*((F.count(role) * _SAMPLED_ONE_IN + 1).alias(f"{role}_count") for role in _ROLES))
+    crowded = materialize(counts.where(F.greatest(*counts.columns[1:]) > KEYS_PER_BLOCK_SIDE), "crowded-headings")
+
+    filed = lookup(_filed_under_pairs(profiles, threshold), crowded, ["heading"]).fillna(1, counts.columns[1:])
+    placed = filed.withColumn("row", _stripes("asker")).withColumn("column", _stripes("offer"))
+    placed = placed.withColumn("block", F.xxhash64("heading", "row", "column"))
+    asked, offered = (_side(placed, role).repartition(tasks, "block").alias(role[0]) for role in _ROLES)
+
+    # Each bit in which the bitmaps differ is a trigram that only one of the keys has.
+    differing = " + ".join(f"bit_count(a.{word} ^ o.{word})" for word in _BITMAP)
+    most = f"least(a.reach, o.reach, (a.usable + o.usable - ({differing})) div 2)"
+    promising = F.expr(f"{most} / (a.size + o.size - {most})") >= threshold
+    skip_alike = F.expr("a.skipped != '' and right(a.skipped, 3) = right(o.skipped, 3)")
+    met_under_a_rarer_heading = skip_alike | F.arrays_overlap(_trigrams("a.skipped"), _trigrams("o.skipped"))
+    shared = F.size(F.array_intersect(_trigrams("a.tail"), _trigrams("o.tail")))
+    meetings = asked.join(offered, "block").where(promising & ~met_under_a_rarer_heading)
+    return meetings.select(*_ROLES, once(shared / (F.expr("a.size + o.size") - shared)).alias("score"))
 
 
 def similarity_links(names: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
@@ -66,22 +93,25 @@ def most_similar(keys: DataFrame, candidates: DataFrame, threshold: float = 0.0)
     Ties go to the least value, which must not be null. A key is left out if it shares no trigram
     with any candidate or if its best score is below the threshold.
     """
-    tails, tasks = _tails(_both_sides(keys, candidates.select("key", F.col("value").alias("offer"))), threshold)
-    shortest = _side(tails, "offer").groupBy("tail").agg(F.min(F.struct("size", "offer")).alias("shortest"))
-    blocks = _blocks(_side(tails, "asker"), shortest.select("tail", "shortest.*"), tasks)
-    matches = _score(blocks.withColumn("offers", F.sort_array("offers")), best_matches, threshold)
+    if threshold:
+        matches = scored_pairs(keys, candidates, threshold).where(F.col("score") >= threshold)
+    else:
+        tails, tasks = _tails(_both_sides(keys, candidates), threshold)
+        shortest = _side(tails, "offer").groupBy("tail").agg(F.min(F.struct("size", "offer")).alias("shortest"))
+        blocks = _blocks(_side(tails, "asker"), shortest.select("tail", "shortest.*"), tasks)
+        matches = _score(blocks.withColumn("offers", F.sort_array("offers")), best_matches, threshold)
     best = matches.groupBy("asker").agg(F.min(F.struct((-F.col("score")).alias("loss"), "offer")).alias("best"))
     return best.selectExpr("asker as key", "-best.loss as score", "best.offer as value")
 
 
-def _both_sides(keys: DataFrame, offers: DataFrame) -> DataFrame:
+def _both_sides(keys: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row per key, with an ``asker`` if it looks for candidates and an ``offer`` if it is one."""
-    sides = union_all([keys.select("key", F.lit(True).alias("asks")), offers])
+    sides = union_all([keys.selectExpr("key", "true as asks"), candidates.selectExpr("key", "value as offer")])
     return sides.groupBy("key").agg(F.when(F.max("asks"), F.col("key")).alias("asker"), F.min("offer").alias("offer"))
 
 
-def _tails(names: DataFrame, threshold: float) -> tuple[DataFrame, int]:
-    """Each key's ``size`` in trigrams and every ``tail`` that could reach the threshold, and the tasks they need."""
+def _profiles(names: DataFrame) -> tuple[DataFrame, int]:
+    """Each key's ``size`` in trigrams, with the ``usable`` ones that both sides have as its ``tail``; and the tasks."""
     names, count = materialize_counted(names, "names")
     tasks = _task_count(names, count)
     padded = F.concat(F.lit("  "), "key", F.lit(" "))
@@ -90,11 +120,56 @@ def _tails(names: DataFrame, threshold: float) -> tuple[DataFrame, int]:
     trigrams = names.repartition(tasks, *names.columns).withColumn("start", starts).withColumn("trigram", trigram)
 
     meetings = trigrams.groupBy("trigram").agg((F.count("asker").cast("double") * F.count("offer")).alias("meetings"))
-    rare_first = F.array_join(F.sort_array(F.collect_set(F.struct("meetings", "trigram")))["trigram"], "")
-    profiles = trigrams.join(_per_trigram(meetings), "trigram").groupBy(*names.columns).agg(rare_first.alias("tail"))
+    rare_first = F.sort_array(F.collect_set(F.struct("meetings", "trigram")))
+    tail = F.array_join(F.filter(rare_first, lambda found: found["meetings"] > 0)["trigram"], "")
+    profiles = trigrams.join(_per_trigram(meetings), "trigram").groupBy(*names.columns)
+    profiles = materialize(profiles.agg(F.size(rare_first).alias("size"), tail.alias("tail")).drop("key"), "trigrams")
+    return profiles.where("tail != ''").withColumn("usable", F.expr("int(octet_length(tail) / 3)")), tasks
+
+
+def _filed_under_pairs(profiles: DataFrame, threshold: float) -> DataFrame:
+    """Each key in each of its roles under every ``heading`` from which ``reach`` shared trigrams would be enough.
 
-    sized = materialize(profiles.drop("key"), "trigrams").withColumn("size", F.expr("int(octet_length(tail) / 3)"))
-    cuts = sized.withColumn("kept", F.explode(F.sequence(F.lit(1), "size"))).where(F.expr("kept / size") >= threshold)
+    A heading is the trigrams at ``first`` and ``second``, and the rarer ones are ``skipped``. Keys that may match
+    on one trigram, or on too many pairs to list, leave out the first. Of two matching keys, one must still be able
+    to share ``2t / (1 + t)`` of its trigrams, so weaker askers wait in a ``lane`` that only stronger offers enter.
+    """
+    in_pairs = f"{threshold}D > 1 / 3 and {_LONG_KEY} / size >= {threshold}D"
+    alone = f"{threshold}D <= 1 / 3 or size > {_LONG_KEY}"
+    lane = f"if(reach / (2 * size - reach) >= {threshold}D, 0, 1)"
+    bitmap = (
+        f"aggregate(codes, 0L, (bits, c) -> bits ^ if(pmod(c div 64, 4) = {part}, shiftleft(1L, c), 0)) as {word}"
+        for part, word in enumerate(_BITMAP)
+    )
+    return (
+        profiles.where(f"usable / size >= {threshold}D")
+        .withColumn("codes", once(F.transform(_trigrams("tail"), lambda trigram: F.hash(trigram))))
+        .selectExpr(*_ROLES, "size", "usable", "tail", f"inline(array(struct({', '.join(bitmap)})))")
+        .selectExpr("*", "explode(array(true, false)) as asks")
+        .where("if(asks, asker is not null, offer is not null)")
+        .selectExpr("*", f"explode(sequence(1, least(usable, int(usable - {threshold}D * size) + 3))) as second")
+        .selectExpr("*", f"explode(sequence(0, if({in_pairs}, second - 1, 0))) as first")
+        .selectExpr("*", "usable - second + 1 + least(first, 1) as reach")
+        .where(f"reach / size >= {threshold}D and (first > 0 or {alone})")
+        .selectExpr("*", f"explode(if(asks, array({lane}), sequence(0, 1 - {lane}))) as lane")
+        .selectExpr(
+            "if(asks, asker, null) as asker",
+            "if(asks, null, offer) as offer",
+            *("size", "usable", "tail", "reach", *_BITMAP),
+            "xxhash64(lane, right(left(tail, 3 * first), 3), substr(tail, 3 * second - 2, 3)) as heading",
+            "concat(left(tail, 3 * first - 3), substr(tail, 3 * first + 1, 3 * (second - first - 1))) as skipped",
+        )
+    )
+
+
+def _trigrams(strung_together: str) -> Column:
+    return F.regexp_extract_all(strung_together, F.lit("..."), 0)
+
+
+def _tails(names: DataFrame, threshold: float) -> tuple[DataFrame, int]:
+    """:func:`_profiles` with every ``tail`` that could reach the threshold."""
+    sized, tasks = _profiles(names)
+    cuts = sized.withColumn("kept", F.explode(F.sequence(F.lit(1), "usable"))).where(F.expr("kept / size") >= threshold)
     return cuts.withColumn("tail", F.expr("right(tail, 3 * kept)")).drop("kept"), tasks
 
 

@@ -1,17 +1,21 @@
 """The distributed operators against brute force, on random rows with hot keys, ties and nulls."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import accumulate, combinations, groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from comptoir.models.catalog import Models
 from comptoir.operators import similarity
 from comptoir.operators.assignment import assign_nearest
 from comptoir.operators.components import connected_components
+from comptoir.operators.day_flows import plan_groups
 from comptoir.operators.duplicates import flag_duplicates, keep_first, keep_last
 from comptoir.operators.lookup import flag_known, keep_unknown
 from comptoir.operators.nearest import nearest_by_date
@@ -33,7 +37,8 @@ def random_keys(chance, count):
     syllables = ["BA", "RO", "SARL", "A", "TEX", "12", "OUTIL", "K"]
     keys = ["".join(chance.choices(syllables, k=chance.randint(1, 6))) for _ in range(count)]
     long_key = "".join(random.Random(0).choices("ABCDEFGHIJ", k=900))
-    return [*keys, "", None, "A" * 40, long_key + keys[0]]
+    of_every_length = [long_key[: chance.randrange(1, 130)] for _ in range(count // 5)]
+    return [*keys, "", None, "A" * 40, long_key + keys[0], *of_every_length]
 
 
 @pytest.fixture
@@ -41,7 +46,7 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(similarity, "KEYS_PER_BLOCK_SIDE", 10)
 
 
-@pytest.mark.parametrize("threshold", [0.2, 0.5, 1.0])
+@pytest.mark.parametrize("threshold", [0.2, 1 / 3, 0.5, 0.7, 1.0])
 def test_similar_pairs_misses_nothing(spark, small_blocks, threshold):
     chance = random.Random(threshold)
     left, right = random_keys(chance, 200), random_keys(chance, 150)
@@ -80,6 +85,15 @@ def test_similarity_links_connect_what_all_pairs_would_inside_each_scope(spark,
     assert brute_force.components(links) == brute_force.components(pairs)
 
 
+def test_the_pairs_scored_grow_about_as_the_names_do(spark, data_root):
+    def scored(scale):
+        models = Models.from_extracts(spark, str(data_root / scale))
+        names = models.stage_discounts.where("remise_valide").selectExpr("client_nom_normalise as key", "key as value")
+        return similarity.scored_pairs(models.clients.selectExpr("clinom_normalise as key"), names, 0.5).count()
+
+    assert 0 < scored("sf0.1") <= 20 * scored("sf0.01")
+
+
 def test_a_crowd_of_near_copies_is_linked_without_listing_its_pairs(spark):
     crowd = spark.range(1500).selectExpr("0 as town", "concat('BREZACOUTILLAGESARL', id) as key", "id as value")
     links = set(bag(similarity.similarity_links(crowd, ["town"], 0.5)))
@@ -178,6 +192,30 @@ def test_assignment_of_crowded_groups_whatever_their_calendar(spark, group_limit
     assert bag(found, "k", "day", "name", "offer_id") == Counter((*claim, offer) for claim, offer in expected.items())
 
 
+def test_lone_claims_never_enter_python(spark):
+    claims = frame(spark, [(1, day(5), "a"), (2, day(5), "a"), (2, day(6), "b")], "k int, day date, name string")
+    offers = frame(spark, [(1, day(7), 8), (1, day(3), 9), (1, day(0), 1)], "k int, day date, id bigint")
+    found = assign_nearest(claims, offers, ["k"], group_limit=0)
+    assert bag(found, "k", "offer_id") == {(1, 8): 1, (2, None): 2}
+    assert "Python" not in final_plan(found)
+
+
+@pytest.mark.parametrize(("claim_days", "per_day"), [(1, 10**3), (1, 10**9), (6, 10**9)])
+def test_planning_a_huge_group_takes_a_logarithmic_number_of_passes_per_claim_day(claim_days, per_day):
+    def known(offer_day, rank):
+        """Ids that are as far from evenly spaced as interpolation could fear."""
+        bent = int(2**52 * (rank / per_day) ** (9 if offer_day % 4 else 0.2))
+        return [offer_day, rank, (bent + rank) * 16 + offer_day]
+
+    claims = pa.array([[[2 * number + 1, per_day] for number in range(claim_days)]])
+    ids = [known(2 * number, rank) for number in range(claim_days + 1) for rank in (0, per_day - 1)]
+    passes = 1
+    while asked := [flow for flow in plan_groups(claims, pa.array([ids]))[0].as_py() if flow["claim_day"] is None]:
+        ids += [known(flow["day"], flow["first_rank"]) for flow in asked]
+        passes += 1
+    assert 1 < passes <= 1 + claim_days * (math.log10(per_day) + 2)
+
+
 def test_running_total_carries_a_hot_group_across_slices(spark):
     chance = random.Random(7)
     rows = [
