@@ -1,4 +1,4 @@
-"""The three history tables. Each is caught up on the earlier extracts, then updated with the latest."""
+"""The three history tables, and what is read from past states."""
 
 from __future__ import annotations
 
@@ -14,10 +14,12 @@ from comptoir.models.catalog import Models
 from comptoir.operators.frames import measured
 from comptoir.plans.sandbox import new_warehouse
 from comptoir.reports.finance import bank_account_changes
+from comptoir.sources.schemas import SUPPLIER_LOG
+from comptoir.sources.supplier_log import suppliers_seen_at
 from comptoir.sources.systems import SourceSystems
 from comptoir.storage.warehouse import Warehouse
 
-LAST_SUPPLIER_SNAPSHOTS = (datetime(2026, 7, 1, 5), datetime(2026, 9, 1, 5))
+SUPPLIER_SNAPSHOTS = [datetime(2026, month, 1, 5) for month in (1, 3, 5, 7, 9)]
 
 
 def snapshot_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +33,10 @@ def snapshot_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each supplier that the periodic snapshots saw."""
-    sources, warehouse = SourceSystems(spark, data_dir), new_warehouse(spark)
-    for until in LAST_SUPPLIER_SNAPSHOTS:
-        facts.record_supplier_history(warehouse, sources.supplier_snapshots(until))
+    """Every version of each supplier that the periodic snapshots saw, run by run."""
+    log, warehouse = SourceSystems(spark, data_dir).extract(SUPPLIER_LOG), new_warehouse(spark)
+    for moment in SUPPLIER_SNAPSHOTS:
+        facts.record_supplier_history(warehouse, suppliers_seen_at(log, [moment]))
     return warehouse.read("snapshot_suppliers")
 
 
@@ -46,13 +48,13 @@ def orders_with_client_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_bank_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change of bank account in the supplier history, with the entries posted under the new account."""
-    models = Models.from_extracts(spark, data_dir)
-    snapshots = models.raw.supplier_snapshots(LAST_SUPPLIER_SNAPSHOTS[-1])
-    return bank_account_changes(facts.record_supplier_history(new_warehouse(spark), snapshots), models.ledger_entries)
+    """Each change of bank account in the supplier log, with the entries posted under the new account."""
+    sources = SourceSystems(spark, data_dir)
+    return bank_account_changes(sources.extract(SUPPLIER_LOG), Models(sources).ledger_entries)
 
 
 def _record(extracts: DataFrame, record: Callable[[Warehouse, DataFrame], DataFrame]) -> DataFrame:
+    """Catch up on the earlier extracts, then update with the latest."""
     warehouse = new_warehouse(extracts.sparkSession)
     record(warehouse, extracts.where(F.col("ingested_at") < measured(extracts, F.max("ingested_at"))))
     return record(warehouse, extracts)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.functions.numbers import or_zero, ratio, share, total
-from comptoir.functions.times import day_of
+from comptoir.functions.text import empty_to_null, name_key
 from comptoir.operators.frames import side_by_side
+from comptoir.operators.lookup import lookup
+from comptoir.operators.running import running_total
+from comptoir.sources.supplier_log import LOG_ORDER
+from comptoir.storage.scratch import materialize
 
 
 def match_rates(reconciliation: DataFrame) -> DataFrame:
@@ -23,45 +27,56 @@ def match_rates(reconciliation: DataFrame) -> DataFrame:
 
 
 def invoicing_by_supplier(reconciliation: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Per supplier: how much arrives as scans and how much is left to match by hand, to pick whom to migrate first."""
-    scanned, unmatched = F.col("canal") == "non_structure", ~F.col("rapprochee")
-    counts = reconciliation.groupBy("fournisseur_id").agg(
+    """Per supplier: how much arrives as scans and how much is left to match by hand, to pick whom to migrate first.
+
+    Scans often lack a readable company number. Such an invoice counts for the one supplier that has its
+    name, and otherwise in the row without a supplier, so the totals are those of :func:`match_rates`.
+    """
+    by_name = suppliers.groupBy(empty_to_null(name_key("raison_sociale")).alias("key"))
+    by_name = by_name.agg(F.when(F.count("*") == 1, F.min("fournisseur_id")).alias("named_id"))
+    invoices = lookup(reconciliation.withColumn("key", name_key("fournisseur_nom")), by_name, ["key"])
+    scanned, unmatched, amount = F.col("canal") == "non_structure", ~F.col("rapprochee"), F.col("montant_ttc_eur")
+    counts = invoices.groupBy(F.coalesce("fournisseur_id", "named_id").alias("fournisseur_id")).agg(
         F.count("*").alias("nb_factures"),
         share(scanned).alias("part_non_structurees"),
         F.count_if(unmatched).alias("nb_non_rapprochees"),
         F.count_if(unmatched & scanned).alias("nb_non_rapprochees_non_structurees"),
-        or_zero(total(F.when(unmatched, F.col("montant_ttc_eur")))).alias("montant_non_rapproche_eur"),
-    )
-    return suppliers.select("fournisseur_id", "raison_sociale").join(counts, "fournisseur_id")
-
-
-def bank_account_changes(supplier_history: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each change of a supplier's bank account, with what was posted under the new one: the sum at stake in a fraud."""
-    in_time = Window.partitionBy("fournisseur_id").orderBy("valid_from")
-    accounts = supplier_history.select("fournisseur_id", "valid_from", F.trim("iban").alias("iban"))
-    changes = (
-        accounts.withColumn("previous", F.lag(F.struct("iban")).over(in_time))
-        .where("previous is not null and previous.iban is distinct from iban")
-        .select(
-            "fournisseur_id",
-            "valid_from",
-            F.lead("valid_from").over(in_time).alias("valid_to"),
-            F.col("previous.iban").alias("ancien_iban"),
-            F.col("iban").alias("nouvel_iban"),
-        )
+        or_zero(total(F.when(unmatched, amount))).alias("montant_non_rapproche_eur"),
+        or_zero(total(F.when(unmatched & scanned, amount))).alias("montant_non_rapproche_non_structure_eur"),
     )
+    named = lookup(counts, suppliers.select("fournisseur_id", "raison_sociale"), ["fournisseur_id"])
+    return named.select("fournisseur_id", "raison_sociale", *counts.columns[1:])
+
+
+def bank_account_changes(supplier_log: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each change of a supplier's bank account, with what was posted under the new one: the sum at stake in a fraud.
+
+    Changes come from the log, so one that was soon undone is listed too. A change dates from when it was
+    first read, and covers the entries from that day until the day of the next.
+    """
+    writes = supplier_log.where("cdc_operation in (2, 4)").groupBy("fournisseur_id", *LOG_ORDER)
+    writes = writes.agg(F.min("ingested_at").alias("valid_from"), F.min(F.trim("iban")).alias("nouvel_iban"))
+    writes = running_total(writes, ["fournisseur_id"], LOG_ORDER, F.lit(1), "step")
+    before = writes.selectExpr("fournisseur_id", "step + 1 as step", "nouvel_iban as ancien_iban")
+    changes = writes.join(before, ["fournisseur_id", "step"]).where("ancien_iban is distinct from nouvel_iban")
+
+    changes = running_total(changes, ["fournisseur_id"], ["step"], F.lit(1), "change")
+    following = changes.selectExpr("fournisseur_id", "change - 1 as change", "valid_from as valid_to")
+    change = ["fournisseur_id", "change"]
+    changes = materialize(changes.join(following, change, "left"), "account-changes")
+
+    # Only a change that outlasts its day can cover an entry, so both sides are bounded by the calendar.
+    lasting = changes.where("valid_to is null or date(valid_to) > date(valid_from)")
     days = entries.groupBy("fournisseur_id", "date_ecriture").agg(
         F.count("*").alias("entries"), total("montant_ttc_eur").alias("amount")
     )
-    posted = F.col("date_ecriture")
-    covered = (posted >= day_of("valid_from")) & (F.isnull("valid_to") | (posted < day_of("valid_to")))
-    return (
-        changes.join(days, "fournisseur_id", "left")
-        .groupBy(*changes.columns)
-        .agg(
-            or_zero(F.sum(F.when(covered, F.col("entries")))).alias("nb_ecritures"),
-            or_zero(total(F.when(covered, F.col("amount")))).alias("montant_ttc_eur"),
-        )
+    covered = F.expr("date_ecriture >= date(valid_from) and (valid_to is null or date_ecriture < date(valid_to))")
+    posted = lookup(days, lasting, ["fournisseur_id"], how="inner", where=covered)
+    posted = posted.groupBy(*change).agg(F.sum("entries").alias("entries"), total("amount").alias("amount"))
+    return changes.join(posted, change, "left").select(
+        *("fournisseur_id", "valid_from", "valid_to", "ancien_iban", "nouvel_iban"),
+        or_zero("entries").alias("nb_ecritures"),
+        or_zero("amount").alias("montant_ttc_eur"),
     )
 
 
