@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from comptoir.functions.times import moment, utc_now
 from comptoir.governance.policies import POLICIES
 from comptoir.jobs import facts
+from comptoir.jobs.budget import calendar_span, current_budget
 from comptoir.models.catalog import Models
+from comptoir.models.cross_domain import calendar
 from comptoir.operators.frames import union_all
 from comptoir.quality.checks import CHECKS, summarise
 from comptoir.quality.freshness import stale_tables
@@ -33,7 +35,7 @@ MARTS = tuple(POLICIES)
 BUILD_LOG = "logs/builds"
 
 # These come last and read what the domains have stored.
-_CROSS_DOMAIN_MARTS = ("dim_date", "budget_variance", "monthly_synthesis", "quality_synthesis")
+_CROSS_DOMAIN_MARTS = ("budget_variance", "monthly_synthesis", "quality_synthesis")
 
 
 class Outcome(Enum):
@@ -63,8 +65,23 @@ def build_warehouse(
         logger.info("build of %s waits for %s", run_day, ", ".join(stale))
         return Outcome.WAITING
 
+    histories = {
+        "clients": lambda: facts.record_client_history(warehouse, raw.full_extracts("ventes_clients")),
+        "suppliers": lambda: facts.record_supplier_history(warehouse, raw.supplier_snapshots(now)),
+        "contacts": lambda: facts.record_contact_history(warehouse, raw.full_extracts("marketing_contacts")),
+    }
+    run_together(raw.spark, histories)
+    models = build_marts(raw, warehouse, full_refresh=full_refresh)
+
+    report = summarise(run_checks(models, warehouse))
+    report = report.withColumns({"run_day": F.lit(run_day), "logged_at": moment(utc_now())})
+    builds.append(report, bookmark={"last_day": max(last_day, run_day.isoformat())})
+    return Outcome.BUILT
+
+
+def build_marts(raw: RawData, warehouse: Warehouse, *, full_refresh: bool = False) -> Models:
+    """Store every mart, the domains side by side, and return models that read the stored tables."""
     models = Models(raw)
-    _lay_groundwork(models, warehouse, now)
     domains = {
         "sales": lambda: _sales(models, warehouse, full_refresh),
         "finance": lambda: _finance(models, warehouse, full_refresh),
@@ -73,14 +90,11 @@ def build_warehouse(
         "support": lambda: _publish(models, warehouse, "fact_tickets"),
         "articles": lambda: _publish(models, warehouse, "dim_stock_articles"),
         "movements": lambda: _publish(models, warehouse, "fact_stock_movements"),
+        "budget": lambda: _budget(models, warehouse),
     }
     run_together(raw.spark, domains)
     run_together(raw.spark, {name: partial(_publish, models, warehouse, name) for name in _CROSS_DOMAIN_MARTS})
-
-    report = summarise(run_checks(models, warehouse))
-    report = report.withColumns({"run_day": F.lit(run_day), "logged_at": moment(utc_now())})
-    builds.append(report, bookmark={"last_day": max(last_day, run_day.isoformat())})
-    return Outcome.BUILT
+    return models
 
 
 def run_checks(models: Models, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -102,17 +116,9 @@ def published_row_counts(warehouse: Warehouse) -> DataFrame:
     return union_all(counts)
 
 
-def _lay_groundwork(models: Models, warehouse: Warehouse, now: datetime) -> None:
-    """What comes before any mart: the budget and the histories, and meanwhile the first passes of the matching."""
-    raw = models.raw
-    steps = {
-        "budget": lambda: _publish(models, warehouse, "sales_budget"),
-        "clients": lambda: facts.record_client_history(warehouse, raw.full_extracts("ventes_clients")),
-        "suppliers": lambda: facts.record_supplier_history(warehouse, raw.supplier_snapshots(now)),
-        "contacts": lambda: facts.record_contact_history(warehouse, raw.full_extracts("marketing_contacts")),
-        "matching": lambda: models.prepared("dim_client", "campaign_statistics"),
-    }
-    run_together(raw.spark, steps)
+def _budget(models: Models, warehouse: Warehouse) -> None:
+    models.sales_budget = current_budget(warehouse)
+    models.dim_date = warehouse.publish("dim_date", calendar(warehouse.spark, calendar_span(warehouse)))
 
 
 def _sales(models: Models, warehouse: Warehouse, full_refresh: bool) -> None:
@@ -123,7 +129,8 @@ def _sales(models: Models, warehouse: Warehouse, full_refresh: bool) -> None:
 
 def _finance(models: Models, warehouse: Warehouse, full_refresh: bool) -> None:
     suppliers = _publish(models, warehouse, "dim_supplier")
-    ledger = facts.load_ledger(warehouse, models.raw.read("finance_ecritures"), suppliers, full_refresh=full_refresh)
+    whole = full_refresh or not warehouse.table("fact_ledger_entries").has_rows
+    ledger = facts.load_ledger(warehouse, models.raw.read("finance_ecritures"), suppliers, full_refresh=whole)
     models.fact_ledger_entries = models.ledger_entries = ledger
     _publish(models, warehouse, "reconcile_invoices")
 

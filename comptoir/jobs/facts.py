@@ -1,8 +1,8 @@
 """Incremental loads of the three large facts, and the updates of the three history tables.
 
-A cursor never looks back. ``full_refresh`` rebuilds a fact from all raw rows instead, which takes in
-the rows that came late and is the way to change its schema. Like a first load, it keeps every row of
-a repeated order number.
+A cursor never looks back. :func:`replace_fact` stores a rebuild from all raw rows instead, which takes in
+the rows that came late and is the way to change a schema. Like a first load, it keeps every row of a
+repeated order number.
 """
 
 from __future__ import annotations
@@ -22,27 +22,33 @@ from comptoir.storage.warehouse import Warehouse
 BEGINNING_OF_TIME = datetime(1900, 1, 1)
 
 
+def replace_fact(warehouse: Warehouse, name: str, rebuilt: DataFrame) -> DataFrame:
+    """Replace a fact by its full rebuild, laid out so that incremental loads can go on from it."""
+    table = warehouse.table(name)
+    table.replace(rebuilt, partition=monthly_partition("ingested_at") if name == "fact_orders" else None)
+    return table.read()
+
+
 def load_orders(warehouse: Warehouse, order_fact: DataFrame, *, full_refresh: bool = False) -> DataFrame:
     """Add the orders landed since the last load; a re-exported order number replaces its earlier rows."""
-    table, by_load_month = warehouse.table("fact_orders"), monthly_partition("ingested_at")
     if full_refresh:
-        table.replace(order_fact, partition=by_load_month)
-    else:
-        cursor = stored_cursor(table, "ingested_at", moment(BEGINNING_OF_TIME))
-        delete_and_insert(table, order_fact.where(F.col("ingested_at") > cursor), "cmdnum", by_load_month)
+        return replace_fact(warehouse, "fact_orders", order_fact)
+    table = warehouse.table("fact_orders")
+    landed = order_fact.where(F.col("ingested_at") > stored_cursor(table, "ingested_at", moment(BEGINNING_OF_TIME)))
+    delete_and_insert(table, landed, "cmdnum", monthly_partition("ingested_at"))
     return table.read()
 
 
 def load_ledger(
     warehouse: Warehouse, raw_entries: DataFrame, suppliers: DataFrame, *, full_refresh: bool = False
 ) -> DataFrame:
-    """Add the entries above the highest stored id. Stored entries, and their supplier flag, never change."""
-    table = warehouse.table("fact_ledger_entries")
+    """Add the entries above the highest stored id, or 0. Stored entries, and their supplier flag, never change."""
+    name = "fact_ledger_entries"
     if full_refresh:
-        table.replace(finance.ledger_fact(finance.clean_ledger(raw_entries), suppliers))
-    else:
-        entries = finance.clean_ledger_after(raw_entries, stored_cursor(table, "ecriture_id", F.lit(0)))
-        table.append(finance.ledger_fact(entries, suppliers))
+        return replace_fact(warehouse, name, finance.ledger_fact(finance.clean_ledger(raw_entries), suppliers))
+    table = warehouse.table(name)
+    entries = finance.clean_ledger_after(raw_entries, stored_cursor(table, "ecriture_id", F.lit(0)))
+    table.append(finance.ledger_fact(entries, suppliers))
     return table.read()
 
 

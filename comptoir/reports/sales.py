@@ -113,3 +113,12 @@ def variance_bridge(variance: DataFrame) -> DataFrame:
         for number, (name, amount, level) in enumerate(bars, start=1)
     )
     return variance.select("mois", rows_of(*steps))
+
+
+def budget_overview(budget: DataFrame, calendar: DataFrame, variance: DataFrame) -> DataFrame:
+    """Every budgeted month with its days in the calendar and, where there were sales, its gaps."""
+    days = by_month(calendar, "date_jour", F.count("*").alias("days"))
+    gaps = ["ecart_volume", "ecart_prix", "ecart_total"]
+    months = budget.join(days, "mois", "left").join(variance.select("mois", *gaps), "mois", "left")
+    planned = (F.col("budget_qte") * F.col("budget_prix_moyen")).cast(TOTAL).alias("ca_budget")
+    return months.select(*budget.columns, planned, or_zero("days").cast("int").alias("nb_jours"), *gaps)
