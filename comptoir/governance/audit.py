@@ -1,61 +1,76 @@
-"""Verification of the policies by really reading every mart as every role."""
+"""Comparing grants with expectations, by really reading every stored mart as every role."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.governance.policies import POLICIES, ROLES, AccessDenied, grant_of, read_as, views_by_role
-from comptoir.operators.frames import literal_frame, side_by_side
+from comptoir.governance.expectations import Expectations, Expected
+from comptoir.governance.policies import AccessDenied, Policies, read_as
+from comptoir.operators.frames import literal_frame, union_all
 from comptoir.session import run_together
+from comptoir.storage.warehouse import Warehouse
 
-# Columns that must stay out of these roles' reach, whatever becomes of the grants.
-SECRETS = {("dim_supplier", "direction"): ["iban"], ("dim_supplier", "agent_ia"): ["iban"]}
+BANK_ACCOUNT = "iban"
 
+_NO_ACCESS = Expected(rows="false", hidden=(BANK_ACCOUNT,))
 _OUTCOME = (
-    "role_name string, table_name string, granted boolean, visible_rows bigint, entitled_rows bigint, conforms boolean"
+    "role_name string, table_name string, expected_granted boolean, granted boolean, visible_rows bigint,"
+    " rows_exposed bigint, rows_withheld bigint, columns_exposed array<string>"
 )
 
 
 class PolicyViolation(RuntimeError):
-    """Some role reads more, or less, than its policy says."""
-
-
-def audit_access(spark: SparkSession, model: Callable[[str], DataFrame]) -> DataFrame:
-    """One row per role and mart: what the role got, what its policy entitles it to, and whether they agree."""
-    audits = run_together(spark, {table: partial(_audit_table, table, model) for table in POLICIES})
-    return literal_frame(spark, chain.from_iterable(audits.values()), _OUTCOME)
-
-
-def _audit_table(table: str, model: Callable[[str], DataFrame]) -> list[tuple]:
-    rows = model(table)
-    counts = _count_both_ways(table, rows)
-    outcome = []
-    for role in ROLES:
-        visible, entitled = counts.get(f"visible_{role}"), counts.get(f"entitled_{role}")
-        leaked = any(_reads(role, table, rows, column) for column in SECRETS.get((table, role), ()))
-        outcome.append((role, table, visible is not None, visible, entitled, visible == entitled and not leaked))
+    """Some role reads more, or less, than it should."""
+
+
+def audit_access(warehouse: Warehouse, grants: Policies, expectations: Expectations) -> DataFrame:
+    """One row per role and mart that either side names: what the role gets, and how that departs from what it should.
+
+    ``visible_rows`` is null for a refusal. ``conforms`` is false on any departure.
+    """
+    roles = list(dict.fromkeys(chain(expectations, *grants.values())))
+    tables = dict.fromkeys(chain(grants, *expectations.values()))
+    audit = partial(_audit_table, warehouse, grants, expectations, roles)
+    found = run_together(warehouse.spark, {table: partial(audit, table) for table in tables})
+    conforms = "granted = expected_granted and rows_exposed + rows_withheld + size(columns_exposed) = 0"
+    return literal_frame(warehouse.spark, chain(*found.values()), _OUTCOME).withColumn("conforms", F.expr(conforms))
+
+
+def _audit_table(
+    warehouse: Warehouse, grants: Policies, expectations: Expectations, roles: list[str], table: str
+) -> list[tuple]:
+    rows = warehouse.read(table)
+    expected = {role: expectations.get(role, {}).get(table, _NO_ACCESS) for role in roles}
+    views = {}
+    for role in roles:
+        due = views[role, "due"] = rows.where(expected[role].rows)
+        try:
+            views[role, "seen"] = warehouse.read_as(role, table, policies=grants)
+        except AccessDenied:
+            continue
+        views[role, "rightly seen"] = read_as(role, table, due, policies=grants)
+
+    counts, outcome = _row_counts(views), []
+    for role in roles:
+        view = views.get((role, "seen"))
+        seen, rightly = counts.get((role, "seen")), counts.get((role, "rightly seen"), 0)
+        exposed = [name for name in expected[role].hidden if view is not None and name in view.columns]
+        flags = expected[role] is not _NO_ACCESS, view is not None
+        outcome.append((role, table, *flags, seen, (seen or 0) - rightly, counts[role, "due"] - rightly, exposed))
     return outcome
 
 
-def _count_both_ways(table: str, rows: DataFrame) -> dict[str, int]:
-    """Count through each role's view, and again on the unprotected rows with the declared conditions."""
-    grants = {role: grant for role in ROLES if (grant := grant_of(role, table))}
-    entitled = rows.agg(*(F.count_if(F.expr(grant.rows)).alias(f"entitled_{role}") for role, grant in grants.items()))
-    visible = (
-        view.agg(*(F.count("*").alias(f"visible_{role}") for role in roles))
-        for roles, view in views_by_role(table, rows)
-    )
-    return side_by_side([entitled, *visible]).first().asDict()
-
-
-def _reads(role: str, table: str, rows: DataFrame, column: str) -> bool:
-    try:
-        read_as(role, table, rows, [column])
-    except AccessDenied:
-        return False
-    return True
+def _row_counts[Name](views: dict[Name, DataFrame]) -> dict[Name, int]:
+    """Count all views in one job, and those that are the same query only once."""
+    distinct, numbers = [], {}
+    for name, view in views.items():
+        numbers[name] = next((n for n, other in enumerate(distinct) if view.sameSemantics(other)), len(distinct))
+        if numbers[name] == len(distinct):
+            distinct.append(view)
+    numbered = union_all(view.select(F.lit(number).alias("view")) for number, view in enumerate(distinct))
+    counts = dict(numbered.groupBy("view").count().collect())
+    return {name: counts.get(number, 0) for name, number in numbers.items()}

@@ -6,7 +6,9 @@ Whatever is not granted is refused.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,9 +25,12 @@ class Grant(NamedTuple):
     columns: tuple[str, ...] | None = None
 
 
+# By table, then by role.
+Policies = Mapping[str, Mapping[str, Grant]]
+
 ROLES = ("rh", "finance", "direction", "commercial", "marketing", "support", "stock", "agent_ia")
 
-# Roles that have exactly the rights of another.
+# Roles that have the rights of another.
 INHERITS = {"agent_ia": "direction"}
 
 NO_ROWS = Grant(rows="false")
@@ -63,17 +68,26 @@ POLICIES: dict[str, dict[str, Grant]] = {
 }
 
 
-def grant_of(role: str, table: str) -> Grant | None:
+def load_policies(path: str) -> Policies:
+    """Grants from a JSON file such as ``{"fact_orders": {"finance": {}, "rh": {"rows": "false"}}}``."""
+    tables = json.loads(Path(path).read_text("utf-8"))
+    return {table: {role: Grant(**grant) for role, grant in grants.items()} for table, grants in tables.items()}
+
+
+def grant_of(role: str, table: str, policies: Policies = POLICIES) -> Grant | None:
     """What a role may read of a table, itself or by inheritance; None if nothing."""
-    return POLICIES.get(table, {}).get(INHERITS.get(role, role))
+    grants = policies.get(table, {})
+    return grants.get(role, grants.get(INHERITS.get(role)))
 
 
-def read_as(role: str, table: str, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def read_as(
+    role: str, table: str, rows: DataFrame, columns: Sequence[str] | None = None, *, policies: Policies = POLICIES
+) -> DataFrame:
     """What a role may see of a table's rows: the named columns, or all it is granted.
 
     The policy is part of the returned plan, ahead of anything the reader adds, and reaches the scan.
     """
-    grant = grant_of(role, table)
+    grant = grant_of(role, table, policies)
     if grant is None:
         raise AccessDenied(f"role {role} may not read {table}")
     allowed = [name for name in rows.columns if grant.columns is None or name in grant.columns]

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.governance.audit import PolicyViolation, audit_access
+from comptoir.governance.expectations import EXPECTATIONS, Expectations
+from comptoir.governance.policies import POLICIES, Policies
 from comptoir.quality.flags import drift
 from comptoir.reports.cross_domain import digest
 from comptoir.storage.warehouse import Warehouse
@@ -31,10 +33,19 @@ def log_drift(mart: Callable[[str], DataFrame], warehouse: Warehouse, now: datet
     return warehouse.log("drift", drift(mart).withColumn("nb_derives", drifts), now)
 
 
-def verify_access(mart: Callable[[str], DataFrame], warehouse: Warehouse, now: datetime) -> DataFrame:
-    """Read every mart as every role, log the outcome, and raise on any departure from the policies."""
-    outcome = warehouse.log("access", audit_access(warehouse.spark, mart), now)
+def log_access_audit(
+    warehouse: Warehouse, now: datetime, grants: Policies = POLICIES, expectations: Expectations = EXPECTATIONS
+) -> DataFrame:
+    """Read every stored mart as every role under ``grants``, which change nothing; log and return the outcome."""
+    return warehouse.log("access_audit", audit_access(warehouse, grants, expectations), now)
+
+
+def verify_access(
+    warehouse: Warehouse, now: datetime, grants: Policies = POLICIES, expectations: Expectations = EXPECTATIONS
+) -> DataFrame:
+    """:func:`log_access_audit`, which then raises on any departure from the expectations."""
+    outcome = log_access_audit(warehouse, now, grants, expectations)
     departures = [f"{row.role_name} on {row.table_name}" for row in outcome.where("not conforms").collect()]
     if departures:
-        raise PolicyViolation(f"access differs from the policy for {', '.join(sorted(departures))}")
+        raise PolicyViolation(f"access differs from what is expected for {', '.join(sorted(departures))}")
     return outcome

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.functions.times import moment
-from comptoir.governance.policies import read_as
+from comptoir.governance.policies import POLICIES, Policies, read_as
 from comptoir.storage.schema import parse_schema
 from comptoir.storage.table import StoredTable
 
@@ -55,9 +55,11 @@ class Warehouse:
             raise FileNotFoundError(f"{name} has not been built in {self.folder}")
         return table.read()
 
-    def read_as(self, role: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    def read_as(
+        self, role: str, name: str, columns: Sequence[str] | None = None, *, policies: Policies = POLICIES
+    ) -> DataFrame:
         """What a role may see of a mart; raises ``AccessDenied`` without a grant."""
-        return read_as(role, name, self.read(name), columns)
+        return read_as(role, name, self.read(name), columns, policies=policies)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows."""
