@@ -29,8 +29,13 @@ def is_click() -> Column:
 
 
 def clean_contacts(raw_contacts: DataFrame) -> DataFrame:
-    """The current extract with a normalised address. A garbled name is flagged, not repaired."""
-    return latest_extract(raw_contacts).select(
+    """The current extract, normalised."""
+    return normalise_contacts(latest_extract(raw_contacts))
+
+
+def normalise_contacts(contacts: DataFrame) -> DataFrame:
+    """Contacts with a normalised address. A garbled name is flagged, not repaired."""
+    return contacts.select(
         "contact_id",
         lower_code("email").alias("email_normalise"),
         "prenom",

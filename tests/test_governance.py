@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from comptoir.governance import policies, queries
 from comptoir.governance.erasure import ErasureRegister
 from comptoir.governance.policies import AccessDenied, Grant, read_as
 from comptoir.jobs import facts
-from comptoir.jobs.erasure import erase_contact
+from comptoir.jobs.erasure import erase_contact, erase_contacts
 from comptoir.jobs.monitoring import PolicyViolation, verify_access
 from comptoir.jobs.segment import SEGMENT_NAME, IncompleteDelivery, export_segment
+from comptoir.models.catalog import Models
 from comptoir.storage.table import StoredTable
+from comptoir.storage.warehouse import Warehouse
 from tests.helpers import NEW_YEAR, bag, by_key, extract, frame, stopped_before_publishing
 
 
@@ -58,21 +61,51 @@ def test_management_sees_only_the_listed_supplier_columns(mart, role):
             probe()
 
 
-def test_verification_fails_and_logs_when_a_row_filter_is_lost(mart, warehouse):
-    def unfiltered(role, table, rows, columns=None):
-        return rows.select(read_as(role, table, rows, columns).columns)
+@pytest.fixture
+def built(mart, warehouse, monkeypatch):
+    """A warehouse in which every mart holds the same two rows."""
+    read = Warehouse.read
+    monkeypatch.setattr(Warehouse, "read", lambda self, name: mart if name in policies.POLICIES else read(self, name))
+    return warehouse
+
+
+def logged_departures(warehouse):
+    departures = warehouse.read("logs/access_audit").where("not conforms")
+    return set(bag(departures, "role_name", "table_name", "granted", "rows_exposed", "rows_withheld"))
+
+
+def test_verification_fails_and_logs_when_a_row_filter_is_lost(built):
+    def unfiltered(role, table, rows, *columns, **grants):
+        return rows.select(read_as(role, table, rows, *columns, **grants).columns)
 
-    with mock.patch.object(policies, "read_as", unfiltered), pytest.raises(
-        PolicyViolation, match="commercial on fact_orders"
-    ):
-        verify_access(lambda _: mart, warehouse, NEW_YEAR)
-    assert warehouse.read("logs/access").where("not conforms").count() == 10
+    with mock.patch("comptoir.storage.warehouse.read_as", unfiltered):
+        with pytest.raises(PolicyViolation, match="commercial on fact_orders"):
+            verify_access(built, NEW_YEAR)
+    assert len(logged_departures(built)) == 10
 
 
-def test_verification_fails_when_bank_accounts_are_granted_to_management(mart, warehouse, monkeypatch):
+def test_verification_fails_when_bank_accounts_are_granted_to_management(built, monkeypatch):
     monkeypatch.setitem(policies.POLICIES["dim_supplier"], "direction", Grant())
     with pytest.raises(PolicyViolation, match="agent_ia on dim_supplier, direction on dim_supplier$"):
-        verify_access(lambda _: mart, warehouse, NEW_YEAR)
+        verify_access(built, NEW_YEAR)
+
+
+def test_verification_fails_and_logs_every_wrong_grant(built, monkeypatch):
+    monkeypatch.setitem(policies.POLICIES["fact_orders"], "rh", Grant())
+    monkeypatch.setitem(policies.POLICIES["fact_orders"], "commercial", Grant(rows="statut = 'ANNULEE'"))
+    monkeypatch.setitem(policies.POLICIES["dim_contact"], "direction", Grant())
+    monkeypatch.setitem(policies.POLICIES["dim_date"], "visitor", Grant(rows="false"))
+    monkeypatch.delitem(policies.POLICIES["fact_tickets"], "support")
+    with pytest.raises(PolicyViolation, match="direction on dim_contact, rh on fact_orders"):
+        verify_access(built, NEW_YEAR)
+    assert logged_departures(built) == {
+        ("rh", "fact_orders", True, 2, 0),
+        ("commercial", "fact_orders", True, 1, 1),
+        ("direction", "dim_contact", True, 2, 0),
+        ("agent_ia", "dim_contact", True, 2, 0),
+        ("visitor", "dim_date", True, 0, 0),
+        ("support", "fact_tickets", False, 0, 2),
+    }
 
 
 def test_sql_sees_only_the_roles_views(mart, warehouse):
@@ -106,6 +139,44 @@ def test_the_agents_queries_are_cancelled_when_overdue(warehouse, monkeypatch):
         answer.collect()
 
 
+def folders_holding(value, root):
+    return {str(path.parent) for path in root.rglob("*.parquet") if value in str(pq.read_table(path).to_pylist())}
+
+
+@pytest.fixture
+def stored_contacts(spark, zone, warehouse):
+    """Contact 1 changed address, contact 2 has the old one padded, and contact 3 the new one."""
+    versions = [(1, "old@x.example", "Roy", 1), (1, "new@x.example", "Roy", 2)]
+    versions += [(2, " old@x.example", "Paz", 2), (3, "new@x.example", "Vey", 2)]
+    rows = (dict(contact_id=n, email=e, nom=name, ingested_at=datetime(2026, m, 1)) for n, e, name, m in versions)
+    zone.replace("marketing_contacts", extract(spark, "marketing_contacts", *rows).withColumn("source_file", F.lit("")))
+    facts.record_contact_history(warehouse, zone.read("marketing_contacts"))
+    warehouse.publish("dim_contact", Models(zone).dim_contact)
+
+
+@pytest.mark.parametrize("stop_at", ["marketing_contacts", "snapshot_contacts", "dim_contact"])
+def test_a_stopped_erasure_is_finished_and_leaves_no_copy(spark, stored_contacts, zone, warehouse, tmp_path, stop_at):
+    requests = frame(spark, [("OLD@x.example",)], "email string")
+    with stopped_before_publishing(stop_at):
+        erase_contacts(requests, zone, warehouse)
+    erase_contacts(requests, zone, warehouse)
+
+    assert not folders_holding("Roy", tmp_path)
+    assert zone.read("marketing_contacts").count() == warehouse.read("snapshot_contacts").count() == 4
+    dimension = by_key(warehouse.read("dim_contact"), "contact_id", "nom", "contact_doublon_probable")
+    assert dimension == {1: ("ANONYMISE", False), 2: ("Paz", False), 3: ("Vey", False)}
+
+
+def test_each_request_is_reported_and_older_folders_are_listed(spark, stored_contacts, zone, warehouse, tmp_path):
+    requests = frame(spark, [("New@x.example",), ("nobody@x.example",), (None,)], "email string")
+    # The erasure stands for a later run than the one that stored the tables.
+    with mock.patch("comptoir.storage.table._written_here", set()):
+        erasure = erase_contacts(requests, zone, warehouse)
+    outcomes = {"New@x.example": (2, "erased"), "nobody@x.example": (0, "not found"), None: (0, "not found")}
+    assert by_key(erasure.report, "email", "contacts_erased", "outcome") == outcomes
+    assert folders_holding("Roy", tmp_path) == set(erasure.folders_to_purge) != set()
+
+
 def test_erasure_reaches_raw_rows_history_and_later_loads(spark, zone, warehouse, tmp_path):
     emails = ["Ana@x.example", "ana@X.example", " ana@x.example", None]
     contacts = extract(
@@ -127,8 +198,7 @@ def test_erasure_reaches_raw_rows_history_and_later_loads(spark, zone, warehouse
     reloaded = ErasureRegister(zone).apply(contacts)
     for rows in (zone.read("marketing_contacts"), warehouse.read("snapshot_contacts"), reloaded):
         assert by_key(rows, "contact_id", "email", "prenom", "nom") == expected
-    still_held = {str(path.parent) for path in tmp_path.rglob("*.parquet") if b"Ana@x.example" in path.read_bytes()}
-    assert still_held and still_held <= set(erasure.folders_to_purge)
+    assert not folders_holding("Ana@x.example", tmp_path) and not erasure.folders_to_purge
 
     version = zone.table("marketing_contacts").version
     assert not erase_contact("ana@x.example", zone, warehouse).found
