@@ -8,7 +8,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comptoir.models import cross_domain, finance, marketing, sales, stock, support
+from comptoir.models import cross_domain, finance, marketing, parties, sales, stock, support
 from comptoir.quality.flags import flag_synthesis
 from comptoir.session import run_together
 from comptoir.sources.systems import RawData, SourceSystems
@@ -122,6 +122,10 @@ class Models:
     def reconcile_invoices(self) -> DataFrame:
         return finance.reconcile(self.attributed_invoices, self.ledger_entries)
 
+    @_model
+    def reconcile_bank_payments(self) -> DataFrame:
+        return finance.reconcile_payments(self.stage_bank_lines, self.dim_supplier, self.ledger_entries)
+
     # Marketing
 
     @_model
@@ -176,6 +180,11 @@ class Models:
 
     # Across domains
 
+    @_model
+    def parties(self) -> DataFrame:
+        cards, declarations = self.raw.read("ventes_fiches"), self.raw.read("marketing_declarations")
+        return parties.party_members(self.clients, cards, self.dim_supplier, self.contacts, declarations)
+
     @_model
     def dim_date(self) -> DataFrame:
         return cross_domain.calendar(self.raw.spark)

@@ -10,8 +10,10 @@ from comptoir.functions.text import company_number, matches, name_key
 from comptoir.functions.times import days_apart, french_date, iso_date
 from comptoir.operators.assignment import assign_nearest
 from comptoir.operators.duplicates import keep_first
+from comptoir.operators.frames import union_all
 from comptoir.operators.lookup import flag_known, lookup
 from comptoir.operators.nearest import nearest_by_date
+from comptoir.operators.running import running_total
 from comptoir.operators.similarity import most_similar
 from comptoir.storage.scratch import materialize
 
@@ -154,3 +156,30 @@ def attribute_bank_labels(bank_lines: DataFrame, suppliers: DataFrame) -> DataFr
         F.col("value").alias("fournisseur_id"),
         "score",
     )
+
+
+def reconcile_payments(bank_lines: DataFrame, suppliers: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair statement lines with the entries marked paid; every line and every such entry appears once.
+
+    Among those of one supplier and amount, the oldest line settles the oldest entry, and so on.
+    Without a supplier, an amount or a date nothing pairs.
+    """
+    bank_lines = materialize(bank_lines, "bank-lines")
+    payees = attribute_bank_labels(bank_lines, suppliers).select("libelle_normalise", "fournisseur_id")
+    lines = lookup(bank_lines, payees, ["libelle_normalise"]).selectExpr(
+        "fournisseur_id", "-montant_eur as debt", "struct(date_operation, libelle, montant_eur) as line"
+    )
+    paid = entries.where("statut_paiement = 'PAYEE'").selectExpr(
+        "fournisseur_id", "montant_ttc_eur as debt", "struct(ecriture_id, date_ecriture, montant_ttc_eur) as entry"
+    )
+    sides = union_all([lines, paid]).selectExpr(
+        "*", "line is null as is_entry", "coalesce(line.date_operation, entry.date_ecriture) as day"
+    )
+    sides, group = materialize(sides, "payments"), ["fournisseur_id", "debt"]
+    can_pair = F.expr("fournisseur_id is not null and debt is not null and day is not null")
+    queued = running_total(sides.where(can_pair), [*group, "is_entry"], ["day", "line", "entry"], F.lit(1), "turn")
+    paired = queued.groupBy(*group, "turn").agg(F.max("line").alias("line"), F.max("entry").alias("entry"))
+    state = F.when(F.isnull("entry"), "sans_ecriture").when(F.isnull("line"), "sans_paiement").otherwise("rapproche")
+    delay = F.datediff("line.date_operation", "entry.date_ecriture").alias("delai_jours")
+    every_row = union_all([paired, sides.where(~can_pair)])
+    return every_row.select(state.alias("etat"), "fournisseur_id", "entry.*", "line.*", delay)

@@ -1,14 +1,15 @@
-"""One identifier for the clients, suppliers and contacts that are the same party.
+"""One identifier for the clients, suppliers and contacts that are the same party, and the revenue it attributes.
 
-The three systems share no key, and a false link would credit revenue to the wrong campaign. So
-records are only linked by exact evidence, never by resemblance:
+The systems share no key, and a false link would credit revenue to the wrong campaign. So records are linked
+by exact evidence only, and evidence that fits two companies links nothing:
 
-* clients, by their code, or by their name and town;
-* suppliers, by a valid company number;
-* contacts, by their address, unless it is a front desk's that many people give;
-* across systems, by the company's name without its legal form, which for a contact is the first
-  label of the address's domain. A name counts only if it denotes one company: at most one town
-  among the clients and at most one company number among the suppliers.
+1. Clients are one company if they share their code; or their name and town; or the company number on their
+   billing cards and also their town or the start of their name, since numbers get copied from other cards.
+2. A supplier joins the one client company that has its number, or else the suppliers that share it.
+3. Contacts with the same personal address are one person, who joins the company named by the best of
+   :data:`_CLUES`. A person never ties two companies together.
+
+A ``party_id`` is made of business keys, so reloading the same data never changes it.
 """
 
 from __future__ import annotations
@@ -16,100 +17,163 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.functions.text import empty_to_null, fold_accents, name_key
+from comptoir.functions.numbers import total
+from comptoir.functions.text import (
+    company_number,
+    empty_to_null,
+    fold_accents,
+    lower_code,
+    matches,
+    name_key,
+    upper_code,
+)
+from comptoir.models.marketing import is_click
+from comptoir.models.sales import is_active
 from comptoir.operators.components import connected_components
 from comptoir.operators.frames import union_all
 from comptoir.operators.lookup import lookup
+from comptoir.operators.nearest import latest_by_date
 from comptoir.storage.scratch import materialize
 
-# French legal forms, as they end a company's name once its dots are removed.
-_LEGAL_FORM = r"(?i)\s(?:SA|SARL|SAS|SASU|EURL|SNC|SCI)\s*\z"
+# French legal forms, as they end a name key.
+_LEGAL_FORM = r"(?<=...)(?:SA|SARL|SAS|SASU|EURL|SNC|SCI)\z"
 
 # Mailboxes that stand for a desk and not for a person.
 _SHARED_MAILBOX = r"\A(?:accueil|contact|info|noreply|no-reply)@"
 
-# Mail providers, whose domain says nothing about an employer.
-_MAIL_PROVIDERS = ("FREE", "GMAIL", "HOTMAIL", "ICLOUD", "LAPOSTE", "ORANGE", "OUTLOOK", "SFR", "WANADOO", "YAHOO")
+# What ties a person to a company, strongest first: an address on its billing card, then the declared employer.
+_CLUES = (["email"], ["number"], ["company", "postcode"], ["first_word", "postcode"], ["company"])
+
+
+def party_dimension(members: DataFrame) -> DataFrame:
+    """The rows of :func:`party_members`, with the size of each party and whether it spans several domains."""
+    sizes = members.groupBy("party_id").agg(
+        F.count("*").alias("party_size"), (F.min("type_tiers") < F.max("type_tiers")).alias("multi_domaine")
+    )
+    return lookup(members, sizes, ["party_id"])
+
+
+def party_members(
+    clients: DataFrame, cards: DataFrame, suppliers: DataFrame, contacts: DataFrame, declarations: DataFrame
+) -> DataFrame:
+    """The records and their ``party_id``: the least ``record_id`` of its clients, else suppliers, else contacts."""
+    customers = materialize(_client_parties(clients, cards), "client-parties")
+    companies = union_all([customers, materialize(_supplier_parties(suppliers, customers), "supplier-parties")])
+    people = _contact_parties(contacts, declarations, companies)
+    columns = ["party_id", "record_id", "type_tiers", "source_id", "cle_metier", "nom"]
+    return materialize(companies.select(*columns).distinct().union(people.select(*columns)), "parties")
+
+
+def credit_orders(orders: DataFrame, sends: DataFrame, members: DataFrame) -> DataFrame:
+    """Each active order with the last click, on or before its day, of any contact of its client's party."""
+    buyers = members.where("type_tiers = 'client'").groupBy(F.col("cle_metier").alias("clicod"))
+    buyers = buyers.agg(_only("party_id").alias("party_id"))
+    people = members.where("type_tiers = 'contact'").select(F.col("source_id").alias("contact_id"), "party_id")
+    clicks = lookup(sends.where(is_click()).dropna(subset="campagne_id"), people, ["contact_id"], how="inner")
+    credited = latest_by_date(
+        lookup(orders.where(is_active()), buyers, ["clicod"]),
+        clicks.select("party_id", "date_envoi", "envoi_id", "campagne_id"),
+        ["party_id"],
+        date="date_commande",
+        candidate_date="date_envoi",
+    )
+    delay = F.datediff("date_commande", "date_envoi").alias("delai_jours")
+    return credited.select("row_id", "date_commande", "montant_ht_eur", "party_id", "envoi_id", "campagne_id", delay)
 
 
-def party_dimension(clients: DataFrame, suppliers: DataFrame, contacts: DataFrame) -> DataFrame:
-    """One row per record with its ``party_id``: the least ``record_id`` of its party.
+def campaign_revenue(credited: DataFrame) -> DataFrame:
+    """Orders and revenue per campaign; the row without a campaign is the uncredited rest."""
+    measures = F.count("*").alias("nb_commandes"), total("montant_ht_eur").alias("ca_ht")
+    return credited.groupBy("campagne_id").agg(*measures)
 
-    Records that share a piece of evidence are each linked to the first of them, so a large group
-    costs one edge per record.
-    """
-    records = union_all([_client_records(clients), _supplier_records(suppliers), _contact_records(contacts)])
-    records = materialize(records.withColumn("record_id", _tagged("type_tiers", "source_id")), "party-records")
 
-    linking_names = records.dropna(subset="company").groupBy("company").agg(
-        (F.min("town").eqNullSafe(F.max("town")) & F.min("number").eqNullSafe(F.max("number"))).alias("one_company"),
-        (F.min("type_tiers") < F.max("type_tiers")).alias("in_several_systems"),
+def _client_parties(clients: DataFrame, cards: DataFrame) -> DataFrame:
+    """One row per client and billing card."""
+    uncoded = F.concat(F.lit("?"), F.md5(F.concat_ws("|", "clinom", "clivil", "clicp")))
+    details = cards.select(empty_to_null(upper_code("clicod")).alias("cle_metier"), _number("siren"), "emails")
+    records = clients.select(
+        *_record("client", F.coalesce(empty_to_null("clicod"), uncoded), "row_id", "clicod", F.col("clinom")),
+        *_names("clinom"),
+        _plain_key("clivil").alias("town"),
+        empty_to_null("clicp").alias("postcode"),
     )
-    named = lookup(records, linking_names.where("one_company and in_several_systems"), ["company"])
-    evidence = F.array_append("evidence", F.when(F.col("one_company"), _tagged(F.lit("company"), "company")))
-    clues = named.select(F.col("record_id").alias("a"), F.explode(F.array_compact(evidence)).alias("clue"))
+    records = materialize(records.join(details, "cle_metier", "left"), "client-records")
+
+    evidence = F.array(
+        _tagged(F.lit("place"), _plain_key("nom"), "town"),
+        _tagged(F.lit("number in town"), "number", "town"),
+        _tagged(F.lit("number and name"), "number", F.left("company", F.lit(4))),
+    )
+    clues = records.select(F.col("record_id").alias("a"), F.explode(F.array_compact(evidence)).alias("clue"))
     edges = lookup(clues, clues.groupBy("clue").agg(F.min("a").alias("b")), ["clue"]).where("a != b")
+    linked = connected_components(edges).withColumnRenamed("node", "record_id")
+    linked = lookup(linked, linked.groupBy("component").agg(F.min("record_id").alias("party_id")), ["component"])
+    return lookup(records, linked, ["record_id"]).withColumn("party_id", F.coalesce("party_id", "record_id"))
 
-    members = lookup(records, connected_components(edges).withColumnRenamed("node", "record_id"), ["record_id"])
-    members = members.withColumn("component", F.coalesce("component", "record_id"))
-    parties = members.groupBy("component").agg(
-        F.min("record_id").alias("party_id"),
-        F.count("*").alias("party_size"),
-        (F.min("type_tiers") < F.max("type_tiers")).alias("multi_domaine"),
+
+def _supplier_parties(suppliers: DataFrame, customers: DataFrame) -> DataFrame:
+    records = suppliers.select(
+        *_record("fournisseur", "fournisseur_id", "fournisseur_id", "siren_normalise", F.col("raison_sociale")),
+        *_names("raison_sociale"),
+        _number("siren_normalise"),
     )
-    return lookup(members, parties, ["component"]).select(
-        "party_id", "record_id", "type_tiers", "source_id", "cle_metier", "nom", "party_size", "multi_domaine"
+    holders = union_all([customers.select("number", "party_id"), records.select("number", "record_id")])
+    owners = holders.groupBy("number").agg(F.coalesce(_only("party_id"), F.min("record_id")).alias("party_id"))
+    return lookup(records, owners, ["number"]).withColumn("party_id", F.coalesce("party_id", "record_id"))
+
+
+def _contact_parties(contacts: DataFrame, declarations: DataFrame, companies: DataFrame) -> DataFrame:
+    address = F.col("email_normalise")
+    name = empty_to_null(F.concat_ws(" ", "prenom", "nom"))
+    records = contacts.select(
+        *_record("contact", "contact_id", "contact_id", "email_normalise", name),
+        F.when(address.like("_%@_%") & ~address.rlike(_SHARED_MAILBOX), address).alias("email"),
+    ).withColumn("person", F.coalesce("email", "record_id"))
+    employers = declarations.select(
+        F.col("contact_id").alias("source_id"),
+        "declaration_id",
+        *_names("societe.nom"),
+        _number("societe.siren"),
+        empty_to_null(F.trim("societe.code_postal")).alias("postcode"),
     )
 
+    clues = F.posexplode(F.array(*(_tagged(*parts) for parts in _CLUES))).alias("rank", "clue")
+    known = companies.withColumn("email", F.explode_outer(F.transform("emails", lower_code))).select("party_id", clues)
+    known = known.dropna().groupBy("rank", "clue").agg(_only("party_id").alias("party_id")).dropna()
+    given = records.join(employers, "source_id", "left").select("person", "declaration_id", clues).dropna(subset="clue")
+    fitting = lookup(given, known, ["rank", "clue"], how="inner")
+    best = F.max_by("party_id", F.struct(-F.col("rank"), "declaration_id", "party_id"))
+    people = union_all([fitting, records.select("person", "record_id")]).groupBy("person")
+    return lookup(records, people.agg(F.coalesce(best, F.min("record_id")).alias("party_id")), ["person"])
 
-def _client_records(clients: DataFrame) -> DataFrame:
-    town = _plain_key("clivil")
-    return clients.select(
-        F.lit("client").alias("type_tiers"),
-        F.col("row_id").alias("source_id"),
-        F.col("clicod").alias("cle_metier"),
-        F.col("clinom").alias("nom"),
-        _company_key("clinom").alias("company"),
-        town.alias("town"),
-        F.array(
-            _tagged(F.lit("code"), empty_to_null("clicod")), _tagged(F.lit("place"), _plain_key("clinom"), town)
-        ).alias("evidence"),
-    )
 
+def _record(kind: str, key: Column | str, source_id: str, business_key: str, name: Column) -> list[Column]:
+    return [
+        _tagged(F.lit(kind), key).alias("record_id"),
+        F.lit(kind).alias("type_tiers"),
+        F.col(source_id).alias("source_id"),
+        F.col(business_key).alias("cle_metier"),
+        name.alias("nom"),
+    ]
 
-def _supplier_records(suppliers: DataFrame) -> DataFrame:
-    number = F.when(F.col("siren_valide"), F.col("siren_normalise"))
-    return suppliers.select(
-        F.lit("fournisseur").alias("type_tiers"),
-        F.col("fournisseur_id").alias("source_id"),
-        F.col("siren_normalise").alias("cle_metier"),
-        F.col("raison_sociale").alias("nom"),
-        _company_key("raison_sociale").alias("company"),
-        number.alias("number"),
-        F.array(_tagged(F.lit("siren"), number)).alias("evidence"),
-    )
 
+def _names(name: str) -> list[Column]:
+    """A company's name without its legal form, and its first word."""
+    first_word = _plain_key(F.regexp_extract(name, r"\S+", 0))
+    return [F.regexp_replace(_plain_key(name), _LEGAL_FORM, "").alias("company"), first_word.alias("first_word")]
 
-def _contact_records(contacts: DataFrame) -> DataFrame:
-    email = F.col("email_normalise")
-    domain = _plain_key(F.regexp_extract(email, r"@([^.@]+)\.", 1))
-    personal = F.when(email.like("_%@_%") & ~email.rlike(_SHARED_MAILBOX), email)
-    return contacts.select(
-        F.lit("contact").alias("type_tiers"),
-        F.col("contact_id").alias("source_id"),
-        email.alias("cle_metier"),
-        empty_to_null(F.concat_ws(" ", "prenom", "nom")).alias("nom"),
-        F.when(~domain.isin(*_MAIL_PROVIDERS), domain).alias("company"),
-        F.array(_tagged(F.lit("email"), personal)).alias("evidence"),
-    )
 
+def _number(siren: str) -> Column:
+    return F.when(matches(company_number(siren), "[0-9]{9}"), company_number(siren)).alias("number")
 
-def _plain_key(text: Column | str) -> Column:
-    return empty_to_null(name_key(fold_accents(text)))
+
+def _only(name: str) -> Column:
+    """Aggregate: the one value of a column, null if it has several."""
+    return F.when(F.min(name) == F.max(name), F.min(name))
 
 
-def _company_key(name: str) -> Column:
-    return _plain_key(F.regexp_replace(F.replace(name, F.lit(".")), _LEGAL_FORM, ""))
+def _plain_key(text: Column | str) -> Column:
+    return empty_to_null(name_key(fold_accents(text)))
 
 
 def _tagged(first: Column | str, *others: Column | str) -> Column:

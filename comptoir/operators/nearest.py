@@ -1,4 +1,4 @@
-"""Nearest-date join that never pairs the rows of a group with each other."""
+"""Joins by date that never pair the rows of a group with each other."""
 
 from __future__ import annotations
 
@@ -55,6 +55,21 @@ def nearest_by_date(
     return lookup(rows, answers, [*keys, date], null_safe=True)
 
 
+def latest_by_date(
+    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], *, date: str, candidate_date: str
+) -> DataFrame:
+    """Give each row the other columns of the latest candidate with equal keys on or before its date.
+
+    Within a day the candidate that is greatest in those columns wins. Null keys and dates match nothing.
+    As in :func:`nearest_by_date`, a group's timeline has one row per day and ``rows`` is read twice.
+    """
+    values = [candidate_date, *candidates.drop(*keys, candidate_date).columns]
+    offered = candidates.select(*keys, F.col(candidate_date).alias(date), F.struct(*values).alias("candidate"))
+    days = union_all([rows.select(*keys, date), offered]).dropna(subset=[*keys, date]).groupBy(*keys, date)
+    latest = days.agg(F.max(F.max("candidate")).over(Window.partitionBy(*keys).orderBy(date)).alias("latest"))
+    return lookup(rows, latest.where("latest is not null").select(*keys, date, "latest.*"), [*keys, date])
+
+
 def _neighbours(value: Column, keys: Sequence[str]) -> tuple[Column, Column]:
     """On a timeline with one row per keys and ``day``: the nearest non-null value up to and from each day.
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.functions.times import utc_now
+from comptoir.jobs.attribution import attribute_revenue
 from comptoir.jobs.monitoring import log_digest
 from comptoir.models.catalog import Models
 from comptoir.models.parties import party_dimension
 from comptoir.plans.sandbox import new_warehouse, publish_model
 from comptoir.reports import cross_domain as reports
+from comptoir.sources.systems import SourceSystems
 
 
 def calendar_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +51,12 @@ def fit_revenue_on_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_party_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client, supplier and contact with the identifier of the party it belongs to."""
-    models = Models.from_extracts(spark, data_dir)
-    return party_dimension(models.clients, models.dim_supplier, models.contacts)
+    return party_dimension(Models.from_extracts(spark, data_dir).parties)
+
+
+def campaign_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active order with the last campaign that a contact of the same party had clicked."""
+    return attribute_revenue(SourceSystems(spark, data_dir), new_warehouse(spark))
 
 
 def weekly_digest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from comptoir.reports import finance as reports
 from comptoir.sources import supplier_log
 from comptoir.sources.schemas import SUPPLIER_LOG
 from comptoir.sources.systems import SourceSystems
+from comptoir.storage.warehouse import Warehouse
 
 LOG_LAST_READ = datetime(2026, 5, 1)
 
@@ -48,7 +49,11 @@ def fact_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_ledger_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger fact, loaded quarter by quarter with the suppliers known at the time."""
-    sources, warehouse = SourceSystems(spark, data_dir), new_warehouse(spark)
+    return load_ledger_by_quarter(SourceSystems(spark, data_dir), new_warehouse(spark))
+
+
+def load_ledger_by_quarter(sources: SourceSystems, warehouse: Warehouse) -> DataFrame:
+    """Run the incremental load on what had arrived by each quarter's end."""
     entries, log = sources.extract("finance_ecritures"), sources.extract(SUPPLIER_LOG)
     for visible in quarterly_views():
         facts.load_ledger(warehouse, entries.where(visible), supplier_log.current_suppliers(log.where(visible)))
@@ -82,6 +87,11 @@ def match_bank_labels_to_suppliers(spark: SparkSession, data_dir: str) -> DataFr
     return finance.attribute_bank_labels(models.stage_bank_lines, models.dim_supplier)
 
 
+def reconcile_bank_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement lines beside the paid entries that they settle, and those of either that stay alone."""
+    return publish_model(spark, data_dir, "reconcile_bank_payments")
+
+
 def invoice_match_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match rate, unmatched amount and posting gap per invoice channel."""
     return reports.match_rates(Models.from_extracts(spark, data_dir).reconcile_invoices)

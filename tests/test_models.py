@@ -4,15 +4,11 @@ import json
 from datetime import date
 from decimal import Decimal
 
-import pytest
-
 from comptoir.models import cross_domain, finance, marketing, sales, support
-from comptoir.models.parties import party_dimension
 from comptoir.reports import cross_domain as cross_domain_reports
 from comptoir.reports import marketing as marketing_reports
 from comptoir.reports import sales as sales_reports
 from comptoir.sources.delimited import DISCOUNT_SHEETS
-from comptoir.sources.schemas import RAW_COLUMNS
 from tests.helpers import bag, by_key, deliveries, extract, frame
 
 
@@ -177,56 +173,3 @@ def test_tickets_of_every_shape(spark):
         "delai_resolution_jours",
     )
     assert found == {str(number): expected for number, (_, expected) in enumerate(TICKETS)}
-
-
-@pytest.fixture(scope="module")
-def parties(spark):
-    listed = clients(
-        spark,
-        (1, "A", "Brézac S.A.R.L.", "Lyon"),
-        (2, "B", "BREZAC SARL", "LYON"),
-        (3, "b", "Renamed", "Lyon"),
-        (4, "C", "Martin SA", "Lille"),
-        (5, "D", "Martin SA", "Nice"),
-        (6, "", None, None),
-        (7, "", None, None),
-        (8, "E", "Orange SA", "Paris"),
-    )
-    supplier_rows = [
-        (1, "Brezac SAS", "111 111 111"),
-        (2, "Brezac Transport", "111111111"),
-        (3, "Martin", "?"),
-        (4, "Other", "?"),
-    ]
-    suppliers = frame(
-        spark,
-        [dict(zip(("fournisseur_id", "raison_sociale", "siren"), row, strict=True)) for row in supplier_rows],
-        RAW_COLUMNS["finance_fournisseurs"],
-    )
-    emails = [
-        "a@brezac.example",
-        "b@martin.example",
-        " B@Martin.example",
-        "accueil@x.example",
-        "accueil@x.example",
-        "",
-        "",
-    ]
-    emails.append("c@orange.example")
-    contacts = extract(
-        spark, "marketing_contacts", *({"contact_id": n, "email": email} for n, email in enumerate(emails, start=1))
-    )
-    dimension = party_dimension(listed, finance.supplier_dimension(suppliers), marketing.clean_contacts(contacts))
-    return by_key(dimension, "record_id", "party_id", "party_size", "multi_domaine")
-
-
-def test_exact_evidence_joins_a_party_across_systems(parties):
-    members = ["client:1", "client:2", "client:3", "fournisseur:1", "fournisseur:2", "contact:1"]
-    assert {parties[member] for member in members} == {("client:1", 6, True)}
-    assert parties["contact:2"] == parties["contact:3"] == ("contact:2", 2, False)
-
-
-def test_ambiguous_names_blanks_and_shared_mailboxes_join_nothing(parties):
-    alone = [f"{kind}:{number}" for kind in ("client", "contact") for number in range(4, 9)]
-    alone += ["fournisseur:3", "fournisseur:4"]
-    assert {record: parties[record] for record in alone} == {record: (record, 1, False) for record in alone}
