@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from comptoir.jobs import ingestion
 from comptoir.jobs.build import Outcome, build_warehouse, published_row_counts
+from comptoir.jobs.refresh import refresh_facts
+from comptoir.models.catalog import Models
 from comptoir.operators.frames import literal_frame, union_all
+from comptoir.plans.finance import load_ledger_by_quarter
+from comptoir.plans.marketing import load_web_events_by_quarter
+from comptoir.plans.sales import load_orders_by_quarter
 from comptoir.plans.sandbox import new_raw_zone, new_warehouse
+from comptoir.session import run_together
 from comptoir.sources.systems import SourceSystems
 from comptoir.storage.raw_zone import RawZone
 
@@ -41,6 +47,19 @@ def nightly_warehouse_build(spark: SparkSession, data_dir: str, run_day: date =
     return published_row_counts(warehouse)
 
 
+def full_refresh_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a full refresh adds to and removes from the three facts, after they were loaded quarter by quarter."""
+    sources, warehouse = SourceSystems(spark, data_dir), new_warehouse(spark)
+    models = Models(sources)
+    loads = {
+        "orders": lambda: load_orders_by_quarter(models, warehouse),
+        "ledger": lambda: load_ledger_by_quarter(sources, warehouse),
+        "events": lambda: load_web_events_by_quarter(models, warehouse),
+    }
+    run_together(spark, loads)
+    return refresh_facts(models, warehouse)
+
+
 def _load_twice(
     spark: SparkSession,
     data_dir: str,

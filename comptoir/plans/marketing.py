@@ -12,6 +12,7 @@ from comptoir.plans.sandbox import new_warehouse, publish_model, quarterly_views
 from comptoir.reports import marketing as reports
 from comptoir.sources.systems import SourceSystems
 from comptoir.storage.scratch import scratch_folder
+from comptoir.storage.warehouse import Warehouse
 
 
 def dim_contact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,11 @@ def fact_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_web_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web event log, appended quarter by quarter; events older than the stored ones are dropped."""
-    models, warehouse = Models.from_extracts(spark, data_dir), new_warehouse(spark)
+    return load_web_events_by_quarter(Models.from_extracts(spark, data_dir), new_warehouse(spark))
+
+
+def load_web_events_by_quarter(models: Models, warehouse: Warehouse) -> DataFrame:
+    """Run the incremental load on what had arrived by each quarter's end."""
     raw_events = models.raw.read("marketing_evenements_web")
     for visible in quarterly_views():
         facts.load_web_events(warehouse, raw_events.where(visible), models.contacts)

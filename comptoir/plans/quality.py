@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comptoir.functions.times import utc_now
 from comptoir.jobs.build import BUILD_TIME, run_check
 from comptoir.jobs.monitoring import log_drift
+from comptoir.jobs.quality_history import backfill_quality
 from comptoir.models.catalog import Models
 from comptoir.plans.sandbox import new_warehouse, publish_model
 from comptoir.quality import checks, flags, freshness
@@ -17,6 +18,7 @@ from comptoir.quality.defects import defect_rates
 from comptoir.sources.systems import SourceSystems
 
 FRESHNESS_CHECKED_AT = datetime(2026, 9, 3, 3)
+MEASURED_MONTHS = date(2026, 2, 1), date(2026, 9, 1)
 GATE_DAYS = (date(2026, 8, 30), date(2026, 8, 31), date(2026, 9, 1), date(2026, 9, 2))
 
 
@@ -60,6 +62,11 @@ def quality_synthesis(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_model(spark, data_dir, "quality_synthesis")
 
 
+def backfill_quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality flags as they stood on the first of each month, with their change from month to month."""
+    return backfill_quality(SourceSystems(spark, data_dir), new_warehouse(spark), *MEASURED_MONTHS)
+
+
 def flagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that carries a quality flag, with the value at fault."""
     return flags.flagged_records(Models.from_extracts(spark, data_dir))

@@ -10,6 +10,7 @@ from comptoir.models.catalog import Models
 from comptoir.plans.sandbox import new_warehouse, publish_model, quarterly_views
 from comptoir.reports import sales as reports
 from comptoir.sources.systems import SourceSystems
+from comptoir.storage.warehouse import Warehouse
 
 
 def stage_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,11 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, loaded quarter by quarter; a re-exported order replaces its earlier rows."""
-    models, warehouse = Models.from_extracts(spark, data_dir), new_warehouse(spark)
+    return load_orders_by_quarter(Models.from_extracts(spark, data_dir), new_warehouse(spark))
+
+
+def load_orders_by_quarter(models: Models, warehouse: Warehouse) -> DataFrame:
+    """Run the incremental load on what had arrived by each quarter's end."""
     for visible in quarterly_views():
         facts.load_orders(warehouse, models.fact_orders.where(visible))
     return warehouse.read("fact_orders")
