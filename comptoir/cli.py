@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.times import utc_now
 from comptoir.governance.audit import PolicyViolation
-from comptoir.governance.policies import ROLES, AccessDenied
+from comptoir.governance.policies import POLICIES, ROLES, AccessDenied, load_policies
 from comptoir.governance.queries import query_as
-from comptoir.jobs import build, ingestion, monitoring
-from comptoir.jobs.erasure import erase_contact
+from comptoir.jobs import budget, build, ingestion, monitoring
+from comptoir.jobs.attribution import CAMPAIGN_REVENUE, attribute_revenue
+from comptoir.jobs.erasure import Erasure, erase_contact, erase_contacts
 from comptoir.jobs.extraction import extract_databases
+from comptoir.jobs.quality_history import backfill_quality
+from comptoir.jobs.refresh import INCREMENTAL_FACTS, refresh_facts
 from comptoir.jobs.segment import IncompleteDelivery, export_segment
+from comptoir.models.catalog import Models
 from comptoir.operators.duplicates import latest_extract
 from comptoir.operators.frames import union_all
 from comptoir.quality.freshness import source_freshness
@@ -41,6 +45,8 @@ Command = Callable[[SparkSession, argparse.Namespace], bool]
 
 _SHOWN_ROWS = 200
 
+_REFUSALS = AccessDenied, PolicyViolation, IncompleteDelivery, SchemaMismatch, budget.InvalidBudget, FileNotFoundError
+
 _FOLDERS = {
     "sources": "folder of the source systems' Parquet extracts",
     "raw": "folder of the raw zone",
@@ -65,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("comptoir").setLevel(logging.INFO)
     try:
         return 0 if args.run(build_session(f"comptoir {args.command}"), args) else 1
-    except (AccessDenied, PolicyViolation, IncompleteDelivery, SchemaMismatch, FileNotFoundError) as failure:
+    except _REFUSALS as failure:
         logger.error("%s", failure)
     except AnalysisException as failure:
         logger.error("%s", str(failure).strip().partition("\n")[0])
@@ -84,7 +90,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     reports = [ingestion.DOMAINS[domain](sources, zone) for domain in args.domains]
     _show(union_all(report.counts() for report in reports))
     tables = [table for report in reports for table in report.loaded]
-    _show(zone.refused_files().where(F.col("raw_table").isin(tables)).orderBy(F.desc("ingested_at")))
+    _deliver(zone.refused_files().where(F.col("raw_table").isin(tables)).orderBy(F.desc("ingested_at")), args.refused)
     return not any(report.failure for report in reports)
 
 
@@ -98,6 +104,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build the day's history, marts and check findings, once every domain is loaded."""
     warehouse = Warehouse(spark, args.warehouse)
     zone = RawZone(spark, args.raw)
+    if args.budget or args.calendar:
+        budget.load_budget(warehouse, args.budget, args.calendar)
     outcome = build.build_warehouse(zone, warehouse, args.day, args.at, full_refresh=args.full_refresh)
     print(f"{args.day}: {outcome.value}")
     if outcome is build.Outcome.BUILT:
@@ -106,6 +114,44 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     return outcome is build.Outcome.BUILT or not args.full_refresh
 
 
+def _load_budget(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Replace the sales budget by a file and republish the calendar and the variance."""
+    warehouse = Warehouse(spark, args.warehouse)
+    budget.load_budget(warehouse, args.budget, args.calendar)
+    _show(warehouse.read(budget.TABLE).orderBy("mois"))
+    return True
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Rebuild incremental facts in full and show, month by month, what that changed."""
+    models, warehouse = Models(RawZone(spark, args.raw)), Warehouse(spark, args.warehouse)
+    _deliver(refresh_facts(models, warehouse, args.facts).orderBy("table_name", "mois"), args.output)
+    return True
+
+
+def _attribute(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Credit each order to the last campaign that its party clicked."""
+    warehouse = Warehouse(spark, args.warehouse)
+    attribute_revenue(RawZone(spark, args.raw), warehouse)
+    _deliver(warehouse.read(CAMPAIGN_REVENUE).orderBy(F.desc("ca_ht")), args.output)
+    return True
+
+
+def _reconcile_bank(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Pair statement lines with the entries marked paid."""
+    name = "reconcile_bank_payments"
+    stored = Warehouse(spark, args.warehouse).publish(name, Models(RawZone(spark, args.raw))(name))
+    _show(stored.groupBy("etat").count())
+    return True
+
+
+def _backfill_quality(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Measure the quality flags as they stood on the first of past months."""
+    sources, warehouse = SourceSystems(spark, args.sources), Warehouse(spark, args.warehouse)
+    _deliver(backfill_quality(sources, warehouse, *args.months).orderBy("flag_id", "measured_at"), args.output)
+    return True
+
+
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rate each source by the age of its latest load."""
     ratings = source_freshness(RawZone(spark, args.raw), args.now)
@@ -114,8 +160,9 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _verify_access(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Read every mart as every role and compare with the policies."""
-    _show(_monitor(monitoring.verify_access, spark, args).orderBy("table_name", "role_name"))
+    """Read every mart as every role and compare with what each is meant to see."""
+    outcome = monitoring.verify_access(Warehouse(spark, args.warehouse), utc_now(), args.grants)
+    _show(outcome.orderBy("table_name", "role_name"))
     return True
 
 
@@ -145,12 +192,26 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> bool:
     erasure = erase_contact(args.email, RawZone(spark, args.raw), warehouse)
     if erasure.found:
         print(f"{erasure.raw_rows} contact row(s) and {erasure.history_rows} history row(s) erased")
-        print("Superseded folders that hold the old values until purged:", *erasure.folders_to_purge, sep="\n")
     else:
         print("not found: no contact has this address; the request is recorded for later loads")
+    _list_folders_to_purge(erasure)
     return erasure.found
 
 
+def _erase_list(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Honour the erasure requests of a text file, one address per line."""
+    requests = spark.read.text(args.requests).toDF("email").where("email != ''")
+    erasure = erase_contacts(requests, RawZone(spark, args.raw), Warehouse(spark, args.warehouse))
+    _deliver(erasure.report, args.output)
+    _list_folders_to_purge(erasure)
+    return not erasure.folders_to_purge
+
+
+def _list_folders_to_purge(erasure: Erasure) -> None:
+    if erasure.folders_to_purge:
+        print("Not complete until these folders of earlier runs are purged:", *erasure.folders_to_purge, sep="\n")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run SQL on the marts as a role."""
     with query_as(Warehouse(spark, args.warehouse), args.role, args.sql) as answer:
@@ -200,6 +261,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="comptoir", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -213,6 +278,9 @@ def _parser() -> argparse.ArgumentParser:
 
     databases = {"type": load_databases, "default": {}, "help": "JSON file of the tables to read from live databases"}
     every = {"help": "keep running at this interval, such as '1 minute', instead of stopping once caught up"}
+    output = {"help": "write the whole answer to this new folder instead of showing its start"}
+    budget_file = {"help": "comma-separated file of mois, budget_qte and budget_prix_moyen"}
+    span = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST"), "help": "the days of the calendar"}
     now = utc_now()
 
     command("adopt", _adopt, "sources", "raw")
@@ -221,6 +289,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("domains", nargs="+", choices=ingestion.DOMAINS)
     options.add_argument("--drop-folder", help="read real files here instead of the table of deliveries")
     options.add_argument("--databases", **databases)
+    options.add_argument("--refused", help="write the whole list of refused files to this new folder")
 
     command("extract", _extract, "sources", "target").add_argument("--databases", **databases)
 
@@ -228,23 +297,45 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--day", type=date.fromisoformat, default=now.date(), help="default: today, in UTC")
     options.add_argument("--at", type=time.fromisoformat, default=now.time(), help="default: now, in UTC")
     options.add_argument("--full-refresh", action="store_true", help="rebuild the incremental facts from all raw rows")
+    options.add_argument("--budget", **budget_file)
+    options.add_argument("--calendar", **span)
+
+    options = command("load-budget", _load_budget, "warehouse")
+    options.add_argument("budget", **budget_file)
+    options.add_argument("--calendar", **span)
+
+    options = command("refresh", _refresh, "raw", "warehouse")
+    options.add_argument("facts", nargs="+", choices=INCREMENTAL_FACTS)
+    options.add_argument("--output", **output)
+
+    command("attribute", _attribute, "raw", "warehouse").add_argument("--output", **output)
+    command("reconcile-bank", _reconcile_bank, "raw", "warehouse")
+
+    options = command("backfill-quality", _backfill_quality, "sources", "warehouse")
+    options.add_argument("months", nargs=2, type=_month, metavar="YYYY-MM", help="the first and the last month")
+    options.add_argument("--output", **output)
 
     command("freshness", _freshness, "raw").add_argument("--now", type=datetime.fromisoformat, default=now)
-    command("verify-access", _verify_access, "warehouse")
+    options = command("verify-access", _verify_access, "warehouse")
+    options.add_argument("--grants", type=load_policies, default=POLICIES, help="JSON file of other grants to audit")
     command("digest", _digest, "warehouse")
     command("drift", _drift, "warehouse")
     command("export-segment", _export_segment, "warehouse", "outbox")
 
     options = command("erase", _erase, "raw")
     options.add_argument("email")
-    options.add_argument("--warehouse", help="also erase the contact history stored here")
+    options.add_argument("--warehouse", help="also erase the contact history and dimension stored here")
+
+    options = command("erase-list", _erase_list, "raw", "warehouse")
+    options.add_argument("requests")
+    options.add_argument("--output", **output)
 
     query, report = command("query", _query, "warehouse"), command("report", _report, "warehouse")
     query.add_argument("sql")
     report.add_argument("name", choices=REPORTS)
     for options in (query, report):
         options.add_argument("--role", required=True, choices=ROLES)
-        options.add_argument("--output", help="write the whole answer to this new folder instead of showing its start")
+        options.add_argument("--output", **output)
 
     options = command("watch", _watch, "drop-folder", "raw")
     options.add_argument("files", choices=_WATCHERS)
