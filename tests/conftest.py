@@ -7,6 +7,8 @@ from comptoir.session import build_session
 from comptoir.storage.raw_zone import RawZone
 from comptoir.storage.warehouse import Warehouse
 
+pytest.register_assert_rewrite("tests.helpers")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.master": "local[8, 2]",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Keeps the working folder, and with it this package, out of the workers' reach, as on a cluster.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "Europe/Paris",

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from comptoir.sources.schemas import DROP_FOLDER, EXTRACT_SCHEMAS
@@ -18,6 +19,8 @@ from comptoir.storage.table import StoredTable
 
 NEW_YEAR = datetime(2026, 1, 1)
 
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 
 def frame(spark, rows, ddl):
     """A DataFrame from tuples, or from dicts whose missing columns are null."""
@@ -68,17 +71,18 @@ def assert_same_rows(actual, expected):
 
 
 def run_sql(folder, sql):
-    """The column names and rows of a DuckDB query over a folder of extracts."""
+    """The columns, with the Spark names of their types, and the rows of a DuckDB query over a folder of extracts."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(sql)
-        return list(result.columns), result.fetchall()
+        types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def assert_matches_sql(result, folder, sql):
     columns, expected = run_sql(folder, sql)
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert_same_rows(result.collect(), expected)
 
 
@@ -92,9 +96,28 @@ def copy_extracts(source, target, change):
 
 
 def final_plan(rows):
-    """The physical plan as it stands after running."""
+    """The whole physical plan, subqueries included, as it stands after running."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, skipped_depth = [], None
+    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_depth is None or (depth < skipped_depth and line[:depth].endswith("- ")):
+            skipped_depth = depth if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
+
+
+@contextmanager
+def plans_written():
+    """Collects the final plan of every intermediate result that is written in the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **kwargs):
+        write(writer, *args, **kwargs)
+        plans.append(final_plan(writer._df))
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
 
 
 @contextmanager

@@ -1,16 +1,23 @@
 """Properties of the physical plans that small data cannot show in the results."""
 
 from datetime import datetime
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from comptoir.functions.times import moment
 from comptoir.governance.policies import read_as
-from comptoir.models import marketing
+from comptoir.models import finance, marketing
 from comptoir.models.catalog import Models
 from comptoir.plans import landing, support
 from comptoir.quality.checks import VOCABULARIES, unexpected_values
-from tests.helpers import final_plan, settings
+from comptoir.sources.deliveries import first_deliveries
+from comptoir.storage.table import StoredTable
+from comptoir.streaming import web_events
+from tests.helpers import bag, extract, final_plan, frame, plans_written, settings
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -54,12 +61,56 @@ def test_an_unused_lookup_of_distinct_keys_is_not_run(models):
 def test_files_and_documents_are_read_and_parsed_once(spark, models, small_extracts):
     for rows in (models.attributed_invoices, landing.list_refused_files(spark, small_extracts)):
         plan = final_plan(rows)
-        assert (plan.count("fichiers_recus.parquet"), plan.count("from_xml(")) == (1, 1)
+        assert (plan.count("fichiers_recus.parquet"), plan.count("from_xml(StructField(Invoice,")) == (1, 1)
     assert final_plan(support.ticket_order_match(spark, small_extracts)).count("from_json(") == 1
 
 
-@pytest.mark.parametrize("name", ["dim_client", "fact_orders", "reconcile_invoices", "campaign_performance"])
-def test_matching_needs_no_nested_loop_and_no_row_by_row_python(spark, models, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = final_plan(models(name))
+@pytest.mark.parametrize(
+    ("name", "step"),
+    [
+        ("dim_client", "ArrowEvalPython"),
+        ("fact_orders", "array_intersect"),
+        ("reconcile_invoices", "Window"),
+        ("campaign_performance", "from_json"),
+    ],
+)
+def test_matching_needs_no_nested_loop_and_no_row_by_row_python(spark, models, name, step):
+    with settings(spark, NO_BROADCASTS), plans_written() as earlier:
+        plan = "\n".join([final_plan(models(name)), *earlier])
+    assert step in plan and "Join" in plan
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+
+def test_loaded_and_redelivered_files_are_passed_over_without_aggregating_any_content(spark, models):
+    files = models.raw.deliveries()
+    names = sorted(name for (name,) in bag(files, "source_file"))
+    loaded = frame(spark, [(name,) for name in names[::2]], "source_file string")
+    with settings(spark, NO_BROADCASTS), plans_written() as earlier:
+        chosen = first_deliveries(files, loaded)
+        assert "Aggregate" not in final_plan(chosen) and "contenu" not in earlier[0]
+
+        unnumbered = first_deliveries(files.drop("delivery_id"), loaded)
+        plan = final_plan(unnumbered)
+    assert plan.rindex("Aggregate") < plan.index("LeftAnti")
+    assert bag(chosen.drop("delivery_id")) == bag(unnumbered)
+    assert bag(chosen, "source_file") == dict.fromkeys(zip(names[1::2]), 1)
+
+
+def test_the_ledger_cursor_reaches_the_scan_of_the_raw_zone(models, zone):
+    zone.replace("finance_ecritures", models.raw.read("finance_ecritures"))
+    recent = finance.clean_ledger_after(zone.read("finance_ecritures"), F.lit(7))
+    assert "GreaterThan(ecriture_id,7)" in final_plan(recent)
+
+
+def test_a_batch_of_one_day_reads_only_that_day_of_the_stored_events(spark, models, warehouse):
+    def events(*days):
+        return extract(spark, "marketing_evenements_web", *({"horodatage": f"2026-{day}T12:00:00"} for day in days))
+
+    web_events.append_first_copies(events("07-31", "08-01", "08-02"), warehouse)
+    with mock.patch.object(StoredTable, "append") as append:
+        web_events.append_first_copies(events("08-02"), warehouse)
+
+    new = append.call_args.args[0]
+    assert "EqualTo(event_day,2026-08-02)" in new._jdf.queryExecution().executedPlan().toString()
+    assert not any("part=2026-07" in path for path in new.inputFiles())
+    assert new.isEmpty()
