@@ -4,18 +4,18 @@ A key is made of ASCII letters and digits (see ``name_key``). Its trigrams are i
 three characters after adding two blanks before and one after, and the similarity of two keys is the
 number of shared trigrams over the number in either. Null and empty keys match nothing.
 
-Each key's trigrams are ordered from rare to common, and the key is filed under *headings* with its *tail*:
-the trigrams from there on. Under the rarest heading that two keys share, their tails hold all that they
-share and give the exact score; elsewhere they give less. So a pair's score is the highest it gets, and no
-pair is lost by any of these savings:
+Each key's trigrams are ordered from rare to common, and the key is filed under *headings* made of them.
+Two keys meet under every heading that they share. Under the rarest, their *tails*, the trigrams from there
+on, hold all that they share. So no pair is lost by any of these savings:
 
 * Equal keys are compared once, however many rows hold them.
 * A tail too short to reach the threshold is not filed (prefix filter: Bayardo et al., WWW 2007).
 * The keys under a heading are cut into a grid of blocks of bounded size.
 * A search with a threshold files keys under two trigrams, of which there are enough pairs for the blocks to
-  stay small. Bounds on the tails' lengths and on a bitmap then leave few pairs to be scored, all in the JVM.
+  stay small. Bounds on the tails' lengths and on a bitmap then leave few pairs, each scored once in the JVM.
 * A search for the best score however low, or for links, can rule out little. It files keys under one trigram
-  and scores each block as a matrix. For the best score, the shortest key with a tail stands for all of them.
+  and scores the tails of each block as a matrix; a pair's score is the highest that it gets. For the best
+  score, the shortest key with a given tail stands for all of them.
 """
 
 from __future__ import annotations
@@ -72,6 +72,7 @@ def scored_pairs(keys: DataFrame, candidates: DataFrame, threshold: float) -> Da
     met_under_a_rarer_heading = skip_alike | F.arrays_overlap(_trigrams("a.skipped"), _trigrams("o.skipped"))
     shared = F.size(F.array_intersect(_trigrams("a.tail"), _trigrams("o.tail")))
     meetings = asked.join(offered, "block").where(promising & ~met_under_a_rarer_heading)
+    # As a plain column, a later filter on the score would move into the join, ahead of the bounds.
     return meetings.select(*_ROLES, once(shared / (F.expr("a.size + o.size") - shared)).alias("score"))
 
 

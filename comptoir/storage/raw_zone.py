@@ -40,8 +40,7 @@ class RawZone:
 
     def table(self, name: str) -> StoredTable:
         """A raw table that is loaded from an extract."""
-        schema = StructType([*_as_text(name), *parse_schema(PROVENANCE)])
-        return StoredTable(self.spark, self.path(name), schema)
+        return StoredTable(self.spark, self.path(name), _with_provenance(name))
 
     def landing(self, name: str) -> LandingTable:
         """A raw table that is loaded from files."""
@@ -56,7 +55,7 @@ class RawZone:
         An empty extract is more likely a failure of the source than the truth, so it changes nothing.
         """
         table = self.table(name)
-        draft = table.write_draft(cast_columns(extract, table.schema))
+        draft = table.write_draft(cast_columns(extract, _with_provenance(name)))
         if draft.row_count:
             table.publish(draft, keep=[])
         return draft.row_count
@@ -84,6 +83,10 @@ class RawZone:
         return suppliers.select("fournisseur_id", moment(until).alias("observed_at"), *SUPPLIER_VALUES)
 
 
+def _with_provenance(name: str) -> StructType:
+    return StructType([*_as_text(name), *parse_schema(PROVENANCE)])
+
+
 def _as_text(name: str) -> StructType:
     def stored(field: StructField) -> StructField:
         keeps_type = field.name in _CURSORS or isinstance(field.dataType, ArrayType | StructType)
