@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``labels.parquet`` and ``benchmark.parquet``.
 The four filters return the rows that they keep, unchanged; the last stage returns the packed pieces.
+
+Every stage reads a null text as empty and every text whole, drops rows without a ``doc_id``, hands other columns
+on whatever their names, and makes an empty table of an empty one. Among copies the smallest id stays, and a
+repeated row stays once from the second stage on.
 """
 
 from __future__ import annotations
