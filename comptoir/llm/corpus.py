@@ -52,6 +52,11 @@ def in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     return texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(total // shard_bytes + 1)).cast("int"))
 
 
+def dealt_in_turn(rows: DataFrame, number: str) -> DataFrame:
+    """Give consecutive values of an integer column to consecutive tasks; a hash would pile some large groups up."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), number)
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Send an object of bounded size to every Python worker once, together with the code of its classes."""
 

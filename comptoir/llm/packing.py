@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.arrays import Ragged
-from comptoir.llm.corpus import broadcast, in_shards, text_rows
+from comptoir.llm.corpus import broadcast, dealt_in_turn, in_shards, text_rows
 from comptoir.llm.encoding import Encoder
 
 _PIECES = (
@@ -98,7 +98,8 @@ def pack_documents(
             }
         )
 
-    return in_shards(text_rows(documents), shard_bytes).groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    shards = dealt_in_turn(in_shards(text_rows(documents), shard_bytes), "shard")
+    return shards.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
