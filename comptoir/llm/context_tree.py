@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from comptoir.llm.arrays import Ragged, locate, runs
 from comptoir.llm.corpus import Batches, broadcast, single_rows, stored, whole_groups
-from comptoir.llm.shards import DOCUMENT, scored, unpacked
+from comptoir.llm.shards import score_shards, scored, unpacked
 from comptoir.llm.words import BETWEEN_SPACES
 from comptoir.operators.lookup import lookup
 
@@ -62,8 +62,7 @@ def context_tree_scores(shards: DataFrame, depth: int = 5) -> DataFrame:
         return pa.concat_tables(results)
 
     answers = lookup(listed.select("shard", "gram"), costs, ["gram"], how="inner")
-    by_shard = shards.groupBy("shard").cogroup(answers.groupBy("shard"))
-    scores = stored(by_shard.applyInArrow(score, f"{DOCUMENT}, n_symbols long, bits double"), "bits")
+    scores = score_shards(shards, answers, score, "n_symbols long, bits double")
     measures = {"log10_probability": -math.log10(2) * F.col("bits"), "bits_per_byte": F.expr("bits / n_symbols")}
     return scores.withColumns(measures).drop("bits")
 

@@ -6,6 +6,7 @@ moves each shard once, compressed, to meet the statistics that it asked for.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import chain, islice
 
 import numpy as np
@@ -13,12 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.corpus import Batches, text_batches, text_rows, write_large_rows
+from comptoir.llm.corpus import Batches, dealt_in_turn, stored, text_batches, text_rows, write_large_rows
 from comptoir.storage.scratch import scratch_folder
 
-# What identifies a document in the scores; ``shard`` and ``slot`` tell rows apart that share an id.
-DOCUMENT = "shard long, slot long, doc_id long"
-
 _BATCH_BYTES = 4 << 20
 
 
@@ -41,6 +39,17 @@ def training_shards(documents: DataFrame, is_training: Column, shard_bytes: int
     return spark.read.schema(shards.schema).parquet(path)
 
 
+def score_shards(
+    shards: DataFrame, answers: DataFrame, score: Callable[[pa.Table, pa.Table], pa.Table], measures: str
+) -> DataFrame:
+    """Call ``score`` with each shard's row and its rows of ``answers``, and store the documents' ``measures``."""
+    # A shard's id holds its partition above bit 33, and its place in that partition below.
+    turn = F.expr("int((shiftright(shard, 33) + 7919 * (shard % shiftleft(1L, 33))) % 2147483647)")
+    left, right = (dealt_in_turn(rows.withColumn("turn", turn), "turn") for rows in (shards, answers))
+    together = left.groupBy("turn", "shard").cogroup(right.groupBy("turn", "shard"))
+    return stored(together.applyInArrow(score, f"shard long, slot long, doc_id long, {measures}"), "scores")
+
+
 def unpacked(row: pa.RecordBatch | pa.Table) -> Batches:
     """The documents of one shard, in small batches of ``(shard, slot, doc_id, text, training)``."""
     slot = 0
@@ -52,5 +61,5 @@ def unpacked(row: pa.RecordBatch | pa.Table) -> Batches:
 
 
 def scored(batch: pa.RecordBatch, **measures: np.ndarray) -> pa.Table:
-    """The :data:`DOCUMENT` columns of a batch beside its measures."""
+    """The measures of a batch by ``doc_id``, and by ``shard`` and ``slot``, which tell rows of one id apart."""
     return pa.table({name: batch[name] for name in ("shard", "slot", "doc_id")} | measures)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptoir.llm.corpus import single_rows, stored
-from comptoir.llm.shards import DOCUMENT, scored, unpacked
+from comptoir.llm.shards import score_shards, scored, unpacked
 from comptoir.llm.words import BETWEEN_SPACES, Words, extended, places_in
 from comptoir.operators.lookup import lookup
 
@@ -45,9 +45,8 @@ def unigram_scores(shards: DataFrame, smoothing: float = 0.5) -> DataFrame:
             results.append(scored(batch, n_tokens=codes.lengths, n_known=n_known, log10_probability=log_sums))
         return pa.concat_tables(results)
 
-    answers = lookup(listed.select("shard", "word"), counts, ["word"], how="inner").groupBy("shard")
-    schema = f"{DOCUMENT}, n_tokens long, n_known long, log10_probability double"
-    scores = stored(shards.groupBy("shard").cogroup(answers).applyInArrow(score, schema), "word-scores")
+    answers = lookup(listed.select("shard", "word"), counts, ["word"], how="inner")
+    scores = score_shards(shards, answers, score, "n_tokens long, n_known long, log10_probability double")
     return scores.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
