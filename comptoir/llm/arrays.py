@@ -52,8 +52,7 @@ class Ragged:
 
     def where(self, kept: np.ndarray) -> Ragged:
         """The same rows with only the values that a mask keeps."""
-        positions = np.flatnonzero(kept)
-        return Ragged(self.values[positions], np.searchsorted(positions, self.offsets))
+        return Ragged(self.values[kept], self.offsets - np.searchsorted(np.flatnonzero(~kept), self.offsets))
 
     def holding(self, values: np.ndarray) -> Ragged:
         """Rows of the same lengths with other values."""
