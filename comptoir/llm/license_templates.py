@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+# Two notices that name no licence: one points to the licence file, the other grants nothing.
+SEE_LICENSE_FILE = "LicenseRef-See-License-File"
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 
 class Template(NamedTuple):
     """One wording of a licence, which is named by its SPDX identifier."""
@@ -19,17 +23,41 @@ _NAMES = {
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Artistic-1.0": ["The Artistic License"],
+    "Artistic-2.0": ["The Artistic License 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "PSF-2.0": ["Python Software Foundation License Version 2"],
+    "Zlib": ["zlib License"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
     "Unlicense": ["Unlicense"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+# The conditions and versions of the Creative Commons licences. One left out would pass for a laxer neighbour.
+_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+_NAMES |= {
+    f"CC-{code}-{version}": [f"CC {code} {version}", f"Creative Commons {conditions} {version} {reach} License"]
+    for code, conditions in _CONDITIONS.items()
+    for version, reach in _VERSIONS.items()
 }
 _NOTICES = (
     "{}",
@@ -38,6 +66,11 @@ _NOTICES = (
     "This work is licensed under the {}",
     "Distributed under the terms of the {}",
 )
+_POINTERS = (
+    "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "This source code is licensed under the license found in the LICENSE file in the root directory of this tree.",
+    "See the LICENSE file for details.",
+)
 
 # The standard texts of the short licences, and the standard headers and titles of the long ones.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -78,6 +111,10 @@ compliance with the License. You may obtain a copy of the License at http://www.
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
+_APACHE_FOUNDATION_HEADER = """Licensed to the Apache Software Foundation (ASF) under one or more contributor license
+agreements. See the NOTICE file distributed with this work for additional information regarding copyright ownership.
+The ASF licenses this file to you under the Apache License, Version 2.0 (the "License"); you may not use this file
+except in compliance with the License."""
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
@@ -88,7 +125,7 @@ You should have received a copy of the {name} along with this program. If not, s
 
 
 def default_templates() -> list[Template]:
-    """Common software and content licences, and the notice that reserves all rights."""
+    """Common software and content licences, and the notices that name none."""
     templates = []
     for license, names in _NAMES.items():
         wordings = [f"SPDX-License-Identifier: {license}", *(form.format(name) for name in names for form in _NOTICES)]
@@ -103,7 +140,9 @@ def default_templates() -> list[Template]:
         Template("BSD-2-Clause", _BSD.format("")),
         Template("BSD-3-Clause", _BSD.format(_BSD_THIRD_CLAUSE)),
         Template("Apache-2.0", _APACHE_HEADER),
+        Template("Apache-2.0", _APACHE_FOUNDATION_HEADER),
         Template("MPL-2.0", _MOZILLA_HEADER),
         Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-        Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+        *(Template(SEE_LICENSE_FILE, pointer) for pointer in _POINTERS),
+        Template(ALL_RIGHTS_RESERVED, "All rights reserved."),
     ]

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from comptoir.llm.arrays import Ragged, bounded_slices, distinct, locate, runs, spans
 from comptoir.llm.corpus import Batches, broadcast, stored, text_batches, text_rows
-from comptoir.llm.license_templates import Template, default_templates
+from comptoir.llm.license_templates import ALL_RIGHTS_RESERVED, SEE_LICENSE_FILE, Template, default_templates
 from comptoir.llm.words import LETTERS_AND_DIGITS
 from comptoir.operators.lookup import lookup
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying|copyright)(-[\w.-]+|\.(txt|md|rst|lesser))?\z"
-# A title is often spread over two lines and followed by a date, so this many first words are passages too.
+_LICENSE_FILE = (
+    r"(?i)(^|/)((un|mit-)?licen[sc]e|copying|copyright)"
+    r"([-_][\w-]+(\.\d+)*|\.(apache|bsd|mit|l?gpl|lesser|lib)|([-_.][\w.-]+)?\.(txt|md|rst))?\z"
+)
+# A title's version often stands on the next line beside a date, so this many words from a run's start are passages.
 _TITLE_WORDS = np.arange(4, 9)
+_VAGUENESS = {SEE_LICENSE_FILE: 1, ALL_RIGHTS_RESERVED: 2}
 
 
 def scan_licenses(files: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.7) -> DataFrame:
@@ -27,13 +31,15 @@ def scan_licenses(files: DataFrame, templates: Sequence[Template] | None = None,
     ``origin`` is ``own`` if a passage of the file reaches ``threshold`` in cosine similarity to a template, and
     ``inherited`` if the licence is that of a LICENSE or COPYING file in the nearest directory that has one; of
     several there, the most similar counts. If no template fits that file the origin is ``unrecognised``:
-    unknown terms do not fall back on a directory farther up. Otherwise it is ``none``.
+    unknown terms do not fall back on a directory farther up. Otherwise it is ``none``. A header that points to
+    the licence file inherits, even if it also reserves all rights.
 
     Paths are separated by ``/`` and should start with the repository. A null path inherits nothing, and a null
     or empty text has no licence of its own.
     """
     matched = stored(match_licenses(files, templates, threshold), "licenses")
-    located = matched.withColumn("directory", _directory(F.col("path")))
+    named = {name: F.when(F.col("license") != SEE_LICENSE_FILE, F.col(name)) for name in ("license", "similarity")}
+    located = matched.withColumns({**named, "directory": _directory(F.col("path"))})
     evidence = F.struct("similarity", "license", F.col("path").alias("license_path"))
     declared = located.where(F.col("path").rlike(_LICENSE_FILE))
     declared = declared.groupBy(F.col("directory").alias("ancestor")).agg(F.max(evidence).alias("above"))
@@ -81,6 +87,7 @@ class TemplateMatcher:
 
     def __init__(self, templates: Sequence[Template]) -> None:
         self._licenses = pa.array([template.license for template in templates])
+        self._vagueness = np.array([_VAGUENESS.get(template.license, 0) for template in templates])
         words = LETTERS_AND_DIGITS.split(pa.array([template.text for template in templates]))
         self._vocabulary = words.vocabulary
         rows, terms, counts = _term_counts(words.codes)
@@ -96,15 +103,20 @@ class TemplateMatcher:
         self._weights = self._templates.holding(weights[by_term])
 
     def match(self, texts: pa.Array, threshold: float) -> tuple[pa.Array, pa.Array]:
-        """Each text's licence and similarity, or nulls. Of several passages that fit, the most words count."""
-        passages, owners = self._passages(texts)
+        """Each text's licence and similarity, or nulls.
+
+        The first run of lines that names a licence decides, by its passage with the most fitting words. Later ones
+        are licences that this one cites, or those of bundled code. A notice that names none is the last resort.
+        """
+        passages, owners, run = self._passages(texts)
         best, similarity = np.zeros(len(passages), np.int64), np.zeros(len(passages))
         for part in bounded_slices(passages.lengths * len(self._licenses), 1 << 21):
             cosines = self.cosines(passages.take(np.arange(part.start, part.stop)))
             best[part], similarity[part] = cosines.argmax(axis=1), cosines.max(axis=1)
 
         fitting = np.flatnonzero(similarity >= threshold)
-        ranked = fitting[np.lexsort((-(similarity * passages.lengths)[fitting], owners[fitting]))]
+        precedence = (-similarity * passages.lengths, run, self._vagueness[best], owners)
+        ranked = fitting[np.lexsort([key[fitting] for key in precedence])]
         winners = ranked[runs(owners[ranked])[0]]
         chosen = pc.index_in(pa.array(np.arange(len(texts))), value_set=pa.array(owners[winners]))
         return self._licenses.take(best[winners]).take(chosen), pa.array(similarity[winners]).take(chosen)
@@ -126,8 +138,8 @@ class TemplateMatcher:
         weights *= 1 + np.log(counts)
         return rows[known], columns, weights[known] / np.sqrt(np.bincount(rows, weights**2))[rows[known]]
 
-    def _passages(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The lines of which half the words are in templates, their runs and the runs' titles; and whose they are."""
+    def _passages(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        """Lines of which half the words are in templates, their runs and the runs' titles; each one's text and run."""
         split = pc.split_pattern(texts, "\n")
         words = LETTERS_AND_DIGITS.split(split.values)
         numbers = pa.concat_arrays([self._vocabulary, words.vocabulary]).dictionary_encode().indices.to_numpy()
@@ -139,11 +151,14 @@ class TemplateMatcher:
         starts, stops = lines.offsets[written[legal]], lines.offsets[written[legal] + 1]
         firsts, sizes = runs(np.cumsum(~legal)[legal] + owners)
         run_lengths = stops[firsts + sizes - 1] - starts[firsts]
-        titled, title = np.nonzero((sizes > 1)[:, None] & (run_lengths[:, None] > _TITLE_WORDS))
+        words_left = lines.offsets[split.offsets.to_numpy()[owners[firsts] + 1]] - starts[firsts]
+        runs_on = (sizes > 1)[:, None] | (run_lengths[:, None] < _TITLE_WORDS)
+        titled, title = np.nonzero(runs_on & (words_left[:, None] >= _TITLE_WORDS))
 
         first_lines = np.concatenate([np.arange(len(starts)), firsts[sizes > 1], firsts[titled]])
         lengths = np.concatenate([stops - starts, run_lengths[sizes > 1], _TITLE_WORDS[title]])
-        return Ragged.from_lengths(lines.values[spans(starts[first_lines], lengths)], lengths), owners[first_lines]
+        passages = Ragged.from_lengths(lines.values[spans(starts[first_lines], lengths)], lengths)
+        return passages, owners[first_lines], np.searchsorted(firsts, first_lines, "right")
 
 
 def _term_counts(passages: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -52,6 +52,27 @@ def test_a_title_over_two_lines_names_the_licence():
     assert matched(files)[0] == ["LGPL-3.0", "Apache-2.0"]
 
 
+def test_a_licence_file_is_not_taken_for_one_that_it_cites_or_bundles():
+    titles = {
+        "MPL-2.0": "Mozilla Public License Version 2.0\n==========",
+        "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007",
+        "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999",
+        "Apache-2.0": "Apache License\nVersion 2.0, January 2004",
+    }
+    rest = [prose(1, 200), LONGEST["GPL-2.0"], prose(2, 50), LONGEST["BSD-3-Clause"]]
+    assert matched(["\n".join([title, *rest]) for title in titles.values()])[0] == list(titles)
+
+
+def test_reserved_rights_give_way_to_a_licence_further_down():
+    assert matched([f"All rights reserved.\n{prose(1, 30)}\nMIT License"])[0] == ["MIT"]
+
+
+def test_no_condition_or_version_of_a_content_licence_is_lost():
+    kinds = ["BY 4.0", "BY 3.0", "BY-ND 4.0", "BY-SA 4.0", "BY-NC-SA 4.0", "BY-NC-ND 3.0"]
+    found = matched([f"Licensed under CC {kind}." for kind in kinds])[0]
+    assert found == [f"CC-{kind.replace(' ', '-')}" for kind in kinds]
+
+
 def test_exactly_the_sample_documents_with_a_notice_get_a_licence(extracts):
     notices = {"MIT L": "MIT", "Apache L": "Apache-2.0", "GNU G": "GPL-3.0", "CC BY-NC": "CC-BY-NC-4.0"}
     notices["All rights"] = "LicenseRef-All-Rights-Reserved"
@@ -61,12 +82,17 @@ def test_exactly_the_sample_documents_with_a_notice_get_a_licence(extracts):
 
 
 def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark):
+    pointer = "// All rights reserved.\n// Use of this source code is governed by a BSD-style\n// license that can be"
     cases = {
         "a/LICENSE": (LONGEST["MIT"], ("MIT", "own", "a/LICENSE")),
         "a/main.py": ("pass", ("MIT", "inherited", "a/LICENSE")),
         "/a/./x//y/deep.py": (None, ("MIT", "inherited", "a/LICENSE")),
         "a/x/own.c": ("// SPDX-License-Identifier: GPL-2.0", ("GPL-2.0", "own", "a/x/own.c")),
         "a/x/license.py": ("", ("MIT", "inherited", "a/LICENSE")),
+        "a/x/license-checker.js": ("", ("MIT", "inherited", "a/LICENSE")),
+        "a/x/main.go": (f"{pointer} found in the LICENSE file.", ("MIT", "inherited", "a/LICENSE")),
+        "b/LICENSE.APACHE": (LONGEST["Apache-2.0"], ("Apache-2.0", "own", "b/LICENSE.APACHE")),
+        "b/main.rs": ("", ("Apache-2.0", "inherited", "b/LICENSE.APACHE")),
         "a/lib/Copying.txt": (LONGEST["ISC"], ("ISC", "own", "a/lib/Copying.txt")),
         "a/lib/z/util.c": ("", ("ISC", "inherited", "a/lib/Copying.txt")),
         "a/closed/LICENSE.md": ("Ask our lawyers.", (None, "unrecognised", "a/closed/LICENSE.md")),
