@@ -3,7 +3,8 @@
 1. Documents with the same shingles become one node, so copies cost nothing further.
 2. Chosen paths find clusters of candidate nodes (:mod:`comptoir.llm.chosen_path`).
 3. In a crowd of near copies, those close enough to its consensus are all linked to each other, by the triangle
-   inequality. Such a *core* is counted without comparing any two of its members.
+   inequality. Such a *core* is counted without comparing any two of its members. If links need not be counted,
+   any connected part of a crowd serves as a core, however loose it is.
 4. The other candidates are cut into stripes of bounded size. A pair of nodes belongs to exactly one pair of
    stripes, a tile, where it is verified on the whole shingle sets and counted once however often it was found.
 5. Cores and tiles return each node's number of links and one edge, which is enough to connect the classes.
@@ -24,7 +25,7 @@ from comptoir.llm.chosen_path import candidate_clusters, parities, sketches
 from comptoir.llm.corpus import Batches, stored, text_batches, text_rows, with_ids
 from comptoir.llm.words import BETWEEN_SPACES
 from comptoir.operators.components import connected_components
-from comptoir.operators.lookup import lookup
+from comptoir.operators.lookup import keep_known, lookup
 
 _STRIPE_SHINGLES = 1 << 19
 _SHINGLES_PER_PRODUCT = 4096
@@ -38,13 +39,15 @@ def jaccard_classes(
     recall: float = 0.99,
     bucket_limit: int = 128,
     stripe_size: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per document ``(doc_id, class_id, n_links, class_size, kept)``.
 
     Two documents are linked if their sets of ``width``-word shingles reach ``threshold``; ``n_links`` counts a
     document's partners, copies included. A class is a connected group, named after its smallest id, which is
     ``kept``. No false link is made. A pair right at the threshold is found with probability ``recall`` in the
-    most crowded buckets, and far more surely elsewhere.
+    most crowded buckets, and far more surely elsewhere. Without ``count_links`` there is no ``n_links``, and
+    documents that are known to be of one class are not compared.
 
     Words lie between white space, with A-Z lower-cased. A text of fewer words than ``width`` is a single
     shingle, so it is linked only to the same words; null, empty and blank texts form one class.
@@ -56,7 +59,7 @@ def jaccard_classes(
     nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*"), "sets")
 
     clusters = stored(candidate_clusters(nodes, threshold, recall, bucket_limit), "clusters")
-    verified = stored(_links(clusters, nodes, texts, width, threshold, stripe_size), "links")
+    verified = stored(_links(clusters, nodes, texts, width, threshold, stripe_size, count_links), "links")
 
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(verified.select(F.col("node").alias("a"), F.col("partner").alias("b")))
@@ -70,12 +73,13 @@ def jaccard_classes(
         F.coalesce("class_size", "copies").alias("class_size"),
     )
     found = lookup(sketched.select("doc_id", "digest"), outcomes, ["digest"]).drop("digest")
-    return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    found = found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The unchanged rows of the smallest id of each class; ``options`` are those of :func:`jaccard_classes`."""
-    return with_ids(documents, jaccard_classes(documents, **options).where("kept"))
+    return with_ids(documents, jaccard_classes(documents, count_links=False, **options).where("kept"))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -119,7 +123,13 @@ def _sketched(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _links(
-    clusters: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, threshold: float, stripe_size: int
+    clusters: DataFrame,
+    nodes: DataFrame,
+    texts: DataFrame,
+    width: int,
+    threshold: float,
+    stripe_size: int,
+    count_links: bool,
 ) -> DataFrame:
     """``(node, partner, links)`` for each core or tile in which a node has links; ``partner`` is of its class."""
     components = connected_components(clusters.select(F.col("anchor").alias("a"), F.col("node").alias("b")))
@@ -128,12 +138,16 @@ def _links(
     spelled = texts.join(members.hint("shuffle_hash"), ["doc_id", "text_hash"]).dropDuplicates(["node"])
     sets = stored(_shingled(spelled, width), "shingles")
 
-    crowds = _in_stripes(members, ["component"], stripe_size).where("stripes > 1").select("node", "stripe")
-    members = lookup(members, stored(_cores(crowds.join(sets, "node"), threshold), "cores"), ["node"])
+    crowds = _in_stripes(members, ["component"], stripe_size).where("stripes > 1")
+    if count_links:
+        cores = _consensus_cores(crowds.select("node", "stripe").join(sets, "node"), threshold)
+    else:
+        cores = _connected_cores(crowds, sets, threshold, stripe_size)
+    members = lookup(members, stored(cores, "cores"), ["node"])
     core = ["component", "core"]
     members = stored(_in_stripes(members, core, stripe_size), "stripes")
-    cores = members.groupBy(*core).agg(F.min("node").alias("partner"), F.sum("copies").alias("documents"))
-    in_cores = lookup(members, cores, core, how="inner").selectExpr("node", "partner", "documents - copies as links")
+    sizes = members.groupBy(*core).agg(F.min("node").alias("partner"), F.sum("copies").alias("documents"))
+    in_cores = lookup(members, sizes, core, how="inner").selectExpr("node", "partner", "documents - copies as links")
     return in_cores.union(_verified(_tiles(clusters, members).join(sets, "node"), threshold))
 
 
@@ -152,7 +166,7 @@ def _in_stripes(members: DataFrame, group: list[str], stripe_size: int) -> DataF
     return counted.withColumn("stripe", F.xxhash64(*group, F.pmod(F.xxhash64("digest"), "stripes")))
 
 
-def _cores(crowds: DataFrame, threshold: float) -> DataFrame:
+def _consensus_cores(crowds: DataFrame, threshold: float) -> DataFrame:
     """``(node, core)`` for the nodes near the consensus of their stripe; ``core`` is a digest of that consensus.
 
     The consensus is the shingles that most members have, and the random stripes of one crowd agree on it. Two sets
@@ -171,6 +185,21 @@ def _cores(crowds: DataFrame, threshold: float) -> DataFrame:
     return crowds.groupBy("stripe").applyInArrow(find_core, "node long, core binary")
 
 
+def _connected_cores(crowds: DataFrame, sets: DataFrame, threshold: float, stripe_size: int) -> DataFrame:
+    """``(node, core)`` for the large parts of a crowd that links within stripes connect, at a linear cost.
+
+    The crowd is dealt twice, so that the stripes of one deal tie those of the other together. A small part is no
+    core, since it would make a nearly empty stripe for all others to meet; its nodes go to the tiles one by one.
+    """
+    again = F.xxhash64("component", "stripes", F.pmod(F.xxhash64("digest", "stripes"), "stripes"))
+    dealt = crowds.select("node", F.explode(F.array("stripe", again)).alias("stripe"))
+    links = _verified(dealt.withColumn("facing", F.array("stripe")).join(sets, "node"), threshold)
+    parts = connected_components(links.selectExpr("node as a", "partner as b")).withColumnRenamed("component", "core")
+    large = (8 * F.count("*") >= stripe_size) | (8 * F.sum("size") >= _STRIPE_SHINGLES)
+    cores = parts.join(crowds.select("node", "size"), "node").groupBy("core").agg(large.alias("large")).where("large")
+    return keep_known(parts, cores, ["core"], unique=True)
+
+
 def _tiles(clusters: DataFrame, members: DataFrame) -> DataFrame:
     """``(node, stripe, facing)``: the stripes outside its own core with which a node shares a cluster.
 

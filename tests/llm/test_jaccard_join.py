@@ -1,8 +1,10 @@
+import random
 from collections import Counter
 from itertools import combinations
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from comptoir.llm import jaccard_join, queries
 from comptoir.llm.chosen_path import runs_for_recall
@@ -41,7 +43,10 @@ def test_crowds_chains_and_odd_rows_equal_brute_force_when_buckets_and_stripes_o
     chain = [counted("chain", 6 * step, 6 * step + 100) for step in range(60)]
     boilerplate = [f"{counted('footer', 0, 40)} {counted(f'own{number}', 0, 20)}" for number in range(150)]
     rows = [*ODD_ROWS, *enumerate([*crowd, *chain, *boilerplate, *["SAME  few words"] * 40, "same few\nwords"], 100)]
-    assert bag(jaccard_classes(documents(spark, rows), bucket_limit=8, stripe_size=16)) == brute_force(rows)
+    expected = brute_force(rows)
+    assert bag(jaccard_classes(documents(spark, rows), bucket_limit=8, stripe_size=16)) == expected
+    uncounted = jaccard_classes(documents(spark, rows), bucket_limit=8, stripe_size=16, count_links=False)
+    assert bag(uncounted) == Counter(row[:2] + row[3:] for row in expected.elements())
 
 
 def test_a_crowd_of_close_copies_is_counted_without_comparing_its_members(spark):
@@ -52,6 +57,22 @@ def test_a_crowd_of_close_copies_is_counted_without_comparing_its_members(spark)
     assert verified.call_args.args[0].isEmpty()
 
 
+def test_the_filter_compares_a_loose_crowd_in_linear_work_and_still_finds_a_lone_link(spark):
+    def edited(number, words):
+        place = random.Random(number).randrange(5, len(words) - 5)
+        return [*words[:place], f"own{number}", *words[place + 1 :]]
+
+    # Only copies that were edited at nearby places are linked, and the last text only to the first.
+    texts = [edited(number, counted("crowd", 0, 80).split()) for number in range(1200)]
+    rows = list(enumerate(map(" ".join, [*texts, texts[0] + counted("tail", 0, 18).split()])))
+    with mock.patch.object(jaccard_join, "_verified", wraps=jaccard_join._verified) as verified:
+        kept = drop_near_duplicates(documents(spark, rows), stripe_size=64)
+
+    assert bag(kept, "doc_id") == Counter(row[:1] for row in brute_force(rows) if row[-1]) == {(0,): 1}
+    sent = sum(call.args[0].select(F.explode("facing")).count() for call in verified.call_args_list)
+    assert sent < 4 * len(rows)
+
+
 def test_pairs_at_the_threshold_reach_the_recall_and_pairs_below_it_are_never_linked(spark):
     lengths = [(44, 54)] * 500 + [(44, 55)] * 200
     rows = [(2 * pair + side, counted(pair, 0, both[side])) for pair, both in enumerate(lengths) for side in (0, 1)]
