@@ -70,6 +70,9 @@ class TokenCounter:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._ranked_pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int64)
+        self._joinable = np.zeros((len(self._inner_ids),) * 2, bool)
+        for left, right in merges:
+            self._joinable[ord(left[-1]), ord(right[0])] = True
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text; a fragment that repeats in the batch is merged once."""
@@ -93,7 +96,14 @@ class TokenCounter:
         symbols = Ragged.from_lengths(self._inner_ids[letters], list(map(len, pre_tokens)))
         last = symbols.offsets[1:] - 1
         symbols.values[last] = self._final_ids[letters[last]]
-        return Ragged(self._surviving_symbols(symbols), np.array(ends)).sums() + added_counts
+
+        # No token spans two letters that no merge joins. Cutting there spares a long word a step for every rank.
+        is_cut = np.zeros(len(letters) + 1, bool)
+        is_cut[1:-1] = ~self._joinable[letters[:-1], letters[1:]]
+        is_cut[symbols.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        survivors = self._surviving_symbols(Ragged(symbols.values, cuts))
+        return Ragged(survivors, np.searchsorted(cuts, symbols.offsets[ends])).sums() + added_counts
 
     def _surviving_symbols(self, sequences: Ragged) -> np.ndarray:
         """In each step every sequence merges its own lowest-ranked pair; those that have none left drop out."""

@@ -1,8 +1,11 @@
 """Encoding and counting, against the tokenizers library on whole texts."""
 
 import json
+import random
+import string
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -48,6 +51,14 @@ def test_merging_in_arrays_counts_as_the_library_does(vocabulary):
     assert TokenCounter(vocabulary).count(pa.array(texts)).tolist() == list(map(len, library_ids(vocabulary, texts)))
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, "中文的一是不了人我在有他这"], ids=["latin", "chinese"])
+def test_a_huge_unbroken_word_is_merged_in_short_pieces(vocabulary, alphabet):
+    counter, word = TokenCounter(vocabulary), "".join(random.Random(0).choices(alphabet, k=200_000))
+    with mock.patch.object(counter, "_surviving_symbols", wraps=counter._surviving_symbols) as merged:
+        assert counter.count(pa.array([word])).tolist() == list(map(len, library_ids(vocabulary, [word])))
+    assert merged.call_args.args[0].lengths.max() < 1000
+
+
 def test_counts_of_odd_rows(spark, vocabulary):
     counts = count_tokens(documents(spark, ODD_ROWS), vocabulary, limit=2)
     assert bag(counts) == expected_counts(vocabulary, identified(ODD_ROWS), 2)
