@@ -29,8 +29,10 @@ _BOUNDS = {
     str: ("minLength", "maxLength"),
     list: ("minItems", "maxItems"),
 }
-_CHECKED = {"type", "enum", "pattern", "properties", "required", "additionalProperties", "items"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+_ON_VALUES = {"type", "enum", "const", "pattern", "required", "uniqueItems", "exclusiveMinimum", "exclusiveMaximum"}
+_ON_MEMBERS = {"items", "additionalProperties"}
+_COMBINING = {"allOf", "anyOf", "oneOf"}
+_ANNOTATIONS = {"$schema", "$defs", "definitions", "title", "description", "default", "examples", "format"}
 
 
 def canonical_json(value: object) -> str:
@@ -68,13 +70,29 @@ def references(value: object) -> list[str]:
     return sorted({part[REFERENCE] for _, part in _parts(value) if _is_reference(part)})
 
 
-def check_schema(schema: Mapping) -> None:
-    """Refuse a JSON Schema with keywords that :func:`violations` would pass over."""
-    if unsupported := set(schema).difference(_CHECKED, _ANNOTATIONS, *_BOUNDS.values()):
-        raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unsupported))}")
-    for inner in (*schema.get("properties", {}).values(), schema.get("items"), schema.get("additionalProperties")):
-        if isinstance(inner, Mapping):
-            check_schema(inner)
+def check_schema(root: Mapping) -> Mapping:
+    """A JSON Schema with each ``$ref`` written out, as :func:`violations` takes it.
+
+    Raises ``ValueError`` for a keyword that would be passed over, and for a ``$ref`` that is recursive or foreign.
+    """
+    defined = {f"#/{at}/{name}": part for at in ("$defs", "definitions") for name, part in root.get(at, {}).items()}
+
+    def expand(schema: Mapping | bool, followed: tuple[str, ...]) -> Mapping | bool:
+        if isinstance(schema, bool):
+            return schema
+        known = {"$ref", "properties"}.union(_ON_VALUES, _ON_MEMBERS, _ANNOTATIONS, *_BOUNDS.values())
+        if unsupported := set(schema).difference(known, filter(schema.get, _COMBINING)):
+            raise ValueError(f"unsupported or empty schema keywords: {', '.join(sorted(unsupported))}")
+        inner = {key: expand(schema[key], followed) for key in _ON_MEMBERS & schema.keys()}
+        inner |= {key: [expand(part, followed) for part in schema[key]] for key in _COMBINING & schema.keys()}
+        inner["properties"] = {name: expand(part, followed) for name, part in schema.get("properties", {}).items()}
+        if target := schema.get("$ref"):
+            if target in followed or target not in defined:
+                raise ValueError(f"the $ref {target} is recursive or not defined in the schema")
+            inner["allOf"] = [*inner.get("allOf", ()), expand(defined[target], (*followed, target))]
+        return {**schema, **inner}
+
+    return expand(root, ())
 
 
 def violations(value: object, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
@@ -89,6 +107,14 @@ def violations(value: object, schema: Mapping | bool, path: str = "$") -> Iterat
         return
     if "enum" in schema and canonical_json(value) not in map(canonical_json, schema["enum"]):
         yield f"{path}: enum"
+    if "const" in schema and canonical_json(value) != canonical_json(schema["const"]):
+        yield f"{path}: const"
+    for part in schema.get("allOf", ()):
+        yield from violations(value, part, path)
+    for keyword in filter(schema.get, ("anyOf", "oneOf")):
+        fitting = sum(not any(violations(value, part, path)) for part in schema[keyword])
+        if not fitting or (keyword == "oneOf" and fitting > 1 and not references(value)):
+            yield f"{path}: {keyword}"
     if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
         yield f"{path}: pattern"
     if type(value) in _BOUNDS:
@@ -97,7 +123,14 @@ def violations(value: object, schema: Mapping | bool, path: str = "$") -> Iterat
             yield f"{path}: {least}"
         if size > schema.get(most, math.inf):
             yield f"{path}: {most}"
+    if type(value) in _TYPES["number"]:
+        if value <= schema.get("exclusiveMinimum", -math.inf):
+            yield f"{path}: exclusiveMinimum"
+        if value >= schema.get("exclusiveMaximum", math.inf):
+            yield f"{path}: exclusiveMaximum"
     if isinstance(value, list):
+        if schema.get("uniqueItems") and len(set(map(canonical_json, value))) < len(value):
+            yield f"{path}: uniqueItems"
         for index, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{index}]")
     if isinstance(value, dict):

@@ -108,8 +108,7 @@ def _linked(numbered: DataFrame, schemas: Schemas) -> DataFrame:
 
 def _checked_calls(numbered: DataFrame, schemas: Schemas) -> DataFrame:
     """One row per call; ``needs`` are the ids that it refers to outside its own message."""
-    for declared in schemas.values():
-        tool_arguments.check_schema(declared)
+    schemas = {name: tool_arguments.check_schema(declared) for name, declared in schemas.items()}
     schema = _with_conversation(numbered, _CHECKED_CALLS)
     layout = to_arrow_schema(schema)
 

@@ -22,6 +22,18 @@ SCHEMAS = {
     },
     "echo": {},
 }
+BOOKING = {
+    "$defs": {
+        "card": {"properties": {"kind": {"const": "card"}}},
+        "cash": {"properties": {"kind": {"const": "cash"}}},
+        "share": {"type": "number", "exclusiveMinimum": 0, "exclusiveMaximum": 1},
+    },
+    "properties": {
+        "pay": {"oneOf": [{"$ref": "#/$defs/card"}, {"$ref": "#/$defs/cash"}]},
+        "note": {"anyOf": [{"type": "string"}, {"type": "null"}]},
+        "shares": {"uniqueItems": True, "items": {"$ref": "#/$defs/share", "allOf": [{"maximum": 0.9}]}},
+    },
+}
 MESSAGES = (
     "conv_id string, turn long, role string, text string, "
     "tool_calls array<struct<id string, name string, arguments string>>, tool_call_id string"
@@ -74,6 +86,34 @@ def test_a_schema_that_cannot_be_checked_in_full_is_refused():
         tool_arguments.check_schema({"properties": {"a": {"oneOf": []}}})
 
 
+@pytest.mark.parametrize(
+    ("schema", "reason"),
+    [
+        ({"anyOf": [{"patternProperties": {}}]}, "patternProperties"),
+        ({"$ref": "other.json"}, "not defined"),
+        ({"$ref": "#/$defs/a", "$defs": {"a": {"items": {"$ref": "#/$defs/a"}}}}, "recursive"),
+    ],
+)
+def test_a_refusal_reaches_into_alternatives_and_definitions(schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        tool_arguments.check_schema(schema)
+
+
+def test_schemas_with_definitions_and_alternatives(spark):
+    expected = {
+        '{"pay": {"kind": "cash"}, "note": null, "shares": [0.2, 0.8]}': [],
+        '{"pay": {"kind": {"$result": "0"}}}': [],
+        '{"pay": {}}': ["$.pay: oneOf"],
+        '{"pay": {"kind": "cheque"}, "note": 3}': ["$.note: anyOf", "$.pay: oneOf"],
+        '{"shares": [0.5, 0.50]}': ["$.shares: uniqueItems"],
+        '{"shares": [0]}': ["$.shares[0]: exclusiveMinimum"],
+        '{"shares": [1]}': ["$.shares[0]: maximum", "$.shares[0]: exclusiveMaximum"],
+    }
+    rows = [calling(turn, (str(turn), "book", arguments)) for turn, arguments in enumerate(expected)]
+    linked = link_tool_calls(log(spark, rows + [answer(9, str(turn)) for turn in range(len(rows))]), {"book": BOOKING})
+    assert [row.problems for row in linked.orderBy("message").collect()] == list(expected.values())
+
+
 def test_calls_are_ordered_by_dependency_and_followed_by_their_results(spark):
     rows = [
         ("c", 9, "assistant", "Mild.", None, None),
